@@ -109,9 +109,7 @@ def _deal(side: DataFrame, grid: DataFrame, keys: list[str], split: str, repeat:
 
 
 @contextmanager
-def resident_lookup(
-    rows: DataFrame, on: str, least_per_task: int = LEAST_ROWS_PER_TASK
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def resident_lookup(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition `rows` once, and yield a function that joins them to a table with one row per key.
 
     Only the tables are shuffled from then on. A key with more than half a task's share of the rows
@@ -119,8 +117,8 @@ def resident_lookup(
     tasks, so their list can be broadcast. `rows` should be materialized.
     """
     total = rows.count()
-    tasks = task_count(rows.sparkSession, total, least_per_task)
-    share = max(total / tasks, least_per_task) / 2
+    tasks = task_count(rows.sparkSession, total, LEAST_ROWS_PER_TASK)
+    share = max(total / tasks, LEAST_ROWS_PER_TASK) / 2
     sizes = rows.groupBy(on).agg(F.ceil(F.count("*") / share).alias("_salts"))
     hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1)))
     salted = not hot.isEmpty()

@@ -27,12 +27,8 @@ def jaccard(common: Column, size_a: Column, size_b: Column) -> Column:
 
 
 def excess_overlap(common: Column, size_a: Column, size_b: Column, population: Column) -> Column:
-    """Return by how much two sets overlap beyond chance, times the population.
-
-    The products pass 64 bits on large logs, so they are taken as decimals, and the sign is exact.
-    """
-    wide = "decimal(19,0)"
-    return (common.cast(wide) * population - size_a.cast(wide) * size_b).cast("double")
+    """Return by how much two sets overlap beyond chance, times the population; as a double, for it can pass 64 bits."""
+    return common.cast("double") * population - size_a.cast("double") * size_b
 
 
 def log_likelihood_ratio(common: Column, size_a: Column, size_b: Column, population: Column) -> Column:

@@ -1,18 +1,37 @@
 """Strict conversions of text fields. Spark's casts alone would take `7.0`, `0x1p3`, `5d` or `NaN`."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import finite
 
-# The number formats of all text inputs.
-INTEGER = r"[+-]?[0-9]+"
-DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-
 # Padding is the space and every control character below it.
 PADDING = "".join(map(chr, range(0x21)))
 
 
+class NumberFormat(NamedTuple):
+    """How a number may be written, and the type that it must fit in."""
+
+    pattern: str
+    kind: str
+
+    def convert(self, text: Column) -> Column:
+        """Convert text that is known to match the pattern; a number out of range gives null."""
+        number = text.try_cast(self.kind)
+        return finite(number) if self.kind == "double" else number
+
+    def read(self, text: Column) -> Column:
+        """Convert text that holds such a number and nothing else; any other text gives null."""
+        return self.convert(F.when(text.rlike(rf"\A{self.pattern}\z"), text))
+
+
+# The number formats of all text inputs: 64-bit decimal integers, and finite decimals with an optional exponent.
+INTEGER = NumberFormat(r"[+-]?[0-9]+", "bigint")
+DECIMAL = NumberFormat(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", "double")
+
+
 def strip_padding(text: Column) -> Column:
     """Remove spaces, tabs and other control characters from both ends."""
     return F.btrim(text, F.lit(PADDING))
@@ -21,13 +40,3 @@ def strip_padding(text: Column) -> Column:
 def strip_trailing(text: Column, separator: str) -> Column:
     """Remove separators from the end, so that trailing empty fields don't count as fields."""
     return F.rtrim(text, F.lit(separator))
-
-
-def to_integer(text: Column) -> Column:
-    """Read an optional sign and ASCII digits as a 64-bit integer; anything else gives null."""
-    return F.when(text.rlike(rf"\A{INTEGER}\z"), text.try_cast("bigint"))
-
-
-def to_decimal(text: Column) -> Column:
-    """Read a finite decimal number, exponent allowed, as a double; anything else gives null."""
-    return finite(F.when(text.rlike(rf"\A{DECIMAL}\z"), text.try_cast("double")))

@@ -19,6 +19,7 @@ from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import COUNTS, PAIRS, RATINGS, TIMED_RATINGS, read_table, write_once
 
 DAILY_LOG = {**PAIRS, "logged_on": "date"}
+MOST_BROADCAST_CELLS = 1_000_000
 
 Days = tuple[date, date]
 
@@ -38,12 +39,16 @@ def list_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, {**PAIRS, "rank": "int"}, PAIR)
 
 
-def update_counts(table: KeyedTable, label: str, views: DataFrame) -> None:
-    """Commit the cells that change when the given users' view counts go from `before` to `after`."""
+def changed_counts(table: KeyedTable, views: DataFrame) -> DataFrame:
+    """Return (row_item, col_item, change, n) for the stored cells that move when the given view counts do.
+
+    The stored matrix is scanned, but after a small change only the cells concerned are shuffled.
+    """
     changes = materialize(cooccurrence_change(views))
-    stored = table.read().join(changes, CELL, "left_semi")
-    cells = changes.join(stored, CELL, "left").withColumn("n", F.zeroifnull("n") + F.col("change"))
-    table.merge(label, cells, delete_if=F.col("n") == 0)
+    stored = table.read()
+    if changes.count() <= MOST_BROADCAST_CELLS:
+        stored = stored.join(F.broadcast(changes), CELL, "left_semi")
+    return lookup(changes, stored, CELL).withColumn("n", F.zeroifnull("n") + F.col("change"))
 
 
 def newest_day(log: DataFrame) -> date:
@@ -57,35 +62,43 @@ def _covered_days(table: KeyedTable) -> Days | None:
     return tuple(map(date.fromisoformat, labels[-1].split("_"))) if labels else None
 
 
-def _cover(table: KeyedTable, log: DataFrame, days: Days) -> None:
-    """Make the stored matrix that of the given days, touching only users with rows that enter or leave."""
+def _within(days: Days) -> Column:
+    return F.col("logged_on").between(*(F.lit(day.isoformat()).cast("date") for day in days))
 
-    def within(span: Days) -> Column:
-        return F.col("logged_on").between(*(F.lit(day.isoformat()).cast("date") for day in span))
 
-    covered, label = _covered_days(table), "_".join(day.isoformat() for day in days)
-    if covered is None:
-        table.replace(label, cooccurrence(view_counts(log.where(within(days)))))
-    elif covered != days:
-        was_in, is_in, log = within(covered), within(days), identified(log)
-        touched = users_of(log.where((was_in & ~is_in) | (is_in & ~was_in)))
-        rows = lookup(log.where(was_in | is_in), touched, "user_id", "left_semi").groupBy(PAIR)
-        views = rows.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after"))
-        update_counts(table, label, materialize(views))
+def _label(days: Days) -> str:
+    return "_".join(day.isoformat() for day in days)
+
+
+def _move(table: KeyedTable, log: DataFrame, covered: Days, days: Days) -> DataFrame:
+    """Make the stored matrix that of other days, touching only users with rows that enter or leave.
+
+    Returns the `changed_counts`.
+    """
+    was_in, is_in, log = _within(covered), _within(days), identified(log)
+    touched = users_of(log.where((was_in & ~is_in) | (is_in & ~was_in)))
+    rows = lookup(log.where(was_in | is_in), touched, "user_id", "left_semi").groupBy(PAIR)
+    views = materialize(rows.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after")))
+    cells = materialize(changed_counts(table, views))
+    table.merge(_label(days), cells, delete_if=F.col("n") == 0)
+    return cells
 
 
 def merge_log_days(spark: SparkSession, log: str, matrix: str, through: date | None = None) -> DataFrame:
     """Merge new log days into a stored co-occurrence matrix, which the first run creates.
 
-    Days are merged up to `through`, by default the newest. The log must still hold the days that are
-    in the matrix. Returns the whole matrix, with what this run `added` to each cell.
+    Days are merged up to `through`, by default the newest, and must be complete by then. The log must
+    still hold the days that are in the matrix. Returns the matrix, with what this run `added` to each cell.
     """
     rows, table = read_table(spark, log, DAILY_LOG), count_table(spark, matrix)
-    before = table.read().withColumnRenamed("n", "earlier")
-    first, last = _covered_days(table) or (date.min, date.min)
-    _cover(table, rows, (first, max(last, through or newest_day(rows))))
-    added = F.col("n") - F.zeroifnull("earlier")
-    return table.read().join(before, CELL, "left").select(*CELL, "n", added.alias("added"))
+    covered, through = _covered_days(table), through or newest_day(rows)
+    if covered is None:
+        days = date.min, through
+        table.replace(_label(days), cooccurrence(view_counts(rows.where(_within(days)))))
+        return table.read().withColumn("added", F.col("n"))
+    first, last = covered
+    changes = _move(table, rows, covered, (first, max(last, through))).drop("n")
+    return table.read().join(changes, CELL, "left").select(*CELL, "n", F.zeroifnull("change").alias("added"))
 
 
 def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days: int = 180) -> DataFrame:
@@ -98,11 +111,9 @@ def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days:
     covered = _covered_days(table)
     if covered is None:
         raise FileNotFoundError(f"no stored matrix at {matrix}")
-    before = table.read().withColumnRenamed("n", "n_before")
     first, last = covered
-    _cover(table, rows, (max(first, last - timedelta(days=retention_days - 1)), last))
-    cells = before.join(table.read(), CELL, "left").select(*CELL, "n_before", F.zeroifnull("n").alias("n_after"))
-    return cells.where(F.col("n_before") != F.col("n_after"))
+    changes = _move(table, rows, covered, (max(first, last - timedelta(days=retention_days - 1)), last))
+    return changes.select(*CELL, (F.col("n") - F.col("change")).alias("n_before"), F.col("n").alias("n_after"))
 
 
 def merge_rating_batch(spark: SparkSession, batch: str, table: str, quarantine: str, label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cowatch.operators import audits, events, history_lists, matrix, ranking, scoring
+from cowatch.operators import audits, events, history_lists, history_score, matrix, ranking
 from cowatch.operators.ordering import numbered
 from cowatch.runtime import materialize
 from cowatch.sources import layouts, text
@@ -16,7 +16,7 @@ def recommend_titles(
 ) -> DataFrame:
     """Write the best unseen titles for one person's history, one per line and best first."""
     require_absent(spark, output)
-    views = text.read_interactions(spark, log, bad_lines)
+    views = materialize(text.read_interactions(spark, log, bad_lines))
     rated = materialize(text.read_history(spark, history, bad_lines))
     best = materialize(history_lists.recommend(views, rated, text.read_catalog(spark, titles, bad_lines), k))
     text.write_titles(best, output)
@@ -27,7 +27,7 @@ def score_stored_counts(spark: SparkSession, counts: str, history: str, bad_line
     """Score one history against a stored count matrix, without going back to the log; last lines win."""
     cells = events.keep_last(text.read_cooccurrence(spark, counts, bad_lines), matrix.CELL, "line_no")
     rated = materialize(text.read_history(spark, history, bad_lines))
-    return ranking.mark_seen(scoring.stored_history_scores(materialize(cells.drop("line_no")), rated), rated)
+    return ranking.mark_seen(history_score.stored_history_scores(materialize(cells.drop("line_no")), rated), rated)
 
 
 def count_code_pairs(spark: SparkSession, ratings: str, bad_lines: BadLines = SKIP) -> DataFrame:

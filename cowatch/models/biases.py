@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR
-from cowatch.operators.joins import lookup, resident_lookup
+from cowatch.operators.joins import lookup
+from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize
 from cowatch.sources.tables import write_table
 
@@ -69,7 +70,7 @@ class BiasModel:
         """Add `baseline` to each pair. An unknown user or item has no bias."""
         rows = pairs
         for key, table in (("user_id", self.users), ("item_id", self.items)):
-            rows = lookup(rows, table.select(key, F.col("bias").alias(f"{key}_bias")), key, "left")
+            rows = lookup(rows, table.select(key, F.col("bias").alias(f"{key}_bias")), key)
         baseline = self.mean + F.zeroifnull("user_id_bias") + F.zeroifnull("item_id_bias")
         return rows.select(*pairs.columns, baseline.alias("baseline"))
 
@@ -83,7 +84,7 @@ def _solve_item_biases(pairs: DataFrame, targets: DataFrame, penalty: float, tol
     bias, residual, direction, image = map(F.col, ("bias", "residual", "direction", "image"))
     diagonal = F.col("rating_count") + penalty
     state = targets.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
-    with resident_lookup(pairs, "item_id") as by_item, resident_lookup(pairs, "user_id") as by_user:
+    with resident_links(pairs, targets.count()) as (by_item, by_user):
         while True:
             users = by_item(state.select("item_id", direction)).groupBy("user_id")
             users = users.agg((F.sum(direction) / (F.count("*") + penalty)).alias("echo"))

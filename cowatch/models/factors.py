@@ -71,8 +71,8 @@ class Factors:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `preference` to each pair; it is 0 if the user or the item is unknown."""
-        rows = lookup(pairs, self.items.toDF("item_id", "item_vector"), "item_id", "left")
-        rows = lookup(rows, self.users.toDF("user_id", "user_vector"), "user_id", "left")
+        rows = lookup(pairs, self.items.toDF("item_id", "item_vector"), "item_id")
+        rows = lookup(rows, self.users.toDF("user_id", "user_vector"), "user_id")
         preference = F.zeroifnull(dot(F.col("user_vector"), F.col("item_vector")))
         return rows.select(*pairs.columns, preference.alias("preference"))
 
@@ -86,8 +86,8 @@ class Factors:
         def entries(vectors: DataFrame) -> DataFrame:
             return vectors.select(vectors.columns[0], F.posexplode("vector")).where(F.col("col") > 0)
 
-        scorer = Scorer(entries(self.users).toDF(*PAIR, "rating"), entries(self.items).toDF(*CELL, "weight"))
-        return full_lists(scorer.for_users(users), users, self.items, k, seen)
+        scorer = Scorer(entries(self.users).toDF(*PAIR, "rating"), entries(self.items).toDF(*CELL, "weight"), seen)
+        return full_lists(scorer.for_users(users), users, self.items, k)
 
 
 def _number_shards(examples: DataFrame, key: str) -> DataFrame:

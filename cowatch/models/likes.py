@@ -46,7 +46,7 @@ def like_features(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
         return (F.zeroifnull(f"{side}_sum") - own_offset) / (F.zeroifnull(f"{side}_count") - own_rows + PRIOR_RATINGS)
 
     surprise = F.col("offset") - F.col("item_sum") / (F.col("item_count") + PRIOR_RATINGS)
-    profiles = lookup(offsets, record("item"), "item_id", "left").select(*PAIR, surprise.alias("rating"))
+    profiles = lookup(offsets, record("item"), "item_id").select(*PAIR, surprise.alias("rating"))
     links = basket_cooccurrence(ratings).where(F.col("row_item") != F.col("col_item"))
     rows = materialize(pairs.select(PAIR).join(offsets, PAIR, "left"))
     terms = Scorer(profiles, links.withColumnRenamed("n", "weight")).terms_of(rows)
@@ -54,7 +54,7 @@ def like_features(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     neighbors = terms.groupBy(PAIR).agg(F.sum(others).alias("mass"), F.sum(others * F.col("rating")).alias("pull"))
 
     rows = rows.join(neighbors, PAIR, "left").fillna({"mass": 0, "pull": 0.0})
-    rows = lookup(lookup(rows, record("user"), "user_id", "left"), record("item"), "item_id", "left")
+    rows = lookup(lookup(rows, record("user"), "user_id"), record("item"), "item_id")
     neighbor_mean = F.col("pull") / (F.col("mass") + PRIOR_RATINGS)
     features = F.array(mean_of_others("user"), mean_of_others("item"), neighbor_mean, F.log1p("mass"))
     return rows.select(*PAIR, features.alias("features"))

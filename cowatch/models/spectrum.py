@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import random_vector, vector_sum
-from cowatch.operators.joins import resident_lookup
+from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize
 
 # Extra directions speed up convergence where eigenvalues lie close together.
@@ -39,19 +39,19 @@ def top_spectrum(views: DataFrame, k: int = 10, tolerance: float = 1e-8, most_st
     """
     width = k + SPARE_DIRECTIONS
     nothing = F.array().cast("array<double>")
-    fresh = random_vector(F.col("item_id"), width, seed=0)
-    state = views.select("item_id").distinct().withColumns({"kept": nothing, "kept_image": nothing, "fresh": fresh})
-    if views.isEmpty():
-        return Spectrum([], state.select("item_id", nothing.alias("coordinates")))
+    items = materialize(views.select("item_id").distinct())
+    item_count = items.count()
+    if item_count == 0:
+        return Spectrum([], items.withColumn("coordinates", nothing))
 
-    earlier = np.zeros(width)
-    with resident_lookup(views, "item_id") as by_item, resident_lookup(views, "user_id") as by_user:
+    fresh = random_vector(F.col("item_id"), width, seed=0)
+    earlier, state = np.zeros(width), items.withColumns({"kept": nothing, "kept_image": nothing, "fresh": fresh})
+    with resident_links(views, item_count, width) as (by_item, by_user):
         for _ in range(most_steps):
-            state = materialize(state)
             users = by_item(state.select("item_id", "fresh")).groupBy("user_id").agg(vector_sum("fresh", width))
             images = by_user(users).groupBy("item_id").agg(vector_sum("fresh", width).alias("fresh_image"))
             both = F.concat("kept", "fresh", "kept_image", "fresh_image").alias("row")
-            space = materialize(state.join(images, "item_id").select("item_id", both))
+            space = materialize(state.join(images.hint("merge"), "item_id").select("item_id", both))
 
             values, mix = _best_directions(_inner_products(space), width)
             found = int((values[:k] >= NEGLIGIBLE * values[0]).sum())
@@ -98,13 +98,8 @@ def _next_state(space: DataFrame, values: np.ndarray, mix: np.ndarray) -> DataFr
     move = np.vstack([np.zeros((width, width)), mix[width:]])
     kept = np.hstack([mix, move])
     none = np.zeros_like(kept)
-    rows = space.select("item_id", _times(np.block([[kept, none, -mix * values], [none, kept, mix]])).alias("row"))
-    return rows.select(
-        "item_id",
-        F.slice("row", 1, 2 * width).alias("kept"),
-        F.slice("row", 2 * width + 1, 2 * width).alias("kept_image"),
-        F.slice("row", 4 * width + 1, width).alias("fresh"),
-    )
+    mixes = {"kept": [kept, none], "kept_image": [none, kept], "fresh": [-mix * values, mix]}
+    return space.select("item_id", *(_times(np.vstack(halves)).alias(name) for name, halves in mixes.items()))
 
 
 def _times(matrix: np.ndarray) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import SCORE_SCALE
-from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import CELL, cooccurrence
+from cowatch.operators.joins import Tiling, lookup
+from cowatch.operators.matrix import CELL, cross_counts
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import positive
 from cowatch.operators.scoring import Scorer
@@ -21,61 +21,71 @@ def diversified(ratings: DataFrame, k: int = 10, candidates: int = 30, penalty:
 
     Each turn takes the item with the greatest (1 - penalty) * relevance - penalty * likeness.
     Relevance is its score over the user's best; likeness is its greatest cosine with an earlier pick.
-    A user's work is bounded by the number of candidates, whatever they rated.
     """
-    counts = materialize(cooccurrence(ratings))
-    best = positive(best_unseen(Scorer.by_column(ratings, counts), candidates))
+    cells = materialize(cross_counts(ratings, ratings))
+    best = positive(best_unseen(Scorer(ratings, cells.drop("n")), candidates))
     by_item = F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("slate")
     slates = best.groupBy("user_id").agg(by_item).select("user_id", "slate.item_id", "slate.score")
     slates = materialize(slates.toDF("user_id", "items", "scores"))
 
     pick = _picker(k, candidates, penalty)
-    linked = slates.join(_links(slates, _likeness(counts)), "user_id", "left")
+    linked = slates.join(_links(slates, _likeness(cells)).hint("merge"), "user_id", "left")
     turns = linked.select("user_id", "items", F.posexplode(pick("scores", "links")).alias("turn", "slot"))
     return turns.select("user_id", F.col("turn") + 1, F.col("items")[F.col("slot")]).toDF("user_id", "rank", "item_id")
 
 
 def _likeness(counts: DataFrame) -> DataFrame:
-    """Return C[i,j] / sqrt(C[i,i] * C[j,j]) for the cells above the diagonal."""
+    """Return C[i,j] / sqrt(C[i,i] * C[j,j]), materialized, once per pair of items.
+
+    A pair is filed under its less watched item, which leaves even a blockbuster a short column.
+    """
     diagonal = counts.where(F.col("row_item") == F.col("col_item")).select("row_item", F.col("n").cast("double"))
-    cells = counts.where(F.col("row_item") < F.col("col_item"))
+    diagonal, cells = materialize(diagonal), counts
     for side in CELL:
         cells = lookup(cells, diagonal.toDF(side, f"{side}_n"), side)
-    return cells.select(*CELL, (F.col("n") / F.sqrt(F.col("row_item_n") * F.col("col_item_n"))).alias("likeness"))
+    row_n, col_n = F.col("row_item_n"), F.col("col_item_n")
+    filed_here = (col_n < row_n) | ((col_n == row_n) & (F.col("col_item") < F.col("row_item")))
+    return materialize(cells.where(filed_here).select(*CELL, (F.col("n") / F.sqrt(row_n * col_n)).alias("likeness")))
 
 
 def _links(slates: DataFrame, likeness: DataFrame) -> DataFrame:
-    """Return for each user the non-zero likenesses between their candidates, by slot in the slate."""
-    rows = slates.select("user_id", "items", F.posexplode("items").alias("first", "row_item"))
-    cells = rows.select("user_id", "first", "row_item", F.posexplode("items").alias("second", "col_item"))
-    alike = lookup(cells.where(F.col("first") < F.col("second")), likeness, CELL)
-    return alike.groupBy("user_id").agg(F.collect_list(F.struct("first", "second", "likeness")).alias("links"))
+    """Return for each user a list of (slot, likenesses): one candidate, and how alike the slate's items are to it."""
+    slots = slates.select("user_id", "items", F.posexplode("items").alias("slot", "col_item"))
+
+    def filed(item: Column) -> Column:
+        return F.zeroifnull(F.get("likeness", F.array_position("row_item", item).cast("int") - 1))
+
+    link = F.struct("slot", F.transform("items", filed).alias("likenesses"))
+    links = Tiling.of(slots, likeness, "col_item").pieces().select("user_id", link.alias("link"))
+    return links.repartition("user_id").groupBy("user_id").agg(F.collect_list("link").alias("links"))
 
 
 def _picker(k: int, slots: int, penalty: float) -> Callable[[str, str], Column]:
     """Return a function from a slate to its picked slots. Slots ascend by item, so the first maximum wins a tie."""
 
+    def padded(lists: pa.Array) -> np.ndarray:
+        table = np.zeros((len(lists), slots))
+        table[np.arange(slots) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+        return table
+
     @F.arrow_udf("array<int>")
     def pick(scores: pa.Array, links: pa.Array) -> pa.Array:
-        users = np.arange(len(scores))
-        sizes = scores.value_lengths().to_numpy()
-        relevance = np.zeros((len(users), slots))
+        users, sizes, relevance = np.arange(len(scores)), scores.value_lengths().to_numpy(), padded(scores)
         available = np.arange(slots) < sizes[:, None]
-        relevance[available] = scores.flatten().to_numpy()
         relevance = (1 - penalty) * relevance / relevance.max(axis=1, keepdims=True)
 
         owner = np.repeat(users, links.value_lengths().fill_null(0).to_numpy())
-        first, second, value = (field.to_numpy() for field in links.flatten().flatten())
+        slot, likenesses = links.flatten().flatten()
         likeness = np.zeros((len(users), slots, slots))
-        likeness[owner, first, second] = likeness[owner, second, first] = value
+        np.add.at(likeness, (owner, slot.to_numpy()), padded(likenesses))
 
         nearest = np.zeros_like(relevance)
         picks = np.zeros((len(users), k), dtype=np.int32)
         for turn in range(k):
             merit = np.rint((relevance - penalty * nearest) * SCORE_SCALE)
-            picks[:, turn] = np.where(available, merit, -np.inf).argmax(axis=1)
-            available[users, picks[:, turn]] = False
-            nearest = np.maximum(nearest, likeness[users, picks[:, turn]])
+            picks[:, turn] = picked = np.where(available, merit, -np.inf).argmax(axis=1)
+            available[users, picked] = False
+            nearest = np.maximum(nearest, likeness[users, picked] + likeness[users, :, picked])
         lengths = np.minimum(sizes, k)
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), picks[np.arange(k) < lengths[:, None]])
 

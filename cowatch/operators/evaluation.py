@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, users_of
-from cowatch.operators.joins import lookup, tiled_join
+from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import strongest_neighbors
-from cowatch.operators.ordering import first_per_group
 from cowatch.operators.pruning import best_unseen
-from cowatch.operators.ranking import best_first, exclude_seen
+from cowatch.operators.ranking import exclude_seen
 from cowatch.operators.scoring import Scorer
 from cowatch.operators.user_lists import top_unseen
 from cowatch.runtime import materialize
@@ -51,25 +50,23 @@ def ranking_quality(ratings: DataFrame, cutoffs: Sequence[int] = (1, 5, 10)) ->
 def neighborhood_quality(ratings: DataFrame, sizes: Sequence[int] = (5, 20, 50, 100), k: int = 10) -> DataFrame:
     """Return (neighbors, cells, users, hits, hit_rate) for models pruned to each number of neighbours.
 
-    The smaller models are part of the largest, so one product with that scores them all.
+    Each size gets its own copy of the users and the columns, so that a single product scores them all.
     """
+
+    def per_size(rows: DataFrame, *ids: str) -> DataFrame:
+        copies = rows.withColumn("neighbors", F.explode(F.lit(list(sizes))))
+        return copies.withColumns({name: F.concat_ws("/", name, "neighbors") for name in ids})
+
     training, hidden = hold_out_last(ratings, least_items=2)
-    model = materialize(strongest_neighbors(training, max(sizes)).withColumnRenamed("row_item", "item_id"))
-    rated = training.select(*PAIR, F.zeroifnull("rating")).toDF("user_id", "col_item", "rating")
-    terms = tiled_join(rated, model, "col_item", cluster_by="user_id")
-
-    def per_size(name: str, measure) -> F.Column:
-        return F.array([F.struct(F.lit(size).alias("neighbors"), measure(size).alias(name)) for size in sizes])
-
-    term, rank = F.col("weight") * F.col("rating"), F.col("rank")
-    sums = terms.groupBy(PAIR).agg(per_size("score", lambda size: F.sum(F.when(rank <= size, term))).alias("all"))
-    scores = exclude_seen(sums, training, PAIR).select(*PAIR, F.inline("all")).where(F.isnotnull("score"))
-    lists = first_per_group(scores, ["user_id", "neighbors"], best_first(rounded=True), k)
-    hits = group_sizes(lists.join(hidden, PAIR, "left_semi"), "neighbors", "hits")
-
-    cells = model.agg(per_size("cells", lambda size: F.count_if(rank <= size)).alias("all")).select(F.inline("all"))
-    report = cells.withColumn("users", F.lit(hidden.count()).cast("bigint")).join(hits, "neighbors", "left")
-    return report.fillna({"hits": 0}).withColumn("hit_rate", F.try_divide("hits", "users"))
+    largest = materialize(strongest_neighbors(training, max(sizes)))
+    models = per_size(largest, "col_item").where(F.col("rank") <= F.col("neighbors"))
+    lists = Scorer(per_size(training, *PAIR), models, excluded=per_size(training, "user_id")).lists(k)
+    hits = group_sizes(lists.join(per_size(hidden, "user_id"), PAIR), "neighbors", "hits")
+
+    report = per_size(hidden.agg(F.count("*").alias("users")))
+    report = report.join(group_sizes(models, "neighbors", "cells"), "neighbors", "left").join(hits, "neighbors", "left")
+    report = report.fillna(0).select("neighbors", "cells", "users", "hits")
+    return report.withColumn("hit_rate", F.try_divide("hits", "users"))
 
 
 def backtest(events: DataFrame, day: date, k: int = 10) -> DataFrame:

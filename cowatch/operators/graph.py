@@ -1,20 +1,26 @@
 """The catalogue as a graph in which users link items: walks, islands, communities and the dense core.
 
-Every loop checkpoints as it goes, so a lost executor costs a few steps and not the whole run.
+Every loop stores its state as it goes, so a lost executor costs a few steps and not the whole run.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, group_sizes
-from cowatch.operators.joins import lookup, resident_lookup
-from cowatch.operators.matrix import CELL, basket_cooccurrence, item_totals
+from cowatch.operators.joins import lookup
+from cowatch.operators.matrix import CELL, basket_cooccurrence, item_divisors
 from cowatch.operators.ranking import mark_seen
+from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize
 
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 5
+# A task looks for connected edges in this many Arrow batches at a time, by default a million edges.
+BATCHES_PER_BLOCK = 100
 
 
 def _items(views: DataFrame) -> DataFrame:
@@ -25,78 +31,69 @@ def _is_checkpoint(step: int, steps: int) -> bool:
     return step % STEPS_PER_CHECKPOINT == 0 or step == steps
 
 
-def restart_walk(views: DataFrame, start: DataFrame, steps: int, restart: float = 0.15) -> DataFrame:
-    """Walk the column-normalised matrix from `start`, (item_id, mass), returning there with chance `restart`.
+def _restart_walk(views: DataFrame, items: DataFrame, item_count: int, steps: int, restart: float) -> DataFrame:
+    """Walk the column-normalised matrix, returning to the start with chance `restart`; give (item_id, mass).
 
-    Returns (item_id, mass) for the items reached. A step goes from items to their users and on to
+    `items` is (item_id, total, start) for all items. A step goes from items to their users and on to
     those users' items, so it is linear in the log and the matrix is never built.
     """
-    returning = start.select("item_id", F.col("mass") * restart)
-    leaving = lookup(views, item_totals(views), "item_id").select(*PAIR, F.col("n") / F.col("total"))
-    leaving = materialize(leaving.toDF(*PAIR, "share"))
-    items = start
-    with resident_lookup(leaving, "item_id") as by_item, resident_lookup(views, "user_id") as by_user:
+    n, mass = F.col("n"), F.col("mass")
+    walked = items.withColumn("mass", F.col("start"))
+    with resident_links(views, item_count) as (by_item, by_user):
         for step in range(1, steps + 1):
-            users = by_item(items).groupBy("user_id").agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
-            arriving = by_user(users).select("item_id", (F.col("n") * F.col("mass") * (1 - restart)).alias("mass"))
-            items = arriving.union(returning).groupBy("item_id").agg(F.sum("mass").alias("mass"))
+            leaving = by_item(walked.select("item_id", (mass / F.col("total")).alias("mass")))
+            users = leaving.groupBy("user_id").agg(F.sum(n * mass).alias("mass"))
+            arriving = by_user(users).groupBy("item_id").agg(F.sum(n * mass).alias("mass"))
+            walked = arriving.join(items, "item_id").withColumn("mass", restart * F.col("start") + (1 - restart) * mass)
             if _is_checkpoint(step, steps):
-                items = materialize(items)
-    return items
+                walked = materialize(walked)
+    return walked.select("item_id", mass)
 
 
-def pagerank(views: DataFrame, steps: int = 20) -> DataFrame:
+def pagerank(views: DataFrame, steps: int = 20, restart: float = 0.15) -> DataFrame:
     """Return (item_id, centrality): where a walk that restarts at any item is found. The values sum to 1."""
-    items = materialize(_items(views))
-    start = items.withColumn("mass", F.lit(1 / max(items.count(), 1)))
-    return restart_walk(views, start, steps).toDF("item_id", "centrality")
+    items = materialize(item_divisors(views))
+    count = items.count()
+    walked = _restart_walk(views, items.withColumn("start", F.lit(1 / max(count, 1))), count, steps, restart)
+    return walked.toDF("item_id", "centrality")
 
 
-def history_walk(views: DataFrame, history: DataFrame, steps: int = 10) -> DataFrame:
+def history_walk(views: DataFrame, history: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
     """Return (item_id, score, seen) for a walk that restarts at the history's items, by their ratings.
 
     Every logged item gets a row, unless the history rates none of them above 0; then none does.
     """
-    items = materialize(_items(views))
-    liked = materialize(history.where(F.col("rating") > 0).join(items, "item_id", "left_semi"))
-    total = liked.agg(F.sum("rating")).first()[0]
-    if total is None:
-        return mark_seen(items.limit(0).withColumn("score", F.lit(0.0)), history)
-    reached = restart_walk(views, liked.select("item_id", (F.col("rating") / total).alias("mass")), steps)
-    scores = items.join(reached, "item_id", "left").select("item_id", F.zeroifnull("mass").alias("score"))
-    return mark_seen(scores, history)
+    items = materialize(item_divisors(views).join(history, "item_id", "left"))
+    liking = F.greatest("rating", F.lit(0.0))
+    count, total = items.agg(F.count("*"), F.sum(liking)).first()
+    if not total:
+        return mark_seen(items.select("item_id", F.lit(0.0).alias("score")).limit(0), history)
+    items = items.select("item_id", "total", (liking / total).alias("start"))
+    return mark_seen(_restart_walk(views, items, count, steps, restart).toDF("item_id", "score"), history)
 
 
 def components(views: DataFrame) -> DataFrame:
     """Return (item_id, component_id, component_size); a component is named after its smallest item.
 
-    A user links their items to just one of them. Then the graph is contracted at random (Bögeholz,
-    Brand and Todor, 2020): each vertex takes the name of its neighbour with the lowest hash. That
-    shrinks even a long chain by a constant share per step.
+    A user links their items to just one of them. Then the graph is contracted at random until no
+    edge is left (after Bögeholz, Brand and Todor, 2020), which shrinks even a long chain by a
+    constant share per step. The renamings are followed back to the items at the end.
     """
     anchors = views.groupBy("user_id").agg(F.min("item_id").alias("anchor"))
     edges = _simple_edges(lookup(views, anchors, "user_id"), "item_id", "anchor")
-    renamings = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        ends = F.array("a", "b")
-        choices = edges.select(F.explode(ends).alias("vertex"), "a", "b").withColumn("name", F.explode(ends))
-        lowest = F.min_by("name", F.xxhash64("name", F.lit(step)))
-        names = materialize(choices.groupBy("vertex").agg(lowest.alias("name")))
+    renamings = [_items(views).select(F.col("item_id").alias("vertex"), F.col("item_id").alias("name"))]
+    while not edges.isEmpty():
+        names = materialize(_contract(edges, seed=len(renamings)))
         renamings.append(names)
         renamed = lookup(lookup(edges, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
         edges = _simple_edges(renamed, "new_a", "new_b")
 
-    renamings.insert(0, _items(views).select(F.col("item_id").alias("vertex"), F.col("item_id").alias("name")))
     final = renamings.pop()
     for names in reversed(renamings):
-        later = lookup(names, final.toDF("name", "final_name"), "name", "left")
+        later = lookup(names, final.toDF("name", "final_name"), "name")
         final = later.select("vertex", F.coalesce("final_name", "name").alias("name"))
     members = materialize(final.toDF("item_id", "name"))
-    islands = members.groupBy("name").agg(
-        F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
-    )
+    islands = members.groupBy("name").agg(F.min("item_id").alias("component_id"), F.count("*").alias("component_size"))
     return lookup(members, islands, "name").drop("name")
 
 
@@ -105,6 +102,26 @@ def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).distinct())
 
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Return (vertex, name): the vertex with the lowest hash that each can reach within a block of edges."""
+
+    def name_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
+            _, first, ends = np.unique(np.append(block["hash_a"], block["hash_b"]), True, True)
+            vertices, leader = np.append(block["a"], block["b"])[first], np.arange(len(first))
+            a, b = ends.reshape(2, -1)
+            while (a != b).any():
+                np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                a, b = leader[a], leader[b]
+            yield pa.record_batch({"vertex": vertices, "name": vertices[leader]})
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = hashed.mapInArrow(name_within_blocks, "vertex bigint, name bigint")
+    return offers.groupBy("vertex").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+
+
 def communities(views: DataFrame, steps: int = 10) -> DataFrame:
     """Return (item_id, community_id, community_size) by synchronous label propagation.
 
@@ -112,17 +129,16 @@ def communities(views: DataFrame, steps: int = 10) -> DataFrame:
     item's vote for its own label weighs nothing, so it decides only where there are no links.
     """
     votes = F.when(F.col("row_item") == F.col("col_item"), 0).otherwise(F.col("n"))
-    links = materialize(basket_cooccurrence(views).select(*CELL, votes).toDF("receiver", "item_id", "votes"))
-    labels = _items(views).withColumn("community_id", F.col("item_id"))
-    with resident_lookup(links, "item_id") as by_sender:
+    links = materialize(basket_cooccurrence(views).select(*CELL, votes).toDF("item_id", "receiver", "votes"))
+    labels = materialize(_items(views).withColumn("community_id", F.col("item_id")))
+    with resident_links(links, labels.count(), home="receiver") as (by_sender, _):
         for step in range(1, steps + 1):
             tallies = by_sender(labels).groupBy("receiver", "community_id").agg(F.sum("votes").alias("votes"))
             winner = F.min(F.struct(-F.col("votes"), "community_id"))["community_id"]
             labels = tallies.groupBy("receiver").agg(winner).toDF("item_id", "community_id")
             if _is_checkpoint(step, steps):
                 labels = materialize(labels)
-    sized = lookup(labels, group_sizes(labels, "community_id", "community_size"), "community_id")
-    return sized.select("item_id", "community_id", "community_size")
+    return lookup(labels, group_sizes(labels, "community_id", "community_size"), "community_id")
 
 
 def dense_core(pairs: DataFrame, least_partners: int = 5) -> DataFrame:
@@ -138,4 +154,4 @@ def dense_core(pairs: DataFrame, least_partners: int = 5) -> DataFrame:
         core = materialize(core)
         size, earlier_size = core.count(), size
         if size == earlier_size:
-            return core.select(pairs.columns)
+            return core

@@ -1,5 +1,7 @@
 """Which items go together: neighbours by cosine or by surprise, association rules and bundles."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cowatch.operators.events import PAIR, group_sizes, users_of
 from cowatch.operators.joins import lookup, tiled_join
 from cowatch.operators.matrix import basket_cooccurrence, strongest_neighbors
 from cowatch.operators.ordering import first_per_group
+from cowatch.operators.products import Product, count_matches
 from cowatch.operators.ranking import attach_titles
 from cowatch.runtime import materialize
 
@@ -29,16 +32,16 @@ def cosine_neighbors(ratings: DataFrame, k: int = 10, least_common: int = 2) ->
 
     A neighbour needs a positive cosine and `least_common` users with a non-zero rating of both items.
     """
-    values = ratings.where(F.col("rating") != 0).select(*PAIR, "rating")
-    terms = tiled_join(values, values.toDF("user_id", "neighbor_item", "neighbor_rating"), "user_id", "item_id")
-    products = (
-        terms.where(F.col("item_id") != F.col("neighbor_item"))
-        .groupBy("item_id", "neighbor_item")
-        .agg(F.count("*").alias("common_users"), F.sum(F.col("rating") * F.col("neighbor_rating")).alias("dot"))
+    values = ratings.where(F.col("rating") != 0).select(*PAIR, F.col("rating").alias("value"))
+    dots = (
+        Product(values, values.withColumnRenamed("item_id", "neighbor_item"), "user_id")
+        .cells()
+        .withColumnsRenamed({"value": "dot", "terms": "common_users"})
+        .where(F.col("item_id") != F.col("neighbor_item"))
         .where((F.col("common_users") >= least_common) & (F.col("dot") > 0))
     )
-    lengths = values.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))))
-    cosines = _on_both_ends(products, lengths).withColumn("cosine", F.col("dot") / (F.col("own") * F.col("other")))
+    lengths = values.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))))
+    cosines = _on_both_ends(dots, lengths).withColumn("cosine", F.col("dot") / (F.col("own") * F.col("other")))
     best = first_per_group(cosines, ["item_id"], [nine_decimals(F.col("cosine")).desc(), "neighbor_item"], k)
     return best.select("item_id", "rank", "neighbor_item", "common_users", "cosine")
 
@@ -57,9 +60,9 @@ def loglikelihood_neighbors(views: DataFrame, k: int = 10, least_llr: float = 3.
     """
     table = (F.col("common_users"), F.col("own"), F.col("other"), F.lit(users_of(views).count()))
     above_chance = _audience_overlaps(views).where(excess_overlap(*table) > 0)
-    surprising = above_chance.withColumn("llr", log_likelihood_ratio(*table))
+    surprising = above_chance.withColumn("llr", log_likelihood_ratio(*table)).where(F.col("llr") >= least_llr)
     best = first_per_group(surprising, ["item_id"], [F.desc("llr"), "neighbor_item"], k)
-    return best.where(F.col("llr") >= least_llr).select("item_id", "rank", "neighbor_item", "common_users", "llr")
+    return best.select("item_id", "rank", "neighbor_item", "common_users", "llr")
 
 
 def association_rules(views: DataFrame, least_common: int = 5, least_confidence: float = 0.1) -> DataFrame:
@@ -83,22 +86,26 @@ def association_rules(views: DataFrame, least_common: int = 5, least_confidence:
 def frequent_sets(views: DataFrame, least_viewers: int = 20, largest: int = 4) -> DataFrame:
     """Return (item_ids, set_size, viewers) for all sets of 2 to `largest` items with enough viewers.
 
-    Sets grow one item at a time, as in Apriori: two frequent sets that differ only in their last
-    item, and that the same user has watched, vouch for their union. A user thus contributes only
-    combinations of sets that are already known to be frequent.
+    Sets grow one item at a time, as in Apriori: two frequent sets that share a `stem` and differ in
+    their last item vouch for their union among the users who have watched both. A user thus
+    contributes only combinations of sets that are already known to be frequent.
     """
-    popular = group_sizes(views, "item_id", "viewers").where(F.col("viewers") >= least_viewers)
-    watched = lookup(views, popular, "item_id", "left_semi").select(PAIR).toDF("user_id", "item_1")
-    found = None
+    popular = materialize(group_sizes(views, "item_id", "viewers").where(F.col("viewers") >= least_viewers))
+    sets = popular.select(F.col("item_id").alias("set_id"), F.array("item_id").alias("item_ids"))
+    watched = lookup(views.select(PAIR), popular, "item_id", "left_semi").withColumn("set_id", F.col("item_id"))
+    basket, found = ["user_id"], []
     for size in range(2, largest + 1):
-        items = [f"item_{position}" for position in range(1, size + 1)]
-        *stem, last, added = items
         watched = materialize(watched)
-        grown = tiled_join(watched, watched.withColumnRenamed(last, added), ["user_id", *stem], [*stem, last])
-        grown = grown.where(F.col(last) < F.col(added))
-        counts = grown.groupBy(items).agg(F.count("*").alias("viewers"))
-        frequent = materialize(counts.where(F.col("viewers") >= least_viewers))
-        watched = lookup(grown, frequent, items, "left_semi")
-        sets = frequent.select(F.array(items).alias("item_ids"), F.lit(size).alias("set_size"), "viewers")
-        found = sets if found is None else found.union(sets)
-    return found
+        stems, lasts = watched.select(*basket, "set_id"), watched.select(*basket, "item_id")
+        unions = count_matches(stems, lasts, basket).where(F.col("terms") >= least_viewers)
+        unions = lookup(unions, sets, "set_id").where(F.element_at("item_ids", -1) < F.col("item_id"))
+        grown = {"item_ids": F.array_append("item_ids", F.col("item_id")), "new_id": F.monotonically_increasing_id()}
+        unions = materialize(unions.withColumns(grown))
+        found.append(unions.select("item_ids", F.lit(size).alias("set_size"), F.col("terms").alias("viewers")))
+        if size < largest:
+            step = ["set_id", "item_id"]
+            watched = tiled_join(watched.withColumnRenamed("item_id", "last"), lasts, basket).where("last < item_id")
+            watched = lookup(watched, unions.select(*step, "new_id"), step, "inner")
+            watched = watched.select("user_id", *step, "new_id").toDF("user_id", "stem", "item_id", "set_id")
+            basket, sets = ["user_id", "stem"], unions.select(F.col("new_id").alias("set_id"), "item_ids")
+    return reduce(DataFrame.union, found)

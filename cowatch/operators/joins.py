@@ -1,40 +1,49 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-`lookup` is for many-to-one joins, `tiled_join` for many-to-many joins, and `resident_lookup` for a
-many-to-one join that an iteration repeats against the same rows.
+`lookup` is for many-to-one joins and `tiled_join` for many-to-many joins.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cowatch.functions.numeric import bucket
 from cowatch.runtime import materialize, task_count
 
-TILE_SIDE = 512
+# A key with more rows than this on either side of a many-to-many join is cut into tiles.
+TILE_SIDE = 1024
+# Hot keys are found by counting this share of the rows. It steers the split of the work, never a result.
+PROBED_SHARE = 1 / 32
 LEAST_TERMS_PER_TASK = 100_000
-LEAST_ROWS_PER_TASK = 30_000
-MOST_BROADCAST_KEYS = 500_000
 
 Keys = str | Sequence[str]
 
 
-def _names(keys: Keys) -> list[str]:
+def key_names(keys: Keys) -> list[str]:
+    """Return one column name, or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key, in a way that lets Spark split hot keys.
 
-    Adaptive execution broadcasts the table if it proves small and otherwise splits oversized
-    partitions, but only in a join that shares its shuffles with no aggregate before or after it.
-    Tables here mostly are such aggregates, so the join gets a key of its own: one column twice.
+    Spark broadcasts the table if it is small and otherwise splits oversized partitions, but only in
+    a join that shares its shuffles with no aggregate before or after it. Tables here mostly are such
+    aggregates, so the join leads with one number derived from the key, which also sorts faster.
     """
-    keys = _names(on)
-    rows, table = (side.withColumn("_key", F.col(keys[0])) for side in (rows, table))
-    return rows.join(table, [*keys, "_key"], how).drop("_key")
+    ours = key_names(on)
+    theirs = [f"_their_{key}" for key in ours]
+    if len(ours) == 1 and isinstance(rows.schema[ours[0]].dataType, IntegralType):
+        same_key = [F.bitwise_not(*ours) == F.bitwise_not(*theirs)]
+    else:
+        alike = [F.col(their).cast(rows.schema[our].dataType) for our, their in zip(ours, theirs)]
+        same_key = [F.xxhash64(*ours) == F.xxhash64(*alike), *(F.col(our) == their for our, their in zip(ours, alike))]
+    return rows.join(table.withColumnsRenamed(dict(zip(ours, theirs))), same_key, how).drop(*theirs)
 
 
 def every_bucket(buckets: Column) -> Column:
@@ -42,100 +51,88 @@ def every_bucket(buckets: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), buckets.cast("int") - 1))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Keys, cluster_by: Keys = ()) -> DataFrame:
-    """Return the rows of `left.join(right, on)`: the terms of a sparse matrix product.
+def _probe(rows: DataFrame, draw: int) -> DataFrame:
+    """Return `PROBED_SHARE` of the rows. Spark adds the partition number to the seed, so draws lie far apart."""
+    return rows.sample(PROBED_SHARE, seed=draw << 24)
 
-    The work for a key is the product of its two row counts, which Spark's own skew handling can't
-    see. So keys are measured first, and a key with more than `TILE_SIDE` rows on either side is cut
-    into tiles that go to different tasks. Within a tile the right rows travel as arrays of about
-    `TILE_SIDE` values at most, and are unpacked last.
 
-    With `cluster_by`, columns of `left`, the terms are brought together by those columns while still
-    packed. An aggregate that groups by them then shrinks the terms before its own shuffle.
+def estimated_sizes(on: Keys, **sides: DataFrame) -> DataFrame:
+    """Estimate each key's number of rows on each side, in a column named after that side.
 
-    Both sides are read more than once and should be materialized. Rows are dealt to tiles by their
-    hash, so fold repeated rows first.
+    Rare keys may be missing. A key with `TILE_SIDE` rows is off by about a fifth, and larger ones by less.
     """
-    keys = _names(on)
-    sizes = key_sizes(left, right, keys)
-    oversized = F.greatest("left_rows", "right_rows") > TILE_SIDE
-    terms, oversized_keys = sizes.agg(F.sum("terms"), F.count_if(oversized)).first()
-    tasks = task_count(left.sparkSession, terms or 0, LEAST_TERMS_PER_TASK)
-
-    kept, packed = left.columns, [column for column in right.columns if column not in keys]
-    tile = keys
-    if oversized_keys:
-        grid = sizes.where(oversized).select(
-            *keys,
-            F.least(F.ceil(F.col("left_rows") / TILE_SIDE), F.lit(tasks)).alias("_lanes"),
-            F.ceil(F.col("right_rows") / TILE_SIDE).alias("_chunks"),
-        )
-        if oversized_keys <= MOST_BROADCAST_KEYS:
-            grid = F.broadcast(grid)
-        left = _deal(left, grid, keys, split="_lane", repeat="_chunk")
-        right = _deal(right, grid, keys, split="_chunk", repeat="_lane")
-        tile = [*keys, "_lane", "_chunk"]
+    keys = key_names(on)
+    probes = (_probe(rows.select(*keys, F.lit(at).alias("_side")), at) for at, rows in enumerate(sides.values()))
+    sizes = ((F.count_if(F.col("_side") == at) / PROBED_SHARE).alias(name) for at, name in enumerate(sides))
+    return reduce(DataFrame.union, probes).groupBy(keys).agg(*sizes)
 
-    arrays = (
-        right.repartition(tasks, *tile)
-        .groupBy(tile)
-        .agg(F.collect_list(F.struct(packed)).alias("_rows"))
-        .select(*tile, *(F.col("_rows")[column].alias(column) for column in packed))
-    )
-    tiles = left.repartition(tasks, *tile).join(arrays.hint("merge"), tile).select(*kept, *packed)
-    if cluster_by:
-        tiles = tiles.hint("rebalance", *_names(cluster_by))
-    first, *others = packed
-    unpacked = tiles.select(*kept, *others, F.posexplode(first).alias("_at", first))
-    return unpacked.select(*kept, first, *(F.col(column)[F.col("_at")].alias(column) for column in others))
 
+@dataclass(frozen=True)
+class Tiling:
+    """The two sides of a many-to-many join, with keys that no longer hide any large piece of work.
 
-def key_sizes(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Return each key's left_rows, right_rows and terms, the number of rows that a join would give it."""
-    keys, is_left = _names(on), F.col("_is_left")
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    sizes = sides.groupBy(keys).agg(
-        F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows")
-    )
-    return sizes.withColumn("terms", F.col("left_rows").cast("double") * F.col("right_rows"))
+    The work for a key is the product of its two row counts, which Spark's own skew handling can't
+    see. So a key with over `TILE_SIDE` rows on either side is cut into a grid: the left rows are
+    dealt to lanes, the right rows to chunks, and each tile of the grid becomes a key of its own.
+    """
+
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
+    terms: float
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, on: Keys) -> Self:
+        """Measure and cut two materialized sides. Rows are dealt by their hash, so fold repeats first."""
+        keys = key_names(on)
+        sizes = estimated_sizes(keys, left_rows=left, right_rows=right)
+        oversized = F.greatest("left_rows", "right_rows") > TILE_SIDE
+        work = F.greatest("left_rows", F.lit(1)) * F.greatest("right_rows", F.lit(1))
+        terms, any_oversized = sizes.agg(F.zeroifnull(F.sum(work)), F.max(oversized)).first()
+        if not any_oversized:
+            return cls(left, right, keys, terms)
+        tasks = task_count(left.sparkSession, terms, LEAST_TERMS_PER_TASK)
+        lanes = F.least(F.ceil(F.col("left_rows") / TILE_SIDE), F.lit(tasks)).alias("_lanes")
+        chunks = F.ceil(F.col("right_rows") / TILE_SIDE).alias("_chunks")
+        grid = materialize(sizes.where(oversized).select(*keys, lanes, chunks))
+        left = _deal(left, grid, keys, split="_lane", repeat="_chunk")
+        right = _deal(right, grid, keys, split="_chunk", repeat="_lane")
+        return cls(left, right, [*keys, "_lane", "_chunk"], terms)
+
+    def terms_by(self, column: str) -> DataFrame:
+        """Estimate the number of joined rows, `terms`, for each frequent value of a column of the left side."""
+        probed = _probe(self.left.select(column, *self.keys), draw=1)
+        sized = lookup(probed, estimated_sizes(self.keys, _partners=self.right), self.keys)
+        return sized.groupBy(column).agg((F.sum("_partners") / PROBED_SHARE).alias("terms"))
+
+    def pieces(self) -> DataFrame:
+        """Return the join, packed: each left row with the right rows of its tile, as one array per column."""
+        tasks = task_count(self.left.sparkSession, self.terms, LEAST_TERMS_PER_TASK)
+        packed = [column for column in self.right.columns if column not in self.keys]
+        arrays = (
+            self.right.repartition(tasks, *self.keys)
+            .groupBy(self.keys)
+            .agg(F.collect_list(F.struct(packed)).alias("_rows"))
+            .select(*self.keys, *(F.col("_rows")[column].alias(column) for column in packed))
+        )
+        return self.left.repartition(tasks, *self.keys).join(arrays.hint("merge"), self.keys).drop("_lane", "_chunk")
 
 
 def _deal(side: DataFrame, grid: DataFrame, keys: list[str], split: str, repeat: str) -> DataFrame:
     """Put each row in one band of its key's grid, and repeat it for every tile of that band."""
     bands, tiles = (F.greatest(f"{axis}s", F.lit(1)) for axis in (split, repeat))
-    return lookup(side, grid, keys, "left").select(
+    return lookup(side, grid, keys).select(
         *side.columns, bucket(bands, *side.columns).alias(split), every_bucket(tiles).alias(repeat)
     )
 
 
-@contextmanager
-def resident_lookup(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition `rows` once, and yield a function that joins them to a table with one row per key.
+def unpack(pieces: DataFrame, packed: Sequence[str]) -> DataFrame:
+    """Turn the equally long arrays in the `packed` columns into one row per position."""
+    first, *others = packed
+    rows = pieces.select(*pieces.drop(first).columns, F.posexplode(first).alias("_at", first))
+    return rows.withColumns({column: F.col(column)[F.col("_at")] for column in others}).drop("_at")
+
 
-    Only the tables are shuffled from then on. A key with more than half a task's share of the rows
-    is salted, and its table row repeated per salt. There are at most twice as many such keys as
-    tasks, so their list can be broadcast. `rows` should be materialized.
-    """
-    total = rows.count()
-    tasks = task_count(rows.sparkSession, total, LEAST_ROWS_PER_TASK)
-    share = max(total / tasks, LEAST_ROWS_PER_TASK) / 2
-    sizes = rows.groupBy(on).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1)))
-    salted = not hot.isEmpty()
-    salts = F.coalesce("_salts", F.lit(1))
-    keys = [on, "_salt"] if salted else [on]
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, on, "left").select(*side.columns, salt.alias("_salt")) if salted else side
-
-    resident = with_salt(rows, bucket(salts, *rows.columns))
-    resident = resident.repartition(max(tasks, 2), *keys).sortWithinPartitions(keys).persist()
-
-    def join(table: DataFrame) -> DataFrame:
-        return resident.join(with_salt(table, every_bucket(salts)).hint("merge"), keys).drop("_salt")
-
-    try:
-        resident.count()
-        yield join
-    finally:
-        resident.unpersist()
+def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """Return the rows of `left.join(right, on)` for two materialized sides, with the work spread evenly."""
+    return unpack(Tiling.of(left, right, on).pieces(), right.drop(*key_names(on)).columns)

@@ -4,45 +4,70 @@
 item. Matrices are sparse tables with one row per non-zero cell (row_item, col_item).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import unit_hash
 from cowatch.functions.times import decay
 from cowatch.operators.events import PAIR, identified, view_counts
-from cowatch.operators.joins import lookup, tiled_join
+from cowatch.operators.joins import Keys, key_names, lookup
 from cowatch.operators.ordering import first_per_group
+from cowatch.operators.products import Product
 from cowatch.runtime import materialize
 
 CELL = ["row_item", "col_item"]
 
 
-def cross_counts(row_views: DataFrame, column_views: DataFrame) -> DataFrame:
-    """Return (row_item, col_item, n): for two view matrices, the sum over users of their products."""
-    columns = column_views.select("user_id", F.col("item_id").alias("col_item"), F.col("n").alias("col_n"))
-    rows = row_views.select("user_id", F.col("item_id").alias("row_item"), F.col("n").alias("row_n"))
-    terms = tiled_join(columns, rows, "user_id", cluster_by="col_item")
-    return terms.groupBy(CELL).agg(F.sum(F.col("row_n") * F.col("col_n")).alias("n"))
+def cross_counts(
+    row_views: DataFrame, column_views: DataFrame, basket: Keys = "user_id", best: int | None = None
+) -> DataFrame:
+    """Return (row_item, col_item, n, weight): for two view matrices, the sum over users of their products.
+
+    `weight` is the cell's share of its column. With `best`, only the largest cells of a column are sure to come.
+    """
+
+    def side(views: DataFrame, item: str) -> DataFrame:
+        return views.select(*key_names(basket), F.col("item_id").alias(item), F.col("n").alias("value"))
+
+    cells = Product(side(column_views, "col_item"), side(row_views, "row_item"), basket).cells(best=best)
+    return cells.select(*CELL, F.col("value").alias("n"), F.try_divide("value", "row_total").alias("weight"))
+
+
+def as_doubles(views: DataFrame) -> DataFrame:
+    """Count in doubles. Where only ratios matter, this keeps a huge shared account from overflowing 64 bits."""
+    return views.withColumn("n", F.col("n").cast("double"))
+
+
+def _views_of(views: DataFrame, items: DataFrame | None) -> DataFrame:
+    if items is None:
+        return views
+    return materialize(lookup(views.select(*PAIR, "n"), items.select("item_id").distinct(), "item_id", "left_semi"))
 
 
 def cooccurrence(views: DataFrame, columns_of: DataFrame | None = None) -> DataFrame:
     """Return C as (row_item, col_item, n); with `columns_of`, only the columns of that table's items."""
-    if columns_of is None:
-        return cross_counts(views, views)
-    wanted = lookup(views, columns_of.select("item_id").distinct(), "item_id", "left_semi")
-    return cross_counts(views, materialize(wanted))
+    return cross_counts(views, _views_of(views, columns_of)).drop("weight")
+
+
+def column_weights(views: DataFrame, columns_of: DataFrame | None = None) -> DataFrame:
+    """Return `cooccurrence` as (row_item, col_item, weight), scaled so that each column sums to 1."""
+    views = as_doubles(views)
+    return cross_counts(views, _views_of(views, columns_of)).drop("n")
 
 
-def basket_cooccurrence(entries: DataFrame, basket: tuple[str, ...] = ("user_id",)) -> DataFrame:
+def basket_cooccurrence(entries: DataFrame, basket: Keys = "user_id") -> DataFrame:
     """Count the baskets that hold both items of a pair, from distinct (basket, item_id) entries."""
-    columns, rows = (entries.select(*basket, F.col("item_id").alias(side)) for side in ("col_item", "row_item"))
-    return tiled_join(columns, rows, basket, cluster_by="col_item").groupBy(CELL).agg(F.count("*").alias("n"))
+    once = entries.withColumn("n", F.lit(1).cast("bigint"))
+    return cross_counts(once, once, basket).drop("weight")
 
 
 def profile_cooccurrence(profiles: DataFrame) -> DataFrame:
-    """Return C from rating lists. Each list counts by itself, even if its user comes again."""
+    """Return C from rating lists. Each list counts by itself, even if its user comes again.
+
+    The lists' numbers are stored before they are used, so a retried task can't hand out others.
+    """
     lists = profiles.select(F.monotonically_increasing_id().alias("user_id"), "items")
-    return cooccurrence(view_counts(lists.select("user_id", F.explode("items.item_id").alias("item_id"))))
+    return cooccurrence(view_counts(materialize(lists.select("user_id", F.explode("items.item_id").alias("item_id")))))
 
 
 def row_totals(counts: DataFrame) -> DataFrame:
@@ -75,19 +100,19 @@ def item_totals(views: DataFrame) -> DataFrame:
     )
 
 
+def item_divisors(views: DataFrame) -> DataFrame:
+    """Return (item_id, total): T as a double."""
+    return item_totals(as_doubles(views)).select("item_id", "total")
+
+
 def normalize_columns(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Replace `n` by `weight`, its share of the column's total; null where that total is 0.
 
     Pass `totals` when `counts` holds only part of the matrix. Otherwise `counts` is read twice.
     """
     totals = column_totals(counts) if totals is None else totals
-    cells = lookup(counts, totals.select(F.col("item_id").alias("col_item"), "total"), "col_item", "left")
-    return cells.select(*counts.drop("n").columns, F.try_divide("n", "total").alias("weight"))
-
-
-def column_weights(views: DataFrame) -> DataFrame:
-    """Return the column-normalised matrix (row_item, col_item, weight), whose columns sum to 1."""
-    return normalize_columns(cooccurrence(views), item_totals(views))
+    cells = lookup(counts, totals.select(F.col("item_id").alias("col_item"), "total"), "col_item")
+    return cells.select(*CELL, F.try_divide("n", "total").alias("weight"))
 
 
 def strongest_neighbors(views: DataFrame, k: int) -> DataFrame:
@@ -95,31 +120,25 @@ def strongest_neighbors(views: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller item. The weights stay those of the full matrix.
     """
-    others = cooccurrence(views).where(F.col("row_item") != F.col("col_item"))
-    strongest = first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k)
-    return normalize_columns(strongest, item_totals(views))
+    views = as_doubles(views)
+    others = cross_counts(views, views, best=k + 1).where(F.col("row_item") != F.col("col_item"))
+    return first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k).select(*CELL, "rank", "weight")
 
 
 def cooccurrence_change(views: DataFrame) -> DataFrame:
     """Return (row_item, col_item, change): how C moves when A goes from `before` to `after`.
 
     `views` is (user_id, item_id, before, after) with all items of the users whose rows change. With
-    D = after - before, the change is the symmetric part of (before + after)' D, so the work follows
-    the changed entries and not the size of the matrix.
+    D = after - before, the change is after' D + D' before, so the work follows the changed entries
+    and not the size of the matrix.
     """
     before, after = F.col("before"), F.col("after")
-    changed = views.where(before != after).withColumn("n", after - before)
-    half = cross_counts(views.withColumn("n", before + after), changed)
-    folded = half.groupBy(F.least(*CELL).alias("low"), F.greatest(*CELL).alias("high")).agg(F.sum("n").alias("n"))
-    on_diagonal = F.col("low") == F.col("high")
-    cell, mirror = (
-        F.struct(F.col(row).alias("row_item"), F.col(column).alias("col_item"))
-        for row, column in (("low", "high"), ("high", "low"))
-    )
-    return folded.where(F.col("n") != 0).select(
-        F.inline(F.when(on_diagonal, F.array(cell)).otherwise(F.array(cell, mirror))),
-        F.when(on_diagonal, F.col("n")).otherwise(F.expr("n div 2")).alias("change"),
-    )
+
+    def stacked(*parts: Column) -> DataFrame:
+        return views.select(*PAIR, F.posexplode(F.array(*parts)).alias("part", "n")).where(F.col("n") != 0)
+
+    cells = cross_counts(stacked(after, after - before), stacked(after - before, before), ["user_id", "part"])
+    return cells.where(F.col("n") != 0).select(*CELL, F.col("n").alias("change"))
 
 
 def recent_cooccurrence(log: DataFrame, items_per_user: int) -> DataFrame:
@@ -137,19 +156,20 @@ def decayed_weights(log: DataFrame, half_life_days: float) -> DataFrame:
     days = identified(log, "viewed_at").select(*PAIR, F.col("viewed_at").cast("date").alias("day"))
     age = F.datediff(F.lit(days.agg(F.max("day")).first()[0]), "day")
     views = materialize(days.groupBy(PAIR).agg(F.sum(decay(age, half_life_days)).alias("n")))
-    return normalize_columns(cooccurrence(views).withColumn("strength", F.col("n")), item_totals(views))
+    return cross_counts(views, views).withColumnRenamed("n", "strength")
 
 
-def sampled_weights(views: DataFrame, tolerance: float, seed: int = 0) -> DataFrame:
-    """Estimate `column_weights` at a cost that is linear in the log, however active its users are.
+def sampled_weights(views: DataFrame, least_weight: float, tolerance: float, seed: int = 0) -> DataFrame:
+    """Estimate the `column_weights` from `least_weight` up, at a cost linear in the log, however active its users.
 
     A weight is a weighted mean, over users, of the row item's share of the user's views. Shares of
     at least `tolerance` are used as they are. A smaller one is rounded at random to `tolerance` or
     to nothing, without bias. That leaves a user about 1 / `tolerance` row items at most, and moves
     no share, and hence no weight, by as much as `tolerance`.
     """
+    active = materialize(with_activity(views))
+    totals = active.groupBy("item_id").agg(F.sum(F.col("n").cast("double") * F.col("activity")).alias("total"))
     least = F.col("activity") * tolerance
-    drawn = with_activity(views).where(F.col("n") > least * unit_hash(*PAIR, F.lit(seed)))
-    sample = materialize(drawn.select(*PAIR, F.greatest("n", least).alias("n")))
-    weights = normalize_columns(cross_counts(sample, views), item_totals(views))
+    drawn = active.where(F.col("n") > least * unit_hash(*PAIR, F.lit(seed))).withColumn("n", F.greatest("n", least))
+    weights = normalize_columns(cross_counts(drawn, views), totals).where(F.col("weight") >= least_weight)
     return weights.withColumn("weight", F.least("weight", F.lit(1.0)))

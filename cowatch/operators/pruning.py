@@ -6,74 +6,72 @@ best, from the top of that item's column, as in Fagin's threshold algorithm.
 """
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cowatch.operators.events import PAIR, users_of
-from cowatch.operators.joins import key_sizes, lookup
-from cowatch.operators.matrix import CELL
+from cowatch.operators.events import group_sizes, users_of
+from cowatch.operators.joins import estimated_sizes, lookup
 from cowatch.operators.ordering import first_per_group, numbered
-from cowatch.operators.ranking import comparable, exclude_seen, first_free, positive, short_lists, top_k_per_user
+from cowatch.operators.ranking import comparable, queue_heads, top_k_per_user
 from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 
 # A column with more cells than this is long.
-LONG_COLUMN = 2_000
+LONG_COLUMN = 4_000
 # With fewer terms than this in long columns, scoring them all is quicker than pruning.
-LEAST_TERMS_TO_PRUNE = 20_000_000
+LEAST_TERMS_TO_PRUNE = 200_000_000
 # How many cells per long column, and candidates per user, each attempt adds to the list length.
 MARGINS = (40, 400)
 # Room for rounding errors when a score is compared with a bound.
 BOUND_SAFETY = 1 + 1e-9
 
 
-def best_unseen(scorer: Scorer, k: int = 10, rounded: bool = True, seen: DataFrame | None = None) -> DataFrame:
-    """Return each user's `k` best scored items outside `seen`, by default their own profile.
+def best_unseen(scorer: Scorer, k: int = 10, rounded: bool = True) -> DataFrame:
+    """Return `scorer.lists(k, rounded)`, skipping the work that provably can't change them.
 
-    The result is always that of ranking all scores. Users whose lists can't be proven from the tops
-    of the long columns, and users without such columns, are scored in full. Weights must not be negative.
+    Ratings or weights may be negative, but not both.
     """
-    seen = scorer.profiles if seen is None else seen
-    settled = []
+    proven, rest = _prune(scorer, k, rounded)
+    return reduce(DataFrame.unionByName, proven, rest.lists(k, rounded))
+
+
+def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """Return the `k` best unseen `items` of each of the distinct `users`; an item without any term scores 0.
+
+    Scores are compared unrounded. The zeros are never all spelled out. Ties go to the smaller id, so
+    a user with at most b items that are seen or score below 0 needs only the b + k smallest ids.
+    """
+    proven, rest = _prune(scorer, k, rounded=False)
+    for lists in proven:
+        users = users.join(lists, "user_id", "left_anti")
+    lengths = group_sizes(rest.weights, "col_item", "blocked").withColumnRenamed("col_item", "item_id")
+    disliked = lookup(rest.profiles.where(F.col("rating") < 0), lengths, "item_id", "inner")
+    seen = (rest.profiles if rest.excluded is None else rest.excluded).select("user_id", F.lit(1))
+    blocked = disliked.select("user_id", "blocked").union(seen).groupBy("user_id").agg(F.sum("blocked").alias("blocked"))
+    depths = users.join(blocked, "user_id", "left").withColumn("depth", F.zeroifnull("blocked") + k)
+    zeros = queue_heads(depths, numbered(items.select("item_id"), ["item_id"], "place"))
+    return reduce(DataFrame.unionByName, proven, rest.lists(k, rounded=False, zeros=zeros))
+
+
+def _prune(scorer: Scorer, k: int, rounded: bool) -> tuple[list[DataFrame], Scorer]:
+    """Return the lists that the tops of the long columns prove, and a scorer for all other users."""
+    proven = []
     for margin in MARGINS:
-        sizes = key_sizes(scorer.profiles.withColumnRenamed("item_id", "col_item"), scorer.weights, "col_item")
-        long_columns = sizes.where(F.col("right_rows") > max(LONG_COLUMN, k + margin))
-        if (long_columns.agg(F.sum("terms")).first()[0] or 0) <= LEAST_TERMS_TO_PRUNE:
+        if scorer.product.work <= LEAST_TERMS_TO_PRUNE:
             break
-        long_columns = materialize(long_columns.where(F.col("terms") > 0).select("col_item"))
-        settled.append(_proven_lists(scorer, seen, long_columns, k, k + margin, rounded))
-        scorer = scorer.for_users(users_of(settled[-1]), "left_anti")
-    lists = top_k_per_user(exclude_seen(scorer.scores(), seen, PAIR), k, rounded)
-    for proven in settled:
-        lists = lists.unionByName(proven)
-    return lists
-
-
-def full_lists(
-    scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10, seen: DataFrame | None = None
-) -> DataFrame:
-    """Return each user's `k` best unseen `items`, where an item without any term scores 0.
-
-    Scores are compared unrounded. The zeros are never spelled out: only a user with fewer than `k`
-    positive scores needs any, and gets those with the smallest ids, ahead of their negative scores.
-    """
-    seen = (scorer.profiles if seen is None else seen).select(PAIR)
-    scorer = replace(scorer, profiles=scorer.profiles.where(F.col("rating") != 0))
-    best = materialize(positive(best_unseen(scorer, k, rounded=False, seen=seen), rounded=False))
-    short = materialize(short_lists(users, best, k))
-    if short.isEmpty():
-        return best
-    nonzero = materialize(exclude_seen(scorer.for_users(short).scores(), seen, PAIR).where(F.col("score") != 0))
-    blocked = lookup(seen, short, "user_id", "left_semi").union(nonzero.select(PAIR))
-    zeros = first_free(short, blocked, numbered(items.select("item_id"), ["item_id"], "place"), k)
-    rest = nonzero.where(F.col("score") < 0).union(zeros.select(*PAIR, F.lit(0.0)))
-    return top_k_per_user(rest.unionByName(best.drop("rank")), k, rounded=False)
-
-
-def _proven_lists(
-    scorer: Scorer, seen: DataFrame, long_columns: DataFrame, k: int, depth: int, rounded: bool
-) -> DataFrame:
+        rated = scorer.profiles.withColumnRenamed("item_id", "col_item")
+        sizes = estimated_sizes("col_item", raters=rated, cells=scorer.weights)
+        long_columns = materialize(sizes.where(F.col("cells") > max(LONG_COLUMN, k + margin)))
+        if (long_columns.agg(F.sum(F.col("raters") * F.col("cells"))).first()[0] or 0) <= LEAST_TERMS_TO_PRUNE:
+            break
+        proven.append(_proven_lists(scorer, long_columns, k, k + margin, rounded))
+        scorer = scorer.for_users(users_of(proven[-1]), "left_anti")
+    return proven, scorer
+
+
+def _proven_lists(scorer: Scorer, long_columns: DataFrame, k: int, depth: int, rounded: bool) -> DataFrame:
     """Return the lists that the first `depth` cells of the long columns prove, materialized.
 
     Every cell of a long column is at most its floor plus its excess over that floor. So a user's
@@ -84,12 +82,12 @@ def _proven_lists(
     heads = _column_heads(scorer, long_columns, depth)
     floors = heads.select(F.col("col_item").alias("item_id"), "floor").distinct()
     slack = F.sum(F.greatest("rating", F.lit(0.0)) * F.col("floor")).alias("slack")
-    users = materialize(lookup(scorer.profiles, floors, "item_id").groupBy("user_id").agg(slack))
+    users = materialize(lookup(scorer.profiles, floors, "item_id", "inner").groupBy("user_id").agg(slack))
     scorer = scorer.for_users(users)
 
     short = lookup(scorer.weights, long_columns, "col_item", "left_anti")
-    bounding = replace(scorer, weights=short.select(*CELL, "weight").union(heads.select(*CELL, "excess")))
-    shortlist = materialize(top_k_per_user(exclude_seen(bounding.scores(), seen, PAIR), depth, rounded=False))
+    bounding = replace(scorer, weights=short.unionByName(heads.drop("floor")))
+    shortlist = materialize(bounding.lists(depth, rounded=False))
     lists = materialize(top_k_per_user(scorer.scores_of(shortlist), k, rounded))
 
     cuts = shortlist.where(F.col("rank") == depth).select("user_id", F.col("score").alias("cut"))
@@ -100,19 +98,14 @@ def _proven_lists(
 
 
 def _column_heads(scorer: Scorer, long_columns: DataFrame, depth: int) -> DataFrame:
-    """Return (row_item, col_item, floor, excess) for the `depth` cells per column that add most to a score.
+    """Return the `depth` cells of each long column that add most to a score, with their excess as weight.
 
-    `floor` is what the last of them adds per unit of rating, and `excess` is the part of a cell's
-    weight that goes beyond it.
+    The column's `floor` is what the last of them adds per unit of rating, or 0 if that is more. The
+    excess is the part of a cell's weight that goes beyond it.
     """
     cells = lookup(scorer.weights, long_columns, "col_item", "left_semi")
-    if scorer.totals is None:
-        cells = cells.withColumn("divisor", F.lit(1.0))
-    else:
-        divisors = scorer.totals.select("item_id", F.greatest("total", F.lit(1.0))).toDF("row_item", "divisor")
-        cells = lookup(cells, divisors, "row_item")
-    cells = cells.withColumn("gain", F.col("weight") / F.col("divisor"))
+    cells = cells.withColumn("gain", F.greatest(F.col("weight") / scorer.divisor, F.lit(0.0)))
     heads = first_per_group(cells, ["col_item"], [F.desc("gain"), "row_item"], depth)
-    heads = heads.withColumn("floor", F.expr("min(gain) OVER (PARTITION BY col_item)"))
-    excess = (F.col("gain") - F.col("floor")) * F.col("divisor")
-    return materialize(heads.select(*CELL, "floor", excess.alias("excess")))
+    heads = heads.withColumn("floor", F.min("gain").over(Window.partitionBy("col_item")))
+    excess = (F.col("gain") - F.col("floor")) * scorer.divisor
+    return materialize(heads.withColumn("weight", excess).select(*scorer.weights.columns, "floor"))

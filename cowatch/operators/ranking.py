@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import nine_decimals
-from cowatch.operators.events import PAIR, group_sizes
+from cowatch.operators.events import PAIR
 from cowatch.operators.joins import Keys, lookup
 from cowatch.operators.ordering import Order, first_per_group, first_rows, numbered
-from cowatch.runtime import materialize
 
 LIST_COLUMNS = ["user_id", "rank", "item_id", "score"]
+STRETCH = 10_000
 
 
 def comparable(score: Column, rounded: bool) -> Column:
@@ -38,7 +38,7 @@ def mark_seen(scores: DataFrame, seen: DataFrame, on: Keys = "item_id") -> DataF
 def attach_titles(rows: DataFrame, catalog: DataFrame, item: str = "item_id") -> DataFrame:
     """Add the `title` of each row's item; it is empty where the catalogue has none."""
     titles = catalog.select(F.col("item_id").alias(item), "title")
-    return lookup(rows, titles, item, "left").select(*rows.columns, F.coalesce("title", F.lit("")).alias("title"))
+    return lookup(rows, titles, item).select(*rows.columns, F.coalesce("title", F.lit("")).alias("title"))
 
 
 def sort_by_score(scores: DataFrame) -> DataFrame:
@@ -61,22 +61,14 @@ def positive(lists: DataFrame, rounded: bool = True) -> DataFrame:
     return lists.where(comparable(F.col("score"), rounded) > 0)
 
 
-def short_lists(users: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """Return those of the distinct `users` who have fewer than `k` rows in `lists`."""
-    return users.join(lists.where(F.col("rank") == k), "user_id", "left_anti")
+def queue_heads(users: DataFrame, queue: DataFrame) -> DataFrame:
+    """Return (user_id, item_id, place): for each user, the first `depth` items of a common queue.
 
-
-def first_free(users: DataFrame, blocked: DataFrame, queue: DataFrame, k: int) -> DataFrame:
-    """Return (user_id, item_id, place): each user's first `k` items of `queue` that aren't blocked.
-
-    `queue` is (item_id, place), numbered from 1, and `blocked` holds distinct pairs of these users.
-    No user is paired with the whole queue. With b blocked items, their free ones lie among the
-    first b + k places, each at most `k` places after the start or after a blocked place.
+    `queue` is (item_id, place), numbered from 1. No user is paired with the whole queue, and one who
+    needs much of it gets it in stretches, from many tasks.
     """
-    taken = lookup(lookup(blocked, queue, "item_id"), group_sizes(blocked, "user_id", "blocked"), "user_id")
-    taken = materialize(taken.where(F.col("place") <= F.col("blocked") + k).select("user_id", "place"))
-    starts = taken.union(users.select("user_id", F.lit(0)))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + k))
-    free = starts.select("user_id", following.alias("place")).subtract(taken)
-    chosen = first_per_group(free, ["user_id"], ["place"], k)
-    return lookup(chosen, queue, "place").select(*PAIR, "place")
+    first, depth = F.col("first"), F.col("depth")
+    stretches = users.select("user_id", depth, F.explode(F.sequence(F.lit(1), depth, F.lit(STRETCH))).alias("first"))
+    stretches = stretches.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id", first)
+    place = F.explode(F.sequence(first, F.least(first + STRETCH - 1, depth))).alias("place")
+    return lookup(stretches.select("user_id", place), queue, "place", "inner").select(*PAIR, "place")

@@ -1,89 +1,28 @@
-"""The two scores: products of the co-occurrence matrix with one history, or with many profiles.
+"""Scores for many users at once: their profiles times an item matrix.
 
-A history is (item_id, rating) and a profile table is (user_id, item_id, rating), both with one row
-per key. A null rating adds nothing to a score, but its item still counts as seen.
+A profile table is (user_id, item_id, rating), with one row per pair. A null rating adds nothing to
+a score, but its item still counts as seen.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.numeric import guarded_ratio
-from cowatch.operators.events import PAIR, identified, users_of
+from cowatch.operators.events import PAIR, distinct_views, users_of
 from cowatch.operators.joins import lookup, tiled_join
-from cowatch.operators.matrix import CELL, column_totals, cooccurrence, row_totals
+from cowatch.operators.matrix import CELL, column_weights, cooccurrence
+from cowatch.operators.products import Product
+from cowatch.operators.ranking import top_k_per_user
 from cowatch.runtime import materialize
 
 
-def history_sums(views: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (item_id, raw_score, total), that is C h and T, without building C.
-
-    Since C = A'A, both are two passes over A: first a sum per user, then a sum per item.
-    """
-    n = F.col("n").cast("double")
-    users = (
-        lookup(views.select(*PAIR, "n"), history, "item_id", "left")
-        .groupBy("user_id")
-        .agg(F.sum(n * F.zeroifnull("rating")).alias("overlap"), F.sum(n).alias("activity"))
-    )
-    items = lookup(views, users, "user_id").groupBy("item_id")
-    return items.agg(F.sum(n * F.col("overlap")).alias("raw_score"), F.sum(n * F.col("activity")).alias("total"))
-
-
-def history_sum_changes(views: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (item_id, raw_score_change, total_change): how `history_sums` moves when view counts do.
-
-    `views` is (user_id, item_id, before, after) with all items of the users whose rows change.
-    """
-    before, added = F.col("before").cast("double"), (F.col("after") - F.col("before")).cast("double")
-    factors = {"raw_score": F.zeroifnull("rating"), "total": F.lit(1.0)}
-    per_user, per_item = [], []
-    for name, factor in factors.items():
-        per_user.append(F.struct(F.sum(before * factor).alias("old"), F.sum(added * factor).alias("new")).alias(name))
-        change = added * F.col(f"{name}.old") + F.col("after") * F.col(f"{name}.new")
-        per_item.append(F.sum(change).alias(f"{name}_change"))
-    users = lookup(views, history, "item_id", "left").groupBy("user_id").agg(*per_user)
-    return lookup(views, users, "user_id").groupBy("item_id").agg(*per_item)
-
-
-def history_scores(views: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (item_id, score): the history score of every logged item, 0 where nothing overlaps."""
-    return normalize_rows(history_sums(views, history)).select("item_id", "score")
-
-
-def apply_history(counts: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (row_item, col_item, product): each count times the rating of its column, or times 0."""
-    cells = lookup(counts, history.withColumnRenamed("item_id", "col_item"), "col_item", "left")
-    return cells.select(*CELL, (F.col("n") * F.zeroifnull("rating")).alias("product"))
-
-
-def sum_rows(products: DataFrame) -> DataFrame:
-    """Return (item_id, raw_score): the sum of each row of `apply_history`."""
-    return products.groupBy(F.col("row_item").alias("item_id")).agg(F.sum("product").alias("raw_score"))
-
-
-def normalize_rows(raw: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Add `score`: `raw_score` over the item's `total`, which is looked up in `totals` if given."""
-    rows = raw if totals is None else lookup(raw, totals.select("item_id", "total"), "item_id")
-    return rows.withColumn("score", guarded_ratio(F.col("raw_score"), F.col("total")))
-
-
-def stored_history_scores(counts: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (item_id, total, raw_score, score) from a stored matrix, which need not be symmetric."""
-    scores = normalize_rows(sum_rows(apply_history(counts, history)), row_totals(counts))
-    return scores.select("item_id", "total", "raw_score", "score")
-
-
-def contributions(weights: DataFrame, profiles: DataFrame, by_user: bool = False) -> DataFrame:
-    """Return (user_id, item_id, rated_item, contribution): each rating times each weight of its column.
-
-    `by_user` brings a user's terms together, which pays when they are summed next.
-    """
+def contributions(weights: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Return (user_id, item_id, rated_item, contribution): each rating times each weight of its column."""
     rated = profiles.select("user_id", F.col("item_id").alias("col_item"), F.zeroifnull("rating").alias("rating"))
-    terms = tiled_join(rated, weights.select(*CELL, "weight"), "col_item", ["user_id"] if by_user else [])
-    return terms.select(
+    return tiled_join(rated, weights.select(*CELL, "weight"), "col_item").select(
         "user_id",
         F.col("row_item").alias("item_id"),
         F.col("col_item").alias("rated_item"),
@@ -98,30 +37,18 @@ def sum_contributions(terms: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Profiles and an item matrix (row_item, col_item, weight), ready to be multiplied.
+    """Profiles and an item matrix (row_item, col_item, weight), both materialized, ready to be multiplied.
 
-    A user's score for an item sums rating times weight over their rated items, and is divided by
-    the item's total if there are `totals`. It exists only where at least one such term does.
+    A user's score for an item sums rating times weight over their rated items. It exists only where
+    at least one such term does. If the matrix also holds each row item's `divisor`, the sum is
+    divided by that, and as this comes last, equal fractions give equal scores.
+
+    Lists leave out the pairs in `excluded`, by default the users' own profiles.
     """
 
     profiles: DataFrame
     weights: DataFrame
-    totals: DataFrame | None = None
-
-    @classmethod
-    def by_column(cls, profiles: DataFrame, counts: DataFrame) -> Self:
-        """Return the all-user score over materialized, whole columns of C.
-
-        The ratings are divided by the totals, not the cells, because they are far fewer.
-        """
-        shares = lookup(profiles, column_totals(counts), "item_id", "left")
-        shares = shares.select(*PAIR, F.try_divide("rating", "total").alias("rating"))
-        return cls(shares, counts.withColumnRenamed("n", "weight"))
-
-    @classmethod
-    def by_row(cls, profiles: DataFrame, counts: DataFrame, totals: DataFrame) -> Self:
-        """Return the history score. It divides last, so equal fractions give equal scores."""
-        return cls(profiles, counts.withColumnRenamed("n", "weight"), totals)
+    excluded: DataFrame | None = None
 
     @classmethod
     def of_ratings(cls, ratings: DataFrame, audience: DataFrame | None = None) -> Self:
@@ -130,9 +57,21 @@ class Scorer:
         An `audience` limits who is scored, never who counts in C.
         """
         if audience is None:
-            return cls.by_column(ratings, materialize(cooccurrence(ratings)))
+            return cls(ratings, materialize(column_weights(ratings)))
         profiles = materialize(lookup(ratings, users_of(audience), "user_id", "left_semi"))
-        return cls.by_column(profiles, materialize(cooccurrence(ratings, columns_of=profiles)))
+        return cls(profiles, materialize(column_weights(ratings, columns_of=profiles)))
+
+    @property
+    def divisor(self) -> Column:
+        """What the sum for a cell's row item is divided by."""
+        return F.coalesce("divisor", F.lit(1.0)) if "divisor" in self.weights.columns else F.lit(1.0)
+
+    @cached_property
+    def product(self) -> Product:
+        """The product behind all scores."""
+        rated = self.profiles.select(*PAIR, F.zeroifnull("rating")).toDF("user_id", "col_item", "value")
+        cells = self.weights.select([name for name in (*CELL, "divisor", "weight") if name in self.weights.columns])
+        return Product(rated, cells.withColumnsRenamed({"row_item": "item_id", "weight": "value"}), "col_item")
 
     def for_users(self, users: DataFrame, how: str = "left_semi") -> Self:
         """Keep only the given distinct users, or with `left_anti` only the others."""
@@ -140,24 +79,32 @@ class Scorer:
 
     def scores(self) -> DataFrame:
         """Return every score that exists, as (user_id, item_id, score)."""
-        return self._sum(contributions(self.weights, self.profiles, by_user=True))
+        return self._finish(self.product.cells())
+
+    def lists(self, k: int, rounded: bool = True, zeros: DataFrame | None = None) -> DataFrame:
+        """Return (user_id, rank, item_id, score): each user's `k` best scores, by working out all of them.
+
+        The distinct pairs in `zeros` take part even where they have no term.
+        """
+        excluded = self.profiles if self.excluded is None else self.excluded
+        plus = excluded.select(*PAIR, F.lit(float("nan")).alias("value"))
+        if zeros is not None:
+            plus = plus.union(zeros.select(*PAIR, F.lit(0.0)))
+        return top_k_per_user(self._finish(self.product.cells(plus, best=k)), k, rounded)
 
     def scores_of(self, pairs: DataFrame) -> DataFrame:
-        """Return the scores that exist for the given distinct (user_id, item_id) pairs."""
-        terms = self.terms_of(pairs.select(PAIR))
-        return self._sum(terms.withColumn("contribution", F.col("weight") * F.zeroifnull("rating")))
+        """Return the scores that exist for the given materialized, distinct (user_id, item_id) pairs."""
+        terms = self.terms_of(pairs.select(PAIR)).groupBy(PAIR)
+        return terms.agg((F.sum(F.col("weight") * F.zeroifnull("rating")) / F.max(self.divisor)).alias("score"))
 
     def terms_of(self, pairs: DataFrame) -> DataFrame:
-        """Repeat each pair for every term of its score, adding rated_item, rating and weight."""
+        """Repeat each pair for every term of its score, adding rated_item, rating and the cell's values."""
         rated = self.profiles.select("user_id", F.col("item_id").alias("rated_item"), "rating")
-        cells = self.weights.select(*CELL, "weight").toDF("item_id", "rated_item", "weight")
-        return lookup(tiled_join(pairs, rated, "user_id"), cells, ["item_id", "rated_item"])
+        cells = self.weights.withColumnsRenamed({"row_item": "item_id", "col_item": "rated_item"})
+        return lookup(tiled_join(pairs, rated, "user_id"), cells, ["item_id", "rated_item"], "inner")
 
-    def _sum(self, terms: DataFrame) -> DataFrame:
-        sums = sum_contributions(terms)
-        if self.totals is None:
-            return sums
-        return normalize_rows(sums.withColumnRenamed("score", "raw_score"), self.totals).select(*PAIR, "score")
+    def _finish(self, sums: DataFrame) -> DataFrame:
+        return sums.select(*PAIR, (F.col("value") / self.divisor).alias("score"))
 
 
 def predict_ratings(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -166,8 +113,8 @@ def predict_ratings(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     The prediction is the mean of the user's `current_ratings` of other items, weighted by how often
     each co-occurs with the requested one. It is null where there is no such neighbour.
     """
-    pairs = materialize(identified(requests).select(PAIR).distinct())
-    others = cooccurrence(ratings).where(F.col("row_item") != F.col("col_item"))
+    pairs = distinct_views(requests)
+    others = materialize(cooccurrence(ratings).where(F.col("row_item") != F.col("col_item")))
     scorer = Scorer(ratings.where(F.isnotnull("rating")), others.withColumnRenamed("n", "weight"))
     mean = F.sum(F.col("weight") * F.col("rating")) / F.sum(F.col("weight").cast("double"))
     known = scorer.terms_of(pairs).groupBy(PAIR).agg(F.count("*").alias("neighbors"), mean.alias("prediction"))

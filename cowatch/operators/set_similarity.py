@@ -10,6 +10,7 @@ from cowatch.functions.numeric import jaccard
 from cowatch.operators.events import PAIR, group_sizes
 from cowatch.operators.joins import lookup, tiled_join
 from cowatch.operators.ordering import first_per_group
+from cowatch.operators.products import count_matches
 from cowatch.runtime import materialize
 
 # Keeps a bound that is met exactly from being missed through rounding.
@@ -29,55 +30,52 @@ def similar_sets(views: DataFrame, owner: str, least_size: int, threshold: float
     only looked up, and only for the pairs that can still reach the threshold.
     """
     (member,) = set(PAIR) - {owner}
-    entries = _ranked_entries(views.select(owner, member).toDF("owner", "member"), least_size)
-    smaller = _rare_parts(entries, "a", 2 * threshold / (1 + threshold))
-    larger = _rare_parts(entries, "b", threshold)
-    size_a, size_b, is_rare = F.col("size_a"), F.col("size_b"), F.col("frequency") <= F.col("cut")
+    entries = views.select(owner, member).toDF("owner", "member")
+    entries = materialize(lookup(entries, group_sizes(entries, "member", "frequency"), "member"))
+    pairs = materialize(_candidates(entries, _rare_parts(entries, least_size, threshold), threshold))
 
-    def rare_members(parts: DataFrame, side: str) -> DataFrame:
-        cuts = parts.select(side, f"cut_{side}").toDF("owner", "cut")
-        rare = lookup(entries, cuts, "owner").where(is_rare).select("member", "owner", "size")
-        return materialize(rare.toDF("member", side, f"size_{side}"))
-
-    meetings = tiled_join(rare_members(smaller, "a"), rare_members(larger, "b"), "member", cluster_by="a")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    meetings = meetings.where(in_order & (size_a >= size_b * threshold * ROUNDING_ROOM))
-    pairs = meetings.groupBy("a", "b").agg(F.count("*").alias("met"))
-    pairs = lookup(lookup(pairs, smaller, "a"), larger, "b")
-
-    a_ends_first = F.col("cut_a") <= F.col("cut_b")
-    most_common = F.least(size_a, F.col("met") + F.when(a_ends_first, F.col("rest_a")).otherwise(F.col("rest_b")))
-    pairs = pairs.where(jaccard(most_common, size_a, size_b) >= threshold)
-    pairs = materialize(pairs.select("a", "b", size_a, size_b, "met", F.least("cut_a", "cut_b").alias("cut")))
-
-    members_of_a = entries.select(F.col("owner").alias("a"), "member", "frequency")
-    unchecked = tiled_join(pairs.select("a", "b", "cut"), members_of_a, "a").where(~is_rare)
+    members_of_a = entries.withColumnRenamed("owner", "a")
+    unchecked = tiled_join(pairs.select("a", "b", "cut"), members_of_a, "a").where(F.col("frequency") > F.col("cut"))
     shared = lookup(unchecked, entries.withColumnRenamed("owner", "b"), ["b", "member"], "left_semi")
     checked = pairs.join(shared.groupBy("a", "b").agg(F.count("*").alias("found")), ["a", "b"], "left")
-    similarity = jaccard(F.col("met") + F.zeroifnull("found"), size_a, size_b)
+    similarity = jaccard(F.col("met") + F.zeroifnull("found"), F.col("size_a"), F.col("size_b"))
     similar = checked.where(similarity >= threshold)
     return similar.select(F.least("a", "b"), F.greatest("a", "b"), similarity).toDF("a", "b", "jaccard")
 
 
-def _ranked_entries(entries: DataFrame, least_size: int) -> DataFrame:
-    """Keep the sets that are large enough; add their `size`, and the `frequency` of each member in them."""
-    sizes = group_sizes(entries, "owner", "size").where(F.col("size") >= least_size)
-    kept = lookup(entries, sizes, "owner")
-    return materialize(lookup(kept, group_sizes(kept, "member", "frequency"), "member"))
+def _rare_parts(entries: DataFrame, least_size: int, threshold: float) -> DataFrame:
+    """Find the rare part of each large enough set: once as the smaller set a of a pair, once as the larger b.
 
-
-def _rare_parts(entries: DataFrame, side: str, overlap: float) -> DataFrame:
-    """Split each set so that its `rest`, the members more frequent than `cut`, is under `overlap` of it.
-
-    The window sees one row per set and distinct frequency, and a table of n entries has fewer than
+    The part ends at the frequency `cut`. The `rest` are too few to make two sets similar by themselves.
+    The windows see one row per set and distinct frequency, and a table of n entries has fewer than
     sqrt(2n) distinct frequencies.
     """
-    steps = entries.groupBy("owner", "size", "frequency").count()
-    so_far = F.sum("count").over(Window.partitionBy("owner").orderBy("frequency"))
-    steps = steps.withColumn("rest", F.col("size") - so_far)
-    enough = steps.where(F.col("rest") < F.col("size") * overlap * ROUNDING_ROOM)
-    parts = enough.groupBy("owner", "size").agg(F.min("frequency"), F.max("rest"))
-    return materialize(parts.toDF(side, f"size_{side}", f"cut_{side}", f"rest_{side}"))
+    whole_set = Window.partitionBy("owner")
+    steps = entries.groupBy("owner", "frequency").count().withColumn("size", F.sum("count").over(whole_set))
+    steps = steps.where(F.col("size") >= least_size)
+    steps = steps.withColumn("rest", F.col("size") - F.sum("count").over(whole_set.orderBy("frequency")))
+    ends = []
+    for side, overlap in (("a", 2 * threshold / (1 + threshold)), ("b", threshold)):
+        too_few = F.col("rest") < F.col("size") * overlap * ROUNDING_ROOM
+        ends.append(F.min(F.when(too_few, F.col("frequency"))).alias(f"cut_{side}"))
+        ends.append(F.max(F.when(too_few, F.col("rest"))).alias(f"rest_{side}"))
+    return materialize(steps.groupBy("owner", "size").agg(*ends))
+
+
+def _candidates(entries: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """Return the pairs, smaller set first, that may be similar, having `met` in members up to frequency `cut`."""
+    rare = materialize(lookup(entries, parts, "owner").where(F.col("frequency") <= F.col("cut_b")))
+    smaller = rare.where(F.col("frequency") <= F.col("cut_a")).select("member", F.col("owner").alias("a"))
+    pairs = count_matches(smaller, rare.select("member", F.col("owner").alias("b")), "member")
+    for side in "ba":
+        part = [f"cut_{side}", f"rest_{side}"]
+        pairs = lookup(pairs, parts.select("owner", "size", *part).toDF(side, f"size_{side}", *part), side)
+
+    size_a, size_b, met = F.col("size_a"), F.col("size_b"), F.col("terms")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+    unmet = F.when(F.col("cut_a") <= F.col("cut_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    possible = pairs.where(in_order & (jaccard(F.least(size_a, size_b, met + unmet), size_a, size_b) >= threshold))
+    return possible.select("a", "b", size_a, size_b, met.alias("met"), F.least("cut_a", "cut_b").alias("cut"))
 
 
 def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
@@ -88,9 +86,8 @@ def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataF
     """
     crowded = group_sizes(views, "item_id", "users").where(F.col("users") > HUB_AUDIENCE)
     hubs = [row.item_id for row in crowded.orderBy(F.desc("users"), "item_id").take(MOST_HUBS)]
-    bits = F.create_map([F.lit(value) for bit, hub in enumerate(hubs) for value in (hub, 1 << bit)])
-    mask = F.zeroifnull(F.bit_or(bits[F.col("item_id")])) if hubs else F.lit(0)
-    users = views.groupBy("user_id").agg(F.count("*").alias("size"), mask.alias("hubs"))
+    bit = F.coalesce(*(F.when(F.col("item_id") == hub, 1 << place) for place, hub in enumerate(hubs)), F.lit(0))
+    users = views.groupBy("user_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
     entries = materialize(lookup(views.select(PAIR), users, "user_id"))
     is_hub = F.col("item_id").isin(hubs)
 
@@ -108,8 +105,8 @@ def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataF
 def _meet(entries: DataFrame, others: DataFrame) -> DataFrame:
     """Count the items that each user of `entries` shares with each user of `others`."""
     own, other = ["user_id", "size", "hubs"], ["neighbor_user", "neighbor_size", "neighbor_hubs"]
-    terms = tiled_join(entries, others.select("item_id", *own).toDF("item_id", *other), "item_id", "user_id")
-    return terms.groupBy(*own, *other).agg(F.count("*").alias("common_items"))
+    others = others.select("item_id", *own).toDF("item_id", *other)
+    return count_matches(entries.select("item_id", *own), others, "item_id").withColumnRenamed("terms", "common_items")
 
 
 def _nearest(pairs: DataFrame, k: int, least_common: int, allowed: Column | None = None) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, distinct_views, group_sizes, users_of
-from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import CELL
+from cowatch.operators.matrix import CELL, strongest_neighbors
 from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
 from cowatch.operators.pruning import best_unseen
-from cowatch.operators.ranking import best_first, first_free, mark_seen, positive, short_lists, top_k_per_user
+from cowatch.operators.ranking import best_first, exclude_seen, mark_seen, positive, queue_heads
 from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 
@@ -21,17 +20,13 @@ def top_unseen(ratings: DataFrame, k: int = 10) -> DataFrame:
     return best_unseen(Scorer.of_ratings(ratings), k)
 
 
-def shortlisted_top_unseen(ratings: DataFrame, k: int = 10, neighbors: int = 30) -> DataFrame:
+def estimated_top_unseen(ratings: DataFrame, k: int = 10, neighbors: int = 100) -> DataFrame:
     """Approximate `top_unseen` at a cost per rating that doesn't depend on the length of its column.
 
-    The strongest `neighbors` of each rated item nominate twice `k` candidates per user, and only
-    these are scored in full. An item that no strong neighbour nominates can be missed.
+    Only the strongest `neighbors` of each rated item get their share of its rating. The weak terms
+    that this leaves out of a score seldom change the top of a list.
     """
-    scorer = Scorer.of_ratings(ratings)
-    others = scorer.weights.where(F.col("row_item") != F.col("col_item"))
-    strongest = materialize(first_per_group(others, ["col_item"], [F.desc("weight"), "row_item"], neighbors))
-    shortlist = materialize(best_unseen(Scorer(scorer.profiles, strongest), 2 * k))
-    return top_k_per_user(scorer.scores_of(shortlist), k, rounded=False)
+    return Scorer(ratings, materialize(strongest_neighbors(ratings, neighbors))).lists(k, rounded=False)
 
 
 def best_users(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -44,9 +39,9 @@ def best_users(ratings: DataFrame, k: int = 10) -> DataFrame:
     transposed = Scorer(
         profiles=scorer.weights.select(*CELL, "weight").toDF(*PAIR, "rating"),
         weights=scorer.profiles.select(*PAIR, F.zeroifnull("rating")).toDF(*CELL, "weight"),
+        excluded=ratings.select("item_id", "user_id").toDF(*PAIR),
     )
-    rated = ratings.select("item_id", "user_id").toDF(*PAIR)
-    return best_unseen(transposed, k, seen=rated).toDF("item_id", "rank", "user_id", "score")
+    return best_unseen(transposed, k).toDF("item_id", "rank", "user_id", "score")
 
 
 def rerank(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -71,10 +66,11 @@ def with_popular_fallback(ratings: DataFrame, audience: DataFrame, k: int = 10)
     Items with a positive score come first, as 'personal'; the rest of the list is 'popular'.
     """
     personal = materialize(positive(best_unseen(Scorer.of_ratings(ratings, audience), k)))
-    short = materialize(short_lists(users_of(audience), personal, k))
-    blocked = lookup(ratings.select(PAIR).union(personal.select(PAIR)), short, "user_id", "left_semi")
-    popular = first_free(short, blocked, popularity_queue(ratings), k).withColumn("source", F.lit("popular"))
-    offers = popular.union(personal.select(*PAIR, "rank", F.lit("personal")))
+    short = users_of(audience).join(personal.where(F.col("rank") == k), "user_id", "left_anti")
+    short = short.join(group_sizes(ratings, "user_id", "rated"), "user_id", "left")
+    heads = queue_heads(short.withColumn("depth", F.zeroifnull("rated") + k), popularity_queue(ratings))
+    popular = exclude_seen(heads, ratings.select(PAIR).union(personal.select(PAIR)), PAIR)
+    offers = popular.withColumn("source", F.lit("popular")).union(personal.select(*PAIR, "rank", F.lit("personal")))
     lists = first_per_group(offers, ["user_id"], [F.col("source") == "popular", "place"], k)
     return lists.select("user_id", "rank", "item_id", "source")
 

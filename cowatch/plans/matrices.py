@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cowatch.jobs import maintenance, publishing, text_files
 from cowatch.operators import matrix, sessions
@@ -66,5 +65,4 @@ def approx_strong_weights(
     spark: SparkSession, data_dir: str, least_weight: float = 0.02, tolerance: float = 0.01
 ) -> DataFrame:
     """Estimate the large column weights, each to within `tolerance`, at a cost linear in the log."""
-    weights = matrix.sampled_weights(view_counts(load(spark, data_dir, "interactions")), tolerance)
-    return weights.where(F.col("weight") >= least_weight)
+    return matrix.sampled_weights(view_counts(load(spark, data_dir, "interactions")), least_weight, tolerance)

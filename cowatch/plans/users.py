@@ -32,8 +32,8 @@ def top_unseen_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def approx_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user nearly their exact top ten, scoring only a shortlist in full."""
-    return user_lists.shortlisted_top_unseen(_ratings(spark, data_dir))
+    """Give every user nearly their exact top ten, from the strongest neighbours of their items."""
+    return user_lists.estimated_top_unseen(_ratings(spark, data_dir))
 
 
 def pruned_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

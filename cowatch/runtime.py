@@ -2,11 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cowatch.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark decides on a broadcast by file size. Without dictionaries, which can shrink a column
+# a thousandfold, that size stays close to what the rows take in memory.
+SCRATCH_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -30,9 +41,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table tells the planner its true size, and readers load only the
+    columns that they use.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    _materialized.get([]).append(path)
+    rows.write.options(**SCRATCH_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else."""
+    paths = []
+    token = _materialized.set(paths)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for path in paths:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: int) -> int:

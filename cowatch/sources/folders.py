@@ -2,19 +2,21 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -37,20 +39,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Return the names in a folder, sorted; none if it doesn't exist."""
-    file_system, pattern = _locate(spark, f"{path}/*")
+    file_system, pattern = locate(spark, f"{path}/*")
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern))
 
 
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the subfolders whose writers finished, sorted."""
-    file_system, pattern = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
 
 
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free `path` for a new attempt. What an earlier one left there is kept next to it, hidden from readers."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     parent = file_system.makeQualified(location).getParent().toString()
-    _, kept = _locate(spark, f"{parent}/.{location.getName()}.unfinished-{uuid.uuid4().hex[:8]}")
+    _, kept = locate(spark, f"{parent}/.{location.getName()}.unfinished-{uuid.uuid4().hex[:8]}")
     if file_system.exists(location) and not file_system.rename(location, kept):
         raise OSError(f"could not move {path} out of the way")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import keep_last
-from cowatch.operators.joins import lookup
 from cowatch.sources import folders
 from cowatch.sources.tables import Columns, conform, ddl
 
@@ -87,12 +86,6 @@ class KeyedTable:
         if len(commits) >= self.compact_after:
             self._write(FULL, label, self.read())
 
-    def replace_groups(self, label: str, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of the listed groups; `groups` holds some of the key columns."""
-        stored = lookup(self.read(), groups, groups.columns, "left_semi").select(self.keys)
-        changes = rows.withColumn("_stays", F.lit(True)).join(stored, self.keys, "full")
-        self.merge(label, changes, delete_if=F.isnull("_stays"))
-
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.columns)
 

@@ -5,18 +5,10 @@ the typed fields and `fault`, which is null on a good line. What happens to faul
 `cowatch.sources.lines.BadLines`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.text import strip_padding, strip_trailing, to_decimal, to_integer
-
-# Each pattern captures the fields of one layout, in the order in which they are written.
-FIRST_TWO_WORDS = r"\A(\S*)\s*(\S*)"
-COUNT_LINE = r"\A([^:]*):([^\t]*)\t([^\t]*)\z"
-WEIGHT_LINE = r"\A([^\t]*)\t([^=]*)=([^\t]*)\z"
-CONTRIBUTION_LINE = r"\A([^,]*),([^\t]*)\t([^\t]*)\z"
+from cowatch.functions.text import DECIMAL, INTEGER, NumberFormat, strip_padding, strip_trailing
 
 
 def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
@@ -32,15 +24,34 @@ def _with_fault(parsed: DataFrame, **checks: Column) -> DataFrame:
     return parsed.withColumn("fault", F.coalesce(*(F.when(check, name) for name, check in checks.items())))
 
 
-def _parse(lines: DataFrame, text: Column, pattern: str, **readers: Callable[[Column], Column]) -> DataFrame:
-    """Convert each group of the pattern with its reader; a line is good if all of them succeed."""
+def _parse_words(lines: DataFrame, **formats: NumberFormat) -> DataFrame:
+    """Read the first words of each line as numbers. Leading white space makes the first word empty."""
     fields = {
-        name: read(F.regexp_extract(text, pattern, group))
-        for group, (name, read) in enumerate(readers.items(), start=1)
+        name: number.convert(F.regexp_extract("line", r"\A" + r"\S*\s+" * place + rf"({number.pattern})(?!\S)", 1))
+        for place, (name, number) in enumerate(formats.items())
     }
     return _with_fault(_with_fields(lines, **fields), **{f"bad_{name}": F.isnull(name) for name in fields})
 
 
+def _parse_cell(lines: DataFrame, separators: str, **formats: NumberFormat) -> DataFrame:
+    """Read lines that, without padding, are exactly three numbers around two different separators.
+
+    These files are the largest, so a sound line costs one pattern check and is then cut without one.
+    """
+    first, second, third = (number.pattern for number in formats.values())
+    layout = rf"\A{first}{separators[0]}{second}{separators[1]}{third}\z"
+    line, text = F.col("line"), F.col("_text")
+    stripped = strip_padding(line)
+    checked = lines.withColumn("_text", F.when(line.rlike(layout), line).when(stripped.rlike(layout), stripped))
+    parts = (
+        F.substring_index(text, separators[0], 1),
+        F.substring_index(F.substring_index(text, separators[1], 1), separators[0], -1),
+        F.substring_index(text, separators[1], -1),
+    )
+    fields = {name: number.convert(part) for (name, number), part in zip(formats.items(), parts, strict=True)}
+    return _with_fault(_with_fields(checked, **fields), malformed=F.greatest(*map(F.isnull, fields))).drop("_text")
+
+
 def parse_ratings(lines: DataFrame, extra_fields: bool = False, text_items: bool = False) -> DataFrame:
     """Parse `user,item,rating` into user_id, item_id, rating and field_count.
 
@@ -52,9 +63,9 @@ def parse_ratings(lines: DataFrame, extra_fields: bool = False, text_items: bool
     user, item, rating = (F.get(fields, position) for position in range(3))
     parsed = _with_fields(
         lines,
-        user_id=to_integer(F.trim(user)),
-        item_id=F.when(item != "", item) if text_items else to_integer(F.trim(item)),
-        rating=to_decimal(F.trim(rating)),
+        user_id=INTEGER.read(F.trim(user)),
+        item_id=F.when(item != "", item) if text_items else INTEGER.read(F.trim(item)),
+        rating=DECIMAL.read(F.trim(rating)),
         field_count=F.when(text == "", 0).otherwise(F.size(fields)),
     )
     return _with_fault(
@@ -70,18 +81,18 @@ def parse_ratings(lines: DataFrame, extra_fields: bool = False, text_items: bool
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Parse `user item ...`, split at white space. Leading white space leaves the user empty."""
-    return _parse(lines, F.col("line"), FIRST_TWO_WORDS, user_id=to_integer, item_id=to_integer)
+    return _parse_words(lines, user_id=INTEGER, item_id=INTEGER)
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
     """Parse `item rating ...`, split at white space. Leading white space leaves the item empty."""
-    return _parse(lines, F.col("line"), FIRST_TWO_WORDS, item_id=to_integer, rating=to_decimal)
+    return _parse_words(lines, item_id=INTEGER, rating=DECIMAL)
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:
     """Parse `item|title|...`. Invalid UTF-8 becomes U+FFFD; otherwise the title stays as written."""
     fields = F.split(strip_trailing(F.make_valid_utf8("line"), "|"), r"\|", 3)
-    parsed = _with_fields(lines, item_id=to_integer(F.get(fields, 0)), title=F.get(fields, 1))
+    parsed = _with_fields(lines, item_id=INTEGER.read(F.get(fields, 0)), title=F.get(fields, 1))
     return _with_fault(parsed, too_few_fields=F.isnull("title"), bad_item_id=F.isnull("item_id"))
 
 
@@ -93,14 +104,14 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 
     def entry(text: Column) -> Column:
         parts = F.split(text, ":", 2)
-        item, rating = to_integer(F.get(parts, 0)), to_decimal(F.get(parts, 1))
+        item, rating = INTEGER.read(F.get(parts, 0)), DECIMAL.read(F.get(parts, 1))
         return F.struct(item.alias("item_id"), rating.alias("rating"))
 
     fields = F.split(strip_padding(F.col("line")), "\t")
     entries = F.array_remove(F.split(F.get(fields, 1), ","), "")
     parsed = _with_fields(
         lines,
-        user_id=to_integer(F.get(fields, 0)),
+        user_id=INTEGER.read(F.get(fields, 0)),
         items=F.when(F.size(fields) == 2, F.transform(entries, entry)),
     )
     return _with_fault(
@@ -110,19 +121,14 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 
 def parse_counts(lines: DataFrame) -> DataFrame:
     """Parse `row:col<TAB>n`."""
-    text = strip_padding(F.col("line"))
-    return _parse(lines, text, COUNT_LINE, row_item=to_integer, col_item=to_integer, n=to_integer)
+    return _parse_cell(lines, ":\t", row_item=INTEGER, col_item=INTEGER, n=INTEGER)
 
 
 def parse_weights(lines: DataFrame) -> DataFrame:
     """Parse `col<TAB>row=weight`. The column comes first."""
-    text = strip_padding(F.col("line"))
-    return _parse(lines, text, WEIGHT_LINE, col_item=to_integer, row_item=to_integer, weight=to_decimal)
+    return _parse_cell(lines, "\t=", col_item=INTEGER, row_item=INTEGER, weight=DECIMAL)
 
 
 def parse_contributions(lines: DataFrame) -> DataFrame:
     """Parse `user,item<TAB>value`, the layout of both contributions and final scores."""
-    text = strip_padding(F.col("line"))
-    return _parse(
-        lines, text, CONTRIBUTION_LINE, user_id=to_integer, item_id=to_integer, contribution=to_decimal
-    )
+    return _parse_cell(lines, ",\t", user_id=INTEGER, item_id=INTEGER, contribution=DECIMAL)

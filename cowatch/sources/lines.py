@@ -23,10 +23,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
 
 
-def write_lines(rows: DataFrame, line: Column, path: str, sort: bool = False) -> None:
-    """Write one line per row into a new folder; with `sort`, in byte order within and across files."""
-    lines = rows.select(line.alias("line"))
-    marking_writer(lines.orderBy("line") if sort else lines).text(path)
+def write_lines(rows: DataFrame, line: Column, path: str) -> None:
+    """Write one line per row into a new folder. Sorted rows stay in order, within and across files."""
+    marking_writer(rows.select(line.alias("line"))).text(path)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

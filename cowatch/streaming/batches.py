@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from cowatch.runtime import temporary_steps
 from cowatch.sources.tables import Columns, ddl
 
 
@@ -48,8 +49,13 @@ class Pace:
 
     def apply(self, stream: DataFrame, update: Callable[[DataFrame, str], None], output: str) -> None:
         """Call `update` with each batch and its label, which stays the same if the batch is retried."""
+
+        def process(batch: DataFrame, number: int) -> None:
+            with temporary_steps(batch.sparkSession):
+                update(batch, f"batch-{number}")
+
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
-        self.run(writer.foreachBatch(lambda batch, number: update(batch, f"batch-{number}")))
+        self.run(writer.foreachBatch(process))
 
 
 CATCH_UP = Pace()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cowatch.operators.activity import weekly_charts, weekly_viewers
 from cowatch.operators.events import current_titles, one_history, users_of
+from cowatch.operators.history_score import history_sum_changes, normalize_rows
 from cowatch.operators.joins import lookup
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import attach_titles, exclude_seen, positive, top_k
-from cowatch.operators.scoring import Scorer, history_sum_changes, normalize_rows
+from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import INTERACTIONS, MOVIES, RATINGS, WEIGHTS, read_table
@@ -18,10 +19,15 @@ from cowatch.streaming.state import absorb_ratings, absorb_views
 ITEM_SUMS = {"item_id": "bigint", "raw_score": "double", "total": "double"}
 TITLES = {"rank": "int", "item_id": "bigint", "score": "double", "title": "string"}
 LISTS = {"user_id": "bigint", "rank": "int", "item_id": "bigint", "score": "double"}
-VIEWERS = {"week_start": "date", "item_id": "bigint", "viewers": "bigint"}
 CHARTS = {"week_start": "date", "rank": "int", "item_id": "bigint", "viewers": "bigint"}
 
 
+def _replace_lists(table: KeyedTable, label: str, owners: DataFrame, lists: DataFrame, k: int) -> None:
+    """Make `lists` the only rows of the distinct `owners`, in a table that is keyed by owner and rank."""
+    slots = owners.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    table.merge(label, slots.join(lists, table.keys, "left"), delete_if=F.isnull("item_id"))
+
+
 def follow_history(
     spark: SparkSession,
     folder: str,
@@ -63,7 +69,7 @@ def serve_histories(
         histories = absorb_ratings(spark, f"{output}/histories", batch, label)
         named = histories.select(F.col("item_id").alias("col_item")).distinct()
         columns = materialize(lookup(model, named, "col_item", "left_semi"))
-        lists.replace_groups(label, users_of(histories), positive(best_unseen(Scorer(histories, columns), k)))
+        _replace_lists(lists, label, users_of(histories), positive(best_unseen(Scorer(histories, columns), k)), k)
 
     pace.apply(pace.watch(spark, folder, RATINGS), update, output)
     return lists.read()
@@ -73,16 +79,15 @@ def follow_charts(spark: SparkSession, folder: str, output: str, k: int = 10, pa
     """Keep weekly charts of the items with most distinct viewers.
 
     A late view still counts in its own week, so there is no watermark, and Spark's state holds every
-    distinct (week, item, user). On a large log, run it with the RocksDB state store.
+    distinct (week, item, user). On a large log, run it with the RocksDB state store. As counts only
+    grow, a week's new chart is found among its old chart and the counts that a batch changed.
     """
-    viewers = KeyedTable(spark, f"{output}/viewers", VIEWERS, ["week_start", "item_id"])
     charts = KeyedTable(spark, f"{output}/charts", CHARTS, ["week_start", "rank"])
 
     def update(changed: DataFrame, label: str) -> None:
-        changed = materialize(changed)
-        viewers.merge(label, changed)
-        weeks = changed.select("week_start").distinct()
-        charts.replace_groups(label, weeks, weekly_charts(lookup(viewers.read(), weeks, "week_start", "left_semi"), k))
+        contenders = weekly_charts(changed, k).union(charts.read(before=label)).groupBy("week_start", "item_id")
+        # Spark saves its state only if the batch is read to the end, so a repeated one is computed too.
+        charts.replace(label, materialize(weekly_charts(contenders.agg(F.max("viewers").alias("viewers")), k)))
 
     pace.apply(weekly_viewers(pace.watch(spark, folder, INTERACTIONS)), update, output)
     return charts.read()

@@ -5,11 +5,12 @@ in a table with a row per pair, and not in one state value per user, which a sha
 outgrow. A batch rewrites only what it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.jobs.maintenance import count_table, update_counts
-from cowatch.operators.events import PAIR, current_ratings, users_of, view_counts
+from cowatch.functions.numeric import finite
+from cowatch.jobs.maintenance import changed_counts, count_table
+from cowatch.operators.events import PAIR, identified, users_of
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 from cowatch.sources.keyed_table import KeyedTable
@@ -24,26 +25,30 @@ PROFILES = {
 }
 
 
+def _with_stored(table: KeyedTable, batch: DataFrame, label: str) -> GroupedData:
+    """Group by pair the rows of a batch, marked `is_new`, and those that its users had in the table before it."""
+    arrived = identified(batch).withColumn("n", F.lit(1)).select(*table.columns)
+    stored = lookup(table.read(before=label), users_of(arrived), "user_id", "left_semi")
+    return stored.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True))).groupBy(PAIR)
+
+
 def absorb_views(spark: SparkSession, path: str, batch: DataFrame, label: str) -> DataFrame:
     """Add a batch to stored view counts; return (user_id, item_id, before, after) for the users in it."""
-    table, arrived = KeyedTable(spark, path, {**PAIRS, "n": "bigint"}, PAIR), view_counts(batch)
-    earlier = lookup(table.read(before=label), users_of(arrived), "user_id", "left_semi")
-    both = earlier.withColumnRenamed("n", "before").join(arrived, PAIR, "full").fillna({"before": 0, "n": 0})
-    views = materialize(both.select(*PAIR, "before", (F.col("before") + F.col("n")).alias("after")))
+    table = KeyedTable(spark, path, {**PAIRS, "n": "bigint"}, PAIR)
+    before = F.sum("n") - F.count_if("is_new")
+    views = materialize(_with_stored(table, batch, label).agg(before.alias("before"), F.sum("n").alias("after")))
     table.merge(label, views.where(F.col("before") != F.col("after")).withColumnRenamed("after", "n"))
     return views
 
 
 def absorb_ratings(spark: SparkSession, path: str, batch: DataFrame, label: str) -> DataFrame:
     """Add a batch to stored `current_ratings`; return all current ratings of the users in it."""
-    table, arrived = KeyedTable(spark, path, {**RATINGS, "n": "bigint"}, PAIR), current_ratings(batch)
-    earlier = lookup(table.read(before=label), users_of(arrived), "user_id", "left_semi")
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    table = KeyedTable(spark, path, {**RATINGS, "n": "bigint"}, PAIR)
     ratings = materialize(
-        both.groupBy(PAIR).agg(
+        _with_stored(table, batch, label).agg(
             F.sum("n").alias("n"),
             F.max("seq").alias("seq"),
-            F.max_by("rating", "seq").alias("rating"),
+            finite(F.max_by("rating", "seq")).alias("rating"),
             F.bool_or("is_new").alias("is_new"),
         )
     )
@@ -69,7 +74,7 @@ def follow_counts(spark: SparkSession, folder: str, output: str, pace: Pace = CA
     counts = count_table(spark, f"{output}/counts")
 
     def update(batch: DataFrame, label: str) -> None:
-        update_counts(counts, label, absorb_views(spark, f"{output}/views", batch, label))
+        counts.merge(label, changed_counts(counts, absorb_views(spark, f"{output}/views", batch, label)))
 
     pace.apply(pace.watch(spark, folder, PAIRS), update, output)
     return counts.read()

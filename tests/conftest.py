@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cowatch.operators import joins, pruning, set_similarity
+from cowatch.operators import joins, products, pruning, ranking, resident, set_similarity
 from tests import odd_tables
 from tests.support import sample_folder
 
@@ -14,6 +14,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -49,7 +53,11 @@ def everything_is_hot(monkeypatch):
     """Make small tables take the routes that are meant for hot keys."""
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
     monkeypatch.setattr(joins, "LEAST_TERMS_PER_TASK", 1)
-    monkeypatch.setattr(joins, "LEAST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 0.9)
+    monkeypatch.setattr(products, "MOST_TERMS_PER_ROW", 200)
+    monkeypatch.setattr(ranking, "STRETCH", 7)
+    monkeypatch.setattr(resident, "LEAST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(resident, "MOST_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(pruning, "LONG_COLUMN", 20)
     monkeypatch.setattr(pruning, "LEAST_TERMS_TO_PRUNE", 0)
     monkeypatch.setattr(pruning, "MARGINS", (15,))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cowatch.jobs import maintenance, publishing, stages, text_files, training
 from cowatch.plans import graphs, health, histories, learning, matrices, quality, similarity, users
+from cowatch.runtime import temporary_steps
 from cowatch.sources.folders import require_absent
 from cowatch.sources.tables import write_table
 from cowatch.streaming import ingest, serving, state
@@ -87,8 +88,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.getOrCreate()
     if parsed.save:
         require_absent(spark, parsed.save)
-    result = parsed.function(spark, **_arguments(parsed.function, parsed))
-    if parsed.save:
-        write_table(result, parsed.save)
-    else:
-        result.show(truncate=60)
+    with temporary_steps(spark):
+        result = parsed.function(spark, **_arguments(parsed.function, parsed))
+        if parsed.save:
+            write_table(result, parsed.save)
+        else:
+            result.show(truncate=60)

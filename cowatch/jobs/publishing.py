@@ -10,57 +10,57 @@ from cowatch.operators.events import current_ratings, current_titles, view_count
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import attach_titles
 from cowatch.operators.scoring import Scorer
+from cowatch.runtime import producing
 from cowatch.sources.folders import require_absent
-from cowatch.sources.tables import INTERACTIONS, MOVIES, PAIRS, RATINGS, read_table, write_table
+from cowatch.sources.tables import MOVIES, PAIRS, RATINGS, TIMED_VIEWS, read_table, write_table
 
 
 def publish_counts(spark: SparkSession, log: str, output: str) -> DataFrame:
-    """Store the co-occurrence matrix of a log."""
-    require_absent(spark, output)
-    return write_table(matrix.cooccurrence(view_counts(read_table(spark, log, PAIRS))), output)
+    """Store the co-occurrence matrix of a log, as (row_item, col_item, n)."""
+    with producing(spark, output):
+        return write_table(matrix.cooccurrence(view_counts(read_table(spark, log, PAIRS))), output)
 
 
 def publish_weights(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Store the column-normalised matrix of a log, the model behind the all-user score."""
-    require_absent(spark, output)
-    return write_table(matrix.column_weights(view_counts(read_table(spark, log, PAIRS))), output)
+    with producing(spark, output):
+        return write_table(matrix.column_weights(view_counts(read_table(spark, log, PAIRS))), output)
 
 
 def publish_scores(spark: SparkSession, ratings: str, output: str) -> DataFrame:
     """Store every user's all-user score for every item that they can reach, rated ones included."""
-    require_absent(spark, output)
-    return write_table(Scorer.of_ratings(current_ratings(read_table(spark, ratings, RATINGS))).scores(), output)
+    with producing(spark, output):
+        current = current_ratings(read_table(spark, ratings, RATINGS))
+        return write_table(Scorer.of_ratings(current).scores(), output)
 
 
 def publish_user_lists(spark: SparkSession, ratings: str, movies: str, output: str, k: int = 10) -> DataFrame:
-    """Store every rating user's best unseen titles."""
-    require_absent(spark, output)
-    catalog = current_titles(read_table(spark, movies, MOVIES))
-    lists = user_lists.top_unseen(current_ratings(read_table(spark, ratings, RATINGS)), k)
-    return write_table(attach_titles(lists, catalog), output)
+    """Store every rating user's `k` best unseen titles."""
+    with producing(spark, output):
+        catalog = current_titles(read_table(spark, movies, MOVIES))
+        lists = user_lists.top_unseen(current_ratings(read_table(spark, ratings, RATINGS)), k)
+        return write_table(attach_titles(lists, catalog), output)
 
 
 def publish_history_lists(
     spark: SparkSession, log: str, histories: str, movies: str, output: str, k: int = 10
 ) -> DataFrame:
-    """Store the best unseen titles for each of many handed-in histories."""
-    require_absent(spark, output)
-    catalog = current_titles(read_table(spark, movies, MOVIES))
-    views, entries = read_table(spark, log, PAIRS), read_table(spark, histories, RATINGS)
-    return write_table(history_lists.recommend_many(views, entries, catalog, k), output)
+    """Store the `k` best unseen titles for each of many handed-in histories."""
+    with producing(spark, output):
+        catalog = current_titles(read_table(spark, movies, MOVIES))
+        views, entries = read_table(spark, log, PAIRS), read_table(spark, histories, RATINGS)
+        return write_table(history_lists.recommend_many(views, entries, catalog, k), output)
 
 
 def publish_related_titles(spark: SparkSession, log: str, movies: str, output: str, k: int = 10) -> DataFrame:
-    """Store for each item the titles that its viewers also watched most."""
-    require_absent(spark, output)
-    catalog = current_titles(read_table(spark, movies, MOVIES))
-    views = view_counts(read_table(spark, log, PAIRS))
-    return write_table(item_similarity.related_items(views, catalog, k), output)
+    """Store for each item the `k` titles that its viewers also watched most."""
+    with producing(spark, output):
+        catalog = current_titles(read_table(spark, movies, MOVIES))
+        views = view_counts(read_table(spark, log, PAIRS))
+        return write_table(item_similarity.related_items(views, catalog, k), output)
 
 
-def publish_pruned_model(
-    spark: SparkSession, ratings: str, model: str, neighbors: int = 20, k: int = 10
-) -> DataFrame:
+def publish_pruned_model(spark: SparkSession, ratings: str, model: str, neighbors: int = 20, k: int = 10) -> DataFrame:
     """Store each item's strongest neighbours as a compact model, and return the lists that it gives."""
     require_absent(spark, model)
     current = current_ratings(read_table(spark, ratings, RATINGS))
@@ -70,6 +70,6 @@ def publish_pruned_model(
 
 def publish_audience_sketches(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Store a mergeable sketch of each item's viewers per month, and return the audiences that they give."""
-    require_absent(spark, output)
-    sketches = activity.audience_sketches(read_table(spark, log, INTERACTIONS))
-    return activity.audience_estimates(write_table(sketches, output))
+    with producing(spark, output):
+        sketches = write_table(activity.audience_sketches(read_table(spark, log, TIMED_VIEWS)), output)
+    return activity.audience_estimates(sketches)

@@ -33,7 +33,7 @@ def best_unseen(scorer: Scorer, k: int = 10, rounded: bool = True) -> DataFrame:
 
     Ratings or weights may be negative, but not both.
     """
-    proven, rest = _prune(scorer, k, rounded)
+    proven, rest = prune(scorer, k, rounded)
     return reduce(DataFrame.unionByName, proven, rest.lists(k, rounded))
 
 
@@ -43,19 +43,19 @@ def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10)
     Scores are compared unrounded. The zeros are never all spelled out. Ties go to the smaller id, so
     a user with at most b items that are seen or score below 0 needs only the b + k smallest ids.
     """
-    proven, rest = _prune(scorer, k, rounded=False)
+    proven, rest = prune(scorer, k, rounded=False)
     for lists in proven:
         users = users.join(lists, "user_id", "left_anti")
     lengths = group_sizes(rest.weights, "col_item", "blocked").withColumnRenamed("col_item", "item_id")
     disliked = lookup(rest.profiles.where(F.col("rating") < 0), lengths, "item_id", "inner")
-    seen = (rest.profiles if rest.excluded is None else rest.excluded).select("user_id", F.lit(1))
-    blocked = disliked.select("user_id", "blocked").union(seen).groupBy("user_id").agg(F.sum("blocked").alias("blocked"))
+    blocked = disliked.select("user_id", "blocked").union(rest.seen.select("user_id", F.lit(1)))
+    blocked = blocked.groupBy("user_id").agg(F.sum("blocked").alias("blocked"))
     depths = users.join(blocked, "user_id", "left").withColumn("depth", F.zeroifnull("blocked") + k)
     zeros = queue_heads(depths, numbered(items.select("item_id"), ["item_id"], "place"))
     return reduce(DataFrame.unionByName, proven, rest.lists(k, rounded=False, zeros=zeros))
 
 
-def _prune(scorer: Scorer, k: int, rounded: bool) -> tuple[list[DataFrame], Scorer]:
+def prune(scorer: Scorer, k: int, rounded: bool) -> tuple[list[DataFrame], Scorer]:
     """Return the lists that the tops of the long columns prove, and a scorer for all other users."""
     proven = []
     for margin in MARGINS:

@@ -61,6 +61,11 @@ class Scorer:
         profiles = materialize(lookup(ratings, users_of(audience), "user_id", "left_semi"))
         return cls(profiles, materialize(column_weights(ratings, columns_of=profiles)))
 
+    @property
+    def seen(self) -> DataFrame:
+        """The pairs that no list may hold."""
+        return self.profiles if self.excluded is None else self.excluded
+
     @property
     def divisor(self) -> Column:
         """What the sum for a cell's row item is divided by."""
@@ -86,8 +91,7 @@ class Scorer:
 
         The distinct pairs in `zeros` take part even where they have no term.
         """
-        excluded = self.profiles if self.excluded is None else self.excluded
-        plus = excluded.select(*PAIR, F.lit(float("nan")).alias("value"))
+        plus = self.seen.select(*PAIR, F.lit(float("nan")).alias("value"))
         if zeros is not None:
             plus = plus.union(zeros.select(*PAIR, F.lit(0.0)))
         return top_k_per_user(self._finish(self.product.cells(plus, best=k)), k, rounded)

@@ -83,16 +83,20 @@ def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataF
 
     Users meet through ordinary items only. The hubs that a user has are a bit mask, which tells
     how many of them two users share. Neighbours who share nothing but hubs are found separately.
+    Of many users with the very same items, only the first `k` + 1 can be anyone's neighbour.
     """
     crowded = group_sizes(views, "item_id", "users").where(F.col("users") > HUB_AUDIENCE)
     hubs = [row.item_id for row in crowded.orderBy(F.desc("users"), "item_id").take(MOST_HUBS)]
     bit = F.coalesce(*(F.when(F.col("item_id") == hub, 1 << place) for place, hub in enumerate(hubs)), F.lit(0))
-    users = views.groupBy("user_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2))).alias("fingerprint")
+    users = views.groupBy("user_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"), fingerprint)
+    firsts = first_per_group(users, ["fingerprint"], ["user_id"], k + 1, "copy").select("user_id", "copy")
+    users = users.drop("fingerprint").join(firsts, "user_id", "left")
     entries = materialize(lookup(views.select(PAIR), users, "user_id"))
     is_hub = F.col("item_id").isin(hubs)
 
     shared_hubs = F.bit_count(F.col("hubs").bitwiseAND(F.col("neighbor_hubs")))
-    met = _meet(entries.where(~is_hub), entries.where(~is_hub))
+    met = _meet(entries.where(~is_hub), entries.where(~is_hub & F.isnotnull("copy")))
     nearest = _nearest(met.withColumn("common_items", F.col("common_items") + shared_hubs), k, least_common)
     if hubs:
         through_hubs = _hub_neighbors(users, entries.where(is_hub), k, least_common)

@@ -20,7 +20,7 @@ def top_unseen(ratings: DataFrame, k: int = 10) -> DataFrame:
     return best_unseen(Scorer.of_ratings(ratings), k)
 
 
-def estimated_top_unseen(ratings: DataFrame, k: int = 10, neighbors: int = 100) -> DataFrame:
+def estimated_top_unseen(ratings: DataFrame, k: int = 10, neighbors: int = 50) -> DataFrame:
     """Approximate `top_unseen` at a cost per rating that doesn't depend on the length of its column.
 
     Only the strongest `neighbors` of each rated item get their share of its rating. The weak terms

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cowatch.sources.folders import locate
+from cowatch.sources.folders import locate, require_absent
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,6 +66,14 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def producing(spark: SparkSession, output: str) -> Iterator[None]:
+    """Frame a job whose whole result goes to `output`: refuse it if that exists, and clear up after it."""
+    require_absent(spark, output)
+    with temporary_steps(spark):
+        yield
+
+
 def task_count(spark: SparkSession, work: float, least_per_task: int) -> int:
     """Return the session's shuffle width, or less if tasks would get under `least_per_task` of `work`."""
     width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

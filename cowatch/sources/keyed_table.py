@@ -34,13 +34,11 @@ class KeyedTable:
     has a label, such as a batch number, and a label that comes again is ignored, which makes
     retries safe. After `compact_after` change sets a new full copy keeps reads cheap.
 
-    One writer at a time. Folders are never removed; those before the newest full copy are only
-    needed to recognise their labels.
+    One writer at a time. The table removes nothing, as a reader may still be on an old version;
+    `superseded` tells its owner what can go.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], compact_after: int = 8
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], compact_after: int = 8):
         self.spark = spark
         self.path = path
         self.columns = columns
@@ -86,6 +84,13 @@ class KeyedTable:
         if len(commits) >= self.compact_after:
             self._write(FULL, label, self.read())
 
+    def superseded(self) -> list[str]:
+        """Return the folders that neither a new reader nor a retry of the last commit needs."""
+        labels = self.labels()
+        needed = self._since_full_copy(before=labels[-1]) if labels else []
+        older = [name for name in folders.subfolders(self.spark, self.path) if needed and name < needed[0].folder]
+        return [f"{self.path}/{name}" for name in older]
+
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.columns)
 

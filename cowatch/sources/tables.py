@@ -10,7 +10,8 @@ from cowatch.sources.folders import is_complete, marking_writer, set_aside
 Columns = Mapping[str, str]
 
 PAIRS = {"user_id": "bigint", "item_id": "bigint"}
-INTERACTIONS = {**PAIRS, "viewed_at": "timestamp_ntz", "logged_on": "date"}
+TIMED_VIEWS = {**PAIRS, "viewed_at": "timestamp_ntz"}
+INTERACTIONS = {**TIMED_VIEWS, "logged_on": "date"}
 RATINGS = {"seq": "bigint", **PAIRS, "rating": "double"}
 TIMED_RATINGS = {**RATINGS, "rated_at": "timestamp_ntz"}
 MOVIES = {"seq": "bigint", "item_id": "bigint", "title": "string"}

@@ -27,9 +27,18 @@ ODD_TITLE_LINES = [
     *(b"17|\xff\xfe \xc3\xa9 ", b'18| "Quoted", too |x', b"19|Stray|pipe|x", "20|é 映画".encode()),
 ]
 ODD_STAGE_LINES = {
-    "profiles": ["", "9\t", "9\t,,", "x\t10:1,,11,010:a:b,", " 9\t10:1\t", "9\t10:1\t2", "9\t10:1,?:3", "9\t10:1, 11:2"],
-    "counts": ["", "10:11", "10 11\t2", "10:11\t2\t1", "10:11\t2.0", " 10:11\t9\t", f"12:13\t{2**40}", "3:4\t0", "5:6\t-2"],
-    "weights": ["", "10\t11", "10\t11 0.5", "10\t11=NaN", "10\t11=0.5?", " 3\t3=1.0000005\t", "4\t5=1", "10\t12=9.5E-4"],
+    "profiles": [
+        *("", "9\t", "9\t,,", "x\t10:1,,11,010:a:b,", " 9\t10:1\t"),
+        *("9\t10:1\t2", "9\t10:1,?:3", "9\t10:1, 11:2"),
+    ],
+    "counts": [
+        *("", "10:11", "10 11\t2", "10:11\t2\t1", "10:11\t2.0"),
+        *(" 10:11\t9\t", f"12:13\t{2**40}", "3:4\t0", "5:6\t-2"),
+    ],
+    "weights": [
+        *("", "10\t11", "10\t11 0.5", "10\t11=NaN", "10\t11=0.5?"),
+        *(" 3\t3=1.0000005\t", "4\t5=1", "10\t12=9.5E-4"),
+    ],
     "contributions": ["", "1,2", "1 2\t3", "1,2\tInfinity", "1,2\t1\t1", "1,2,3\t1", " 01,2\t-1.5\t", "1,2\t1.5"],
 }
 

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cowatch.sources.tables import DATA_FOLDER, ddl, table_path
@@ -76,7 +76,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of DuckDB SQL over the same tables."""
     expected = duck(data_dir).sql(sql).to_arrow_table()
-    assert actual.dtypes == actual.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(actual, expected)
 
 

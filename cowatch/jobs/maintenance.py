@@ -48,7 +48,7 @@ def changed_counts(table: KeyedTable, views: DataFrame) -> DataFrame:
     stored = table.read()
     if changes.count() <= MOST_BROADCAST_CELLS:
         stored = stored.join(F.broadcast(changes), CELL, "left_semi")
-    return lookup(changes, stored, CELL).withColumn("n", F.zeroifnull("n") + F.col("change"))
+    return lookup(changes, stored.hint("merge"), CELL).withColumn("n", F.zeroifnull("n") + F.col("change"))
 
 
 def newest_day(log: DataFrame) -> date:

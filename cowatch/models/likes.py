@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import dot
 from cowatch.operators.events import PAIR
+from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import basket_cooccurrence
-from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 from cowatch.sources.tables import write_table
 
@@ -47,10 +46,9 @@ def like_features(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
     surprise = F.col("offset") - F.col("item_sum") / (F.col("item_count") + PRIOR_RATINGS)
     profiles = lookup(offsets, record("item"), "item_id").select(*PAIR, surprise.alias("rating"))
-    links = basket_cooccurrence(ratings).where(F.col("row_item") != F.col("col_item"))
     rows = materialize(pairs.select(PAIR).join(offsets, PAIR, "left"))
-    terms = Scorer(profiles, links.withColumnRenamed("n", "weight")).terms_of(rows)
-    others = F.col("weight") - own_rows
+    terms = CountMatrix(ratings.withColumn("n", F.lit(1))).links(rows, materialize(profiles))
+    terms, others = terms.where(F.col("item_id") != F.col("rated_item")), F.col("n") - own_rows
     neighbors = terms.groupBy(PAIR).agg(F.sum(others).alias("mass"), F.sum(others * F.col("rating")).alias("pull"))
 
     rows = rows.join(neighbors, PAIR, "left").fillna({"mass": 0, "pull": 0.0})

@@ -8,40 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, current_ratings, users_of, view_counts
+from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.history_score import history_scores
 from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import as_doubles, cooccurrence, item_divisors
+from cowatch.operators.matrix import item_divisors
 from cowatch.operators.ordering import first_per_group
 from cowatch.operators.pruning import best_unseen, full_lists
 from cowatch.operators.ranking import attach_titles, exclude_seen, positive, sort_by_score, top_k
-from cowatch.operators.scoring import Scorer
+from cowatch.operators.scoring import Scorer, rating_shares
 from cowatch.runtime import materialize
 
 
 def recommend(log: DataFrame, history: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Return (rank, item_id, score, title): the `k` best unseen items, at a cost linear in the log."""
-    unseen = exclude_seen(history_scores(log, history), history)
-    return attach_titles(top_k(unseen, k), catalog)
+    return attach_titles(top_k(exclude_seen(history_scores(log, history), history), k), catalog)
 
 
 def rank_all(log: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return (rank, item_id, score, title) for every logged item that the history lacks."""
-    unseen = exclude_seen(history_scores(log, history), history)
-    return attach_titles(sort_by_score(unseen), catalog)
+    return attach_titles(sort_by_score(exclude_seen(history_scores(log, history), history)), catalog)
 
 
-def _history_scorer(log: DataFrame, histories: DataFrame) -> tuple[Scorer, DataFrame]:
-    """Return the history score, over just the columns of C that the histories name, and the totals T."""
-    views, profiles = view_counts(log), current_ratings(histories)
-    totals = materialize(item_divisors(views))
-    counts = cooccurrence(as_doubles(views), columns_of=profiles).withColumnRenamed("n", "weight")
-    return Scorer(profiles, materialize(lookup(counts, totals.toDF("row_item", "divisor"), "row_item"))), totals
+class _Model:
+    """The totals T, just the columns of C that the histories name, and the history score over them."""
+
+    def __init__(self, log: DataFrame, histories: DataFrame):
+        views = view_counts(log)
+        self.entries = current_ratings(histories)
+        self.totals = materialize(item_divisors(views))
+        self.counts = CountMatrix(views, columns_of=self.entries, totals=self.totals)
+        self.by_row = Scorer(self.counts.extend(self.entries), self.counts.weights, excluded=self.entries)
+
+    def by_column(self) -> Scorer:
+        shares = self.counts.extend(rating_shares(self.entries, self.totals))
+        return Scorer(shares, self.counts.weights.drop("divisor"), excluded=self.entries)
 
 
 def recommend_many(log: DataFrame, histories: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Return (user_id, rank, item_id, score, title): for every owner, what `recommend` would give them."""
-    scorer, totals = _history_scorer(log, histories)
-    return attach_titles(full_lists(scorer, users_of(histories), totals, k), catalog)
+    model = _Model(log, histories)
+    return attach_titles(full_lists(model.by_row, users_of(histories), model.totals, k), catalog)
 
 
 def explain(log: DataFrame, histories: DataFrame, k: int = 10, reasons: int = 3) -> DataFrame:
@@ -49,13 +55,14 @@ def explain(log: DataFrame, histories: DataFrame, k: int = 10, reasons: int = 3)
 
     Returns (user_id, rank, item_id, reason_rank, because_item, contribution).
     """
-    scorer, _ = _history_scorer(log, histories)
-    listed = materialize(positive(best_unseen(scorer, k, rounded=False), rounded=False).drop("score"))
-    terms = scorer.terms_of(listed).withColumnRenamed("rated_item", "because_item")
-    terms = terms.withColumn("contribution", F.col("weight") * F.col("rating") / scorer.divisor)
-    helpful, order = terms.where(F.col("contribution") > 0), [F.desc("contribution"), "because_item"]
-    strongest = first_per_group(helpful, PAIR, order, reasons, "reason_rank")
-    return strongest.select("user_id", "rank", "item_id", "reason_rank", "because_item", "contribution")
+    model = _Model(log, histories)
+    best = positive(best_unseen(model.by_row, k, rounded=False), rounded=False)
+    listed = materialize(lookup(best.drop("score"), model.totals, "item_id"))
+    terms = model.counts.links(listed, model.entries.where(F.col("rating") > 0))
+    terms = terms.withColumn("contribution", F.col("n") * F.col("rating") / F.col("total"))
+    strongest = first_per_group(terms, PAIR, [F.desc("contribution"), "rated_item"], reasons, "reason_rank")
+    because_item = F.col("rated_item").alias("because_item")
+    return strongest.select("user_id", "rank", "item_id", "reason_rank", because_item, "contribution")
 
 
 def normalization_agreement(log: DataFrame, histories: DataFrame, k: int = 10) -> DataFrame:
@@ -63,11 +70,8 @@ def normalization_agreement(log: DataFrame, histories: DataFrame, k: int = 10) -
 
     Returns (user_id, row_size, column_size, overlap, row_best, column_best).
     """
-    by_row, totals = _history_scorer(log, histories)
-    shares = lookup(by_row.profiles, totals, "item_id").withColumn("rating", F.try_divide("rating", "total"))
-    by_column = Scorer(materialize(shares), by_row.weights.drop("divisor"))
-    owners = users_of(histories)
-    for name, scorer in (("row", by_row), ("column", by_column)):
+    model, owners = _Model(log, histories), users_of(histories)
+    for name, scorer in (("row", model.by_row), ("column", model.by_column())):
         in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
         lists = positive(best_unseen(scorer, k)).groupBy("user_id").agg(in_order.alias(name))
         owners = owners.join(lists, "user_id", "left")

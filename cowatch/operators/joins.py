@@ -106,14 +106,19 @@ class Tiling:
         return sized.groupBy(column).agg((F.sum("_partners") / PROBED_SHARE).alias("terms"))
 
     def pieces(self) -> DataFrame:
-        """Return the join, packed: each left row with the right rows of its tile, as one array per column."""
+        """Return the join, packed: each left row with the right rows of its tile, as one array per column.
+
+        The arrays pass through a generator. Spark would otherwise take this for a many-to-one join,
+        expect a result as small as the inputs, and might broadcast all the terms later on.
+        """
         tasks = task_count(self.left.sparkSession, self.terms, LEAST_TERMS_PER_TASK)
         packed = [column for column in self.right.columns if column not in self.keys]
+        by_column = F.struct([F.col("_rows")[column].alias(column) for column in packed])
         arrays = (
             self.right.repartition(tasks, *self.keys)
             .groupBy(self.keys)
             .agg(F.collect_list(F.struct(packed)).alias("_rows"))
-            .select(*self.keys, *(F.col("_rows")[column].alias(column) for column in packed))
+            .select(*self.keys, F.inline(F.array(by_column)))
         )
         return self.left.repartition(tasks, *self.keys).join(arrays.hint("merge"), self.keys).drop("_lane", "_chunk")
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, distinct_views, users_of
+from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.joins import lookup, tiled_join
-from cowatch.operators.matrix import CELL, column_weights, cooccurrence
+from cowatch.operators.matrix import CELL, column_weights, item_divisors
 from cowatch.operators.products import Product
 from cowatch.operators.ranking import top_k_per_user
 from cowatch.runtime import materialize
@@ -35,6 +36,12 @@ def sum_contributions(terms: DataFrame) -> DataFrame:
     return terms.groupBy(PAIR).agg(F.sum("contribution").alias("score"))
 
 
+def rating_shares(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+    """Divide each rating by its item's total, materialized. Multiplied by C, these give the all-user score."""
+    share = F.try_divide("rating", "total").alias("rating")
+    return materialize(lookup(profiles, totals, "item_id").select(*PAIR, share))
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Profiles and an item matrix (row_item, col_item, weight), both materialized, ready to be multiplied.
@@ -56,10 +63,13 @@ class Scorer:
 
         An `audience` limits who is scored, never who counts in C.
         """
-        if audience is None:
-            return cls(ratings, materialize(column_weights(ratings)))
-        profiles = materialize(lookup(ratings, users_of(audience), "user_id", "left_semi"))
-        return cls(profiles, materialize(column_weights(ratings, columns_of=profiles)))
+        profiles, columns_of = ratings, None
+        if audience is not None:
+            profiles = columns_of = materialize(lookup(ratings, users_of(audience), "user_id", "left_semi"))
+        counts = CountMatrix(ratings, columns_of)
+        if counts.has_heavy_users:
+            return cls(counts.extend(rating_shares(profiles, item_divisors(ratings))), counts.weights, profiles)
+        return cls(profiles, materialize(column_weights(ratings, columns_of)))
 
     @property
     def seen(self) -> DataFrame:
@@ -98,15 +108,12 @@ class Scorer:
 
     def scores_of(self, pairs: DataFrame) -> DataFrame:
         """Return the scores that exist for the given materialized, distinct (user_id, item_id) pairs."""
-        terms = self.terms_of(pairs.select(PAIR)).groupBy(PAIR)
+        rated = self.profiles.select("user_id", F.col("item_id").alias("col_item"), "rating")
+        cells = self.weights.withColumnRenamed("row_item", "item_id")
+        terms = tiled_join(pairs.select(PAIR), rated, "user_id")
+        terms = lookup(terms, cells, ["item_id", "col_item"], "inner").groupBy(PAIR)
         return terms.agg((F.sum(F.col("weight") * F.zeroifnull("rating")) / F.max(self.divisor)).alias("score"))
 
-    def terms_of(self, pairs: DataFrame) -> DataFrame:
-        """Repeat each pair for every term of its score, adding rated_item, rating and the cell's values."""
-        rated = self.profiles.select("user_id", F.col("item_id").alias("rated_item"), "rating")
-        cells = self.weights.withColumnsRenamed({"row_item": "item_id", "col_item": "rated_item"})
-        return lookup(tiled_join(pairs, rated, "user_id"), cells, ["item_id", "rated_item"], "inner")
-
     def _finish(self, sums: DataFrame) -> DataFrame:
         return sums.select(*PAIR, (F.col("value") / self.divisor).alias("score"))
 
@@ -118,8 +125,8 @@ def predict_ratings(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     each co-occurs with the requested one. It is null where there is no such neighbour.
     """
     pairs = distinct_views(requests)
-    others = materialize(cooccurrence(ratings).where(F.col("row_item") != F.col("col_item")))
-    scorer = Scorer(ratings.where(F.isnotnull("rating")), others.withColumnRenamed("n", "weight"))
-    mean = F.sum(F.col("weight") * F.col("rating")) / F.sum(F.col("weight").cast("double"))
-    known = scorer.terms_of(pairs).groupBy(PAIR).agg(F.count("*").alias("neighbors"), mean.alias("prediction"))
+    links = CountMatrix(ratings).links(pairs, ratings.where(F.isnotnull("rating")))
+    neighbors = links.where(F.col("item_id") != F.col("rated_item")).groupBy(PAIR)
+    mean = F.sum(F.col("n") * F.col("rating")) / F.sum("n")
+    known = neighbors.agg(F.count("*").alias("neighbors"), mean.alias("prediction"))
     return pairs.join(known, PAIR, "left").fillna({"neighbors": 0})

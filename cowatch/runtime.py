@@ -12,9 +12,9 @@ from cowatch.sources.folders import locate, require_absent
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark decides on a broadcast by file size. Without dictionaries, which can shrink a column
-# a thousandfold, that size stays close to what the rows take in memory.
-SCRATCH_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+# Spark decides on a broadcast by file size. Compression and dictionaries can shrink a matrix a
+# thousandfold; without them, the size that Spark checks is what the rows take in memory.
+TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     _materialized.get([]).append(path)
-    rows.write.options(**SCRATCH_FORMAT).parquet(path)
+    rows.write.options(**TRUE_TO_SIZE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.operators.events import keep_last
+from cowatch.runtime import TRUE_TO_SIZE
 from cowatch.sources import folders
 from cowatch.sources.tables import Columns, conform, ddl
 
@@ -61,7 +61,8 @@ class KeyedTable:
             changes = reduce(DataFrame.unionByName, map(self._scan, change_sets))
             untouched = rows.join(changes, self.keys, "left_anti")
             if len(change_sets) > 1:
-                changes = keep_last(changes, self.keys, "_version")
+                values = changes.drop(*self.keys).columns
+                changes = changes.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
             rows = self._live(changes).unionByName(untouched)
         return rows
 
@@ -110,4 +111,5 @@ class KeyedTable:
             raise ValueError(f"a label becomes part of a folder name and can't be {label!r}")
         attempts = [int(name.partition(".")[0]) for name in folders.subfolders(self.spark, self.path)]
         commit = _Commit(f"{max(attempts, default=0) + 1:010d}", kind, label)
-        folders.marking_writer(rows).parquet(f"{self.path}/{commit.folder}")
+        options = TRUE_TO_SIZE if kind == CHANGES else {}
+        folders.marking_writer(rows).options(**options).parquet(f"{self.path}/{commit.folder}")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cowatch.operators import joins, products, pruning, ranking, resident, set_similarity
+from cowatch.operators import heavy_users, joins, products, pruning, ranking, resident, set_similarity
 from tests import odd_tables
 from tests.support import sample_folder
 
@@ -66,6 +66,8 @@ def configure(spark):
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Make small tables take the routes that are meant for hot keys."""
+    monkeypatch.setattr(heavy_users, "LEAST_ITEMS", 14)
+    monkeypatch.setattr(heavy_users, "LEAST_PAIRS_PER_ENTRY", 0)
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
     monkeypatch.setattr(joins, "LEAST_TERMS_PER_TASK", 1)
     monkeypatch.setattr(joins, "PROBED_SHARE", 0.9)

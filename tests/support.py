@@ -80,10 +80,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, expected)
 
 
+def initial_plan(rows: DataFrame) -> str:
+    """Return the physical plan of a query without running it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return initial_plan(rows).partition("== Initial Plan ==")[0]
 
 
 def _frozen(value):

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cowatch.operators import joins, resident
-from cowatch.operators.events import group_sizes, keep_last
+from cowatch.operators.events import current_ratings, group_sizes, keep_last
 from cowatch.operators.joins import Tiling, lookup, tiled_join
 from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
+from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
-from tests.support import assert_rows, final_plan, frame, tuples
+from tests.support import assert_rows, final_plan, frame, initial_plan, tuples
 
 ROWS = 60_000
 
@@ -63,9 +64,7 @@ def test_resident_rows_are_salted_and_released(spark, rows, monkeypatch):
 
 
 def test_a_top_list_is_cut_before_the_shuffle(rows):
-    assert "Partial" in next(
-        step for step in reversed(final_plan(first_per_group(rows, ["key"], ["id"], 1)).splitlines()) if "Limit" in step
-    )
+    assert "WindowGroupLimit" in initial_plan(first_per_group(rows, ["key"], ["id"], 1)).partition("Exchange")[2]
 
 
 def test_numbering_spans_tasks(rows, configure):
@@ -80,3 +79,17 @@ def test_numbering_spans_tasks(rows, configure):
 def test_the_last_row_of_a_key_wins_even_with_a_null(spark):
     rows = frame(spark, "key bigint, seq bigint, value string", [(1, 2, None), (1, 1, "a"), (2, 5, "b"), (2, 5, "c")])
     assert_rows(keep_last(rows, ["key"], "seq"), [(1, 2, None), (2, 5, "c")])
+
+
+def test_the_terms_of_a_small_join_are_never_broadcast(spark, rows):
+    terms = tiled_join(rows.where("key > 0"), rows.toDF("partner", "key"), "key")
+    large = spark.range(10**9).withColumnRenamed("id", "partner")
+    assert "Broadcast" not in initial_plan(lookup(terms, large, "partner", "inner")).partition("Generate")[0]
+
+
+def test_a_user_with_a_third_of_the_rows_adds_no_pairs_to_the_scores(rows):
+    ratings = rows.selectExpr("key AS user_id", "id div 3 AS item_id", "id AS seq", "1.0D AS rating")
+    scorer = Scorer.of_ratings(current_ratings(ratings))
+    assert scorer.weights.count() == ROWS
+    total = 2 * 4 + ROWS // 3
+    assert_rows(scorer.scores_of(ratings.where("seq = 1")), [(0, 0, 2 * (2 * 2 + 1) / total)])

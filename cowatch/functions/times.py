@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(instant: Column) -> Column:
+    """Turn a timestamp with a zone into the time that a clock shows in UTC."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+
+
 def time_slot(moment: Column, length: timedelta) -> Column:
     """Number the consecutive slots of the given length, in whole seconds, and return that of `moment`."""
     seconds = (moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")

@@ -64,7 +64,7 @@ def publish_pruned_model(spark: SparkSession, ratings: str, model: str, neighbor
     """Store each item's strongest neighbours as a compact model, and return the lists that it gives."""
     require_absent(spark, model)
     current = current_ratings(read_table(spark, ratings, RATINGS))
-    weights = write_table(matrix.strongest_neighbors(current, neighbors).drop("rank"), model)
+    weights = write_table(item_similarity.strongest_neighbors(current, neighbors).drop("rank"), model)
     return best_unseen(Scorer(current, weights), k)
 
 

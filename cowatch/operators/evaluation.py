@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, users_of
+from cowatch.operators.item_similarity import strongest_neighbors
 from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import strongest_neighbors
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import exclude_seen
 from cowatch.operators.scoring import Scorer

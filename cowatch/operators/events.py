@@ -72,6 +72,12 @@ def users_of(rows: DataFrame) -> DataFrame:
     return rows.select("user_id").where(F.isnotnull("user_id")).distinct()
 
 
+def as_sets(views: DataFrame, owner: str) -> DataFrame:
+    """Read distinct pairs as (owner, member): with user_id as `owner` a user's items, with item_id an item's users."""
+    (member,) = set(PAIR) - {owner}
+    return views.select(owner, member).toDF("owner", "member")
+
+
 def group_sizes(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Return the number of rows for each value of `key`, under the given name."""
     return rows.groupBy(key).agg(F.count("*").alias(name))

@@ -18,7 +18,7 @@ from cowatch.operators.ranking import mark_seen
 from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 2
 # A task looks for connected edges in this many Arrow batches at a time, by default a million edges.
 BATCHES_PER_BLOCK = 100
 

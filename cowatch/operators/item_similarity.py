@@ -1,111 +1,80 @@
-"""Which items go together: neighbours by cosine or by surprise, association rules and bundles."""
+"""Each item's neighbours: by co-occurrence, by the cosine of their ratings, or by surprise."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import excess_overlap, log_likelihood_ratio, nine_decimals
-from cowatch.operators.events import PAIR, group_sizes, users_of
-from cowatch.operators.joins import lookup, tiled_join
-from cowatch.operators.matrix import basket_cooccurrence, strongest_neighbors
+from cowatch.operators.events import PAIR, users_of
+from cowatch.operators.heavy_users import CountMatrix
+from cowatch.operators.hubs import Hubs
+from cowatch.operators.joins import lookup
+from cowatch.operators.matrix import CELL, as_doubles, cross_counts, item_divisors
+from cowatch.operators.nearest_sets import nearest_sets
 from cowatch.operators.ordering import first_per_group
-from cowatch.operators.products import Product, count_matches
+from cowatch.operators.products import Product
+from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import attach_titles
+from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 
 
+def strongest_neighbors(views: DataFrame, k: int) -> DataFrame:
+    """Return (row_item, col_item, rank, weight): each column's `k` largest cells of C off the diagonal.
+
+    Ties go to the smaller item. The weights stay those of the full matrix. A column of C is the list
+    of scores for a profile made of the item's users, so heavy users can be pruned like blockbusters.
+    """
+    views = as_doubles(views.select(*PAIR, "n"))
+    if not CountMatrix(views).has_heavy_users:
+        others = cross_counts(views, views, best=k + 1).where(F.col("row_item") != F.col("col_item"))
+        return first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k).select(*CELL, "rank", "weight")
+    by_item, totals = views.select("item_id", "user_id", "n"), materialize(item_divisors(views))
+    diagonal = totals.select("item_id", "item_id").toDF(*PAIR)
+    scorer = Scorer(by_item.toDF(*PAIR, "rating"), by_item.toDF(*CELL, "weight"), excluded=diagonal)
+    strongest = best_unseen(scorer, k, rounded=False).toDF("col_item", "rank", "row_item", "n")
+    strongest = lookup(strongest, totals.toDF("col_item", "total"), "col_item")
+    return strongest.select(*CELL, "rank", (F.col("n") / F.col("total")).alias("weight"))
+
+
 def related_items(views: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Return (item_id, rank, related_item, weight, title): what each item's viewers also watched most."""
     related = strongest_neighbors(views, k).select("col_item", "rank", "row_item", "weight")
     return attach_titles(related.toDF("item_id", "rank", "related_item", "weight"), catalog, "related_item")
 
 
-def _on_both_ends(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
-    """Add the value in `per_item` of item_id as `own`, and that of neighbor_item as `other`."""
-    pairs = lookup(pairs, per_item.toDF("neighbor_item", "other"), "neighbor_item")
-    return lookup(pairs, per_item.toDF("item_id", "own"), "item_id")
-
-
 def cosine_neighbors(ratings: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
     """Return (item_id, rank, neighbor_item, common_users, cosine) from uncentred `current_ratings`.
 
     A neighbour needs a positive cosine and `least_common` users with a non-zero rating of both items.
+    If that is more than one, the largest account is only added to the pairs that others have made.
     """
+    value = F.col("value")
     values = ratings.where(F.col("rating") != 0).select(*PAIR, F.col("rating").alias("value"))
-    dots = (
-        Product(values, values.withColumnRenamed("item_id", "neighbor_item"), "user_id")
-        .cells()
-        .withColumnsRenamed({"value": "dot", "terms": "common_users"})
-        .where(F.col("item_id") != F.col("neighbor_item"))
-        .where((F.col("common_users") >= least_common) & (F.col("dot") > 0))
-    )
-    lengths = values.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))))
-    cosines = _on_both_ends(dots, lengths).withColumn("cosine", F.col("dot") / (F.col("own") * F.col("other")))
-    best = first_per_group(cosines, ["item_id"], [nine_decimals(F.col("cosine")).desc(), "neighbor_item"], k)
+    largest = Hubs.among(values, "user_id", most=min(least_common - 1, 1))
+    facts = F.sqrt(F.sum(value * value)), F.max(F.when(largest.is_hub, value))
+    items, others = materialize(values.groupBy("item_id").agg(*facts)), values.where(~largest.is_hub)
+
+    pairs = Product(others, others.withColumnRenamed("item_id", "neighbor_item"), "user_id").cells()
+    pairs = lookup(pairs, items.toDF("neighbor_item", "neighbor_length", "neighbor_hub_rating"), "neighbor_item")
+    pairs = lookup(pairs, items.toDF("item_id", "length", "hub_rating"), "item_id")
+    hub_term = F.col("hub_rating") * F.col("neighbor_hub_rating")
+    common = F.col("terms") + hub_term.isNotNull().cast("int")
+    cosine = (value + F.zeroifnull(hub_term)) / (F.col("length") * F.col("neighbor_length"))
+    close = pairs.where((F.col("item_id") != F.col("neighbor_item")) & (common >= least_common) & (cosine > 0))
+    close = close.select("item_id", "neighbor_item", common.alias("common_users"), cosine.alias("cosine"))
+    best = first_per_group(close, ["item_id"], [nine_decimals(F.col("cosine")).desc(), "neighbor_item"], k)
     return best.select("item_id", "rank", "neighbor_item", "common_users", "cosine")
 
 
-def _audience_overlaps(views: DataFrame, least_common: int = 1) -> DataFrame:
-    """Return (item_id, neighbor_item, common_users, own, other): shared and whole audiences of two items."""
-    pairs = basket_cooccurrence(views).toDF("neighbor_item", "item_id", "common_users")
-    pairs = pairs.where((F.col("item_id") != F.col("neighbor_item")) & (F.col("common_users") >= least_common))
-    return _on_both_ends(pairs, group_sizes(views, "item_id", "users"))
-
-
 def loglikelihood_neighbors(views: DataFrame, k: int = 10, least_llr: float = 3.84) -> DataFrame:
     """Return (item_id, rank, neighbor_item, common_users, llr): the overlaps that popularity explains least.
 
     Only overlaps above chance count. The default threshold is the 95% point of chi-squared.
     """
-    table = (F.col("common_users"), F.col("own"), F.col("other"), F.lit(users_of(views).count()))
-    above_chance = _audience_overlaps(views).where(excess_overlap(*table) > 0)
-    surprising = above_chance.withColumn("llr", log_likelihood_ratio(*table)).where(F.col("llr") >= least_llr)
-    best = first_per_group(surprising, ["item_id"], [F.desc("llr"), "neighbor_item"], k)
-    return best.select("item_id", "rank", "neighbor_item", "common_users", "llr")
-
-
-def association_rules(views: DataFrame, least_common: int = 5, least_confidence: float = 0.1) -> DataFrame:
-    """Return (if_item, then_item, common_users, support, confidence, lift) over distinct viewers."""
-    common, population = F.col("common_users"), F.lit(users_of(views).count())
-    confidence = common / F.col("own")
-    return (
-        _audience_overlaps(views, least_common)
-        .where(confidence >= least_confidence)
-        .select(
-            F.col("item_id").alias("if_item"),
-            F.col("neighbor_item").alias("then_item"),
-            common,
-            (common / population).alias("support"),
-            confidence.alias("confidence"),
-            (common.cast("double") * population / (F.col("own").cast("double") * F.col("other"))).alias("lift"),
-        )
-    )
-
-
-def frequent_sets(views: DataFrame, least_viewers: int = 20, largest: int = 4) -> DataFrame:
-    """Return (item_ids, set_size, viewers) for all sets of 2 to `largest` items with enough viewers.
-
-    Sets grow one item at a time, as in Apriori: two frequent sets that share a `stem` and differ in
-    their last item vouch for their union among the users who have watched both. A user thus
-    contributes only combinations of sets that are already known to be frequent.
-    """
-    popular = materialize(group_sizes(views, "item_id", "viewers").where(F.col("viewers") >= least_viewers))
-    sets = popular.select(F.col("item_id").alias("set_id"), F.array("item_id").alias("item_ids"))
-    watched = lookup(views.select(PAIR), popular, "item_id", "left_semi").withColumn("set_id", F.col("item_id"))
-    basket, found = ["user_id"], []
-    for size in range(2, largest + 1):
-        watched = materialize(watched)
-        stems, lasts = watched.select(*basket, "set_id"), watched.select(*basket, "item_id")
-        unions = count_matches(stems, lasts, basket).where(F.col("terms") >= least_viewers)
-        unions = lookup(unions, sets, "set_id").where(F.element_at("item_ids", -1) < F.col("item_id"))
-        grown = {"item_ids": F.array_append("item_ids", F.col("item_id")), "new_id": F.monotonically_increasing_id()}
-        unions = materialize(unions.withColumns(grown))
-        found.append(unions.select("item_ids", F.lit(size).alias("set_size"), F.col("terms").alias("viewers")))
-        if size < largest:
-            step = ["set_id", "item_id"]
-            watched = tiled_join(watched.withColumnRenamed("item_id", "last"), lasts, basket).where("last < item_id")
-            watched = lookup(watched, unions.select(*step, "new_id"), step, "inner")
-            watched = watched.select("user_id", *step, "new_id").toDF("user_id", "stem", "item_id", "set_id")
-            basket, sets = ["user_id", "stem"], unions.select(F.col("new_id").alias("set_id"), "item_ids")
-    return reduce(DataFrame.union, found)
+    population = F.lit(users_of(views).count())
+
+    def surprise(*counts: Column) -> Column:
+        return F.when(excess_overlap(*counts, population) > 0, log_likelihood_ratio(*counts, population))
+
+    best = nearest_sets(views, "item_id", k, surprise).toDF("item_id", "rank", "neighbor_item", "common_users", "llr")
+    return best.where(F.col("llr") >= least_llr)

@@ -115,16 +115,6 @@ def normalize_columns(counts: DataFrame, totals: DataFrame | None = None) -> Dat
     return cells.select(*CELL, F.try_divide("n", "total").alias("weight"))
 
 
-def strongest_neighbors(views: DataFrame, k: int) -> DataFrame:
-    """Return (row_item, col_item, rank, weight): each column's `k` largest cells off the diagonal.
-
-    Ties go to the smaller item. The weights stay those of the full matrix.
-    """
-    views = as_doubles(views)
-    others = cross_counts(views, views, best=k + 1).where(F.col("row_item") != F.col("col_item"))
-    return first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k).select(*CELL, "rank", "weight")
-
-
 def cooccurrence_change(views: DataFrame) -> DataFrame:
     """Return (row_item, col_item, change): how C moves when A goes from `before` to `after`.
 

@@ -25,12 +25,12 @@ cloudpickle.register_pickle_by_value(row_sums)
 class Product:
     """The product of two materialized sparse matrices that share the columns `on` and each have a `value`.
 
-    The first other column of `left` names a row of the result, and that of `right` a column; these
-    ids are never null. Further columns describe the row or the column and are passed on.
+    The one other column of `left` names a row of the result, and the first other one of `right` a
+    column; these ids are never null. Further columns of `right` describe that column and are passed on.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Keys):
-        self._row, self._column = (side.drop(*key_names(on), "value").columns for side in (left, right))
+        (self._row,), self._column = (side.drop(*key_names(on), "value").columns for side in (left, right))
         self._tiling = Tiling.of(left.withColumnRenamed("value", "_factor"), right, on)
 
     @property
@@ -52,7 +52,7 @@ class Product:
             return self._sum_in_tasks(self._pieces(left, plus), best)
 
         def pieces(how: str) -> DataFrame:
-            return self._pieces(*(lookup(side, wide, self._row[0], how) for side in (left, plus) if side is not None))
+            return self._pieces(*(lookup(side, wide, self._row, how) for side in (left, plus) if side is not None))
 
         return self._sum_in_tasks(pieces("left_anti"), best).unionByName(self._sum_across_tasks(pieces("left_semi")))
 
@@ -60,15 +60,14 @@ class Product:
         """Return the ids of the wide rows, if there are any."""
         if self.work <= MOST_TERMS_PER_ROW:
             return None
-        row = self._row[0]
-        sizes = self._tiling.terms_by(row)
+        sizes = self._tiling.terms_by(self._row)
         if plus is not None:
-            sizes = sizes.union(estimated_sizes(row, terms=plus))
-        wide = materialize(sizes.where(F.col("terms") > MOST_TERMS_PER_ROW).select(row))
+            sizes = sizes.union(estimated_sizes(self._row, terms=plus))
+        wide = materialize(sizes.where(F.col("terms") > MOST_TERMS_PER_ROW).select(self._row))
         return None if wide.isEmpty() else wide
 
     def _pieces(self, left: DataFrame, plus: DataFrame | None = None) -> DataFrame:
-        joined = replace(self._tiling, left=left).pieces().select(*self._row, "_factor", *self._column, "value")
+        joined = replace(self._tiling, left=left).pieces().select(self._row, "_factor", *self._column, "value")
         if plus is None:
             return joined
         as_piece = {"_factor": F.lit(1), **{name: F.array(name) for name in (self._column[0], "value")}}
@@ -78,23 +77,23 @@ class Product:
     def _sum_in_tasks(self, pieces: DataFrame, best: int | None) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
         cell = pieces.select(
-            *self._row,
+            self._row,
             *(F.get(name, 0).alias(name) for name in self._column),
             (F.col("_factor") * F.get("value", 0)).alias("value"),
             F.lit(0).cast("bigint").alias("terms"),
             F.lit(0.0).alias("row_total"),
         )
-        by_row = pieces.repartition(self._row[0]).sortWithinPartitions(self._row[0])
+        by_row = pieces.repartition(self._row).sortWithinPartitions(self._row)
         return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best), cell.schema.toNullable())
 
     def _sum_across_tasks(self, pieces: DataFrame) -> DataFrame:
         """Leave the sums to Spark's aggregate, which combines terms where they arise and spreads a row by column."""
         column, *details = self._column
         sums = F.sum(F.col("_factor") * F.col("value")).alias("value"), F.count("*").alias("terms")
-        terms = unpack(pieces, [*self._column, "value"]).groupBy(*self._row, column)
+        terms = unpack(pieces, [*self._column, "value"]).groupBy(self._row, column)
         cells = materialize(terms.agg(*sums, *(F.max(name).alias(name) for name in details)))
-        totals = cells.groupBy(self._row[0]).agg(F.sum(F.col("value").cast("double")).alias("row_total"))
-        return lookup(cells.where(~F.isnan("value")), totals, self._row[0])
+        totals = cells.groupBy(self._row).agg(F.sum(F.col("value").cast("double")).alias("row_total"))
+        return lookup(cells.where(~F.isnan("value")), totals, self._row)
 
 
 def count_matches(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

@@ -20,9 +20,9 @@ TIE_ROOM = 2e-9
 
 @dataclass(frozen=True)
 class RowSums:
-    """Adds up pieces (*row, _factor, *column[], value[]) into cells (*row, *column, value, terms, row_total)."""
+    """Adds up pieces (row, _factor, *column[], value[]) into cells (row, *column, value, terms, row_total)."""
 
-    row: list[str]
+    row: str
     column: list[str]
     best: int | None
 
@@ -31,7 +31,7 @@ class RowSums:
             yield from self._cells(block).to_batches()
 
     def _row_starts(self, pieces: pa.RecordBatch) -> np.ndarray:
-        ids = pieces[self.row[0]]
+        ids = pieces[self.row]
         return np.flatnonzero(np.append(True, pc.not_equal(ids[1:], ids[:-1])))
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +39,7 @@ class RowSums:
         held = []
         for batch in batches:
             starts = self._row_starts(batch)[1:]
-            if held and held[-1][self.row[0]][-1] != batch[self.row[0]][0]:
+            if held and held[-1][self.row][-1] != batch[self.row][0]:
                 starts = np.append(0, starts)
             block_numbers = batch["value"].offsets.to_numpy()[starts] // TERMS_PER_BLOCK
             cuts = [0, *starts[np.diff(block_numbers, prepend=-1) > 0]]
@@ -68,9 +68,8 @@ class RowSums:
             raise OverflowError("the counts of a row add up to more than 64 bits")
         cells = cells.take(self._wanted(cells))
         rows = cells["_row"].to_numpy()
-        described = {name: pieces[name].take(starts[rows]) for name in self.row}
         summed = {name: cells[name] for name in cells.column_names[1:]}
-        return pa.table({**described, **summed, "row_total": totals[rows]})
+        return pa.table({self.row: pieces[self.row].take(starts[rows]), **summed, "row_total": totals[rows]})
 
     def _wanted(self, cells: pa.Table) -> np.ndarray:
         """Return the positions, row by row, of the cells that aren't NaN and may be among their row's best."""

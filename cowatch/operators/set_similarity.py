@@ -1,24 +1,16 @@
-"""Jaccard similarity between users, or between items, without pairing up everyone who shares a hit.
+"""All pairs of users, or of items, above a Jaccard threshold, without pairing up everyone who shares a hit."""
 
-Both searches are exact. They differ in what lets them skip pairs: a threshold, or a list length.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import jaccard
-from cowatch.operators.events import PAIR, group_sizes
+from cowatch.operators.events import as_sets, group_sizes
 from cowatch.operators.joins import lookup, tiled_join
-from cowatch.operators.ordering import first_per_group
 from cowatch.operators.products import count_matches
 from cowatch.runtime import materialize
 
 # Keeps a bound that is met exactly from being missed through rounding.
 ROUNDING_ROOM = 1 - 1e-9
-# An item with more users than this is a hub: its users are not paired with each other.
-HUB_AUDIENCE = 1_000
-# Hubs are the bits of one 64-bit mask.
-MOST_HUBS = 63
 
 
 def similar_sets(views: DataFrame, owner: str, least_size: int, threshold: float) -> DataFrame:
@@ -29,8 +21,7 @@ def similar_sets(views: DataFrame, owner: str, least_size: int, threshold: float
     2008), so only those are joined. The common members, which would cause most of the pairs, are
     only looked up, and only for the pairs that can still reach the threshold.
     """
-    (member,) = set(PAIR) - {owner}
-    entries = views.select(owner, member).toDF("owner", "member")
+    entries = as_sets(views, owner)
     entries = materialize(lookup(entries, group_sizes(entries, "member", "frequency"), "member"))
     pairs = materialize(_candidates(entries, _rare_parts(entries, least_size, threshold), threshold))
 
@@ -76,63 +67,3 @@ def _candidates(entries: DataFrame, parts: DataFrame, threshold: float) -> DataF
     unmet = F.when(F.col("cut_a") <= F.col("cut_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
     possible = pairs.where(in_order & (jaccard(F.least(size_a, size_b, met + unmet), size_a, size_b) >= threshold))
     return possible.select("a", "b", size_a, size_b, met.alias("met"), F.least("cut_a", "cut_b").alias("cut"))
-
-
-def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
-    """Return (user_id, rank, neighbor_user, common_items, jaccard): each user's `k` nearest users.
-
-    Users meet through ordinary items only. The hubs that a user has are a bit mask, which tells
-    how many of them two users share. Neighbours who share nothing but hubs are found separately.
-    Of many users with the very same items, only the first `k` + 1 can be anyone's neighbour.
-    """
-    crowded = group_sizes(views, "item_id", "users").where(F.col("users") > HUB_AUDIENCE)
-    hubs = [row.item_id for row in crowded.orderBy(F.desc("users"), "item_id").take(MOST_HUBS)]
-    bit = F.coalesce(*(F.when(F.col("item_id") == hub, 1 << place) for place, hub in enumerate(hubs)), F.lit(0))
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2))).alias("fingerprint")
-    users = views.groupBy("user_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"), fingerprint)
-    firsts = first_per_group(users, ["fingerprint"], ["user_id"], k + 1, "copy").select("user_id", "copy")
-    users = users.drop("fingerprint").join(firsts, "user_id", "left")
-    entries = materialize(lookup(views.select(PAIR), users, "user_id"))
-    is_hub = F.col("item_id").isin(hubs)
-
-    shared_hubs = F.bit_count(F.col("hubs").bitwiseAND(F.col("neighbor_hubs")))
-    met = _meet(entries.where(~is_hub), entries.where(~is_hub & F.isnotnull("copy")))
-    nearest = _nearest(met.withColumn("common_items", F.col("common_items") + shared_hubs), k, least_common)
-    if hubs:
-        through_hubs = _hub_neighbors(users, entries.where(is_hub), k, least_common)
-        both = through_hubs.unionByName(nearest.select(through_hubs.columns))
-        pairs = both.groupBy("user_id", "size", "neighbor_user", "neighbor_size")
-        nearest = _nearest(pairs.agg(F.max("common_items").alias("common_items")), k, least_common)
-    return nearest.select("user_id", "rank", "neighbor_user", "common_items", "jaccard")
-
-
-def _meet(entries: DataFrame, others: DataFrame) -> DataFrame:
-    """Count the items that each user of `entries` shares with each user of `others`."""
-    own, other = ["user_id", "size", "hubs"], ["neighbor_user", "neighbor_size", "neighbor_hubs"]
-    others = others.select("item_id", *own).toDF("item_id", *other)
-    return count_matches(entries.select("item_id", *own), others, "item_id").withColumnRenamed("terms", "common_items")
-
-
-def _nearest(pairs: DataFrame, k: int, least_common: int, allowed: Column | None = None) -> DataFrame:
-    """Keep each user's `k` best neighbours; unless `allowed` says otherwise, a user isn't their own."""
-    allowed = F.col("user_id") != F.col("neighbor_user") if allowed is None else allowed
-    close = pairs.where(allowed & (F.col("common_items") >= least_common))
-    close = close.withColumn("jaccard", jaccard(F.col("common_items"), F.col("size"), F.col("neighbor_size")))
-    return first_per_group(close, ["user_id"], [F.desc("jaccard"), "neighbor_user"], k)
-
-
-def _hub_neighbors(users: DataFrame, hub_entries: DataFrame, k: int, least_common: int) -> DataFrame:
-    """Return each user's best neighbours when only hubs count as common items.
-
-    Users with the same hubs and size have the same such neighbours, so one of them searches for all.
-    And among users with the same hubs, only the few with the smallest sets can be anyone's best.
-    Both steps keep one more than `k`, since a user may find themselves.
-    """
-    users = materialize(users.where(F.bit_count("hubs") >= least_common))
-    seekers = users.groupBy("hubs", "size").agg(F.min("user_id").alias("user_id"))
-    smallest = first_per_group(users, ["hubs"], ["size", "user_id"], k + 1)
-    sides = (materialize(lookup(hub_entries, side, "user_id", "left_semi")) for side in (seekers, smallest))
-    found = _nearest(_meet(*sides), k + 1, least_common, allowed=F.lit(True))
-    neighbor = F.struct("neighbor_user", "neighbor_size", "common_items")
-    lists = found.groupBy("hubs", "size").agg(F.collect_list(neighbor).alias("neighbors"))
-    return lookup(users, lists, ["hubs", "size"]).select("user_id", "size", F.inline("neighbors"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, distinct_views, group_sizes, users_of
-from cowatch.operators.matrix import CELL, strongest_neighbors
+from cowatch.operators.item_similarity import strongest_neighbors
+from cowatch.operators.matrix import CELL
 from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import best_first, exclude_seen, mark_seen, positive, queue_heads

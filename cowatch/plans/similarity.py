@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cowatch.jobs import publishing
-from cowatch.operators import item_similarity, sessions, set_similarity
+from cowatch.operators import bundles, item_similarity, nearest_sets, sessions, set_similarity
 from cowatch.operators.events import current_ratings, distinct_views
 from cowatch.runtime import scratch_path
 from cowatch.sources.tables import load, table_path
@@ -31,12 +31,12 @@ def item_loglikelihood_neighbors(spark: SparkSession, data_dir: str) -> DataFram
 
 def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive "who watches this also watches that" rules, with support, confidence and lift."""
-    return item_similarity.association_rules(_viewers(spark, data_dir))
+    return bundles.association_rules(_viewers(spark, data_dir))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bundles of two to four items that at least 20 users have all watched."""
-    return item_similarity.frequent_sets(_viewers(spark, data_dir))
+    return bundles.frequent_sets(_viewers(spark, data_dir))
 
 
 def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each user's ten nearest users by the overlap of what they rated."""
-    return set_similarity.nearest_users(distinct_views(load(spark, data_dir, "ratings")))
+    return nearest_sets.nearest_users(distinct_views(load(spark, data_dir, "ratings")))
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark decides on a broadcast by file size. Compression and dictionaries can shrink a matrix a
 # thousandfold; without them, the size that Spark checks is what the rows take in memory.
 TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# A full task does this many times the least work that is worth a task.
+FULL_TASK = 20
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -75,6 +77,10 @@ def producing(spark: SparkSession, output: str) -> Iterator[None]:
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: int) -> int:
-    """Return the session's shuffle width, or less if tasks would get under `least_per_task` of `work`."""
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(1, min(width, int(work // least_per_task)))
+    """Return how many tasks should share `work`, up to the session's shuffle width.
+
+    A task gets at least `least_per_task`. Once every core has one, tasks grow before more are added.
+    """
+    cores, small_tasks = spark.sparkContext.defaultParallelism, int(work // least_per_task)
+    full_tasks = min(small_tasks // FULL_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(small_tasks, cores), full_tasks)

@@ -37,15 +37,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Return the names in a folder, sorted; none if it doesn't exist."""
-    file_system, pattern = locate(spark, f"{path}/*")
+def numbered_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Return the names in a folder that start with a digit, sorted; none if it doesn't exist."""
+    file_system, pattern = locate(spark, f"{path}/[0-9]*")
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern))
 
 
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Return the names of the subfolders whose writers finished, sorted."""
-    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
+    """Return those of the `numbered_subfolders` whose writers finished."""
+    file_system, pattern = locate(spark, f"{path}/[0-9]*/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
 
 

@@ -89,8 +89,8 @@ class KeyedTable:
         """Return the folders that neither a new reader nor a retry of the last commit needs."""
         labels = self.labels()
         needed = self._since_full_copy(before=labels[-1]) if labels else []
-        older = [name for name in folders.subfolders(self.spark, self.path) if needed and name < needed[0].folder]
-        return [f"{self.path}/{name}" for name in older]
+        names = folders.numbered_subfolders(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if needed and name < needed[0].folder]
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.columns)
@@ -109,7 +109,7 @@ class KeyedTable:
     def _write(self, kind: str, label: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label becomes part of a folder name and can't be {label!r}")
-        attempts = [int(name.partition(".")[0]) for name in folders.subfolders(self.spark, self.path)]
+        attempts = [int(name.partition(".")[0]) for name in folders.numbered_subfolders(self.spark, self.path)]
         commit = _Commit(f"{max(attempts, default=0) + 1:010d}", kind, label)
         options = TRUE_TO_SIZE if kind == CHANGES else {}
         folders.marking_writer(rows).options(**options).parquet(f"{self.path}/{commit.folder}")

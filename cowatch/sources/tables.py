@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.functions.times import in_utc
 from cowatch.sources.folders import is_complete, marking_writer, set_aside
 
 Columns = Mapping[str, str]
@@ -34,7 +35,12 @@ DATA_FOLDER = {
 }
 
 # Stored types that convert to a declared type without loss.
-_LOSSLESS = {"bigint": {"int", "smallint", "tinyint"}, "double": {"float", "int"}, "string": {"binary"}}
+_LOSSLESS = {
+    "bigint": {"int", "smallint", "tinyint"},
+    "double": {"float", "int", "smallint", "tinyint"},
+    "string": {"binary"},
+    "timestamp_ntz": {"timestamp"},
+}
 
 
 class SchemaError(ValueError):
@@ -56,7 +62,8 @@ def conform(table: DataFrame, columns: Columns, name: str = "input") -> DataFram
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return table.select([F.col(column).cast(kind) for column, kind in columns.items()])
+    values = {column: in_utc(F.col(column)) if found[column] == "timestamp" else F.col(column) for column in columns}
+    return table.select([values[column].cast(kind).alias(column) for column, kind in columns.items()])
 
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

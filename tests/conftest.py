@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cowatch.operators import heavy_users, joins, products, pruning, ranking, resident, set_similarity
+from cowatch.operators import heavy_users, hubs, joins, products, pruning, ranking, resident
 from tests import odd_tables
 from tests.support import sample_folder
 
@@ -78,4 +78,4 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(pruning, "LONG_COLUMN", 20)
     monkeypatch.setattr(pruning, "LEAST_TERMS_TO_PRUNE", 0)
     monkeypatch.setattr(pruning, "MARGINS", (15,))
-    monkeypatch.setattr(set_similarity, "HUB_AUDIENCE", 18)
+    monkeypatch.setattr(hubs, "HUB_PARTNERS", 12)

@@ -1,6 +1,7 @@
 """Checked reads, keyed tables and scratch space."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cowatch import runtime
 from cowatch.jobs import publishing
 from cowatch.sources.keyed_table import KeyedTable
-from cowatch.sources.tables import RATINGS, SchemaError, read_table
+from cowatch.sources.tables import RATINGS, SchemaError, conform, read_table
 from tests import example
 from tests.support import assert_rows, frame, store
 
@@ -39,6 +40,11 @@ def test_narrower_numbers_are_widened(spark, tmp_path):
     assert dict(read_table(spark, ratings, RATINGS).dtypes) == RATINGS
 
 
+def test_times_with_a_zone_are_read_as_utc(spark):
+    instants = spark.sql("SELECT TIMESTAMP '2024-11-03 01:30:00.000001-05:00' AS at")
+    assert_rows(conform(instants, {"at": "timestamp_ntz"}), [(datetime(2024, 11, 3, 6, 30, 0, 1),)])
+
+
 def test_a_job_clears_its_own_scratch_space_and_refuses_an_existing_output(spark, tmp_path):
     ratings = store(tmp_path / "ratings.parquet", RATINGS, [(seq, *row) for seq, row in enumerate(example.RATINGS)])
     earlier = runtime.materialize(spark.range(3))

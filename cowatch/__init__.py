@@ -11,6 +11,9 @@ The notation used throughout the package:
 
 The history score is a weighted mean of the ratings h of a handed-in history. The all-user score
 shares each rating r of a known user among the neighbours of the rated item.
+
+A DataFrame is called materialized if it reads a stored table, perhaps filtered or renamed, as the
+result of `cowatch.runtime.materialize` does. Operators ask for that where they read an input twice.
 """
 
 __version__ = "0.1.0"

@@ -103,11 +103,15 @@ def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Return (vertex, name): the vertex with the lowest hash that each can reach within a block of edges."""
+    """Return (vertex, name): the vertex with the lowest hash that each can reach within a block of edges.
+
+    The hash of a single 64-bit id is a permutation, so it stands for the vertex without collisions.
+    """
 
     def name_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
-            _, first, ends = np.unique(np.append(block["hash_a"], block["hash_b"]), True, True)
+            hashes = np.append(block["hash_a"], block["hash_b"])
+            _, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
             vertices, leader = np.append(block["a"], block["b"])[first], np.arange(len(first))
             a, b = ends.reshape(2, -1)
             while (a != b).any():

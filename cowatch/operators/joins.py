@@ -41,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     if len(ours) == 1 and isinstance(rows.schema[ours[0]].dataType, IntegralType):
         same_key = [F.bitwise_not(*ours) == F.bitwise_not(*theirs)]
     else:
-        alike = [F.col(their).cast(rows.schema[our].dataType) for our, their in zip(ours, theirs)]
+        alike = [F.col(their).try_cast(rows.schema[our].dataType) for our, their in zip(ours, theirs)]
         same_key = [F.xxhash64(*ours) == F.xxhash64(*alike), *(F.col(our) == their for our, their in zip(ours, alike))]
     return rows.join(table.withColumnsRenamed(dict(zip(ours, theirs))), same_key, how).drop(*theirs)
 

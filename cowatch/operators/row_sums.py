@@ -1,4 +1,4 @@
-"""The step of `cowatch.operators.products.multiply` that runs inside a task, on Arrow batches.
+"""The step of `cowatch.operators.products.Product` that runs inside a task, on Arrow batches.
 
 A task gets pieces sorted by matrix row. A piece is one entry of the left matrix with the entries of
 the right matrix that it is multiplied by. Only a few rows are unpacked at a time.
@@ -20,7 +20,11 @@ TIE_ROOM = 2e-9
 
 @dataclass(frozen=True)
 class RowSums:
-    """Adds up pieces (row, _factor, *column[], value[]) into cells (row, *column, value, terms, row_total)."""
+    """Adds up pieces into cells.
+
+    A piece has the id `row`, the left value `_factor`, and equally long arrays: the right `value`s and
+    one for each name in `column`, of which the first is the id. A cell is (row, *column, value, terms, row_total).
+    """
 
     row: str
     column: list[str]
@@ -37,7 +41,7 @@ class RowSums:
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut the stream of pieces anew, between rows only."""
         held = []
-        for batch in batches:
+        for batch in filter(len, batches):
             starts = self._row_starts(batch)[1:]
             if held and held[-1][self.row][-1] != batch[self.row][0]:
                 starts = np.append(0, starts)
@@ -51,6 +55,7 @@ class RowSums:
             yield pa.concat_batches(held)
 
     def _cells(self, pieces: pa.RecordBatch) -> pa.Table:
+        """Return the wanted cells of some whole rows."""
         starts, (column, *details) = self._row_starts(pieces), self.column
         row_of_piece = pa.array(np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pieces))))
         piece_of_term = pieces["value"].value_parent_indices()

@@ -62,7 +62,9 @@ def test_components_are_the_closure_of_the_links(spark, data_dir):
     assert_rows(graphs.item_components(spark, data_dir), with_sizes(log.items, smallest))
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component_although_no_block_holds_much_of_it(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    monkeypatch.setattr(graph, "BATCHES_PER_BLOCK", 2)
     chain = frame(spark, PAIRS, [(link, link + end) for link in range(500) for end in (0, 1)])
     assert_rows(graph.components(chain), [(item, 0, 501) for item in range(501)])
 

@@ -17,7 +17,7 @@ def vectors_in(spark, path) -> dict[int, np.ndarray]:
 
 
 def with_other_held_out_ratings(data_dir: str, path) -> str:
-    """Store the ratings again, with each held-out like turned into a dislike and the other way round."""
+    """Store the ratings again, with each held-out like turned into a dislike and vice versa."""
     _, hidden = hold_out(usable_ratings(data_dir))
     rows = read_rows(data_dir, "ratings")
     for row in rows:

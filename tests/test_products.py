@@ -48,7 +48,7 @@ def test_row_sums_do_not_depend_on_where_batches_end(spark, pieces, batch_size,
         if not np.isnan(value) and (best is None or sum(other > value for other in cells.values()) < best)
     ]
     table = arrow_table(PIECE, [(row, factor, *map(list, zip(*cells))) for row, factor, cells in pieces]).sort_by("row")
-    batches = RowSums("row", ["column"], best)(batch for batch in table.to_batches(batch_size) if len(batch))
+    batches = RowSums("row", ["column"], best)(table.to_batches(batch_size))
     assert_rows([tuple(cell.values())[:3] for batch in batches for cell in batch.to_pylist()], expected)
 
 

@@ -17,7 +17,7 @@ from cowatch.jobs import maintenance, publishing, stages, text_files, training
 from cowatch.plans import graphs, health, histories, learning, matrices, quality, similarity, users
 from cowatch.runtime import temporary_steps
 from cowatch.sources.folders import require_absent
-from cowatch.sources.tables import write_table
+from cowatch.sources.tables import SchemaError, write_table
 from cowatch.streaming import ingest, serving, state
 
 JOBS = (text_files, stages, publishing, maintenance, training, ingest, state, serving)
@@ -50,7 +50,7 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
         option = "--" + parameter.name.replace("_", "-")
         if dataclasses.is_dataclass(kind):
-            _add_arguments(parser, kind)
+            _add_arguments(parser.add_argument_group(parameter.name, inspect.getdoc(kind)), kind)
         elif parameter.default is parameter.empty:
             parser.add_argument(parameter.name)
         elif kind is bool:
@@ -76,16 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in commands().items():
         description = inspect.getdoc(function)
         command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         _add_arguments(command, function)
         command.add_argument("--save", metavar="PATH", help="store the result as a table instead of previewing it")
         command.set_defaults(function=function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master and all other Spark settings come from the environment."""
-    parsed = build_parser().parse_args(argv)
-    spark = SparkSession.builder.getOrCreate()
+def _run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     if parsed.save:
         require_absent(spark, parsed.save)
     with temporary_steps(spark):
@@ -94,3 +92,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             write_table(result, parsed.save)
         else:
             result.show(truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. The master and all other Spark settings come from the environment."""
+    parser = build_parser()
+    parsed = parser.parse_args(argv)
+    try:
+        _run(SparkSession.builder.getOrCreate(), parsed)
+    except (FileExistsError, FileNotFoundError, SchemaError) as refusal:
+        parser.exit(1, f"cowatch: {refusal}\n")

@@ -59,7 +59,7 @@ def newest_day(log: DataFrame) -> date:
 def _covered_days(table: KeyedTable) -> Days | None:
     """Return the first and last log day in a stored matrix, which its latest label records."""
     labels = table.labels()
-    return tuple(map(date.fromisoformat, labels[-1].split("_"))) if labels else None
+    return tuple(map(date.fromisoformat, labels[-1].split("_")[:2])) if labels else None
 
 
 def _within(days: Days) -> Column:
@@ -78,12 +78,27 @@ def _move(table: KeyedTable, log: DataFrame, covered: Days, days: Days) -> DataF
     was_in, is_in, log = _within(covered), _within(days), identified(log)
     touched = users_of(log.where((was_in & ~is_in) | (is_in & ~was_in)))
     rows = lookup(log.where(was_in | is_in), touched, "user_id", "left_semi").groupBy(PAIR)
-    views = materialize(rows.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after")))
-    cells = materialize(changed_counts(table, views))
-    table.merge(_label(days), cells, delete_if=F.col("n") == 0)
+    return _commit(table, _label(days), rows.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after")))
+
+
+def _commit(table: KeyedTable, label: str, views: DataFrame) -> DataFrame:
+    cells = materialize(changed_counts(table, materialize(views)))
+    table.merge(label, cells, delete_if=F.col("n") == 0)
     return cells
 
 
+def _existing_matrix(spark: SparkSession, path: str) -> tuple[KeyedTable, Days]:
+    table = count_table(spark, path)
+    covered = _covered_days(table)
+    if covered is None:
+        raise FileNotFoundError(f"no stored matrix at {path}")
+    return table, covered
+
+
+def _before_and_after(changes: DataFrame) -> DataFrame:
+    return changes.select(*CELL, (F.col("n") - F.col("change")).alias("n_before"), F.col("n").alias("n_after"))
+
+
 def merge_log_days(spark: SparkSession, log: str, matrix: str, through: date | None = None) -> DataFrame:
     """Merge new log days into a stored co-occurrence matrix, which the first run creates.
 
@@ -107,13 +122,24 @@ def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days:
     Run it before those days leave the log. Returns (row_item, col_item, n_before, n_after) for the
     cells that this run lowered or deleted.
     """
-    rows, table = read_table(spark, log, DAILY_LOG), count_table(spark, matrix)
-    covered = _covered_days(table)
-    if covered is None:
-        raise FileNotFoundError(f"no stored matrix at {matrix}")
-    first, last = covered
-    changes = _move(table, rows, covered, (max(first, last - timedelta(days=retention_days - 1)), last))
-    return changes.select(*CELL, (F.col("n") - F.col("change")).alias("n_before"), F.col("n").alias("n_after"))
+    table, (first, last) = _existing_matrix(spark, matrix)
+    kept = max(first, last - timedelta(days=retention_days - 1)), last
+    return _before_and_after(_move(table, read_table(spark, log, DAILY_LOG), (first, last), kept))
+
+
+def erase_users(spark: SparkSession, log: str, matrix: str, users: str, request: str) -> DataFrame:
+    """Take everything that the users in the table `users` have watched out of a stored co-occurrence matrix.
+
+    Run it while their rows are still in the log, and remove them there before any other update. A
+    `request` name that comes again changes nothing. Returns the cells like `expire_log_days`.
+    """
+    table, covered = _existing_matrix(spark, matrix)
+    suffix = f"_erase-{request}"
+    is_new = not any(label.endswith(suffix) for label in table.labels())
+    leaving = users_of(read_table(spark, users, {"user_id": "bigint"})).where(F.lit(is_new))
+    rows = identified(read_table(spark, log, DAILY_LOG)).where(_within(covered))
+    views = lookup(rows, leaving, "user_id", "left_semi").groupBy(PAIR).agg(F.count("*").alias("before"))
+    return _before_and_after(_commit(table, _label(covered) + suffix, views.withColumn("after", F.lit(0))))
 
 
 def merge_rating_batch(spark: SparkSession, batch: str, table: str, quarantine: str, label: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.operators.events import group_sizes, identified, keep_last
+from cowatch.operators.events import current_ratings, group_sizes, identified, keep_last
+from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL
 
 WEIGHT_SUM_TOLERANCE = 1e-6
@@ -64,3 +65,19 @@ def title_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     items = watched.join(listed, "item_id", "full").where(gap.isNotNull())
     return items.select("item_id", gap.alias("gap"), F.zeroifnull("view_count").alias("view_count"))
+
+
+def history_coverage(log: DataFrame, histories: DataFrame) -> DataFrame:
+    """Return (user_id, entries, items, known_items, liked_items): how much of each history can shape a list.
+
+    An item is known if the log holds it, and liked if its last rating is also above 0. An owner
+    without a liked item has no positive score, and so gets nothing personal.
+    """
+    watched = group_sizes(identified(log), "item_id", "view_count")
+    entries, known = lookup(current_ratings(histories), watched, "item_id"), F.isnotnull("view_count")
+    items = entries.groupBy("user_id").agg(
+        F.count("*").alias("items"),
+        F.count_if(known).alias("known_items"),
+        F.count_if(known & (F.col("rating") > 0)).alias("liked_items"),
+    )
+    return group_sizes(histories, "user_id", "entries").join(items, "user_id", "left").fillna(0)

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, users_of
+from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, users_of, view_counts
 from cowatch.operators.item_similarity import strongest_neighbors
 from cowatch.operators.joins import lookup
+from cowatch.operators.matrix import CELL
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import exclude_seen
 from cowatch.operators.scoring import Scorer
@@ -92,3 +93,16 @@ def exposure(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     )
     items = group_sizes(ratings, "item_id", "raters").join(listed, "item_id", "left")
     return items.fillna({"list_count": 0, "first_places": 0})
+
+
+def neighbor_drift(log: DataFrame, day: date, k: int = 10) -> DataFrame:
+    """Compare each item's `k` strongest neighbours in the log before `day` with those in the whole log.
+
+    Returns (item_id, neighbors, kept, drift) for the items that have neighbours now. `drift` is the
+    share of them that a model built on that day lacks.
+    """
+    earlier = log.where(F.col("logged_on") < F.lit(day))
+    then, now = (strongest_neighbors(view_counts(rows), k) for rows in (earlier, log))
+    items = now.select(CELL).join(then, CELL, "left").groupBy(F.col("col_item").alias("item_id"))
+    items = items.agg(F.count("*").alias("neighbors"), F.count("rank").alias("kept"))
+    return items.withColumn("drift", 1 - F.col("kept") / F.col("neighbors"))

@@ -31,6 +31,11 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.title_gaps(load(spark, data_dir, "interactions"), current_titles(load(spark, data_dir, "movies")))
 
 
+def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each handed-in history the log knows, and so whose list can't be personal."""
+    return audits.history_coverage(load(spark, data_dir, "interactions"), load(spark, data_dir, "histories"))
+
+
 def user_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which accounts dominate the co-occurrence matrix."""
     return activity.pair_load(view_counts(load(spark, data_dir, "interactions")))

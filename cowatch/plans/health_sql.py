@@ -1,6 +1,6 @@
 """What the queries of `cowatch.plans.health` return, in DuckDB SQL."""
 
-from cowatch.plans.common_sql import TITLES, VIEWS
+from cowatch.plans.common_sql import HISTORIES, TITLES, VIEWS
 
 # Templates that read a field as a 64-bit integer or as a finite decimal, and give null otherwise.
 AS_INTEGER = "if(regexp_full_match({0}, '[+-]?[0-9]+'), TRY_CAST({0} AS BIGINT), NULL)"
@@ -69,6 +69,13 @@ UNION ALL SELECT item_id, 'untitled', view_count FROM watched JOIN titles USING
 UNION ALL SELECT item_id, 'unwatched', 0 FROM titles ANTI JOIN watched USING (item_id)
 """
 
+HISTORY_COVERAGE = f"""
+WITH {VIEWS}, {HISTORIES}, marked AS (SELECT *, item_id IN (SELECT item_id FROM log) AS known FROM entries)
+SELECT user_id, size AS entries, count(item_id) AS items, count(*) FILTER (known) AS known_items,
+       count(*) FILTER (known AND rating > 0) AS liked_items
+FROM (SELECT user_id, count(*) AS size FROM histories GROUP BY ALL) LEFT JOIN marked USING (user_id) GROUP BY ALL
+"""
+
 USER_PAIR_LOAD = f"""
 WITH {VIEWS},
 users AS (

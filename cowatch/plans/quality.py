@@ -29,3 +29,8 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set how often each item is recommended beside how often it is rated, to show popularity bias."""
     ratings = current_ratings(load(spark, data_dir, "ratings"))
     return evaluation.exposure(ratings, top_unseen(ratings))
+
+
+def neighbor_drift(spark: SparkSession, data_dir: str, since: date = date(2024, 10, 1)) -> DataFrame:
+    """Show how far each item's related titles have changed since a day, to decide how often to rebuild them."""
+    return evaluation.neighbor_drift(load(spark, data_dir, "interactions"), since)

@@ -1,6 +1,6 @@
 """What the queries of `cowatch.plans.quality` return, in DuckDB SQL."""
 
-from cowatch.plans.common_sql import LATEST, NEIGHBORS, RANKED, RATED
+from cowatch.plans.common_sql import LATEST, NEIGHBORS, RANKED, RATED, VIEWS
 
 _LAST_ITEM_HIDDEN = """
 rated AS (SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
@@ -52,3 +52,14 @@ SELECT item_id, raters, count(rank) AS list_count, count(*) FILTER (rank = 1) AS
 FROM (SELECT item_id, count(*) AS raters FROM latest GROUP BY ALL)
 LEFT JOIN (SELECT * FROM ranked WHERE rank <= 10) USING (item_id) GROUP BY ALL
 """
+
+NEIGHBOR_DRIFT = f"""
+WITH earlier AS (
+    WITH log AS (
+        SELECT * FROM interactions WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND logged_on < DATE '2024-10-01'),
+    {NEIGHBORS}
+    SELECT row_item, col_item, place FROM neighbors WHERE place <= 10),
+later AS (WITH {VIEWS}, {NEIGHBORS} SELECT row_item, col_item FROM neighbors WHERE place <= 10)
+SELECT col_item AS item_id, count(*) AS neighbors, count(place) AS kept, 1 - count(place) / count(*) AS drift
+FROM later LEFT JOIN earlier USING (row_item, col_item) GROUP BY col_item
+"""

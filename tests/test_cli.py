@@ -24,6 +24,12 @@ def test_a_query_is_previewed(spark, odd, capsys):
     assert "view_count" in capsys.readouterr().out
 
 
+def test_a_refusal_is_a_message_and_an_exit_code(spark, odd, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["export-counts", f"{odd}/ratings.parquet", odd])
+    assert capsys.readouterr().err == f"cowatch: output already exists: {odd}\n"
+
+
 def test_options_get_the_type_of_their_parameter():
     parse = cli.build_parser().parse_args
     assert parse(["merge-log-days", "log", "matrix", "--through", "2024-02-29"]).through == date(2024, 2, 29)

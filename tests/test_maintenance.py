@@ -12,16 +12,16 @@ from tests.support import assert_rows, store
 
 NAN = float("nan")
 VIEWS_BY_DAY = {1: [(1, 10), (1, 10), (2, 30)], 2: [(1, 20), (3, 10)], 3: [(1, 10), (3, 20)], 9: [(None, 10)]}
+LOG = [(*view, date(2024, 1, day)) for day, views in VIEWS_BY_DAY.items() for view in views]
 
 
-def counts_of(*days: int) -> Counter:
-    views = [view for day in days for view in VIEWS_BY_DAY[day]]
+def counts_of(*days: int, without_user: int = 0) -> Counter:
+    views = [view for day in days for view in VIEWS_BY_DAY[day] if view[0] != without_user]
     return Counter((row, column) for user, row in views for other, column in views if user == other)
 
 
 def test_log_days_enter_and_leave_a_stored_matrix_once(spark, tmp_path):
-    rows = [(*view, date(2024, 1, day)) for day, views in VIEWS_BY_DAY.items() for view in views]
-    paths = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, rows), str(tmp_path / "matrix")
+    paths = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG), str(tmp_path / "matrix")
     with pytest.raises(FileNotFoundError):
         maintenance.expire_log_days(spark, *paths)
 
@@ -36,6 +36,20 @@ def test_log_days_enter_and_leave_a_stored_matrix_once(spark, tmp_path):
     assert len(maintenance.count_table(spark, paths[1]).labels()) == 3
 
 
+def test_an_erased_user_is_taken_out_once_and_later_days_still_merge(spark, tmp_path):
+    log, matrix = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG), str(tmp_path / "matrix")
+    leavers = store(tmp_path / "leavers.parquet", "user_id bigint", [(1,), (1,), (None,), (99,)])
+    maintenance.merge_log_days(spark, log, matrix, through=date(2024, 1, 2))
+    before, after = counts_of(1, 2), counts_of(1, 2, without_user=1)
+    lowered = [(*cell, n, after[cell]) for cell, n in before.items() if n != after[cell]]
+    assert_rows(maintenance.erase_users(spark, log, matrix, leavers, "a"), lowered)
+    assert maintenance.erase_users(spark, log, matrix, leavers, "a").isEmpty()
+
+    cleaned = store(tmp_path / "cleaned.parquet", maintenance.DAILY_LOG, [row for row in LOG if row[0] != 1])
+    merged = maintenance.merge_log_days(spark, cleaned, matrix).drop("added")
+    assert_rows(merged, [(*cell, n) for cell, n in counts_of(1, 2, 3, without_user=1).items()])
+
+
 def test_the_highest_seq_wins_whatever_the_order_of_the_batches(spark, tmp_path):
     late = store(tmp_path / "late.parquet", RATINGS, [(7, 1, 10, None), (8, 1, 20, NAN), (9, None, 10, 1.0)])
     early = store(tmp_path / "early.parquet", RATINGS, [(1, 1, 10, 5.0), (2, 2, 10, 4.0), (3, 2, 10, 3.0)])

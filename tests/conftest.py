@@ -8,7 +8,7 @@ from tests.support import sample_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone has daylight saving time, which no result may depend on."""
+    """A local session, tuned for many tiny jobs. Its zone has daylight saving time, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

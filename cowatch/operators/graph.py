@@ -3,14 +3,10 @@
 Every loop stores its state as it goes, so a lost executor costs a few steps and not the whole run.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.operators.connectivity import connected_components
 from cowatch.operators.events import PAIR, group_sizes
 from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL, basket_cooccurrence, item_divisors
@@ -19,8 +15,6 @@ from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize
 
 STEPS_PER_CHECKPOINT = 2
-# A task looks for connected edges in this many Arrow batches at a time, by default a million edges.
-BATCHES_PER_BLOCK = 100
 
 
 def _items(views: DataFrame) -> DataFrame:
@@ -75,55 +69,13 @@ def history_walk(views: DataFrame, history: DataFrame, steps: int = 10, restart:
 def components(views: DataFrame) -> DataFrame:
     """Return (item_id, component_id, component_size); a component is named after its smallest item.
 
-    A user links their items to just one of them. Then the graph is contracted at random until no
-    edge is left (after Bögeholz, Brand and Todor, 2020), which shrinks even a long chain by a
-    constant share per step. The renamings are followed back to the items at the end.
+    A user links their items to just one of them, so there are no more links than views.
     """
     anchors = views.groupBy("user_id").agg(F.min("item_id").alias("anchor"))
-    edges = _simple_edges(lookup(views, anchors, "user_id"), "item_id", "anchor")
-    renamings = [_items(views).select(F.col("item_id").alias("vertex"), F.col("item_id").alias("name"))]
-    while not edges.isEmpty():
-        names = materialize(_contract(edges, seed=len(renamings)))
-        renamings.append(names)
-        renamed = lookup(lookup(edges, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
-        edges = _simple_edges(renamed, "new_a", "new_b")
-
-    final = renamings.pop()
-    for names in reversed(renamings):
-        later = lookup(names, final.toDF("name", "final_name"), "name")
-        final = later.select("vertex", F.coalesce("final_name", "name").alias("name"))
-    members = materialize(final.toDF("item_id", "name"))
-    islands = members.groupBy("name").agg(F.min("item_id").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(members, islands, "name").drop("name")
-
-
-def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    edges = links.select(F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct())
-
-
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Return (vertex, name): the vertex with the lowest hash that each can reach within a block of edges.
-
-    The hash of a single 64-bit id is a permutation, so it stands for the vertex without collisions.
-    """
-
-    def name_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
-            hashes = np.append(block["hash_a"], block["hash_b"])
-            _, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
-            vertices, leader = np.append(block["a"], block["b"])[first], np.arange(len(first))
-            a, b = ends.reshape(2, -1)
-            while (a != b).any():
-                np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-                a, b = leader[a], leader[b]
-            yield pa.record_batch({"vertex": vertices, "name": vertices[leader]})
-
-    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = hashed.mapInArrow(name_within_blocks, "vertex bigint, name bigint")
-    return offers.groupBy("vertex").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+    linked = connected_components(lookup(views, anchors, "user_id").select("item_id", "anchor"))
+    members = _items(views).join(linked.toDF("item_id", "component_id"), "item_id", "left")
+    members = materialize(members.withColumn("component_id", F.coalesce("component_id", "item_id")))
+    return lookup(members, group_sizes(members, "component_id", "component_size"), "component_id")
 
 
 def communities(views: DataFrame, steps: int = 10) -> DataFrame:

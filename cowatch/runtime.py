@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +20,14 @@ TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 # A full task does this many times the least work that is worth a task.
 FULL_TASK = 20
 
-_materialized: ContextVar[list[str]] = ContextVar("materialized")
+_steps_of_block: ContextVar[list[str]] = ContextVar("steps_of_block")
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that goes when Spark exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -33,6 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="cowatch-")
+            file_system, location = locate(spark, folder)
+            file_system.deleteOnExit(location)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -49,23 +54,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns that they use.
     """
     path = scratch_path(rows.sparkSession, "step")
-    _materialized.get([]).append(path)
+    _steps_of_block.get([]).append(path)
     rows.write.options(**TRUE_TO_SIZE).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
+
+
+def _remove_step(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the tables behind results of `materialize` that nothing will read again; others are left alone."""
+    for step in steps:
+        if step in _step_paths:
+            _remove_step(step.sparkSession, _step_paths.pop(step))
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else."""
-    paths = []
-    token = _materialized.set(paths)
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else.
+
+    The block gets a function that materializes a result which is to outlive it.
+    """
+    keep, paths = partial(copy_context().run, materialize), []
+    token = _steps_of_block.set(paths)
     try:
-        yield
+        yield keep
     finally:
-        _materialized.reset(token)
+        _steps_of_block.reset(token)
         for path in paths:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)
+            _remove_step(spark, path)
 
 
 @contextmanager

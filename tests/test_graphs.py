@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cowatch.operators import graph
+from cowatch.operators import connectivity, graph
 from cowatch.plans import graphs
 from cowatch.sources.tables import PAIRS
 from tests.brute_force import Log, latest_ratings, read_rows
@@ -64,7 +64,7 @@ def test_components_are_the_closure_of_the_links(spark, data_dir):
 
 def test_a_long_chain_is_one_component_although_no_block_holds_much_of_it(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
-    monkeypatch.setattr(graph, "BATCHES_PER_BLOCK", 2)
+    monkeypatch.setattr(connectivity, "BATCHES_PER_BLOCK", 2)
     chain = frame(spark, PAIRS, [(link, link + end) for link in range(500) for end in (0, 1)])
     assert_rows(graph.components(chain), [(item, 0, 501) for item in range(501)])
 

@@ -19,8 +19,9 @@ FAN_OUT = 8
 FEATURES = ((1,), (1, 2), (2,), (3,))
 REACH = max(map(max, FEATURES))
 TOKENS_PER_STEP = 2048
-# A row of weights moves by RATE / (its visits + PRIOR_VISITS) times its gradient.
-RATE, PRIOR_VISITS = 3.0, 20.0
+# A row of weights moves by RATE / (its visits + PRIOR_VISITS) times its gradient. An even softmax has the
+# curvature 1 / FAN_OUT, so even features that all say the same take no more than one Newton step together.
+RATE, PRIOR_VISITS = FAN_OUT / len(FEATURES), 10.0
 # The features move a logit by at most this much, which keeps the softmax within single precision.
 STRONGEST_PULL = 25
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from cowatch.runtime import temporary_steps
 from cowatch.sources.tables import Columns, ddl
 
+# By default Spark silently ignores a file that is a week older than the newest, as a copied backfill is.
+NEVER_TOO_OLD = "3650000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,7 +31,7 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """Return a stream reader that takes files at this pace."""
         limit = {} if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
-        return spark.readStream.options(**limit)
+        return spark.readStream.options(maxFileAge=NEVER_TOO_OLD, **limit)
 
     def watch(self, spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
         """Read the Parquet files that land in a folder as a stream with the declared columns."""

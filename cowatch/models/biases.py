@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cowatch.operators.events import PAIR
 from cowatch.operators.joins import lookup
 from cowatch.operators.resident import resident_links
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, supersede
 from cowatch.sources.tables import write_table
 
 
@@ -83,14 +83,14 @@ def _solve_item_biases(pairs: DataFrame, targets: DataFrame, penalty: float, tol
     """
     bias, residual, direction, image = map(F.col, ("bias", "residual", "direction", "image"))
     diagonal = F.col("rating_count") + penalty
-    state = targets.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
+    stored = state = targets.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
     with resident_links(pairs, targets.count()) as (by_item, by_user):
         while True:
             users = by_item(state.select("item_id", direction)).groupBy("user_id")
             users = users.agg((F.sum(direction) / (F.count("*") + penalty)).alias("echo"))
             echoes = by_user(users).groupBy("item_id").agg(F.sum("echo").alias("echo"))
             state = state.join(echoes, "item_id").withColumn("image", diagonal * direction - F.col("echo"))
-            state = materialize(state.drop("echo"))
+            stored = state = supersede(stored, state.drop("echo"))
             worst, curvature, energy, mixed, spread = state.agg(
                 F.zeroifnull(F.max(F.abs(residual))),
                 F.sum(direction * image),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import random_vector, vector_sum
 from cowatch.operators.resident import resident_links
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, supersede
 
 # Extra directions speed up convergence where eigenvalues lie close together.
 SPARE_DIRECTIONS = 14
@@ -46,12 +46,13 @@ def top_spectrum(views: DataFrame, k: int = 10, tolerance: float = 1e-8, most_st
 
     fresh = random_vector(F.col("item_id"), width, seed=0)
     earlier, state = np.zeros(width), items.withColumns({"kept": nothing, "kept_image": nothing, "fresh": fresh})
+    space = state
     with resident_links(views, item_count, width) as (by_item, by_user):
         for _ in range(most_steps):
             users = by_item(state.select("item_id", "fresh")).groupBy("user_id").agg(vector_sum("fresh", width))
             images = by_user(users).groupBy("item_id").agg(vector_sum("fresh", width).alias("fresh_image"))
             both = F.concat("kept", "fresh", "kept_image", "fresh_image").alias("row")
-            space = materialize(state.join(images.hint("merge"), "item_id").select("item_id", both))
+            space = supersede(space, state.join(images.hint("merge"), "item_id").select("item_id", both))
 
             values, mix = _best_directions(_inner_products(space), width)
             found = int((values[:k] >= NEGLIGIBLE * values[0]).sum())

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -47,15 +47,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *repetitive: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table tells the planner its true size, and readers load only the
-    columns that they use.
+    columns that they use. The `repetitive` columns, such as file names, are stored as dictionaries.
     """
     path = scratch_path(rows.sparkSession, "step")
     _steps_of_block.get([]).append(path)
-    rows.write.options(**TRUE_TO_SIZE).parquet(path)
+    dictionaries = {f"parquet.enable.dictionary#{column}": "true" for column in repetitive}
+    rows.write.options(**TRUE_TO_SIZE, **dictionaries).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _step_paths[stored] = path
     return stored
@@ -73,6 +74,13 @@ def release(*steps: DataFrame) -> None:
             _remove_step(step.sparkSession, _step_paths.pop(step))
 
 
+def supersede(stored: DataFrame, state: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, then release the one that it had stored before."""
+    state = materialize(state)
+    release(stored)
+    return state
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else.
@@ -97,6 +105,19 @@ def producing(spark: SparkSession, output: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the `wanted` settings that the session's owner hasn't chosen."""
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession, work: float, least_per_task: int) -> int:
     """Return how many tasks should share `work`, up to the session's shuffle width.
 

@@ -18,6 +18,8 @@ TIMED_RATINGS = {**RATINGS, "rated_at": "timestamp_ntz"}
 MOVIES = {"seq": "bigint", "item_id": "bigint", "title": "string"}
 COUNTS = {"row_item": "bigint", "col_item": "bigint", "n": "bigint"}
 WEIGHTS = {"row_item": "bigint", "col_item": "bigint", "weight": "double"}
+SCORES = {**PAIRS, "score": "double"}
+ERASURE_REQUESTS = {"user_id": "bigint", "requested_on": "date"}
 LINES = {"line_no": "bigint", "line": "string"}
 
 # The tables of a data folder, each stored as <name>.parquet.
@@ -27,6 +29,8 @@ DATA_FOLDER = {
     "histories": RATINGS,
     "movies": MOVIES,
     "score_requests": PAIRS,
+    "erasure_requests": ERASURE_REQUESTS,
+    "stored_scores": SCORES,
     "rating_lines": LINES,
     "log_lines": LINES,
     "history_lines": LINES,
@@ -52,6 +56,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """Return a table with the given columns that the planner knows to be empty."""
+    return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
+
+
 def conform(table: DataFrame, columns: Columns, name: str = "input") -> DataFrame:
     """Return just the declared columns with their declared types, or say all that is wrong."""
     found = dict(table.dtypes)
@@ -66,9 +75,9 @@ def conform(table: DataFrame, columns: Columns, name: str = "input") -> DataFram
     return table.select([values[column].cast(kind).alias(column) for column, kind in columns.items()])
 
 
-def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a Parquet table after checking that it has the given columns."""
-    return conform(spark.read.parquet(path), columns, path)
+def read_table(spark: SparkSession, path: str, columns: Columns, text_items: bool = False) -> DataFrame:
+    """Read a Parquet table after checking that it has the given columns; with `text_items`, item ids are strings."""
+    return conform(spark.read.parquet(path), {**columns, "item_id": "string"} if text_items else columns, path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -14,6 +14,14 @@ MARKETS = [[*range(10, 28), LARGEST], [*range(100, 116), -5, 0, SMALLEST], list(
 ITEMS = [HIT, *(item for market in MARKETS for item in market)]
 STARS = [1.0, 2.0, 2.5, 3.0, 3.0, 4.0, 4.0, 4.5, 5.0] * 3 + [0.0, -2.0, 10.0, None, NAN, INFINITY]
 
+ERASURE_REQUESTS = [
+    *((user, date(2024, 12, day)) for user, day in [(2, 1), (GUEST, 30), (GUEST, 31), (None, 29), (999999, 29)]),
+    *((200, date(2024, 12, 31)), (200, date(2024, 12, 31)), (201, date(2025, 3, 1))),
+]
+STORED_SCORES = [
+    *[(None, 10, 1.0), (999999, 10, 1.0), (200, None, 1.0), (200, 10, 2.0), (201, 10, NAN), (202, 10, INFINITY)],
+    *[(203, 10, None), (204, 10, 1.0), (204, 10, 1.0), (205, 10, -77.0)],
+]
 ODD_RATING_LINES = [
     *("", " \t", ",,,", "user,movie,rating", "5", "5,10", "5,10,", "5,,3", ",10,3", "5;10;3", "5,10,3,,", "5,10,3,x"),
     *(" 5 , 011 , 3.5 ", "\t+5,-5,-1.\x1f", "5,\t12,3", "5,12,.5", "5,13,1.0E1", "5,14,1e999", "5,14,NaN", "5,14,3d"),
@@ -91,6 +99,8 @@ def tables() -> dict[str, list[tuple]]:
 
     movies = [(item, f"Title {item}") for item in ITEMS[:-3]]
     movies += [(10, None), (11, ""), (12, " "), (13, 'New, "corrected"'), (None, "Lost"), (8000, "Unwatched")]
+    movies += [(100, " TITLE 14\t"), (15, "title 14"), (3, "Title 7"), (9000, "Title 19")]
+    movies += [(16, "É"), (17, "é"), (18, " ")]
 
     users = [None, 999999, GUEST, GUEST, GUEST, 300, 400, 401, *range(2, 20)]
     requests = [(chance.choice(users), chance.choice([*ITEMS, None, 5001, 999999])) for _ in range(250)]
@@ -113,6 +123,8 @@ def tables() -> dict[str, list[tuple]]:
         "histories": _numbered(histories, chance),
         "movies": _numbered(movies, chance),
         "score_requests": [*requests, (500, None)],
+        "erasure_requests": ERASURE_REQUESTS,
+        "stored_scores": STORED_SCORES,
         "rating_lines": lines(rating_lines + ODD_RATING_LINES),
         "log_lines": lines([f"{user}\t{item} 3 0" for user, item in _events(chance)] + ODD_LOG_LINES),
         "history_lines": lines(["10\t1", f"{HIT}\t4", "10\t5", *ODD_HISTORY_LINES]),

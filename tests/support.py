@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +17,9 @@ from cowatch.sources.tables import DATA_FOLDER, ddl, table_path
 
 
 def sample_folder(scale: str) -> str:
-    """Return the folder of the sample tables at one scale."""
+    """Return the folder of the sample tables at one scale; without them, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

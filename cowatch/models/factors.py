@@ -3,26 +3,20 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.functions.numeric import bucket
-from cowatch.functions.vectors import dot, scaled, vector_sum
+from cowatch.functions.vectors import dot
 from cowatch.models.biases import BiasModel
+from cowatch.models.least_squares import LeastSquares
 from cowatch.operators.events import PAIR
-from cowatch.operators.joins import every_bucket, lookup
+from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL
-from cowatch.operators.ordering import numbered
 from cowatch.operators.pruning import full_lists
 from cowatch.operators.scoring import Scorer
-from cowatch.runtime import materialize, task_count
+from cowatch.runtime import materialize
 from cowatch.sources.tables import write_table
 
-# ALS solves for an id inside one task, so an id with more rows than this is trained in shards.
-MOST_ROWS_PER_ID = 200_000
-LEAST_ROWS_PER_BLOCK = 20_000
-
 
 @dataclass(frozen=True)
 class Factors:
@@ -31,34 +25,6 @@ class Factors:
     users: DataFrame
     items: DataFrame
 
-    @classmethod
-    def fit(cls, examples: DataFrame, als: ALS) -> Self:
-        """Run `als` on materialized (user_id, item_id, rating) rows, whatever the size of their ids.
-
-        The shards of a hot id each see part of its rows. With explicit ratings each of them estimates
-        the whole vector, so they are averaged; with implicit feedback each estimates its part.
-        """
-        shards = {key: _number_shards(examples, key) for key in PAIR}
-        rows = examples
-        for key, other in (PAIR, PAIR[::-1]):
-            first = shards[key].where(F.col("shard") == 0).drop("shard")
-            index = F.col("id") + bucket(F.col("shards"), other)
-            rows = lookup(rows, first, key).select(*rows.columns, index.alias(f"{key}_index"))
-        rows = materialize(rows.drop(*PAIR))
-        size = rows.count()
-        if size == 0:
-            return cls(*(examples.select(key, F.array().cast("array<double>").alias("vector")) for key in PAIR))
-
-        blocks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_BLOCK)
-        model = als.copy().setNumBlocks(blocks).setUserCol("user_id_index").setItemCol("item_id_index").fit(rows)
-        share = F.lit(1.0) if als.getImplicitPrefs() else 1 / F.col("shards")
-
-        def merged(key: str, learned: DataFrame) -> DataFrame:
-            parts = shards[key].join(learned, "id").withColumn("vector", scaled(F.col("features"), share))
-            return parts.groupBy(key).agg(vector_sum("vector", als.getRank()))
-
-        return cls(merged("user_id", model.userFactors), merged("item_id", model.itemFactors))
-
     def save(self, path: str) -> None:
         """Store the vectors as the tables `users` and `items`."""
         write_table(self.users, f"{path}/users")
@@ -90,16 +56,10 @@ class Factors:
         return full_lists(scorer.for_users(users), users, self.items, k)
 
 
-def _number_shards(examples: DataFrame, key: str) -> DataFrame:
-    """Return (key, shards, shard, id), where `id` is the dense 32-bit number that ALS needs."""
-    sizes = examples.groupBy(key).agg(F.ceil(F.count("*") / MOST_ROWS_PER_ID).alias("shards"))
-    return numbered(sizes.withColumn("shard", every_bucket(F.col("shards"))), [key, "shard"], "id")
-
-
 def fit_implicit(views: DataFrame, width: int = 24, seed: int = 0) -> Factors:
     """Learn non-negative vectors from who has what (Hu, Koren and Volinsky, 2008)."""
-    als = ALS(rank=width, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=5.0, nonnegative=True, seed=seed)
-    return Factors.fit(views.select(*PAIR, F.lit(1.0).alias("rating")), als)
+    method = LeastSquares(width, steps=8, penalty=0.1, confidence=5.0, seed=seed)
+    return Factors(*method.fit(views.select(*PAIR, F.lit(1.0).alias("rating"))))
 
 
 @dataclass(frozen=True)
@@ -112,9 +72,9 @@ class RatingModel:
     @classmethod
     def fit(cls, ratings: DataFrame, width: int = 8, seed: int = 0) -> Self:
         """Fit the biases to one finite rating per pair, then the vectors to what the biases leave."""
-        biases = BiasModel.fit(ratings, penalty=3.0, tolerance=0.5)
+        biases = BiasModel.fit(ratings, penalty=3.0)
         residuals = biases.predict(ratings).select(*PAIR, (F.col("rating") - F.col("baseline")).alias("rating"))
-        return cls(biases, Factors.fit(materialize(residuals), ALS(rank=width, maxIter=6, regParam=0.2, seed=seed)))
+        return cls(biases, Factors(*LeastSquares(width, steps=6, penalty=0.2, seed=seed).fit(materialize(residuals))))
 
     def save(self, path: str) -> None:
         """Store the model under `biases` and `factors`."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cowatch.functions.numeric import guarded_ratio
 from cowatch.operators.events import to_interactions
 from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import CELL, row_totals
+from cowatch.operators.matrix import CELL
 
 
 def history_sums(log: DataFrame, history: DataFrame) -> DataFrame:
@@ -49,23 +49,23 @@ def history_scores(log: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def apply_history(counts: DataFrame, history: DataFrame) -> DataFrame:
-    """Return (row_item, col_item, product): each count times the rating of its column, or times 0."""
+    """Return (row_item, col_item, n, product): each count times the rating of its column, or times 0."""
     cells = lookup(counts, history.withColumnRenamed("item_id", "col_item"), "col_item")
-    return cells.select(*CELL, (F.col("n") * F.zeroifnull("rating")).alias("product"))
+    return cells.select(*CELL, "n", (F.col("n") * F.zeroifnull("rating")).alias("product"))
 
 
 def sum_rows(products: DataFrame) -> DataFrame:
-    """Return (item_id, raw_score): the sum of each row of `apply_history`."""
-    return products.groupBy(F.col("row_item").alias("item_id")).agg(F.sum("product").alias("raw_score"))
+    """Return (item_id, total, raw_score): for each row of `apply_history`, the sums of its counts and products."""
+    rows = products.groupBy(F.col("row_item").alias("item_id"))
+    return rows.agg(F.sum("n").alias("total"), F.sum("product").alias("raw_score"))
 
 
 def normalize_rows(raw: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add `score`: `raw_score` over the item's `total`, which is looked up in `totals` if given."""
-    rows = raw if totals is None else lookup(raw, totals.select("item_id", "total"), "item_id")
+    rows = raw if totals is None else raw.drop("total").join(totals.select("item_id", "total"), "item_id")
     return rows.withColumn("score", guarded_ratio(F.col("raw_score"), F.col("total")))
 
 
 def stored_history_scores(counts: DataFrame, history: DataFrame) -> DataFrame:
     """Return (item_id, total, raw_score, score) from a stored matrix, which need not be symmetric."""
-    scores = normalize_rows(sum_rows(apply_history(counts, history)), row_totals(counts))
-    return scores.select("item_id", "total", "raw_score", "score")
+    return normalize_rows(sum_rows(apply_history(counts, history)))

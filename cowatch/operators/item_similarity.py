@@ -7,11 +7,10 @@ from cowatch.functions.numeric import excess_overlap, log_likelihood_ratio, nine
 from cowatch.operators.events import PAIR, users_of
 from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.hubs import Hubs
-from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import CELL, as_doubles, cross_counts, item_divisors
+from cowatch.operators.joins import lookup, tiled_join
+from cowatch.operators.matrix import CELL, as_doubles, column_totals, cross_counts, item_divisors, with_weights
 from cowatch.operators.nearest_sets import nearest_sets
 from cowatch.operators.ordering import first_per_group
-from cowatch.operators.products import Product
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import attach_titles
 from cowatch.operators.scoring import Scorer
@@ -26,14 +25,25 @@ def strongest_neighbors(views: DataFrame, k: int) -> DataFrame:
     """
     views = as_doubles(views.select(*PAIR, "n"))
     if not CountMatrix(views).has_heavy_users:
-        others = cross_counts(views, views, best=k + 1).where(F.col("row_item") != F.col("col_item"))
-        return first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k).select(*CELL, "rank", "weight")
+        strongest = _largest_cells(cross_counts(views, views, best=k + 1), k)
+        return with_weights(strongest, item_divisors(views)).drop("n")
     by_item, totals = views.select("item_id", "user_id", "n"), materialize(item_divisors(views))
     diagonal = totals.select("item_id", "item_id").toDF(*PAIR)
     scorer = Scorer(by_item.toDF(*PAIR, "rating"), by_item.toDF(*CELL, "weight"), excluded=diagonal)
     strongest = best_unseen(scorer, k, rounded=False).toDF("col_item", "rank", "row_item", "n")
-    strongest = lookup(strongest, totals.toDF("col_item", "total"), "col_item")
-    return strongest.select(*CELL, "rank", (F.col("n") / F.col("total")).alias("weight"))
+    return with_weights(strongest, totals).select(*CELL, "rank", "weight")
+
+
+def _largest_cells(counts: DataFrame, k: int) -> DataFrame:
+    others = counts.where(F.col("row_item") != F.col("col_item"))
+    return first_per_group(others, ["col_item"], [F.desc("n"), "row_item"], k)
+
+
+def related_from_counts(counts: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """Return (item_id, rank, related_item, n, weight, title) like `related_items`, but from a stored matrix."""
+    related = with_weights(_largest_cells(counts, k), column_totals(counts))
+    related = related.withColumnsRenamed({"col_item": "item_id", "row_item": "related_item"})
+    return attach_titles(related.select("item_id", "rank", "related_item", "n", "weight"), catalog, "related_item")
 
 
 def related_items(views: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
@@ -51,12 +61,13 @@ def cosine_neighbors(ratings: DataFrame, k: int = 10, least_common: int = 2) ->
     value = F.col("value")
     values = ratings.where(F.col("rating") != 0).select(*PAIR, F.col("rating").alias("value"))
     largest = Hubs.among(values, "user_id", most=min(least_common - 1, 1))
-    facts = F.sqrt(F.sum(value * value)), F.max(F.when(largest.is_hub, value))
-    items, others = materialize(values.groupBy("item_id").agg(*facts)), values.where(~largest.is_hub)
+    facts = F.sqrt(F.sum(value * value)).alias("length"), F.max(F.when(largest.is_hub, value)).alias("hub_rating")
+    others = materialize(lookup(values.where(~largest.is_hub), values.groupBy("item_id").agg(*facts), "item_id"))
 
-    pairs = Product(others, others.withColumnRenamed("item_id", "neighbor_item"), "user_id").cells()
-    pairs = lookup(pairs, items.toDF("neighbor_item", "neighbor_length", "neighbor_hub_rating"), "neighbor_item")
-    pairs = lookup(pairs, items.toDF("item_id", "length", "hub_rating"), "item_id")
+    theirs = others.toDF("user_id", "neighbor_item", "neighbor_value", "neighbor_length", "neighbor_hub_rating")
+    pairs = tiled_join(others, theirs, "user_id").groupBy("item_id", "neighbor_item")
+    carried = (F.first(name).alias(name) for name in ("length", "hub_rating", "neighbor_length", "neighbor_hub_rating"))
+    pairs = pairs.agg(F.sum(value * F.col("neighbor_value")).alias("value"), F.count("*").alias("terms"), *carried)
     hub_term = F.col("hub_rating") * F.col("neighbor_hub_rating")
     common = F.col("terms") + hub_term.isNotNull().cast("int")
     cosine = (value + F.zeroifnull(hub_term)) / (F.col("length") * F.col("neighbor_length"))

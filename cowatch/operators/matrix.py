@@ -21,16 +21,16 @@ CELL = ["row_item", "col_item"]
 def cross_counts(
     row_views: DataFrame, column_views: DataFrame, basket: Keys = "user_id", best: int | None = None
 ) -> DataFrame:
-    """Return (row_item, col_item, n, weight): for two view matrices, the sum over users of their products.
+    """Return (row_item, col_item, n): for two view matrices, the sum over users of their products.
 
-    `weight` is the cell's share of its column. With `best`, only the largest cells of a column are sure to come.
+    With `best`, only the largest cells of a column are sure to come.
     """
 
     def side(views: DataFrame, item: str) -> DataFrame:
         return views.select(*key_names(basket), F.col("item_id").alias(item), F.col("n").alias("value"))
 
     cells = Product(side(column_views, "col_item"), side(row_views, "row_item"), basket).cells(best=best)
-    return cells.select(*CELL, F.col("value").alias("n"), F.try_divide("value", "row_total").alias("weight"))
+    return cells.select(*CELL, F.col("value").alias("n"))
 
 
 def as_doubles(views: DataFrame) -> DataFrame:
@@ -46,19 +46,18 @@ def _views_of(views: DataFrame, items: DataFrame | None) -> DataFrame:
 
 def cooccurrence(views: DataFrame, columns_of: DataFrame | None = None) -> DataFrame:
     """Return C as (row_item, col_item, n); with `columns_of`, only the columns of that table's items."""
-    return cross_counts(views, _views_of(views, columns_of)).drop("weight")
+    return cross_counts(views, _views_of(views, columns_of))
 
 
 def column_weights(views: DataFrame, columns_of: DataFrame | None = None) -> DataFrame:
     """Return `cooccurrence` as (row_item, col_item, weight), scaled so that each column sums to 1."""
-    views = as_doubles(views)
-    return cross_counts(views, _views_of(views, columns_of)).drop("n")
+    return normalize_columns(cooccurrence(as_doubles(views), columns_of), item_divisors(views))
 
 
 def basket_cooccurrence(entries: DataFrame, basket: Keys = "user_id") -> DataFrame:
     """Count the baskets that hold both items of a pair, from distinct (basket, item_id) entries."""
     once = entries.withColumn("n", F.lit(1).cast("bigint"))
-    return cross_counts(once, once, basket).drop("weight")
+    return cross_counts(once, once, basket)
 
 
 def profile_cooccurrence(profiles: DataFrame) -> DataFrame:
@@ -105,14 +104,18 @@ def item_divisors(views: DataFrame) -> DataFrame:
     return item_totals(as_doubles(views)).select("item_id", "total")
 
 
+def with_weights(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add `weight`: each count's share of its column's total, or null where that total is 0."""
+    cells = lookup(counts, totals.select(F.col("item_id").alias("col_item"), "total"), "col_item")
+    return cells.select(*counts.columns, F.try_divide("n", "total").alias("weight"))
+
+
 def normalize_columns(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Replace `n` by `weight`, its share of the column's total; null where that total is 0.
+    """Return (row_item, col_item, weight) as `with_weights` gives it.
 
     Pass `totals` when `counts` holds only part of the matrix. Otherwise `counts` is read twice.
     """
-    totals = column_totals(counts) if totals is None else totals
-    cells = lookup(counts, totals.select(F.col("item_id").alias("col_item"), "total"), "col_item")
-    return cells.select(*CELL, F.try_divide("n", "total").alias("weight"))
+    return with_weights(counts, column_totals(counts) if totals is None else totals).select(*CELL, "weight")
 
 
 def cooccurrence_change(views: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def decayed_weights(log: DataFrame, half_life_days: float) -> DataFrame:
     days = identified(log, "viewed_at").select(*PAIR, F.col("viewed_at").cast("date").alias("day"))
     age = F.datediff(F.lit(days.agg(F.max("day")).first()[0]), "day")
     views = materialize(days.groupBy(PAIR).agg(F.sum(decay(age, half_life_days)).alias("n")))
-    return cross_counts(views, views).withColumnRenamed("n", "strength")
+    return with_weights(cooccurrence(views), item_divisors(views)).withColumnRenamed("n", "strength")
 
 
 def sampled_weights(views: DataFrame, least_weight: float, tolerance: float, seed: int = 0) -> DataFrame:

@@ -36,9 +36,10 @@ def nearest_sets(views: DataFrame, owner: str, k: int, measure: Measure) -> Data
     sets = materialize(entries.groupBy("owner").agg(F.count("*").alias("size"), hubs.mask, fingerprint))
     spare_copies = sets.join(first_per_group(sets, ["fingerprint"], ["owner"], k + 1), "owner", "left_anti")
 
+    entries = materialize(lookup(entries, sets.drop("fingerprint"), "owner"))
     ordinary = entries.where(~hubs.is_hub)
-    offered = lookup(ordinary, materialize(spare_copies.select("owner")), "owner", "left_anti")
-    matches = _matches(ordinary, offered, sets, measure, F.col("terms"))
+    offered = materialize(lookup(ordinary, spare_copies.select("owner"), "owner", "left_anti"))
+    matches = _matches(ordinary, offered, measure, F.col("terms"))
     if hubs.ids:
         through_hubs = _hub_matches(entries.where(hubs.is_hub), sets, k, measure)
         both = _best_others(matches, k).select("owner", *MATCH).union(through_hubs).groupBy("owner", "neighbor")
@@ -52,11 +53,13 @@ def nearest_users(views: DataFrame, k: int = 10, least_common: int = 2) -> DataF
     return nearest.toDF("user_id", "rank", "neighbor_user", "common_items", "jaccard")
 
 
-def _matches(seeking: DataFrame, offered: DataFrame, sets: DataFrame, measure: Measure, ordinary: Column) -> DataFrame:
-    """Measure the pairs of sets that meet in the given entries. They share `ordinary` members and their hubs."""
-    pairs = count_matches(seeking, offered.withColumnRenamed("owner", "neighbor"), "member")
-    sets = sets.select("owner", "size", "hubs")
-    pairs = lookup(lookup(pairs, sets.toDF("neighbor", "neighbor_size", "neighbor_hubs"), "neighbor"), sets, "owner")
+def _matches(seeking: DataFrame, offered: DataFrame, measure: Measure, ordinary: Column) -> DataFrame:
+    """Measure the pairs of sets that meet in the given entries. They share `ordinary` members and their hubs.
+
+    Entries carry their set's size and hubs, so the pairs need no join and are cut where they are summed.
+    """
+    theirs = offered.withColumnsRenamed({"owner": "neighbor", "size": "neighbor_size", "hubs": "neighbor_hubs"})
+    pairs = count_matches(seeking, theirs, "member")
     common = ordinary + shared_hubs("hubs", "neighbor_hubs")
     measured = {"common": common, "similarity": measure(common, F.col("size"), F.col("neighbor_size"))}
     return pairs.withColumns(measured).where(F.isnotnull("similarity"))
@@ -80,6 +83,6 @@ def _hub_matches(hub_entries: DataFrame, sets: DataFrame, k: int, measure: Measu
     seekers = sets.groupBy("hubs", "size").agg(F.min("owner").alias("owner"))
     smallest = first_per_group(sets, ["hubs"], ["size", "owner"], k + 1)
     sides = (materialize(lookup(hub_entries, side, "owner", "left_semi")) for side in (seekers, smallest))
-    found = _best(_matches(*sides, sets, measure, F.lit(0)), k + 1)
+    found = _best(_matches(*sides, measure, F.lit(0)), k + 1)
     lists = found.groupBy("hubs", "size").agg(F.collect_list(F.struct(MATCH)).alias("matches"))
     return lookup(sets, lists, ["hubs", "size"]).select("owner", F.inline("matches"))

@@ -1,8 +1,8 @@
 """The sparse matrix product, which counting pairs and scoring items both come down to.
 
-Written as a join and a grouped sum, a product shuffles and hashes every single term, and a top
-list then sorts every sum. Here Spark joins and shuffles the terms in arrays, and brings those of
-one result row together. A task adds them up with Arrow and passes on only what is still needed.
+A whole product is a tiled join and a grouped sum. For a top list that would shuffle and sort every
+sum only to throw most away. There, Spark shuffles the terms in arrays and brings those of one result
+row together; a task adds them up with Arrow and passes on only the contenders.
 """
 
 from dataclasses import replace
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators import row_sums
-from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, unpack
+from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, tiled_join, unpack
 from cowatch.runtime import materialize
 
 # A result row with more terms than this is wide: no single task adds it up.
 MOST_TERMS_PER_ROW = 10_000_000
+# A profile with more items than this is long.
+LONG_PROFILE = 1_000
 
 # The task code travels with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(row_sums)
@@ -39,7 +41,7 @@ class Product:
         return self._tiling.terms
 
     def cells(self, plus: DataFrame | None = None, best: int | None = None) -> DataFrame:
-        """Return each cell that has a term: their sum `value`, their number `terms`, and the `row_total`.
+        """Return each cell that has a term: their sum `value` and their number `terms`.
 
         The cells (row, column, value) of `plus` are added as further terms. A cell whose sum is NaN
         is left out, so adding NaN is the way to exclude one.
@@ -47,8 +49,10 @@ class Product:
         With `best`, the caller promises to keep only that many cells per row, by `value`, or by
         `value` over `divisor` if `right` has that column. Cells that can't be among them may be left out.
         """
-        left, wide = self._tiling.left, self._wide_rows(plus)
-        if wide is None:
+        left = self._tiling.left
+        if best is None:
+            return self._sum_across_tasks(self._pieces(left, plus))
+        if (wide := self._wide_rows(plus)) is None:
             return self._sum_in_tasks(self._pieces(left, plus), best)
 
         def pieces(how: str) -> DataFrame:
@@ -74,14 +78,13 @@ class Product:
         as_piece |= {name: F.array(F.lit(None)) for name in self._column[1:]}
         return joined.unionByName(plus.withColumns(as_piece))
 
-    def _sum_in_tasks(self, pieces: DataFrame, best: int | None) -> DataFrame:
+    def _sum_in_tasks(self, pieces: DataFrame, best: int) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
         cell = pieces.select(
             self._row,
             *(F.get(name, 0).alias(name) for name in self._column),
             (F.col("_factor") * F.get("value", 0)).alias("value"),
             F.lit(0).cast("bigint").alias("terms"),
-            F.lit(0.0).alias("row_total"),
         )
         by_row = pieces.repartition(self._row).sortWithinPartitions(self._row)
         return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best), cell.schema.toNullable())
@@ -91,12 +94,30 @@ class Product:
         column, *details = self._column
         sums = F.sum(F.col("_factor") * F.col("value")).alias("value"), F.count("*").alias("terms")
         terms = unpack(pieces, [*self._column, "value"]).groupBy(self._row, column)
-        cells = materialize(terms.agg(*sums, *(F.max(name).alias(name) for name in details)))
-        totals = cells.groupBy(self._row).agg(F.sum(F.col("value").cast("double")).alias("row_total"))
-        return lookup(cells.where(~F.isnan("value")), totals, self._row)
+        return terms.agg(*(F.max(name).alias(name) for name in details), *sums).where(~F.isnan("value"))
 
 
 def count_matches(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Return the cells of the `Product` of two tables without values: `terms` counts the keys that two ids share."""
-    ones = (side.withColumn("value", F.lit(1).cast("bigint")) for side in (left, right))
-    return Product(*ones, on).cells().drop("value", "row_total")
+    """Return each combination of the other columns of two materialized tables, with the keys it shares as `terms`."""
+    matched = tiled_join(left, right, on).drop(*key_names(on))
+    return matched.groupBy(matched.columns).agg(F.count("*").alias("terms"))
+
+
+def terms_of(pairs: DataFrame, profiles: DataFrame, cells: DataFrame) -> DataFrame:
+    """Return the terms of some cells of a product: the join of three materialized tables without repeated keys.
+
+    They start with (user_id, item_id), (user_id, col_item) and (item_id, col_item). A pair walks its
+    user's profile and looks up the cells, unless that is long and its item has fewer cells to walk.
+    """
+
+    def by_profile(rows: DataFrame) -> DataFrame:
+        return lookup(tiled_join(rows, profiles, "user_id"), cells, ["item_id", "col_item"], "inner")
+
+    long_profiles = materialize(estimated_sizes("user_id", _rated=profiles).where(F.col("_rated") > LONG_PROFILE))
+    if long_profiles.isEmpty():
+        return by_profile(pairs)
+    sized = lookup(lookup(pairs, long_profiles, "user_id"), estimated_sizes("item_id", _cells=cells), "item_id")
+    sized = materialize(sized.select(*pairs.columns, (F.zeroifnull("_cells") < F.zeroifnull("_rated")).alias("_turn")))
+    by_cells = tiled_join(sized.where("_turn").drop("_turn"), cells, "item_id")
+    by_cells = lookup(by_cells, profiles, ["user_id", "col_item"], "inner")
+    return by_profile(sized.where("NOT _turn").drop("_turn")).unionByName(by_cells)

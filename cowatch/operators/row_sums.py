@@ -23,7 +23,7 @@ class RowSums:
     """Adds up pieces into cells.
 
     A piece has the id `row`, the left value `_factor`, and equally long arrays: the right `value`s and
-    one for each name in `column`, of which the first is the id. A cell is (row, *column, value, terms, row_total).
+    one for each name in `column`, of which the first is the id. A cell is (row, *column, value, terms).
     """
 
     row: str
@@ -68,13 +68,13 @@ class RowSums:
         cells = pa.table(terms).group_by(["_row", column], use_threads=False).aggregate(sums)
         cells = cells.rename_columns(["_row", *self.column, "value", "terms"])
 
-        totals = np.bincount(terms["_row"], terms["value"])
-        if pa.types.is_integer(terms["value"].type) and np.abs(totals).max() >= 2**63:
+        is_integer = pa.types.is_integer(terms["value"].type)
+        if is_integer and np.abs(np.bincount(terms["_row"], terms["value"])).max() >= 2**63:
             raise OverflowError("the counts of a row add up to more than 64 bits")
         cells = cells.take(self._wanted(cells))
         rows = cells["_row"].to_numpy()
         summed = {name: cells[name] for name in cells.column_names[1:]}
-        return pa.table({self.row: pieces[self.row].take(starts[rows]), **summed, "row_total": totals[rows]})
+        return pa.table({self.row: pieces[self.row].take(starts[rows]), **summed})
 
     def _wanted(self, cells: pa.Table) -> np.ndarray:
         """Return the positions, row by row, of the cells that aren't NaN and may be among their row's best."""

@@ -59,7 +59,8 @@ def test_row_sums_refuse_to_wrap_around():
 
 
 @pytest.mark.parametrize("hot", [False, True], ids=["whole", "tiled and wide"])
-def test_product_equals_the_dense_one(spark, request, hot):
+@pytest.mark.parametrize("best", [None, 40], ids=["all cells", "room for all in a top list"])
+def test_product_equals_the_dense_one(spark, request, hot, best):
     if hot:
         request.getfixturevalue("everything_is_hot")
     left, right, plus = skewed(1, 30, 60), skewed(2, 60, 40), np.zeros((30, 40))
@@ -69,10 +70,10 @@ def test_product_equals_the_dense_one(spark, request, hot):
         sparse(spark, "key bigint, column bigint, value double", right),
         "key",
     )
-    cells = product.cells(sparse(spark, "row bigint, column bigint, value double", plus))
+    cells = product.cells(sparse(spark, "row bigint, column bigint, value double", plus), best)
     sums, terms = left @ right + plus, np.sign(left) @ np.sign(right) + (plus != 0)
     kept = zip(*np.nonzero(terms * ~np.isnan(sums)))
-    assert_rows(cells, [(*at, sums[at], terms[at], sums[at[0]].sum()) for at in kept])
+    assert_rows(cells, [(*at, sums[at], terms[at]) for at in kept])
 
 
 @pytest.mark.parametrize("negative", ["ratings", "weights"])

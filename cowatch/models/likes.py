@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import dot
 from cowatch.operators.events import PAIR
-from cowatch.operators.heavy_users import CountMatrix
+from cowatch.operators.heavy_users import NEIGHBOR_SUMS, CountMatrix
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 from cowatch.sources.tables import write_table
@@ -45,13 +45,14 @@ def like_features(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
         return (F.zeroifnull(f"{side}_sum") - own_offset) / (F.zeroifnull(f"{side}_count") - own_rows + PRIOR_RATINGS)
 
     surprise = F.col("offset") - F.col("item_sum") / (F.col("item_count") + PRIOR_RATINGS)
-    profiles = lookup(offsets, record("item"), "item_id").select(*PAIR, surprise.alias("rating"))
-    rows = materialize(pairs.select(PAIR).join(offsets, PAIR, "left"))
-    terms = CountMatrix(ratings.withColumn("n", F.lit(1))).links(rows, materialize(profiles))
-    terms, others = terms.where(F.col("item_id") != F.col("rated_item")), F.col("n") - own_rows
-    neighbors = terms.groupBy(PAIR).agg(F.sum(others).alias("mass"), F.sum(others * F.col("rating")).alias("pull"))
-
-    rows = rows.join(neighbors, PAIR, "left").fillna({"mass": 0, "pull": 0.0})
+    profiles = materialize(lookup(offsets, record("item"), "item_id").select(*PAIR, "offset", surprise.alias("rating")))
+    sums = CountMatrix(ratings.withColumn("n", F.lit(1))).neighbor_sums(pairs, profiles)
+    rows = pairs.select(PAIR).join(profiles, PAIR, "left").join(sums, PAIR, "left").fillna(0, [*NEIGHBOR_SUMS])
+
+    # A pair's own row adds one to the count of its item with each other item of its user.
+    rows = lookup(rows, profiles.groupBy("user_id").agg(F.sum("rating").alias("all_ratings")), "user_id")
+    own_pull = F.zeroifnull(F.col("all_ratings") - F.col("rating"))
+    rows = rows.withColumns({"mass": F.col("mass") - own_rows * F.col("neighbors"), "pull": F.col("pull") - own_pull})
     rows = lookup(lookup(rows, record("user"), "user_id"), record("item"), "item_id")
     neighbor_mean = F.col("pull") / (F.col("mass") + PRIOR_RATINGS)
     features = F.array(mean_of_others("user"), mean_of_others("item"), neighbor_mean, F.log1p("mass"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import SCORE_SCALE
-from cowatch.operators.joins import Tiling, lookup
-from cowatch.operators.matrix import CELL, cross_counts
+from cowatch.operators.heavy_users import CountMatrix
+from cowatch.operators.joins import Tiling, lookup, tiled_join
+from cowatch.operators.matrix import CELL, as_doubles, cooccurrence, item_totals
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import positive
 from cowatch.operators.scoring import Scorer
@@ -22,25 +23,29 @@ def diversified(ratings: DataFrame, k: int = 10, candidates: int = 30, penalty:
     Each turn takes the item with the greatest (1 - penalty) * relevance - penalty * likeness.
     Relevance is its score over the user's best; likeness is its greatest cosine with an earlier pick.
     """
-    cells = materialize(cross_counts(ratings, ratings))
-    best = positive(best_unseen(Scorer(ratings, cells.drop("n")), candidates))
+    counts, totals = CountMatrix(ratings), materialize(item_totals(as_doubles(ratings)))
+    best = positive(best_unseen(Scorer.of_counts(counts, ratings, totals), candidates))
     by_item = F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("slate")
     slates = best.groupBy("user_id").agg(by_item).select("user_id", "slate.item_id", "slate.score")
     slates = materialize(slates.toDF("user_id", "items", "scores"))
 
-    pick = _picker(k, candidates, penalty)
-    linked = slates.join(_links(slates, _likeness(cells)).hint("merge"), "user_id", "left")
+    diagonal = totals.select("item_id", "self_count")
+    slots = slates.select("user_id", "items", F.posexplode("items").alias("slot", "col_item"))
+    ordinary_cells = cooccurrence(counts.ordinary) if counts.has_heavy_users else counts.weights.toDF(*CELL, "n")
+    links = _links(slots, _likeness(ordinary_cells, diagonal))
+    if counts.has_heavy_users:
+        links = links.union(_heavy_links(slots, counts.heavy, diagonal))
+    links = links.repartition("user_id").groupBy("user_id").agg(F.collect_list("link").alias("links"))
+    linked, pick = slates.join(links.hint("merge"), "user_id", "left"), _picker(k, candidates, penalty)
     turns = linked.select("user_id", "items", F.posexplode(pick("scores", "links")).alias("turn", "slot"))
     return turns.select("user_id", F.col("turn") + 1, F.col("items")[F.col("slot")]).toDF("user_id", "rank", "item_id")
 
 
-def _likeness(counts: DataFrame) -> DataFrame:
-    """Return C[i,j] / sqrt(C[i,i] * C[j,j]), materialized, once per pair of items.
+def _likeness(cells: DataFrame, diagonal: DataFrame) -> DataFrame:
+    """Return each count over sqrt(C[i,i] * C[j,j]), materialized, once per pair of items.
 
     A pair is filed under its less watched item, which leaves even a blockbuster a short column.
     """
-    diagonal = counts.where(F.col("row_item") == F.col("col_item")).select("row_item", F.col("n").cast("double"))
-    diagonal, cells = materialize(diagonal), counts
     for side in CELL:
         cells = lookup(cells, diagonal.toDF(side, f"{side}_n"), side)
     row_n, col_n = F.col("row_item_n"), F.col("col_item_n")
@@ -48,16 +53,28 @@ def _likeness(counts: DataFrame) -> DataFrame:
     return materialize(cells.where(filed_here).select(*CELL, (F.col("n") / F.sqrt(row_n * col_n)).alias("likeness")))
 
 
-def _links(slates: DataFrame, likeness: DataFrame) -> DataFrame:
-    """Return for each user a list of (slot, likenesses): one candidate, and how alike the slate's items are to it."""
-    slots = slates.select("user_id", "items", F.posexplode("items").alias("slot", "col_item"))
+def _links(slots: DataFrame, likeness: DataFrame) -> DataFrame:
+    """Return (user_id, link), a link being one candidate's slot and how alike the slate's items are to it."""
 
     def filed(item: Column) -> Column:
         return F.zeroifnull(F.get("likeness", F.array_position("row_item", item).cast("int") - 1))
 
     link = F.struct("slot", F.transform("items", filed).alias("likenesses"))
-    links = Tiling.of(slots, likeness, "col_item").pieces().select("user_id", link.alias("link"))
-    return links.repartition("user_id").groupBy("user_id").agg(F.collect_list("link").alias("links"))
+    return Tiling.of(slots, likeness, "col_item").pieces().select("user_id", link.alias("link"))
+
+
+def _heavy_links(slots: DataFrame, heavy: DataFrame, diagonal: DataFrame) -> DataFrame:
+    """Return the `_links` that each heavy user adds among the items of a slate, filed under the earlier slot."""
+    shares = lookup(heavy, diagonal, "item_id").select("user_id", "item_id", F.col("n") / F.sqrt("self_count"))
+    held = tiled_join(slots, materialize(shares.toDF("heavy_user", "col_item", "share")), "col_item")
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
+    held = held.groupBy("user_id", "heavy_user", F.size("items").alias("slots")).agg(by_slot)
+
+    def with_later(other: Column) -> Column:
+        return F.zeroifnull(F.when(other > F.col("slot"), F.col("share") * F.try_element_at("shares", other)))
+
+    link = F.struct("slot", F.transform(F.sequence(F.lit(0), F.col("slots") - 1), with_later).alias("likenesses"))
+    return held.select("*", F.explode("shares").alias("slot", "share")).select("user_id", link)
 
 
 def _picker(k: int, slots: int, penalty: float) -> Callable[[str, str], Column]:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from cowatch.operators.connectivity import connected_components
 from cowatch.operators.events import PAIR, group_sizes
-from cowatch.operators.joins import lookup
+from cowatch.operators.heavy_users import CountMatrix
+from cowatch.operators.joins import lookup, tiled_join
 from cowatch.operators.matrix import CELL, basket_cooccurrence, item_divisors
+from cowatch.operators.ordering import first_per_group
 from cowatch.operators.ranking import mark_seen
 from cowatch.operators.resident import resident_links
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, supersede
 
 STEPS_PER_CHECKPOINT = 2
 
@@ -32,7 +34,7 @@ def _restart_walk(views: DataFrame, items: DataFrame, item_count: int, steps: in
     those users' items, so it is linear in the log and the matrix is never built.
     """
     n, mass = F.col("n"), F.col("mass")
-    walked = items.withColumn("mass", F.col("start"))
+    stored = walked = items.withColumn("mass", F.col("start"))
     with resident_links(views, item_count) as (by_item, by_user):
         for step in range(1, steps + 1):
             leaving = by_item(walked.select("item_id", (mass / F.col("total")).alias("mass")))
@@ -40,7 +42,7 @@ def _restart_walk(views: DataFrame, items: DataFrame, item_count: int, steps: in
             arriving = by_user(users).groupBy("item_id").agg(F.sum(n * mass).alias("mass"))
             walked = arriving.join(items, "item_id").withColumn("mass", restart * F.col("start") + (1 - restart) * mass)
             if _is_checkpoint(step, steps):
-                walked = materialize(walked)
+                stored = walked = supersede(stored, walked)
     return walked.select("item_id", mass)
 
 
@@ -82,32 +84,57 @@ def communities(views: DataFrame, steps: int = 10) -> DataFrame:
     """Return (item_id, community_id, community_size) by synchronous label propagation.
 
     A link weighs as many as the users that its items share, and ties go to the smallest label. An
-    item's vote for its own label weighs nothing, so it decides only where there are no links.
+    item's vote for its own label weighs nothing, so it decides only where there are no links. Heavy
+    users make no links; their votes are tallied from the labels of their items.
     """
+    split = CountMatrix(views.withColumn("n", F.lit(1)))
     votes = F.when(F.col("row_item") == F.col("col_item"), 0).otherwise(F.col("n"))
-    links = materialize(basket_cooccurrence(views).select(*CELL, votes).toDF("item_id", "receiver", "votes"))
-    labels = materialize(_items(views).withColumn("community_id", F.col("item_id")))
-    with resident_links(links, labels.count(), home="receiver") as (by_sender, _):
+    links = basket_cooccurrence(split.ordinary).select(*CELL, votes).toDF("item_id", "receiver", "votes")
+    if split.has_heavy_users:
+        links = links.union(split.holders.select("item_id", "item_id", -F.size("holders")))
+    stored = labels = materialize(_items(views).withColumn("community_id", F.col("item_id")))
+    with resident_links(materialize(links), labels.count(), home="receiver") as (by_sender, _):
         for step in range(1, steps + 1):
             tallies = by_sender(labels).groupBy("receiver", "community_id").agg(F.sum("votes").alias("votes"))
+            if split.has_heavy_users:
+                tallies = _with_heavy_votes(tallies, labels, split)
             winner = F.min(F.struct(-F.col("votes"), "community_id"))["community_id"]
             labels = tallies.groupBy("receiver").agg(winner).toDF("item_id", "community_id")
-            if _is_checkpoint(step, steps):
-                labels = materialize(labels)
+            if split.has_heavy_users or _is_checkpoint(step, steps):
+                stored = labels = supersede(stored, labels)
     return lookup(labels, group_sizes(labels, "community_id", "community_size"), "community_id")
 
 
+def _with_heavy_votes(tallies: DataFrame, labels: DataFrame, split: CountMatrix) -> DataFrame:
+    """Add one vote per heavy user of the receiver and item of that user, the receiver itself included.
+
+    Items with the same heavy users get the same such votes. A label without other votes can win only
+    if it leads those, or comes second to the receiver's own, so just two labels are added per item.
+    """
+    by_user = materialize(lookup(split.heavy, labels, "item_id").groupBy("user_id", "community_id").count())
+    kinds = split.holders.select("holders").distinct().withColumn("user_id", F.explode("holders.user_id"))
+    heavy = tiled_join(kinds, by_user, "user_id").groupBy("holders", "community_id").agg(F.sum("count").alias("extra"))
+    heavy = materialize(heavy)
+    leading = first_per_group(heavy, ["holders"], [F.desc("extra"), "community_id"], 2).groupBy("holders")
+    offered = lookup(split.holders, leading.agg(F.collect_list("community_id").alias("labels")), "holders")
+    offered = tallies.union(offered.select("item_id", F.explode("labels"), F.lit(0)))
+    offered = offered.groupBy("receiver", "community_id").agg(F.sum("votes").alias("votes"))
+    offered = lookup(offered, split.holders.toDF("receiver", "holders"), "receiver")
+    return lookup(offered, heavy, heavy.columns[:2]).withColumn("votes", F.col("votes") + F.zeroifnull("extra"))
+
+
 def dense_core(pairs: DataFrame, least_partners: int = 5) -> DataFrame:
     """Return the largest subset of the distinct pairs in which each user and item has enough partners.
 
     Users and items with too few are peeled off until none is left; there is no limit on the steps.
     """
-    core, size = pairs, pairs.count()
+    core, size = pairs.select("*"), pairs.count()
     while True:
+        stored = core
         for side in PAIR:
             weak = group_sizes(core, side, "partners").where(F.col("partners") < least_partners)
             core = lookup(core, weak, side, "left_anti")
-        core = materialize(core)
+        core = supersede(stored, core)
         size, earlier_size = core.count(), size
         if size == earlier_size:
             return core

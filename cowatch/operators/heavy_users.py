@@ -13,35 +13,37 @@ from pyspark.sql import functions as F
 from cowatch.operators.events import PAIR
 from cowatch.operators.joins import estimated_sizes, lookup, tiled_join
 from cowatch.operators.matrix import CELL, as_doubles, cooccurrence
-from cowatch.operators.products import Product
+from cowatch.operators.products import Product, terms_of
 from cowatch.runtime import materialize
 
 # A heavy user has more than this many items, and more than this many pairs per entry of the whole log.
 LEAST_ITEMS = 2_000
 LEAST_PAIRS_PER_ENTRY = 1
+NEIGHBOR_SUMS = ("neighbors", "mass", "pull")
 
 
 class CountMatrix:
     """C for the materialized `views`; with `columns_of`, only the columns of that table's items are sure to be there.
 
+    The views are split into `ordinary` and `heavy`, which is None if there is no heavy user.
     Given `totals`, each cell of `weights` carries that of its row item as `divisor`.
     """
 
     def __init__(self, views: DataFrame, columns_of: DataFrame | None = None, totals: DataFrame | None = None):
-        self._ordinary, self._heavy = _split(as_doubles(views.select(*PAIR, "n")))
+        self.ordinary, self.heavy = _split(as_doubles(views.select(*PAIR, "n")))
         self._columns_of, self._totals = columns_of, totals
 
     @property
     def has_heavy_users(self) -> bool:
         """If not, `weights` is simply C, and `extend` changes nothing."""
-        return self._heavy is not None
+        return self.heavy is not None
 
     @cached_property
     def weights(self) -> DataFrame:
         """The materialized (row_item, col_item, weight) that act as C on profiles that went through `extend`."""
-        cells = cooccurrence(self._ordinary, self._columns_of).toDF(*CELL, "weight")
+        cells = cooccurrence(self.ordinary, self._columns_of).toDF(*CELL, "weight")
         if self.has_heavy_users:
-            vectors = self._heavy.select("item_id", _named("user", "user_id"), "n")
+            vectors = self.heavy.select("item_id", _named("user", "user_id"), "n")
             cells = cells.withColumn("col_item", _named("item", "col_item")).union(vectors)
         if self._totals is not None:
             cells = lookup(cells, self._totals.toDF("row_item", "divisor"), "row_item")
@@ -52,7 +54,7 @@ class CountMatrix:
         if not self.has_heavy_users:
             return profiles
         rated = profiles.select(*PAIR, F.zeroifnull("rating").alias("value"))
-        overlaps = Product(rated, self._heavy.toDF("heavy_user", "item_id", "value"), "item_id").cells()
+        overlaps = Product(rated, self.heavy.toDF("heavy_user", "item_id", "value"), "item_id").cells()
         users = overlaps.select("user_id", _named("user", "heavy_user"), "value")
         return materialize(rated.withColumn("item_id", _named("item", "item_id")).union(users).toDF(*PAIR, "rating"))
 
@@ -69,11 +71,57 @@ class CountMatrix:
         terms = materialize(terms)
         keyed = terms.withColumn("key", _named("item", "rated_item"))
         ordinary = lookup(keyed, stored.toDF("item_id", "key", "n"), ["item_id", "key"], "inner").drop("key")
-        heavy = tiled_join(terms, self._heavy.toDF("heavy_user", "rated_item", "rated_n"), "rated_item")
-        heavy = lookup(heavy, self._heavy.toDF("heavy_user", "item_id", "n"), ["heavy_user", "item_id"], "inner")
+        heavy = tiled_join(terms, self.heavy.toDF("heavy_user", "rated_item", "rated_n"), "rated_item")
+        heavy = lookup(heavy, self.heavy.toDF("heavy_user", "item_id", "n"), ["heavy_user", "item_id"], "inner")
         parts = ordinary.union(heavy.select(*terms.columns, F.col("n") * F.col("rated_n")))
         return parts.groupBy(terms.columns).agg(F.sum("n").alias("n"))
 
+    def neighbor_sums(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Sum up, for each distinct pair, the other items of its user's profile that co-occur with its item.
+
+        Returns (user_id, item_id, neighbors, mass, pull) where there are any: their number, their counts
+        in C, and those times their ratings. Both tables are materialized. Items that the same heavy
+        users hold equally often are all alike to those users, so they are taken as one group.
+        """
+        rated = profiles.select(*PAIR, "rating").toDF("user_id", "col_item", "rating")
+        cells = materialize(cooccurrence(self.ordinary, self._columns_of)).toDF("item_id", "col_item", "n")
+        terms = terms_of(pairs.select(PAIR), rated, cells).where(F.col("item_id") != F.col("col_item"))
+        n, rating = F.col("n"), F.col("rating")
+        if not self.has_heavy_users:
+            return _summed(terms, PAIR, F.lit(1), n, n * rating)
+        terms = lookup(lookup(terms, self.holders, "item_id"), self.holders.toDF("col_item", "col_holders"), "col_item")
+        is_new = _shared_views("holders", "col_holders") == 0
+        parts = self._heavy_sums(pairs, profiles).union(terms.select(*PAIR, is_new.cast("int"), n, n * rating))
+        return _summed(parts, PAIR, *NEIGHBOR_SUMS).where(F.col("neighbors") > 0)
+
+    def _heavy_sums(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Return rows that add up to the `neighbor_sums` of the heavy users' part of C."""
+        shared, own = _shared_views("holders", "col_holders"), _shared_views("holders", "holders")
+        items, rating, kind = F.col("items"), F.col("rating"), ["user_id", "holders"]
+        asked = materialize(lookup(pairs.select(PAIR), self.holders, "item_id", "inner"))
+        groups = lookup(profiles, self.holders, "item_id", "inner").groupBy(kind).agg(F.count("*"), F.sum(rating))
+        groups = materialize(groups.toDF("user_id", "col_holders", "items", "rating"))
+        met = tiled_join(materialize(asked.select(kind).distinct()), groups, "user_id").where(shared > 0)
+        with_itself = lookup(asked, _summed(met, kind, items, shared * items, shared * rating), kind, "inner")
+        less_itself = asked.join(profiles, PAIR).select(*PAIR, F.lit(-1), -own, -own * rating)
+        return with_itself.drop("holders").union(less_itself)
+
+    @cached_property
+    def holders(self) -> DataFrame:
+        """The materialized (item_id, holders) of the heavy users' items: those users and their counts, sorted."""
+        holders = F.sort_array(F.collect_list(F.struct("user_id", "n")))
+        return materialize(self.heavy.groupBy("item_id").agg(holders.alias("holders")))
+
+
+def _summed(rows: DataFrame, keys: list[str], *amounts: Column | str) -> DataFrame:
+    return rows.groupBy(keys).agg(*(F.sum(amount).alias(name) for amount, name in zip(amounts, NEIGHBOR_SUMS)))
+
+
+def _shared_views(holders: str, other_holders: str) -> Column:
+    """Return what the heavy users add to the cell of two items."""
+    products = F.map_zip_with(*map(F.map_from_entries, (holders, other_holders)), lambda _, a, b: F.zeroifnull(a * b))
+    return F.zeroifnull(F.aggregate(F.map_values(products), F.lit(0.0), lambda total, more: total + more))
+
 
 def _split(views: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Return the views of the ordinary users, and those of the heavy ones if there are any."""

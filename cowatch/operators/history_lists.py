@@ -15,7 +15,7 @@ from cowatch.operators.matrix import item_divisors
 from cowatch.operators.ordering import first_per_group
 from cowatch.operators.pruning import best_unseen, full_lists
 from cowatch.operators.ranking import attach_titles, exclude_seen, positive, sort_by_score, top_k
-from cowatch.operators.scoring import Scorer, rating_shares
+from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
 
 
@@ -40,8 +40,7 @@ class _Model:
         self.by_row = Scorer(self.counts.extend(self.entries), self.counts.weights, excluded=self.entries)
 
     def by_column(self) -> Scorer:
-        shares = self.counts.extend(rating_shares(self.entries, self.totals))
-        return Scorer(shares, self.counts.weights.drop("divisor"), excluded=self.entries)
+        return Scorer.of_counts(self.counts, self.entries, self.totals)
 
 
 def recommend_many(log: DataFrame, histories: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from cowatch.operators.events import PAIR, distinct_views, users_of
 from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.joins import lookup, tiled_join
 from cowatch.operators.matrix import CELL, column_weights, item_divisors
-from cowatch.operators.products import Product
+from cowatch.operators.products import Product, terms_of
 from cowatch.operators.ranking import top_k_per_user
 from cowatch.runtime import materialize
 
@@ -68,9 +68,14 @@ class Scorer:
             profiles = columns_of = materialize(lookup(ratings, users_of(audience), "user_id", "left_semi"))
         counts = CountMatrix(ratings, columns_of)
         if counts.has_heavy_users:
-            return cls(counts.extend(rating_shares(profiles, item_divisors(ratings))), counts.weights, profiles)
+            return cls.of_counts(counts, profiles, item_divisors(ratings))
         return cls(profiles, materialize(column_weights(ratings, columns_of)))
 
+    @classmethod
+    def of_counts(cls, counts: CountMatrix, profiles: DataFrame, totals: DataFrame) -> Self:
+        """Return the all-user score of materialized profiles, given C and its totals."""
+        return cls(counts.extend(rating_shares(profiles, totals)), counts.weights.drop("divisor"), profiles)
+
     @property
     def seen(self) -> DataFrame:
         """The pairs that no list may hold."""
@@ -110,8 +115,7 @@ class Scorer:
         """Return the scores that exist for the given materialized, distinct (user_id, item_id) pairs."""
         rated = self.profiles.select("user_id", F.col("item_id").alias("col_item"), "rating")
         cells = self.weights.withColumnRenamed("row_item", "item_id")
-        terms = tiled_join(pairs.select(PAIR), rated, "user_id")
-        terms = lookup(terms, cells, ["item_id", "col_item"], "inner").groupBy(PAIR)
+        terms = terms_of(pairs.select(PAIR), rated, cells).groupBy(PAIR)
         return terms.agg((F.sum(F.col("weight") * F.zeroifnull("rating")) / F.max(self.divisor)).alias("score"))
 
     def _finish(self, sums: DataFrame) -> DataFrame:
@@ -125,8 +129,6 @@ def predict_ratings(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     each co-occurs with the requested one. It is null where there is no such neighbour.
     """
     pairs = distinct_views(requests)
-    links = CountMatrix(ratings).links(pairs, ratings.where(F.isnotnull("rating")))
-    neighbors = links.where(F.col("item_id") != F.col("rated_item")).groupBy(PAIR)
-    mean = F.sum(F.col("n") * F.col("rating")) / F.sum("n")
-    known = neighbors.agg(F.count("*").alias("neighbors"), mean.alias("prediction"))
+    sums = CountMatrix(ratings).neighbor_sums(pairs, ratings.where(F.isnotnull("rating")))
+    known = sums.select(*PAIR, "neighbors", (F.col("pull") / F.col("mass")).alias("prediction"))
     return pairs.join(known, PAIR, "left").fillna({"neighbors": 0})

@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 
 from cowatch.jobs import training
-from cowatch.models import factors
+from cowatch.models import least_squares
+from cowatch.models.least_squares import LeastSquares
+from cowatch.models.likes import PRIOR_RATINGS, like_features
 from cowatch.plans import learning
 from cowatch.sources.tables import PAIRS, TIMED_RATINGS, table_path
 from tests.brute_force import Log, hold_out, latest_ratings, read_rows, usable_ratings
-from tests.support import assert_rows, store, tuples
+from tests.support import assert_rows, frame, store, tuples
 
 
 def vectors_in(spark, path) -> dict[int, np.ndarray]:
@@ -46,8 +48,45 @@ def test_biases_solve_the_ridge_problem(spark, data_dir):
     assert_rows(learning.rating_bias_model(spark, data_dir), expected, rel=1e-8)
 
 
-def test_rating_factors_beat_the_mean_even_when_ids_are_sharded(spark, sample, monkeypatch):
-    monkeypatch.setattr(factors, "MOST_ROWS_PER_ID", 40)
+@pytest.mark.parametrize("confidence", [None, 5.0], ids=["explicit", "implicit"])
+def test_vectors_solve_their_equations_however_hot_ids_are_split(spark, monkeypatch, confidence):
+    chance = np.random.default_rng(0)
+    rated = chance.random((40, 30)) < 0.15
+    rated[0] = rated[:, 0] = True
+    values = rated * (1.0 if confidence else chance.normal(size=rated.shape))
+    examples = frame(spark, {**PAIRS, "rating": "double"}, [(*at, values[*at]) for at in np.argwhere(rated).tolist()])
+    method = LeastSquares(width=3, steps=2, penalty=0.1, confidence=confidence)
+    whole = [tuples(side) for side in method.fit(examples)]
+    monkeypatch.setattr(least_squares, "ROWS_PER_SHARD", 8)
+    for sharded, expected in zip(method.fit(examples), whole):
+        assert_rows(sharded, expected, rel=1e-7)
+
+    users, items = (np.array([vector for _, vector in side]) for side in whole)
+    weights = 1 + confidence * rated if confidence else rated
+    gradient = (weights * (users @ items.T - values)) @ items + 0.1 * rated.sum(axis=1, keepdims=True) * users
+    assert np.where(users == 0, np.minimum(gradient, 0), gradient) == pytest.approx(0, abs=1e-4)
+
+
+@pytest.mark.parametrize("hot", [False, True], ids=["ordinary", "heavy users"])
+def test_like_features_leave_the_own_row_out_of_the_neighbourhood(spark, odd, request, hot):
+    if hot:
+        request.getfixturevalue("everything_is_hot")
+    known, hidden = hold_out(usable_ratings(odd))
+    mean, raters = np.mean(list(known.values())), defaultdict(set)
+    for user, item in known:
+        raters[item].add(user)
+    usual = {j: sum(known[u, j] - mean for u in users) / (len(users) + PRIOR_RATINGS) for j, users in raters.items()}
+    expected = []
+    for user, item in [*known, *hidden]:
+        links = {j: len(raters[item] & raters[j] - {user}) for u, j in known if u == user and j != item}
+        pull, mass = sum(n * (known[user, j] - mean - usual[j]) for j, n in links.items()), sum(links.values())
+        expected.append((user, item, pull / (mass + PRIOR_RATINGS), math.log1p(mass)))
+    ratings = frame(spark, {**PAIRS, "rating": "double"}, [(*pair, rating) for pair, rating in known.items()])
+    features = like_features(ratings, frame(spark, PAIRS, [*known, *hidden]))
+    assert_rows(features.selectExpr("user_id", "item_id", "features[2]", "features[3]"), expected)
+
+
+def test_rating_factors_beat_the_mean(spark, sample):
     known, hidden = hold_out(usable_ratings(sample))
     predictions = tuples(learning.rating_factor_model(spark, sample))
     assert {(user, item): rating for user, item, rating, _ in predictions} == hidden

@@ -23,7 +23,10 @@ LONG_COLUMN = 4_000
 # With fewer terms than this in long columns, scoring them all is quicker than pruning.
 LEAST_TERMS_TO_PRUNE = 200_000_000
 # How many cells per long column, and candidates per user, each attempt adds to the list length.
-MARGINS = (40, 400)
+# The attempts go on until every list is proven or no column is longer than they look.
+MARGINS = tuple(4 * 10**power for power in range(1, 9))
+# How far the first attempt looks for items without a term; each further one looks `PADDING_GROWTH` times as far.
+FIRST_PADDING, PADDING_GROWTH = 1_000, 16
 # Room for rounding errors when a score is compared with a bound.
 BOUND_SAFETY = 1 + 1e-9
 
@@ -42,17 +45,33 @@ def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10)
 
     Scores are compared unrounded. The zeros are never all spelled out. Ties go to the smaller id, so
     a user with at most b items that are seen or score below 0 needs only the b + k smallest ids.
+    A disliked blockbuster makes b huge, so only the first of those ids are tried, and only users
+    whose list could still change get more.
     """
-    proven, rest = prune(scorer, k, rounded=False)
-    for lists in proven:
+    finished, rest = prune(scorer, k, rounded=False)
+    for lists in finished:
         users = users.join(lists, "user_id", "left_anti")
-    lengths = group_sizes(rest.weights, "col_item", "blocked").withColumnRenamed("col_item", "item_id")
-    disliked = lookup(rest.profiles.where(F.col("rating") < 0), lengths, "item_id", "inner")
-    blocked = disliked.select("user_id", "blocked").union(rest.seen.select("user_id", F.lit(1)))
+    queue, reach = numbered(items.select("item_id"), ["item_id"], "place"), max(FIRST_PADDING, k)
+    users = materialize(_with_needed_depth(users, rest, k))
+    while True:
+        zeros = queue_heads(users.withColumn("depth", F.least("depth", F.lit(reach))), queue)
+        lists = materialize(rest.lists(k, rounded=False, zeros=zeros))
+        ends = lookup(lists.where(F.col("rank") == k), queue, "item_id")
+        settled = ends.where((F.col("score") > 0) | ((F.col("score") == 0) & (F.col("place") <= reach)))
+        users = materialize(users.where(F.col("depth") > reach).join(settled, "user_id", "left_anti"))
+        if users.isEmpty():
+            return reduce(DataFrame.unionByName, finished, lists)
+        finished.append(lists.join(users, "user_id", "left_anti"))
+        rest, reach = rest.for_users(users), reach * PADDING_GROWTH
+
+
+def _with_needed_depth(users: DataFrame, scorer: Scorer, k: int) -> DataFrame:
+    """Return (user_id, depth): how many of the smallest ids surely hold `k` that are unseen and not below 0."""
+    lengths = group_sizes(scorer.weights, "col_item", "blocked").withColumnRenamed("col_item", "item_id")
+    disliked = lookup(scorer.profiles.where(F.col("rating") < 0), lengths, "item_id", "inner")
+    blocked = disliked.select("user_id", "blocked").union(scorer.seen.select("user_id", F.lit(1)))
     blocked = blocked.groupBy("user_id").agg(F.sum("blocked").alias("blocked"))
-    depths = users.join(blocked, "user_id", "left").withColumn("depth", F.zeroifnull("blocked") + k)
-    zeros = queue_heads(depths, numbered(items.select("item_id"), ["item_id"], "place"))
-    return reduce(DataFrame.unionByName, proven, rest.lists(k, rounded=False, zeros=zeros))
+    return users.join(blocked, "user_id", "left").select("user_id", (F.zeroifnull("blocked") + k).alias("depth"))
 
 
 def prune(scorer: Scorer, k: int, rounded: bool) -> tuple[list[DataFrame], Scorer]:

@@ -3,14 +3,18 @@
 `ratings` always means the result of `cowatch.operators.events.current_ratings`.
 """
 
+import math
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, distinct_views, group_sizes, users_of
-from cowatch.operators.item_similarity import strongest_neighbors
+from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL
 from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
-from cowatch.operators.pruning import best_unseen
+from cowatch.operators.pruning import BOUND_SAFETY, best_unseen
 from cowatch.operators.ranking import best_first, exclude_seen, mark_seen, positive, queue_heads
 from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
@@ -21,13 +25,30 @@ def top_unseen(ratings: DataFrame, k: int = 10) -> DataFrame:
     return best_unseen(Scorer.of_ratings(ratings), k)
 
 
-def estimated_top_unseen(ratings: DataFrame, k: int = 10, neighbors: int = 50) -> DataFrame:
-    """Approximate `top_unseen` at a cost per rating that doesn't depend on the length of its column.
+def estimated_top_unseen(ratings: DataFrame, k: int = 10, recall: float = 0.9, neighbors: int = 50) -> DataFrame:
+    """Approximate `top_unseen` from the strongest `neighbors` of each rated item, and from more where needed.
 
-    Only the strongest `neighbors` of each rated item get their share of its rating. The weak terms
-    that this leaves out of a score seldom change the top of a list.
+    The strongest cell that a column leaves out bounds what a score can miss. A list is taken once
+    the share `recall` of it is sure to be beaten by no unlisted item. All other users, such as those
+    who have rated all strong neighbours, are tried again with eight times as many.
     """
-    return Scorer(ratings, materialize(strongest_neighbors(ratings, neighbors))).lists(k, rounded=False)
+    scorer, sure, finished = Scorer.of_ratings(ratings), max(math.ceil(recall * k), 1), []
+    while True:
+        heads = first_per_group(scorer.weights, ["col_item"], [F.desc("weight"), "row_item"], neighbors + 1)
+        heads = materialize(heads)
+        cuts = heads.where(F.col("rank") > neighbors).select(F.col("col_item").alias("item_id"), "weight")
+        doubt = F.sum(F.abs(F.zeroifnull("rating")) * F.col("weight")).alias("doubt")
+        doubts = lookup(scorer.profiles, cuts, "item_id", "inner").groupBy("user_id").agg(doubt)
+        shallow = replace(scorer, weights=heads.where(F.col("rank") <= neighbors))
+        lists = materialize(shallow.lists(k + 1, rounded=False))
+        edges = lists.groupBy("user_id").pivot("rank", [sure, k + 1]).max("score").toDF("user_id", "sure", "next")
+        ceiling = F.greatest("next", F.lit(0.0)) + F.col("doubt")
+        is_sure = (F.zeroifnull("sure") > 0) & (F.col("sure") * BOUND_SAFETY >= ceiling)
+        unsure = materialize(doubts.join(edges, "user_id", "left").where(~is_sure).select("user_id"))
+        finished.append(lists.where(F.col("rank") <= k).join(unsure, "user_id", "left_anti"))
+        if unsure.isEmpty():
+            return reduce(DataFrame.union, finished)
+        scorer, neighbors = scorer.for_users(unsure), 8 * neighbors
 
 
 def best_users(ratings: DataFrame, k: int = 10) -> DataFrame:

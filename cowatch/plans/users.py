@@ -31,9 +31,9 @@ def top_unseen_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return publishing.publish_user_lists(spark, ratings, movies, scratch_path(spark, "lists"), k)
 
 
-def approx_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user nearly their exact top ten, from the strongest neighbours of their items."""
-    return user_lists.estimated_top_unseen(_ratings(spark, data_dir))
+def approx_top_unseen(spark: SparkSession, data_dir: str, recall: float = 0.9, neighbors: int = 50) -> DataFrame:
+    """Give every user nearly their exact top ten, from as few neighbours of their items as `recall` allows."""
+    return user_lists.estimated_top_unseen(_ratings(spark, data_dir), recall=recall, neighbors=neighbors)
 
 
 def pruned_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session, tuned for many tiny jobs. Its zone has daylight saving time, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.codegen.useIdInClassName", "false")
@@ -72,10 +73,12 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(joins, "LEAST_TERMS_PER_TASK", 1)
     monkeypatch.setattr(joins, "PROBED_SHARE", 0.9)
     monkeypatch.setattr(products, "MOST_TERMS_PER_ROW", 200)
+    monkeypatch.setattr(products, "LONG_PROFILE", 8)
     monkeypatch.setattr(ranking, "STRETCH", 7)
     monkeypatch.setattr(resident, "LEAST_ROWS_PER_TASK", 1)
     monkeypatch.setattr(resident, "MOST_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(pruning, "LONG_COLUMN", 20)
     monkeypatch.setattr(pruning, "LEAST_TERMS_TO_PRUNE", 0)
     monkeypatch.setattr(pruning, "MARGINS", (15,))
+    monkeypatch.setattr(pruning, "FIRST_PADDING", 12)
     monkeypatch.setattr(hubs, "HUB_PARTNERS", 12)

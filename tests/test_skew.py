@@ -1,15 +1,20 @@
 """What happens to the work when one key holds a third of the rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from cowatch.operators import joins, resident
+from cowatch.models.likes import like_features
+from cowatch.operators import diversity, graph, hubs, joins, pruning, resident, scoring, user_lists
 from cowatch.operators.events import current_ratings, group_sizes, keep_last
 from cowatch.operators.joins import Tiling, lookup, tiled_join
 from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
 from cowatch.operators.scoring import Scorer
+from cowatch.plans import histories, histories_sql, similarity, similarity_sql
 from cowatch.runtime import materialize
-from tests.support import assert_rows, final_plan, frame, initial_plan, tuples
+from tests import odd_tables
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, initial_plan, tuples
 
 ROWS = 60_000
 
@@ -93,3 +98,61 @@ def test_a_user_with_a_third_of_the_rows_adds_no_pairs_to_the_scores(rows):
     assert scorer.weights.count() == ROWS
     total = 2 * 4 + ROWS // 3
     assert_rows(scorer.scores_of(ratings.where("seq = 1")), [(0, 0, 2 * (2 * 2 + 1) / total)])
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda ratings: like_features(ratings, ratings),
+        lambda ratings: scoring.predict_ratings(ratings, ratings),
+        lambda ratings: user_lists.rerank(ratings, ratings),
+        lambda ratings: graph.communities(ratings, steps=2),
+        diversity.diversified,
+    ],
+    ids=["likes", "predictions", "reranking", "communities", "diversity"],
+)
+def test_a_user_with_a_third_of_the_rows_is_never_squared(spark, monkeypatch, operator):
+    items, pieces, terms = 6_000, Tiling.pieces, []
+
+    def counted_pieces(tiling):
+        packed = tiling.right.drop(*tiling.keys).columns[0]
+        terms.append(pieces(tiling).agg(F.zeroifnull(F.sum(F.size(packed)))).first()[0])
+        return pieces(tiling)
+
+    monkeypatch.setattr(Tiling, "pieces", counted_pieces)
+    monkeypatch.setattr(pruning, "LEAST_TERMS_TO_PRUNE", items**2 / 100)
+    crawled = spark.range(items).selectExpr("-1L AS user_id", "id AS item_id", "greatest(100 - id, 1) AS n")
+    ordinary = spark.range(2 * items).selectExpr("id div 4", f"id % {items}", "1L")
+    assert operator(materialize(crawled.union(ordinary).withColumn("rating", F.lit(4.0)))).collect()
+    assert 0 < sum(terms) < items**2 / 10
+
+
+def test_owners_who_dislike_a_blockbuster_are_not_padded_with_the_catalogue(spark, tmp_path, monkeypatch):
+    items, owners, padding, queue_heads = 3_000, 20, [], pruning.queue_heads
+    views = [(item, each, None, None) for item in range(1, items) for each in ((item, 0) if item % 20 else (item,))]
+    entries = [(owner, owner, 0, -1.0) for owner in range(owners)]
+    entries += [(100 + at, 0, at * 20, 1.0) for at in range(1, 60)]
+    folder = odd_tables.write_folder(tmp_path, {"interactions": views, "histories": entries})
+
+    def counted_heads(users, queue):
+        padding.append(queue_heads(users, queue).count())
+        return queue_heads(users, queue)
+
+    monkeypatch.setattr(pruning, "queue_heads", counted_heads)
+    assert_matches_sql(histories.recommend_for_histories(spark, folder), histories_sql.RECOMMEND_FOR_HISTORIES, folder)
+    for_all, for_the_one_short_list = padding
+    assert for_all == owners * pruning.FIRST_PADDING and for_the_one_short_list <= items
+
+
+def test_more_hubs_than_mask_bits_change_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hubs, "HUB_PARTNERS", 5)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    pairs = [(user, item) for user in range(100) for item in random.Random(user).sample(range(90), 15)]
+    tables = {
+        "interactions": [(*pair, None, None) for pair in pairs],
+        "ratings": [(seq, *pair, 3.0, None) for seq, pair in enumerate(pairs)],
+    }
+    folder = odd_tables.write_folder(tmp_path, tables)
+    assert_matches_sql(similarity.similar_users(spark, folder), similarity_sql.SIMILAR_USERS, folder)
+    surprising = similarity.item_loglikelihood_neighbors(spark, folder)
+    assert_matches_sql(surprising, similarity_sql.ITEM_LOGLIKELIHOOD_NEIGHBORS, folder)

@@ -1,62 +1,86 @@
 """Jobs that turn Parquet tables into a new table of counts, weights, scores or lists.
 
 Each checks the columns of its inputs and refuses an existing output before it does any work.
+With `text_items`, item ids are opaque strings in all inputs and outputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cowatch.operators import activity, history_lists, item_similarity, matrix, user_lists
+from cowatch.operators import activity, audits, history_lists, item_similarity, matrix, user_lists
 from cowatch.operators.events import current_ratings, current_titles, view_counts
 from cowatch.operators.pruning import best_unseen
 from cowatch.operators.ranking import attach_titles
 from cowatch.operators.scoring import Scorer
-from cowatch.runtime import producing
+from cowatch.runtime import materialize, producing
 from cowatch.sources.folders import require_absent
-from cowatch.sources.tables import MOVIES, PAIRS, RATINGS, TIMED_VIEWS, read_table, write_table
+from cowatch.sources.tables import MOVIES, PAIRS, RATINGS, SCORES, TIMED_VIEWS, read_table, write_table
 
 
-def publish_counts(spark: SparkSession, log: str, output: str) -> DataFrame:
+class UnsoundScores(ValueError):
+    """Stored scores don't add up to the ratings that they were made from."""
+
+
+def publish_counts(spark: SparkSession, log: str, output: str, text_items: bool = False) -> DataFrame:
     """Store the co-occurrence matrix of a log, as (row_item, col_item, n)."""
     with producing(spark, output):
-        return write_table(matrix.cooccurrence(view_counts(read_table(spark, log, PAIRS))), output)
+        return write_table(matrix.cooccurrence(view_counts(read_table(spark, log, PAIRS, text_items))), output)
 
 
-def publish_weights(spark: SparkSession, log: str, output: str) -> DataFrame:
+def publish_weights(spark: SparkSession, log: str, output: str, text_items: bool = False) -> DataFrame:
     """Store the column-normalised matrix of a log, the model behind the all-user score."""
     with producing(spark, output):
-        return write_table(matrix.column_weights(view_counts(read_table(spark, log, PAIRS))), output)
+        return write_table(matrix.column_weights(view_counts(read_table(spark, log, PAIRS, text_items))), output)
 
 
-def publish_scores(spark: SparkSession, ratings: str, output: str) -> DataFrame:
+def publish_scores(spark: SparkSession, ratings: str, output: str, text_items: bool = False) -> DataFrame:
     """Store every user's all-user score for every item that they can reach, rated ones included."""
     with producing(spark, output):
-        current = current_ratings(read_table(spark, ratings, RATINGS))
+        current = current_ratings(read_table(spark, ratings, RATINGS, text_items))
         return write_table(Scorer.of_ratings(current).scores(), output)
 
 
-def publish_user_lists(spark: SparkSession, ratings: str, movies: str, output: str, k: int = 10) -> DataFrame:
+def check_scores(spark: SparkSession, scores: str, ratings: str, strict: bool = False) -> DataFrame:
+    """Tell for each user whether their stored all-user scores add up to their ratings.
+
+    With `strict` the job fails unless every user is sound, so it can guard a publication.
+    """
+    current = current_ratings(read_table(spark, ratings, RATINGS))
+    users = audits.score_soundness(read_table(spark, scores, SCORES), current)
+    if strict:
+        users = materialize(users)
+        if faults := sorted(users.where(F.col("verdict") != "sound").groupBy("verdict").count().collect()):
+            raise UnsoundScores(f"{scores}: " + ", ".join(f"{count} x {verdict}" for verdict, count in faults))
+    return users
+
+
+def publish_user_lists(
+    spark: SparkSession, ratings: str, movies: str, output: str, k: int = 10, text_items: bool = False
+) -> DataFrame:
     """Store every rating user's `k` best unseen titles."""
     with producing(spark, output):
-        catalog = current_titles(read_table(spark, movies, MOVIES))
-        lists = user_lists.top_unseen(current_ratings(read_table(spark, ratings, RATINGS)), k)
+        catalog = current_titles(read_table(spark, movies, MOVIES, text_items))
+        lists = user_lists.top_unseen(current_ratings(read_table(spark, ratings, RATINGS, text_items)), k)
         return write_table(attach_titles(lists, catalog), output)
 
 
 def publish_history_lists(
-    spark: SparkSession, log: str, histories: str, movies: str, output: str, k: int = 10
+    spark: SparkSession, log: str, histories: str, movies: str, output: str, k: int = 10, text_items: bool = False
 ) -> DataFrame:
     """Store the `k` best unseen titles for each of many handed-in histories."""
     with producing(spark, output):
-        catalog = current_titles(read_table(spark, movies, MOVIES))
-        views, entries = read_table(spark, log, PAIRS), read_table(spark, histories, RATINGS)
+        catalog = current_titles(read_table(spark, movies, MOVIES, text_items))
+        views, entries = read_table(spark, log, PAIRS, text_items), read_table(spark, histories, RATINGS, text_items)
         return write_table(history_lists.recommend_many(views, entries, catalog, k), output)
 
 
-def publish_related_titles(spark: SparkSession, log: str, movies: str, output: str, k: int = 10) -> DataFrame:
+def publish_related_titles(
+    spark: SparkSession, log: str, movies: str, output: str, k: int = 10, text_items: bool = False
+) -> DataFrame:
     """Store for each item the `k` titles that its viewers also watched most."""
     with producing(spark, output):
-        catalog = current_titles(read_table(spark, movies, MOVIES))
-        views = view_counts(read_table(spark, log, PAIRS))
+        catalog = current_titles(read_table(spark, movies, MOVIES, text_items))
+        views = view_counts(read_table(spark, log, PAIRS, text_items))
         return write_table(item_similarity.related_items(views, catalog, k), output)
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.operators.events import current_ratings, group_sizes, identified, keep_last
+from cowatch.functions.numeric import finite
+from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, keep_last
 from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL
 
 WEIGHT_SUM_TOLERANCE = 1e-6
+SCORE_SUM_TOLERANCE = 1e-6
 
 
 def rating_faults(parsed: DataFrame) -> DataFrame:
@@ -54,6 +56,36 @@ def column_soundness(cells: DataFrame) -> DataFrame:
     return columns.withColumn("sound", F.col("has_diagonal") & sums_to_one)
 
 
+def score_soundness(scores: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Return (user_id, score_rows, score_sum, rating_sum, verdict) for stored scores and `current_ratings`.
+
+    The all-user score only shares ratings out, so a user's finite scores must add up to their ratings.
+    The verdict is the first that applies of 'no_scores', 'no_ratings', 'bad_row' (no item or no finite
+    score), 'repeated_item' and 'sum_differs', or else 'sound'. Scores without a user are ignored.
+    """
+    score = finite(F.col("score"))
+    pairs = scores.where(F.isnotnull("user_id")).groupBy(PAIR)
+    pairs = pairs.agg(F.count("*").alias("rows"), F.count(score).alias("finite_rows"), F.sum(score).alias("sum"))
+    stored = pairs.groupBy("user_id").agg(
+        F.sum("rows").alias("score_rows"),
+        F.sum("sum").alias("score_sum"),
+        F.bool_or(F.isnull("item_id") | (F.col("finite_rows") < F.col("rows"))).alias("has_bad_row"),
+        F.bool_or(F.col("rows") > 1).alias("has_repeat"),
+    )
+    rated = ratings.groupBy("user_id").agg(F.sum(F.zeroifnull("rating")).alias("rating_sum"))
+    allowed = SCORE_SUM_TOLERANCE * F.greatest(F.abs("rating_sum"), F.lit(1.0))
+    verdict = (
+        F.when(F.isnull("score_rows"), "no_scores")
+        .when(F.isnull("rating_sum"), "no_ratings")
+        .when(F.col("has_bad_row"), "bad_row")
+        .when(F.col("has_repeat"), "repeated_item")
+        .when(F.abs(F.col("score_sum") - F.col("rating_sum")) > allowed, "sum_differs")
+        .otherwise("sound")
+    )
+    sums = (F.zeroifnull(name).alias(name) for name in ("score_rows", "score_sum", "rating_sum"))
+    return stored.join(rated, "user_id", "full").select("user_id", *sums, verdict.alias("verdict"))
+
+
 def title_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return (item_id, gap, view_count) for items that are 'unlisted', 'untitled' or 'unwatched'."""
     watched = group_sizes(identified(log), "item_id", "view_count")

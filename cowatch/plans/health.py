@@ -26,6 +26,12 @@ def audit_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_soundness(good_lines(layouts.parse_weights(load_stage(spark, data_dir, "weights"))))
 
 
+def audit_stored_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Check that each user's stored scores add up to their ratings; with `strict`, fail unless all do."""
+    scores, ratings = table_path(data_dir, "stored_scores"), table_path(data_dir, "ratings")
+    return publishing.check_scores(spark, scores, ratings, strict)
+
+
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List watched items without a title, and catalogue items that nobody has watched."""
     return audits.title_gaps(load(spark, data_dir, "interactions"), current_titles(load(spark, data_dir, "movies")))

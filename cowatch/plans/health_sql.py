@@ -1,6 +1,6 @@
 """What the queries of `cowatch.plans.health` return, in DuckDB SQL."""
 
-from cowatch.plans.common_sql import HISTORIES, TITLES, VIEWS
+from cowatch.plans.common_sql import HISTORIES, LATEST, RATED, TITLES, VIEWS
 
 # Templates that read a field as a 64-bit integer or as a finite decimal, and give null otherwise.
 AS_INTEGER = "if(regexp_full_match({0}, '[+-]?[0-9]+'), TRY_CAST({0} AS BIGINT), NULL)"
@@ -85,3 +85,17 @@ SELECT user_id, row_number() OVER by_load AS rank, view_count, item_count, pairs
        sum(pairs) OVER by_load / sum(pairs) OVER () AS running_share
 FROM users WINDOW by_load AS (ORDER BY pairs DESC, user_id)
 """
+
+AUDIT_STORED_SCORES = f"""
+WITH {RATED}, {LATEST},
+rated AS (SELECT user_id, sum(coalesce(rating, 0)) AS given FROM latest GROUP BY ALL),
+stored AS (
+    SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS items, sum(score) FILTER (isfinite(score)) AS shared,
+           count(item_id) FILTER (isfinite(score)) AS good
+    FROM stored_scores WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, coalesce(n, 0) AS score_rows, coalesce(shared, 0) AS score_sum, coalesce(given, 0) AS rating_sum,
+       CASE WHEN n IS NULL THEN 'no_scores' WHEN given IS NULL THEN 'no_ratings' WHEN good < n THEN 'bad_row'
+            WHEN items < n THEN 'repeated_item'
+            WHEN abs(shared - given) > 1e-6 * greatest(1, abs(given)) THEN 'sum_differs' ELSE 'sound' END AS verdict
+FROM stored FULL JOIN rated USING (user_id)
+"""

@@ -11,8 +11,8 @@ from cowatch.functions.numeric import finite
 PADDING = "".join(map(chr, range(0x21)))
 
 
-class NumberFormat(NamedTuple):
-    """How a number may be written, and the type that it must fit in."""
+class FieldFormat(NamedTuple):
+    """How a field may be written, and the type that it must fit in."""
 
     pattern: str
     kind: str
@@ -23,13 +23,16 @@ class NumberFormat(NamedTuple):
         return finite(number) if self.kind == "double" else number
 
     def read(self, text: Column) -> Column:
-        """Convert text that holds such a number and nothing else; any other text gives null."""
+        """Convert text that holds such a field and nothing else; any other text gives null."""
         return self.convert(F.when(text.rlike(rf"\A{self.pattern}\z"), text))
 
 
 # The number formats of all text inputs: 64-bit decimal integers, and finite decimals with an optional exponent.
-INTEGER = NumberFormat(r"[+-]?[0-9]+", "bigint")
-DECIMAL = NumberFormat(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", "double")
+INTEGER = FieldFormat(r"[+-]?[0-9]+", "bigint")
+DECIMAL = FieldFormat(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", "double")
+# Opaque item codes: any text, or one without the separators of the stage files.
+ANY_CODE = FieldFormat(r"[^,]+", "string")
+STAGE_CODE = FieldFormat(r"[^,\t:=]+", "string")
 
 
 def strip_padding(text: Column) -> Column:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cowatch.functions.text import ANY_CODE
 from cowatch.operators import audits, events, history_lists, history_score, matrix, ranking
 from cowatch.operators.ordering import numbered
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, producing
 from cowatch.sources import layouts, text
 from cowatch.sources.folders import require_absent
 from cowatch.sources.lines import SKIP, BadLines, faulty_lines, read_lines
@@ -16,8 +17,7 @@ def recommend_titles(
 ) -> DataFrame:
     """Write the best unseen titles for one person's history, one per line and best first."""
     require_absent(spark, output)
-    views = materialize(text.read_interactions(spark, log, bad_lines))
-    rated = materialize(text.read_history(spark, history, bad_lines))
+    views, rated = text.read_interactions(spark, log, bad_lines), text.read_history(spark, history, bad_lines)
     best = materialize(history_lists.recommend(views, rated, text.read_catalog(spark, titles, bad_lines), k))
     text.write_titles(best, output)
     return best
@@ -26,13 +26,13 @@ def recommend_titles(
 def score_stored_counts(spark: SparkSession, counts: str, history: str, bad_lines: BadLines = SKIP) -> DataFrame:
     """Score one history against a stored count matrix, without going back to the log; last lines win."""
     cells = events.keep_last(text.read_cooccurrence(spark, counts, bad_lines), matrix.CELL, "line_no")
-    rated = materialize(text.read_history(spark, history, bad_lines))
-    return ranking.mark_seen(history_score.stored_history_scores(materialize(cells.drop("line_no")), rated), rated)
+    rated = text.read_history(spark, history, bad_lines)
+    return ranking.mark_seen(history_score.stored_history_scores(cells.drop("line_no"), rated), rated)
 
 
 def count_code_pairs(spark: SparkSession, ratings: str, bad_lines: BadLines = SKIP) -> DataFrame:
     """Count the item pairs of a ratings file whose items are opaque codes, so that 7 and 07 differ."""
-    coded = text.read_ratings(spark, ratings, bad_lines, extra_fields=True, text_items=True)
+    coded = text.read_ratings(spark, ratings, bad_lines, extra_fields=True, items=ANY_CODE)
     return matrix.cooccurrence(events.view_counts(coded))
 
 
@@ -47,8 +47,9 @@ def export_counts(spark: SparkSession, log: str, output: str) -> DataFrame:
 
     Returns (line_no, line) as read back, numbered from 1.
     """
-    require_absent(spark, output)
-    text.write_cooccurrence(matrix.cooccurrence(events.view_counts(read_table(spark, log, PAIRS))), output)
+    with producing(spark, output):
+        counts = materialize(matrix.cooccurrence(events.view_counts(read_table(spark, log, PAIRS))))
+        text.write_cooccurrence(counts, output)
     written = read_lines(spark, output).select("line_no.*", "line")
     return numbered(written, ["file", "split", "position"], "line_no").select("line_no", "line")
 

@@ -2,13 +2,13 @@
 
 Every parser takes a batch or stream with a `line` column, keeps all its rows and columns, and adds
 the typed fields and `fault`, which is null on a good line. What happens to faulty lines is up to
-`cowatch.sources.lines.BadLines`.
+`cowatch.sources.lines.BadLines`. Where a parser takes `items`, that is the format of the item ids.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.text import DECIMAL, INTEGER, NumberFormat, strip_padding, strip_trailing
+from cowatch.functions.text import DECIMAL, INTEGER, FieldFormat, strip_padding, strip_trailing
 
 
 def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
@@ -24,7 +24,7 @@ def _with_fault(parsed: DataFrame, **checks: Column) -> DataFrame:
     return parsed.withColumn("fault", F.coalesce(*(F.when(check, name) for name, check in checks.items())))
 
 
-def _parse_words(lines: DataFrame, **formats: NumberFormat) -> DataFrame:
+def _parse_words(lines: DataFrame, **formats: FieldFormat) -> DataFrame:
     """Read the first words of each line as numbers. Leading white space makes the first word empty."""
     fields = {
         name: number.convert(F.regexp_extract("line", r"\A" + r"\S*\s+" * place + rf"({number.pattern})(?!\S)", 1))
@@ -33,8 +33,8 @@ def _parse_words(lines: DataFrame, **formats: NumberFormat) -> DataFrame:
     return _with_fault(_with_fields(lines, **fields), **{f"bad_{name}": F.isnull(name) for name in fields})
 
 
-def _parse_cell(lines: DataFrame, separators: str, **formats: NumberFormat) -> DataFrame:
-    """Read lines that, without padding, are exactly three numbers around two different separators.
+def _parse_cell(lines: DataFrame, separators: str, **formats: FieldFormat) -> DataFrame:
+    """Read lines that, without padding, are exactly three fields around two different separators.
 
     These files are the largest, so a sound line costs one pattern check and is then cut without one.
     """
@@ -52,11 +52,11 @@ def _parse_cell(lines: DataFrame, separators: str, **formats: NumberFormat) -> D
     return _with_fault(_with_fields(checked, **fields), malformed=F.greatest(*map(F.isnull, fields))).drop("_text")
 
 
-def parse_ratings(lines: DataFrame, extra_fields: bool = False, text_items: bool = False) -> DataFrame:
+def parse_ratings(lines: DataFrame, extra_fields: bool = False, items: FieldFormat = INTEGER) -> DataFrame:
     """Parse `user,item,rating` into user_id, item_id, rating and field_count.
 
     Padding, trailing commas and spaces around a field are fine. More than three fields are a fault
-    unless `extra_fields` is set. With `text_items` the item is an opaque code, taken as written.
+    unless `extra_fields` is set. An item that is an opaque code is taken as written.
     """
     text = strip_trailing(strip_padding(F.col("line")), ",")
     fields = F.split(text, ",")
@@ -64,7 +64,7 @@ def parse_ratings(lines: DataFrame, extra_fields: bool = False, text_items: bool
     parsed = _with_fields(
         lines,
         user_id=INTEGER.read(F.trim(user)),
-        item_id=F.when(item != "", item) if text_items else INTEGER.read(F.trim(item)),
+        item_id=items.read(F.trim(item) if items == INTEGER else item),
         rating=DECIMAL.read(F.trim(rating)),
         field_count=F.when(text == "", 0).otherwise(F.size(fields)),
     )
@@ -96,7 +96,7 @@ def parse_titles(lines: DataFrame) -> DataFrame:
     return _with_fault(parsed, too_few_fields=F.isnull("title"), bad_item_id=F.isnull("item_id"))
 
 
-def parse_profiles(lines: DataFrame) -> DataFrame:
+def parse_profiles(lines: DataFrame, items: FieldFormat = INTEGER) -> DataFrame:
     """Parse `user<TAB>item:rating,...` into user_id and items, skipping empty entries.
 
     Counting pairs needs only the items, so an unreadable user or rating becomes null and is no fault.
@@ -104,7 +104,7 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 
     def entry(text: Column) -> Column:
         parts = F.split(text, ":", 2)
-        item, rating = INTEGER.read(F.get(parts, 0)), DECIMAL.read(F.get(parts, 1))
+        item, rating = items.read(F.get(parts, 0)), DECIMAL.read(F.get(parts, 1))
         return F.struct(item.alias("item_id"), rating.alias("rating"))
 
     fields = F.split(strip_padding(F.col("line")), "\t")
@@ -119,16 +119,16 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_counts(lines: DataFrame) -> DataFrame:
+def parse_counts(lines: DataFrame, items: FieldFormat = INTEGER) -> DataFrame:
     """Parse `row:col<TAB>n`."""
-    return _parse_cell(lines, ":\t", row_item=INTEGER, col_item=INTEGER, n=INTEGER)
+    return _parse_cell(lines, ":\t", row_item=items, col_item=items, n=INTEGER)
 
 
-def parse_weights(lines: DataFrame) -> DataFrame:
+def parse_weights(lines: DataFrame, items: FieldFormat = INTEGER) -> DataFrame:
     """Parse `col<TAB>row=weight`. The column comes first."""
-    return _parse_cell(lines, "\t=", col_item=INTEGER, row_item=INTEGER, weight=DECIMAL)
+    return _parse_cell(lines, "\t=", col_item=items, row_item=items, weight=DECIMAL)
 
 
-def parse_contributions(lines: DataFrame) -> DataFrame:
+def parse_contributions(lines: DataFrame, items: FieldFormat = INTEGER) -> DataFrame:
     """Parse `user,item<TAB>value`, the layout of both contributions and final scores."""
-    return _parse_cell(lines, ",\t", user_id=INTEGER, item_id=INTEGER, contribution=DECIMAL)
+    return _parse_cell(lines, ",\t", user_id=INTEGER, item_id=items, contribution=DECIMAL)

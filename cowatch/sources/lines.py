@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.runtime import materialize
 from cowatch.sources.folders import marking_writer
 from cowatch.sources.tables import write_table
 
@@ -70,6 +71,13 @@ class BadLines:
             write_table(faulty_lines(parsed, source), f"{self.quarantine}/{source}")
         return insist_on_good_lines(parsed, source) if self.strict else good_lines(parsed)
 
+    def load(self, parsed: DataFrame, source: str, *columns: str) -> DataFrame:
+        """Return the given columns of `sift`, materialized, with one parse for both them and the quarantine."""
+        if self.strict:
+            return materialize(self.sift(parsed, source).select(*columns), "line_no.file")
+        for_faults = {name: F.when(F.isnotnull("fault"), F.col(name)) for name in {"line_no", "line"} - {*columns}}
+        return self.sift(materialize(parsed.withColumns(for_faults), "line_no.file"), source).select(*columns)
+
 
 SKIP = BadLines()
 FAIL = BadLines(strict=True)

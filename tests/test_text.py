@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from cowatch.jobs import text_files
 from cowatch.sources import layouts, text
-from cowatch.sources.lines import FAIL, BadLines
+from cowatch.sources.lines import FAIL, BadLines, read_lines
 from cowatch.sources.tables import COUNTS, PAIRS, WEIGHTS
 from tests import example
 from tests.support import assert_rows, frame, lines_in, text_file, tuples
@@ -105,7 +105,8 @@ def test_strict_mode_names_the_first_faulty_line(spark, tmp_path, inputs):
 
 
 def test_no_filter_or_projection_hides_a_faulty_line_from_strict_mode(spark, tmp_path):
-    ratings = text.read_ratings(spark, text_file(tmp_path / "ratings", "1,2,3", "2,2,many"), FAIL)
+    lines = read_lines(spark, text_file(tmp_path / "ratings", "1,2,3", "2,2,many"))
+    ratings = FAIL.sift(layouts.parse_ratings(lines), "ratings")
     for rows in (ratings, ratings.where("user_id = 1")):
         with pytest.raises(SparkRuntimeException, match="bad_rating"):
             rows.count()

@@ -1,7 +1,7 @@
 """The command line: `python -m cowatch COMMAND ...`, or the same through `spark-submit`.
 
 Every job and every data folder query is a command. Its parameters without a default are positional
-arguments, and the others are options.
+arguments, and the others are options; keyword-only parameters are for callers in Python.
 """
 
 import argparse
@@ -13,14 +13,14 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cowatch.jobs import maintenance, publishing, stages, text_files, training
+from cowatch.jobs import maintenance, nightly, publishing, stages, text_files, training
 from cowatch.plans import graphs, health, histories, learning, matrices, quality, similarity, users
 from cowatch.runtime import temporary_steps
 from cowatch.sources.folders import require_absent
 from cowatch.sources.tables import SchemaError, write_table
 from cowatch.streaming import ingest, serving, state
 
-JOBS = (text_files, stages, publishing, maintenance, training, ingest, state, serving)
+JOBS = (text_files, stages, publishing, maintenance, nightly, training, ingest, state, serving)
 QUERIES = (histories, users, matrices, similarity, quality, graphs, health, learning)
 
 Command = Callable[..., DataFrame]
@@ -41,7 +41,8 @@ def commands() -> dict[str, Command]:
 
 
 def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
-    return (parameter for name, parameter in inspect.signature(function).parameters.items() if name != "spark")
+    parameters = inspect.signature(function).parameters.values()
+    return (each for each in parameters if each.name != "spark" and each.kind != each.KEYWORD_ONLY)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -100,5 +101,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     parsed = parser.parse_args(argv)
     try:
         _run(SparkSession.builder.getOrCreate(), parsed)
-    except (FileExistsError, FileNotFoundError, SchemaError) as refusal:
+    except (FileExistsError, FileNotFoundError, SchemaError, publishing.UnsoundScores) as refusal:
         parser.exit(1, f"cowatch: {refusal}\n")

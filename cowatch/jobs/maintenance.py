@@ -6,27 +6,20 @@ that runs twice changes nothing the second time.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.jobs.stored_matrix import StoredMatrix
 from cowatch.operators.evaluation import rated_before
-from cowatch.operators.events import PAIR, current_ratings, identified, keep_last, users_of, view_counts
-from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import CELL, cooccurrence, cooccurrence_change
+from cowatch.operators.events import PAIR, current_ratings, current_titles, duplicate_items, identified, keep_last
+from cowatch.operators.matrix import CELL
 from cowatch.operators.user_lists import list_changes, top_unseen
 from cowatch.runtime import materialize
+from cowatch.sources import folders
 from cowatch.sources.keyed_table import KeyedTable
-from cowatch.sources.tables import COUNTS, PAIRS, RATINGS, TIMED_RATINGS, read_table, write_once
+from cowatch.sources.tables import MOVIES, PAIRS, RATINGS, TIMED_RATINGS, read_table, write_once
 
 DAILY_LOG = {**PAIRS, "logged_on": "date"}
-MOST_BROADCAST_CELLS = 1_000_000
-
-Days = tuple[date, date]
-
-
-def count_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open a stored co-occurrence matrix."""
-    return KeyedTable(spark, path, COUNTS, CELL)
 
 
 def rating_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -39,62 +32,11 @@ def list_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, {**PAIRS, "rank": "int"}, PAIR)
 
 
-def changed_counts(table: KeyedTable, views: DataFrame) -> DataFrame:
-    """Return (row_item, col_item, change, n) for the stored cells that move when the given view counts do.
-
-    The stored matrix is scanned, but after a small change only the cells concerned are shuffled.
-    """
-    changes = materialize(cooccurrence_change(views))
-    stored = table.read()
-    if changes.count() <= MOST_BROADCAST_CELLS:
-        stored = stored.join(F.broadcast(changes), CELL, "left_semi")
-    return lookup(changes, stored.hint("merge"), CELL).withColumn("n", F.zeroifnull("n") + F.col("change"))
-
-
 def newest_day(log: DataFrame) -> date:
     """Return the last day on which a usable row was logged; for an empty log, a day before all others."""
     return identified(log).agg(F.max("logged_on")).first()[0] or date(1900, 1, 1)
 
 
-def _covered_days(table: KeyedTable) -> Days | None:
-    """Return the first and last log day in a stored matrix, which its latest label records."""
-    labels = table.labels()
-    return tuple(map(date.fromisoformat, labels[-1].split("_")[:2])) if labels else None
-
-
-def _within(days: Days) -> Column:
-    return F.col("logged_on").between(*(F.lit(day.isoformat()).cast("date") for day in days))
-
-
-def _label(days: Days) -> str:
-    return "_".join(day.isoformat() for day in days)
-
-
-def _move(table: KeyedTable, log: DataFrame, covered: Days, days: Days) -> DataFrame:
-    """Make the stored matrix that of other days, touching only users with rows that enter or leave.
-
-    Returns the `changed_counts`.
-    """
-    was_in, is_in, log = _within(covered), _within(days), identified(log)
-    touched = users_of(log.where((was_in & ~is_in) | (is_in & ~was_in)))
-    rows = lookup(log.where(was_in | is_in), touched, "user_id", "left_semi").groupBy(PAIR)
-    return _commit(table, _label(days), rows.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after")))
-
-
-def _commit(table: KeyedTable, label: str, views: DataFrame) -> DataFrame:
-    cells = materialize(changed_counts(table, materialize(views)))
-    table.merge(label, cells, delete_if=F.col("n") == 0)
-    return cells
-
-
-def _existing_matrix(spark: SparkSession, path: str) -> tuple[KeyedTable, Days]:
-    table = count_table(spark, path)
-    covered = _covered_days(table)
-    if covered is None:
-        raise FileNotFoundError(f"no stored matrix at {path}")
-    return table, covered
-
-
 def _before_and_after(changes: DataFrame) -> DataFrame:
     return changes.select(*CELL, (F.col("n") - F.col("change")).alias("n_before"), F.col("n").alias("n_after"))
 
@@ -105,15 +47,10 @@ def merge_log_days(spark: SparkSession, log: str, matrix: str, through: date | N
     Days are merged up to `through`, by default the newest, and must be complete by then. The log must
     still hold the days that are in the matrix. Returns the matrix, with what this run `added` to each cell.
     """
-    rows, table = read_table(spark, log, DAILY_LOG), count_table(spark, matrix)
-    covered, through = _covered_days(table), through or newest_day(rows)
-    if covered is None:
-        days = date.min, through
-        table.replace(_label(days), cooccurrence(view_counts(rows.where(_within(days)))))
-        return table.read().withColumn("added", F.col("n"))
-    first, last = covered
-    changes = _move(table, rows, covered, (first, max(last, through))).drop("n")
-    return table.read().join(changes, CELL, "left").select(*CELL, "n", F.zeroifnull("change").alias("added"))
+    rows, stored = read_table(spark, log, DAILY_LOG), StoredMatrix(spark, matrix)
+    first, last, *_ = stored.coverage or (date.min, date.min)
+    changes = stored.move(rows, first, max(last, through or newest_day(rows))).drop("n")
+    return stored.table.read().join(changes, CELL, "left").select(*CELL, "n", F.zeroifnull("change").alias("added"))
 
 
 def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days: int = 180) -> DataFrame:
@@ -122,37 +59,64 @@ def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days:
     Run it before those days leave the log. Returns (row_item, col_item, n_before, n_after) for the
     cells that this run lowered or deleted.
     """
-    table, (first, last) = _existing_matrix(spark, matrix)
-    kept = max(first, last - timedelta(days=retention_days - 1)), last
-    return _before_and_after(_move(table, read_table(spark, log, DAILY_LOG), (first, last), kept))
+    stored = StoredMatrix(spark, matrix, must_exist=True)
+    first, last, *_ = stored.coverage
+    first = max(first, last - timedelta(days=retention_days - 1))
+    return _before_and_after(stored.move(read_table(spark, log, DAILY_LOG), first, last))
 
 
-def erase_users(spark: SparkSession, log: str, matrix: str, users: str, request: str) -> DataFrame:
+def erase_users(spark: SparkSession, log: str, matrix: str, users: str) -> DataFrame:
     """Take everything that the users in the table `users` have watched out of a stored co-occurrence matrix.
 
-    Run it while their rows are still in the log, and remove them there before any other update. A
-    `request` name that comes again changes nothing. Returns the cells like `expire_log_days`.
+    Run it while their rows are still in the log. The matrix remembers who was erased, so no later
+    update counts or subtracts them again, whether or not the log keeps their rows. Older versions
+    still hold their counts until the owner removes what the table lists as `superseded`. Returns the
+    cells like `expire_log_days`.
+    """
+    stored, leavers = StoredMatrix(spark, matrix, must_exist=True), read_table(spark, users, {"user_id": "bigint"})
+    first, last, *_ = stored.coverage
+    return _before_and_after(stored.move(read_table(spark, log, DAILY_LOG), first, last, leavers))
+
+
+def merge_duplicates(spark: SparkSession, movies: str, matrix: str) -> DataFrame:
+    """Merge the items that the catalogue lists under one name in a stored matrix, and return the matrix.
+
+    The log isn't read. The replaced ids are stored with the matrix, and later updates apply them to the log.
     """
-    table, covered = _existing_matrix(spark, matrix)
-    suffix = f"_erase-{request}"
-    is_new = not any(label.endswith(suffix) for label in table.labels())
-    leaving = users_of(read_table(spark, users, {"user_id": "bigint"})).where(F.lit(is_new))
-    rows = identified(read_table(spark, log, DAILY_LOG)).where(_within(covered))
-    views = lookup(rows, leaving, "user_id", "left_semi").groupBy(PAIR).agg(F.count("*").alias("before"))
-    return _before_and_after(_commit(table, _label(covered) + suffix, views.withColumn("after", F.lit(0))))
+    stored = StoredMatrix(spark, matrix, must_exist=True)
+    stored.replace_items(duplicate_items(current_titles(read_table(spark, movies, MOVIES))))
+    return stored.table.read()
+
+
+def replaced_items(spark: SparkSession, matrix: str) -> DataFrame:
+    """List the item ids that a stored matrix has merged into others, as (item_id, new_item_id)."""
+    return StoredMatrix(spark, matrix, must_exist=True).listed("replaced")
+
+
+def _claim_label(table: KeyedTable, label: str, rows: DataFrame, *settings: object) -> bool:
+    """Tie a label to its input, refuse it for any other input, and tell whether its commit is still to be made."""
+    is_open, path = not table.has(label), f"{table.path}/inputs/{label}"
+    checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))).first()
+    receipt = " ".join(map(str, (*checksum, *settings)))
+    if not folders.exists(table.spark, path):
+        folders.publish_file(table.spark, path, receipt)
+    elif folders.read_file(table.spark, path) != receipt:
+        raise FileExistsError(f"the label {label!r} of {table.path} was already used for other input")
+    return is_open
 
 
 def merge_rating_batch(spark: SparkSession, batch: str, table: str, quarantine: str, label: str) -> DataFrame:
     """Merge one batch of ratings into the table of current ratings, and return that table.
 
     The row with the highest `seq` wins, so batches may come in any order, and more than once. Rows
-    without a user or an item go to the quarantine.
+    without a user or an item go to the quarantine. A used `label` is refused for any other batch.
     """
     rows, current = read_table(spark, batch, RATINGS), rating_table(spark, table)
-    write_once(rows.where(F.isnull("user_id") | F.isnull("item_id")), f"{quarantine}/batch={label}")
-    if label not in current.labels():
+    if _claim_label(current, label, rows):
+        write_once(rows.where(F.isnull("user_id") | F.isnull("item_id")), f"{quarantine}/batch={label}")
         arrived = materialize(keep_last(identified(rows), PAIR, "seq"))
-        stored = current.read().join(arrived, PAIR, "left_semi").select(*PAIR, F.col("seq").alias("stored_seq"))
+        stored = current.read(near=arrived).join(arrived, PAIR, "left_semi")
+        stored = stored.select(*PAIR, F.col("seq").alias("stored_seq"))
         is_newer = F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq"))
         current.merge(label, arrived.join(stored, PAIR, "left").where(is_newer))
     return current.read()
@@ -164,11 +128,12 @@ def refresh_lists(
     """Bring the stored lists of all users up to date, writing only the entries that differ.
 
     With `before`, only ratings given before that day count. The differences are stored under
-    `changes`, in a folder per label, and returned.
+    `changes`, in a folder per label, and returned. A used `label` is refused for other ratings or settings.
     """
     events = read_table(spark, ratings, RATINGS if before is None else TIMED_RATINGS)
-    table = list_table(spark, lists)
-    wanted = top_unseen(current_ratings(events if before is None else rated_before(events, before)), k)
+    table, counted = list_table(spark, lists), events if before is None else rated_before(events, before)
+    _claim_label(table, label, counted, k)
+    wanted = top_unseen(current_ratings(counted), k)
     differences = write_once(list_changes(table.read(before=label), wanted), f"{changes}/refresh={label}")
     table.merge(label, differences.withColumnRenamed("new_rank", "rank"), delete_if=F.isnull("rank"))
     return differences

@@ -4,12 +4,15 @@ Repeats are folded here, before anything is joined, so a row that comes a millio
 no more than one that comes once.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import finite
+from cowatch.functions.text import strip_padding
+from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 
 PAIR = ["user_id", "item_id"]
@@ -60,6 +63,17 @@ def current_titles(movies: DataFrame) -> DataFrame:
     return keep_last(entries, ["item_id"], "seq").drop("seq")
 
 
+def duplicate_items(catalog: DataFrame) -> DataFrame:
+    """Return (item_id, new_item_id) for each item whose name a smaller id has too, with the smallest such id.
+
+    A name is a title without its padding and with A to Z lowered. Empty names match nothing.
+    """
+    name = F.translate(strip_padding(F.col("title")), string.ascii_uppercase, string.ascii_lowercase)
+    named = catalog.select("item_id", name.alias("name")).where(F.col("name") != "")
+    smallest = named.groupBy("name").agg(F.min("item_id").alias("new_item_id"))
+    return lookup(named, smallest, "name").where(F.col("item_id") != F.col("new_item_id")).drop("name")
+
+
 def one_history(histories: DataFrame, owner: int | None = None) -> DataFrame:
     """Return one owner's (item_id, rating), materialized; by default that of the smallest owner id."""
     if owner is None:

@@ -46,6 +46,20 @@ def expire_old_cooccurrence(spark: SparkSession, data_dir: str, retention_days:
     return maintenance.expire_log_days(spark, log, stored, retention_days)
 
 
+def erase_users_from_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the matrix of the whole log, erase the users who asked for it, and show the cells that shrank."""
+    log, stored = table_path(data_dir, "interactions"), scratch_path(spark, "counts")
+    maintenance.merge_log_days(spark, log, stored)
+    return maintenance.erase_users(spark, log, stored, table_path(data_dir, "erasure_requests"))
+
+
+def merge_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the matrix of the whole log, then merge the items that the catalogue lists under one name."""
+    stored = scratch_path(spark, "counts")
+    maintenance.merge_log_days(spark, table_path(data_dir, "interactions"), stored)
+    return maintenance.merge_duplicates(spark, table_path(data_dir, "movies"), stored)
+
+
 def capped_cooccurrence(spark: SparkSession, data_dir: str, items_per_user: int = 25) -> DataFrame:
     """Count co-occurrence over each user's most recent items, so that crawlers and shared accounts weigh little."""
     return matrix.recent_cooccurrence(load(spark, data_dir, "interactions"), items_per_user)

@@ -1,6 +1,6 @@
 """What the queries of `cowatch.plans.matrices` return, in DuckDB SQL."""
 
-from cowatch.plans.common_sql import COUNTS, RATED, VIEWS, WEIGHTS
+from cowatch.plans.common_sql import COUNTS, NEIGHBORS, RATED, TITLES, VIEWS, WEIGHTS
 
 COOCCURRENCE_MATRIX = f"WITH {VIEWS}, {COUNTS} SELECT * FROM counts"
 
@@ -64,3 +64,34 @@ sessions AS (
 SELECT a.item_id AS row_item, b.item_id AS col_item, count(*) AS n
 FROM sessions a JOIN sessions b USING (user_id, session) GROUP BY ALL
 """
+
+ERASE_USERS_FROM_MATRIX = f"""
+WITH {VIEWS}, marked AS (SELECT *, EXISTS (FROM erasure_requests r WHERE r.user_id = log.user_id) AS leaves FROM log)
+SELECT a.item_id AS row_item, b.item_id AS col_item, count(*) AS n_before, count(*) FILTER (NOT a.leaves) AS n_after
+FROM marked a JOIN log b USING (user_id) GROUP BY ALL HAVING n_before > n_after
+"""
+
+MERGE_DUPLICATE_ITEMS = rf"""
+WITH {TITLES},
+names AS (
+    SELECT item_id, translate(regexp_replace(title, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                              'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+    FROM titles WHERE name <> ''),
+ids AS (SELECT item_id, min(item_id) OVER (PARTITION BY name) AS new_id FROM names),
+log AS (
+    SELECT user_id, coalesce(new_id, views.item_id) AS item_id FROM interactions views LEFT JOIN ids USING (item_id)
+    WHERE user_id IS NOT NULL AND views.item_id IS NOT NULL),
+{COUNTS}
+SELECT * FROM counts
+"""
+
+RELATED_TITLES_OF_LIVE_ROWS = f"""
+WITH views AS (
+    SELECT *, max(logged_on) OVER () AS today FROM interactions WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+log AS (
+    SELECT * FROM views WHERE logged_on > today - 180
+    AND NOT EXISTS (FROM erasure_requests r WHERE r.user_id = views.user_id AND requested_on <= today)),
+{NEIGHBORS}, {TITLES}
+SELECT col_item AS item_id, place AS rank, row_item AS related_item, n, weight, coalesce(title, '') AS title
+FROM neighbors LEFT JOIN titles ON row_item = titles.item_id WHERE place <= 10
+"""

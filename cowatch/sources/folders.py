@@ -1,6 +1,7 @@
 """Folder checks on any file system that Spark can read. Nothing here deletes anything."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -37,16 +38,34 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def numbered_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Return the names in a folder that start with a digit, sorted; none if it doesn't exist."""
-    file_system, pattern = locate(spark, f"{path}/[0-9]*")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern))
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Return the names in a folder, sorted; none if it doesn't exist."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and its parents, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Return those of the `numbered_subfolders` whose writers finished."""
-    file_system, pattern = locate(spark, f"{path}/[0-9]*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
+def read_file(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex[:8]}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has made {path}")
 
 
 def set_aside(spark: SparkSession, path: str) -> None:

@@ -1,115 +1,172 @@
 """Upserts and deletes on plain Parquet, for the jobs that keep a table current."""
 
+import json
 import re
-from collections.abc import Sequence
-from functools import reduce
-from itertools import takewhile
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.functions.numeric import bucket
 from cowatch.runtime import TRUE_TO_SIZE
 from cowatch.sources import folders
-from cowatch.sources.tables import Columns, conform, ddl
+from cowatch.sources.tables import Columns, conform, ddl, no_rows
 
-FULL, CHANGES = "full", "changes"
+MARKS = {"_deleted": "boolean", "_version": "bigint"}
 
 
 class _Commit(NamedTuple):
-    version: str
-    kind: str
-    label: str
+    """A state of the table: for each bucket, the data folder with its base and those with later changes."""
 
-    @property
-    def folder(self) -> str:
-        return ".".join(self)
+    version: int
+    label: str | None
+    chains: list[list[str]]
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered Parquet folders: full copies and change sets.
+    """A table with one row per key, hashed by its first key into buckets of Parquet files.
 
-    A commit writes only the rows that change, into a folder of its own, and counts once Spark has
-    marked that folder complete. Readers therefore see a commit whole or not at all. Each commit
-    has a label, such as a batch number, and a label that comes again is ignored, which makes
-    retries safe. After `compact_after` change sets a new full copy keeps reads cheap.
+    A commit writes only the rows that change, and counts once its small numbered file is in place,
+    so readers see it whole or not at all. Each commit has a label, such as a batch number, and a
+    label that comes again is ignored, which makes retries safe. A bucket is rewritten once it has
+    `compact_after` change sets. A new table gets `buckets` buckets, by default one per core.
 
     One writer at a time. The table removes nothing, as a reader may still be on an old version;
     `superseded` tells its owner what can go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], compact_after: int = 8):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.keys = list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        keys: Sequence[str],
+        compact_after: int = 8,
+        buckets: int | None = None,
+    ):
+        self.spark, self.path, self.columns, self.keys = spark, path, columns, list(keys)
         self.compact_after = compact_after
+        self._empty = _Commit(0, None, [[]] * (buckets or spark.sparkContext.defaultParallelism))
 
-    def labels(self) -> list[str]:
-        """Return the labels of all commits, oldest first."""
-        return list(dict.fromkeys(commit.label for commit in self._commits()))
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """Return the current rows, or those that the commit labelled `before` found or would find."""
-        commits = self._since_full_copy(before)
-        if not commits:
-            nothing = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-            return self.spark.range(0).select(nothing).limit(0)
-        full_copy, *change_sets = commits
-        rows = self._scan(full_copy).select(*self.columns)
-        if change_sets:
-            changes = reduce(DataFrame.unionByName, map(self._scan, change_sets))
-            untouched = rows.join(changes, self.keys, "left_anti")
-            if len(change_sets) > 1:
-                values = changes.drop(*self.keys).columns
-                changes = changes.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
-            rows = self._live(changes).unionByName(untouched)
-        return rows
+    def label(self) -> str | None:
+        """Return the label of the latest commit, if there is any."""
+        return self._latest().label
+
+    def has(self, label: str) -> bool:
+        """Tell whether there is a commit with this label."""
+        return self._labelled(label) is not None
+
+    def bucket(self) -> Column:
+        """Return the bucket of a row that has the table's first key."""
+        return self._bucket(self._latest())
+
+    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or those that the commit labelled `before` found or would find.
+
+        With `near`, only the buckets are read that hold the first keys of that table.
+        """
+        found = before and self._labelled(before)
+        commit = self._load(found.version - 1) if found else self._latest()
+        if near is None or not commit.version:
+            return self._rows(commit.chains, range(len(commit.chains)))
+        return self._rows(commit.chains, [row[0] for row in near.select(self._bucket(commit)).distinct().collect()])
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        if label not in self.labels():
-            self._write(FULL, label, conform(rows, self.columns))
+        if not self.has(label):
+            latest = self._latest()
+            self._commit(_Commit(latest.version + 1, label, self._write(latest, rows)))
+
+    def merge(self, label: str, rows: DataFrame, delete_if: Column | None = None, compact: bool = False) -> None:
+        """Insert or update `rows`, one per key, but delete the keys of those for which `delete_if` holds.
 
-    def merge(self, label: str, rows: DataFrame, delete_if: Column | None = None) -> None:
-        """Insert or update `rows`, one per key, but delete the keys of those for which `delete_if` holds."""
-        if label in self.labels():
+        With `compact`, the table's files hold no replaced or deleted row afterwards.
+        """
+        if self.has(label):
             return
-        deleted = F.lit(False) if delete_if is None else F.equal_null(delete_if, F.lit(True))
-        changes = conform(rows.withColumn("_deleted", deleted), {**self.columns, "_deleted": "boolean"})
-        commits = self._since_full_copy()
-        if commits:
-            self._write(CHANGES, label, changes)
-        else:
-            self._write(FULL, label, self._live(changes))
-        if len(commits) >= self.compact_after:
-            self._write(FULL, label, self.read())
-
-    def superseded(self) -> list[str]:
-        """Return the folders that neither a new reader nor a retry of the last commit needs."""
-        labels = self.labels()
-        needed = self._since_full_copy(before=labels[-1]) if labels else []
-        names = folders.numbered_subfolders(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if needed and name < needed[0].folder]
-
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_deleted")).select(*self.columns)
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 2)) for name in folders.complete_subfolders(self.spark, self.path)]
-
-    def _since_full_copy(self, before: str | None = None) -> list[_Commit]:
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, _deleted boolean")
-        return reader.parquet(f"{self.path}/{commit.folder}").withColumn("_version", F.lit(int(commit.version)))
-
-    def _write(self, kind: str, label: str, rows: DataFrame) -> None:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label becomes part of a folder name and can't be {label!r}")
-        attempts = [int(name.partition(".")[0]) for name in folders.numbered_subfolders(self.spark, self.path)]
-        commit = _Commit(f"{max(attempts, default=0) + 1:010d}", kind, label)
-        options = TRUE_TO_SIZE if kind == CHANGES else {}
-        folders.marking_writer(rows).options(**options).parquet(f"{self.path}/{commit.folder}")
+        latest = self._latest()
+        added = self._write(latest, rows, delete_if, **TRUE_TO_SIZE)
+        chains = [old + new for old, new in zip(latest.chains, added)]
+        if crowded := {at for at, chain in enumerate(chains) if len(chain) > (1 if compact else self.compact_after)}:
+            bases = self._write(latest, self._rows(chains, crowded))
+            chains = [bases[at] if at in crowded else chain for at, chain in enumerate(chains)]
+        self._commit(_Commit(latest.version + 1, label, chains))
+
+    def superseded(self, keep_previous: bool = True) -> list[str]:
+        """Return the data folders that no new reader needs. A retried stream batch needs the previous commit's too."""
+        latest = self._latest()
+        kept = [latest, self._load(latest.version - 1)] if keep_previous and latest.version else [latest]
+        needed = {(name, at) for commit in kept for at, chain in enumerate(commit.chains) for name in chain}
+        unused = []
+        for name in folders.names_in(self.spark, f"{self.path}/data"):
+            held = self._buckets_in(name)
+            idle = [self._folder(name, at) for at in sorted(held) if (name, at) not in needed]
+            unused += idle if len(idle) < len(held) else [f"{self.path}/data/{name}"]
+        return unused
+
+    def _bucket(self, commit: _Commit) -> Column:
+        return bucket(F.lit(len(commit.chains)), F.col(self.keys[0]).cast(self.columns[self.keys[0]]))
+
+    def _folder(self, name: str, at: int) -> str:
+        return f"{self.path}/data/{name}/bucket={at}"
+
+    def _buckets_in(self, name: str) -> set[int]:
+        names = folders.names_in(self.spark, f"{self.path}/data/{name}")
+        return {int(each.removeprefix("bucket=")) for each in names if each.startswith("bucket=")}
+
+    def _rows(self, chains: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+        paths = [[self._folder(name, at) for name in chains[at]] for at in buckets if chains[at]]
+        if not paths:
+            return no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl({**self.columns, **MARKS}))
+        rows = reader.parquet(*(chain[0] for chain in paths))
+        if later := [path for chain in paths for path in chain[1:]]:
+            changes = reader.parquet(*later)
+            untouched = rows.join(changes, self.keys, "left_anti")
+            if max(map(len, paths)) > 2:
+                values = changes.drop(*self.keys).columns
+                changes = changes.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
+            rows = changes.unionByName(untouched)
+        return rows.where(~F.col("_deleted")).select(*self.columns)
+
+    def _write(self, latest: _Commit, rows: DataFrame, delete_if: Column | None = None, **options) -> list[list[str]]:
+        """Write a new data folder, and return for each bucket that folder if it has rows there."""
+        version = latest.version + 1
+        name = f"{version}-{uuid.uuid4().hex[:8]}"
+        marked = rows.withColumns({"_deleted": F.equal_null(F.lit(delete_if), F.lit(True)), "_version": F.lit(version)})
+        stored = conform(marked, {**self.columns, **MARKS}).withColumn("bucket", self._bucket(latest))
+        writer = stored.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.options(**options).parquet(f"{self.path}/data/{name}")
+        written = self._buckets_in(name)
+        return [[name] if at in written else [] for at in range(len(latest.chains))]
+
+    def _file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**json.loads(folders.read_file(self.spark, self._file(version)))) if version else self._empty
+
+    def _latest(self) -> _Commit:
+        """Find the last commit by doubling and halving, as versions have no gaps."""
+
+        def is_missing(version: int) -> bool:
+            return not folders.exists(self.spark, self._file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self._load(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+    def _labelled(self, label: str) -> _Commit | None:
+        if not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"a label becomes a folder name and can't be {label!r}")
+        attempts = map(int, folders.names_in(self.spark, f"{self.path}/labels/{label}"))
+        made = (self._load(version) for version in attempts if folders.exists(self.spark, self._file(version)))
+        return next((commit for commit in made if commit.label == label), None)
+
+    def _commit(self, commit: _Commit) -> None:
+        folders.make_folder(self.spark, f"{self.path}/labels/{commit.label}/{commit.version}")
+        folders.publish_file(self.spark, self._file(commit.version), json.dumps(commit._asdict()))

@@ -1,5 +1,7 @@
 """Streams that keep published recommendations current."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,27 @@ from cowatch.operators.activity import weekly_charts, weekly_viewers
 from cowatch.operators.events import current_titles, one_history, users_of
 from cowatch.operators.history_score import history_sum_changes, normalize_rows
 from cowatch.operators.joins import lookup
+from cowatch.operators.ordering import first_per_group
 from cowatch.operators.pruning import best_unseen
-from cowatch.operators.ranking import attach_titles, exclude_seen, positive, top_k
+from cowatch.operators.ranking import attach_titles, best_first, exclude_seen, positive, top_k
 from cowatch.operators.scoring import Scorer
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, settings
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import INTERACTIONS, MOVIES, RATINGS, WEIGHTS, read_table
 from cowatch.streaming.batches import CATCH_UP, Pace
 from cowatch.streaming.state import absorb_ratings, absorb_views
 
 ITEM_SUMS = {"item_id": "bigint", "raw_score": "double", "total": "double"}
+LEADERS = {"part": "int", "rank": "int", "item_id": "bigint", "score": "double"}
 TITLES = {"rank": "int", "item_id": "bigint", "score": "double", "title": "string"}
 LISTS = {"user_id": "bigint", "rank": "int", "item_id": "bigint", "score": "double"}
 CHARTS = {"week_start": "date", "rank": "int", "item_id": "bigint", "viewers": "bigint"}
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _replace_lists(table: KeyedTable, label: str, owners: DataFrame, lists: DataFrame, k: int) -> None:
@@ -41,18 +51,22 @@ def follow_history(
     """Keep the best unseen titles for one history current while the viewing log streams in.
 
     Two running sums per item are enough for that, and a batch moves only those of its users' items.
-    They hold for the history that the stream started with; a new history needs a new output.
+    Each bucket of items keeps its own best, so the untouched buckets aren't read at all.
+    The sums hold for the history that the stream started with; a new history needs a new output.
     """
     history = one_history(read_table(spark, histories, RATINGS), owner)
     catalog = current_titles(read_table(spark, movies, MOVIES))
     sums = KeyedTable(spark, f"{output}/sums", ITEM_SUMS, ["item_id"])
-    titles = KeyedTable(spark, f"{output}/titles", TITLES, ["rank"])
+    leaders = KeyedTable(spark, f"{output}/leaders", LEADERS, ["part", "rank"], buckets=1)
+    titles = KeyedTable(spark, f"{output}/titles", TITLES, ["rank"], buckets=1)
 
     def update(batch: DataFrame, label: str) -> None:
-        changes = history_sum_changes(absorb_views(spark, f"{output}/views", batch, label), history)
+        changes = materialize(history_sum_changes(absorb_views(spark, f"{output}/views", batch, label), history))
         moved = {name: F.zeroifnull(name) + F.col(f"{name}_change") for name in ("raw_score", "total")}
-        sums.merge(label, changes.join(sums.read(), "item_id", "left").withColumns(moved))
-        titles.replace(label, attach_titles(top_k(exclude_seen(normalize_rows(sums.read()), history), k), catalog))
+        sums.merge(label, changes.join(sums.read(near=changes), "item_id", "left").withColumns(moved))
+        scores = exclude_seen(normalize_rows(sums.read(near=changes)), history).withColumn("part", sums.bucket())
+        leaders.merge(label, first_per_group(scores, ["part"], best_first(), k))
+        titles.replace(label, attach_titles(top_k(leaders.read(), k), catalog))
 
     pace.apply(pace.watch(spark, folder, INTERACTIONS), update, output)
     return titles.read()
@@ -61,14 +75,20 @@ def follow_history(
 def serve_histories(
     spark: SparkSession, folder: str, weights: str, output: str, k: int = 10, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Answer a stream of history entries from stored weights, replacing the lists of the owners touched."""
-    model = read_table(spark, weights, WEIGHTS)
+    """Answer a stream of history entries from stored weights, replacing the lists of the owners touched.
+
+    The weights are first copied into buckets by column, so that a batch reads only those that it needs.
+    """
+    stored = read_table(spark, weights, WEIGHTS)
+    edition = hashlib.sha256(" ".join(sorted(stored.inputFiles())).encode()).hexdigest()
+    model = KeyedTable(spark, f"{output}/weights/{edition}", WEIGHTS, ["col_item", "row_item"])
+    model.replace("copy", stored)
     lists = KeyedTable(spark, f"{output}/lists", LISTS, ["user_id", "rank"])
 
     def update(batch: DataFrame, label: str) -> None:
         histories = absorb_ratings(spark, f"{output}/histories", batch, label)
         named = histories.select(F.col("item_id").alias("col_item")).distinct()
-        columns = materialize(lookup(model, named, "col_item", "left_semi"))
+        columns = materialize(lookup(model.read(near=named), named, "col_item", "left_semi"))
         _replace_lists(lists, label, users_of(histories), positive(best_unseen(Scorer(histories, columns), k)), k)
 
     pace.apply(pace.watch(spark, folder, RATINGS), update, output)
@@ -79,15 +99,16 @@ def follow_charts(spark: SparkSession, folder: str, output: str, k: int = 10, pa
     """Keep weekly charts of the items with most distinct viewers.
 
     A late view still counts in its own week, so there is no watermark, and Spark's state holds every
-    distinct (week, item, user). On a large log, run it with the RocksDB state store. As counts only
+    distinct (week, item, user). The job therefore keeps that state on disk, in RocksDB. As counts only
     grow, a week's new chart is found among its old chart and the counts that a batch changed.
     """
-    charts = KeyedTable(spark, f"{output}/charts", CHARTS, ["week_start", "rank"])
+    charts = KeyedTable(spark, f"{output}/charts", CHARTS, ["week_start", "rank"], buckets=1)
 
     def update(changed: DataFrame, label: str) -> None:
         contenders = weekly_charts(changed, k).union(charts.read(before=label)).groupBy("week_start", "item_id")
         # Spark saves its state only if the batch is read to the end, so a repeated one is computed too.
         charts.replace(label, materialize(weekly_charts(contenders.agg(F.max("viewers").alias("viewers")), k)))
 
-    pace.apply(weekly_viewers(pace.watch(spark, folder, INTERACTIONS)), update, output)
+    with settings(spark, STATE_ON_DISK):
+        pace.apply(weekly_viewers(pace.watch(spark, folder, INTERACTIONS)), update, output)
     return charts.read()

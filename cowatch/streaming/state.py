@@ -2,16 +2,17 @@
 
 A user's rows pair up however far apart they arrive, so all (user, item) counts are kept. They live
 in a table with a row per pair, and not in one state value per user, which a shared account would
-outgrow. A batch rewrites only what it changes.
+outgrow. A batch reads only the buckets of its users, and writes only what it changes.
 """
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import finite
-from cowatch.jobs.maintenance import changed_counts, count_table
+from cowatch.jobs.stored_matrix import changed_counts, count_table
 from cowatch.operators.events import PAIR, identified, users_of
 from cowatch.operators.joins import lookup
+from cowatch.operators.matrix import cooccurrence_change
 from cowatch.runtime import materialize
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import PAIRS, RATINGS
@@ -28,7 +29,7 @@ PROFILES = {
 def _with_stored(table: KeyedTable, batch: DataFrame, label: str) -> GroupedData:
     """Group by pair the rows of a batch, marked `is_new`, and those that its users had in the table before it."""
     arrived = identified(batch).withColumn("n", F.lit(1)).select(*table.columns)
-    stored = lookup(table.read(before=label), users_of(arrived), "user_id", "left_semi")
+    stored = lookup(table.read(before=label, near=arrived), users_of(arrived), "user_id", "left_semi")
     return stored.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True))).groupBy(PAIR)
 
 
@@ -74,7 +75,8 @@ def follow_counts(spark: SparkSession, folder: str, output: str, pace: Pace = CA
     counts = count_table(spark, f"{output}/counts")
 
     def update(batch: DataFrame, label: str) -> None:
-        counts.merge(label, changed_counts(counts, absorb_views(spark, f"{output}/views", batch, label)))
+        changes = cooccurrence_change(absorb_views(spark, f"{output}/views", batch, label))
+        counts.merge(label, changed_counts(counts, changes))
 
     pace.apply(pace.watch(spark, folder, PAIRS), update, output)
     return counts.read()

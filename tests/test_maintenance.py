@@ -1,12 +1,17 @@
 """Stored tables that are kept current: every update equals a rebuild, and a repeated one changes nothing."""
 
+import shutil
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from cowatch.jobs import maintenance
-from cowatch.sources.tables import RATINGS, TIMED_RATINGS
+from cowatch.jobs import maintenance, nightly, publishing
+from cowatch.jobs.stored_matrix import count_table
+from cowatch.operators.matrix import CELL
+from cowatch.sources.tables import ERASURE_REQUESTS, MOVIES, RATINGS, SCORES, TIMED_RATINGS
 from tests import example
 from tests.support import assert_rows, store
 
@@ -33,21 +38,79 @@ def test_log_days_enter_and_leave_a_stored_matrix_once(spark, tmp_path):
 
     assert maintenance.expire_log_days(spark, *paths, retention_days=2).isEmpty()
     assert_rows(maintenance.merge_log_days(spark, *paths), [(*cell, n, 0) for cell, n in kept.items()])
-    assert len(maintenance.count_table(spark, paths[1]).labels()) == 3
+    assert len(list(tmp_path.glob("matrix/commits/*.json"))) == 3
 
 
-def test_an_erased_user_is_taken_out_once_and_later_days_still_merge(spark, tmp_path):
+def assert_matrix(spark, path, counts: Counter) -> None:
+    assert_rows(count_table(spark, str(path)).read(), [(*cell, n) for cell, n in counts.items()])
+
+
+def test_an_erased_user_stays_out_through_all_later_updates_although_the_log_keeps_them(spark, tmp_path):
     log, matrix = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG), str(tmp_path / "matrix")
     leavers = store(tmp_path / "leavers.parquet", "user_id bigint", [(1,), (1,), (None,), (99,)])
     maintenance.merge_log_days(spark, log, matrix, through=date(2024, 1, 2))
     before, after = counts_of(1, 2), counts_of(1, 2, without_user=1)
     lowered = [(*cell, n, after[cell]) for cell, n in before.items() if n != after[cell]]
-    assert_rows(maintenance.erase_users(spark, log, matrix, leavers, "a"), lowered)
-    assert maintenance.erase_users(spark, log, matrix, leavers, "a").isEmpty()
+    assert_rows(maintenance.erase_users(spark, log, matrix, leavers), lowered)
+
+    for request in (leavers, store(tmp_path / "again.parquet", "user_id bigint", [(1,), (98,)])):
+        assert maintenance.erase_users(spark, log, matrix, request).isEmpty()
+    assert_matrix(spark, matrix, after)
+    maintenance.merge_log_days(spark, log, matrix)
+    assert_matrix(spark, matrix, counts_of(1, 2, 3, without_user=1))
+    maintenance.expire_log_days(spark, log, matrix, retention_days=2)
+    assert_matrix(spark, matrix, counts_of(2, 3, without_user=1))
+
+
+def test_a_log_that_no_longer_matches_the_matrix_fails_the_commit(spark, tmp_path):
+    matrix = str(tmp_path / "matrix")
+    maintenance.merge_log_days(spark, store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG), matrix)
+    doubled = store(tmp_path / "doubled.parquet", maintenance.DAILY_LOG, LOG * 2)
+    with pytest.raises(SparkRuntimeException, match="negative count"):
+        maintenance.expire_log_days(spark, doubled, matrix, retention_days=1)
+    assert_matrix(spark, matrix, counts_of(1, 2, 3))
+
+
+def test_duplicates_merge_once_and_later_days_use_the_new_ids(spark, tmp_path):
+    log, matrix = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG), str(tmp_path / "matrix")
+    movies = store(tmp_path / "movies.parquet", MOVIES, [(1, 5, "Twin"), (2, 10, " TWIN"), (3, 20, "twin\t")])
+    maintenance.merge_log_days(spark, log, matrix, through=date(2024, 1, 2))
+    for _ in range(2):
+        assert_rows(maintenance.merge_duplicates(spark, movies, matrix), [(5, 5, 3**2 + 1), (30, 30, 1)])
+    assert_rows(maintenance.replaced_items(spark, matrix), [(10, 5), (20, 5)])
+    assert_rows(maintenance.merge_log_days(spark, log, matrix), [(5, 5, 4**2 + 2**2, 10), (30, 30, 1, 0)])
+
+
+def test_each_night_equals_a_rebuild_and_leaves_nothing_of_an_erased_user(spark, tmp_path):
+    log = store(tmp_path / "log.parquet", maintenance.DAILY_LOG, LOG)
+    requests = store(tmp_path / "requests.parquet", ERASURE_REQUESTS, [(2, date(2024, 1, 2)), (None, date(2024, 1, 1))])
+    movies, model = store(tmp_path / "movies.parquet", MOVIES, [(1, 10, "Ten")]), str(tmp_path / "model")
+
+    def run(day: int):
+        return nightly.run_night(spark, log, requests, movies, model, date(2024, 1, day), 2, retire=shutil.rmtree)
+
+    assert run(1).isEmpty()
+    assert_matrix(spark, f"{model}/counts", counts_of(1))
+    second_lists = [(10, 1, 20, 2, 2 / 7, ""), (20, 1, 10, 2, 2 / 3, "Ten")]
+    assert_rows(run(2), second_lists)
+    every_version = spark.read.option("recursiveFileLookup", True).parquet(f"{model}/counts/data")
+    assert_rows(every_version.select(*CELL, "n"), [(*cell, n) for cell, n in counts_of(1, 2, without_user=2).items()])
+
+    with patch.object(nightly, "related_from_counts", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run(3)
+    assert_rows(nightly.related_table(spark, model).read(), second_lists)
+    for day in (3, 3, 1):
+        assert_rows(run(day), [(10, 1, 20, 2, 0.5, ""), (20, 1, 10, 2, 0.5, "Ten")])
+        assert_matrix(spark, f"{model}/counts", counts_of(2, 3))
+    assert len(list(tmp_path.glob("model/*/commits/*.json"))) == 6
+
 
-    cleaned = store(tmp_path / "cleaned.parquet", maintenance.DAILY_LOG, [row for row in LOG if row[0] != 1])
-    merged = maintenance.merge_log_days(spark, cleaned, matrix).drop("added")
-    assert_rows(merged, [(*cell, n) for cell, n in counts_of(1, 2, 3, without_user=1).items()])
+def test_a_strict_check_passes_fresh_scores_and_refuses_damaged_ones(spark, tmp_path):
+    ratings = store(tmp_path / "ratings.parquet", RATINGS, [(seq, *row) for seq, row in enumerate(example.RATINGS)])
+    fresh = publishing.check_scores(spark, store(tmp_path / "fresh.parquet", SCORES, example.SCORES), ratings, True)
+    assert_rows(fresh, [(1, 4, 8, 8, "sound"), (2, 4, 7, 7, "sound"), (3, 4, 6, 6, "sound"), (4, 1, 3, 3, "sound")])
+    with pytest.raises(publishing.UnsoundScores, match="1 x no_scores, 1 x sum_differs"):
+        publishing.check_scores(spark, store(tmp_path / "cut.parquet", SCORES, example.SCORES[:-2]), ratings, True)
 
 
 def test_the_highest_seq_wins_whatever_the_order_of_the_batches(spark, tmp_path):
@@ -58,6 +121,8 @@ def test_the_highest_seq_wins_whatever_the_order_of_the_batches(spark, tmp_path)
         table = maintenance.merge_rating_batch(spark, batch, *paths, label)
     assert_rows(table, [(1, 10, 7, None), (1, 20, 8, NAN), (2, 10, 3, 3.0)])
     assert_rows(spark.read.parquet(paths[1]), [(9, None, 10, 1.0, "b")])
+    with pytest.raises(FileExistsError, match="already used for other input"):
+        maintenance.merge_rating_batch(spark, late, *paths, "a")
 
 
 def test_a_refresh_that_stops_keeps_the_old_lists_and_ends_on_the_next_run(spark, tmp_path, monkeypatch):
@@ -77,3 +142,5 @@ def test_a_refresh_that_stops_keeps_the_old_lists_and_ends_on_the_next_run(spark
         changes = maintenance.refresh_lists(spark, *paths, "new", k=1)
         assert_rows(changes, [(2, 40, "added", None, 1), (3, 10, "added", None, 1)])
         assert_rows(lists.read(), [(1, 30, 1), (2, 40, 1), (3, 10, 1)])
+    with pytest.raises(FileExistsError, match="already used for other input"):
+        maintenance.refresh_lists(spark, *paths, "old", k=1)

@@ -1,6 +1,7 @@
 """Streams against the batch result, with stops at the worst moments. The faulty lines are made up for the tests."""
 
 import os
+import time
 from collections import defaultdict
 from collections.abc import Callable
 from datetime import timedelta
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from cowatch.plans import histories_sql, matrices_sql
 from cowatch.sources.keyed_table import KeyedTable
-from cowatch.sources.tables import RATINGS, WEIGHTS, table_path
+from cowatch.sources.tables import PAIRS, RATINGS, WEIGHTS, table_path
 from cowatch.streaming import ingest, serving, state
 from cowatch.streaming.batches import Pace
 from tests import example
@@ -38,11 +39,11 @@ def deliver(data_dir: str, name: str, folder: Path) -> str:
 @pytest.fixture
 def with_stops(monkeypatch):
     """Run a job that is stopped right after each commit of its second batch, and started again every time."""
-    write = KeyedTable._write
+    commit = KeyedTable._commit
 
-    def write_then_stop(table, kind, label, rows):
-        write(table, kind, label, rows)
-        if label == "batch-1":
+    def commit_then_stop(table, state):
+        commit(table, state)
+        if state.label == "batch-1":
             raise InterruptedError("planned stop")
 
     def run(job: Callable[[], DataFrame], tables: int) -> DataFrame:
@@ -51,7 +52,7 @@ def with_stops(monkeypatch):
                 job()
         return job()
 
-    monkeypatch.setattr(KeyedTable, "_write", write_then_stop)
+    monkeypatch.setattr(KeyedTable, "_commit", commit_then_stop)
     return run
 
 
@@ -75,7 +76,7 @@ def test_profiles_hold_the_latest_ratings(spark, odd, tmp_path, with_stops):
 def test_one_history_follows_the_log(spark, odd, tmp_path, with_stops):
     inputs = deliver(odd, "interactions", tmp_path / "in"), table_path(odd, "histories"), table_path(odd, "movies")
     output = str(tmp_path / "out")
-    titles = with_stops(lambda: serving.follow_history(spark, *inputs, output, pace=ONE_BY_ONE), tables=3)
+    titles = with_stops(lambda: serving.follow_history(spark, *inputs, output, pace=ONE_BY_ONE), tables=4)
     assert_matches_sql(titles, histories_sql.RECOMMEND_FOR_HISTORY, odd)
 
 
@@ -88,6 +89,8 @@ def test_late_views_count_in_their_own_week(spark, odd, tmp_path, with_stops):
             weeks[moment.date() - timedelta(moment.weekday())][row["item_id"]].add(row["user_id"])
     best = {week: sorted((-len(users), item) for item, users in items.items())[:10] for week, items in weeks.items()}
     assert_rows(charts, [(week, at + 1, item, -n) for week in best for at, (n, item) in enumerate(best[week])])
+    assert list(tmp_path.glob("out/progress/state/**/*.changelog")), "the state should be in RocksDB"
+    assert all(spark.conf.get(name, None) is None for name in serving.STATE_ON_DISK)
 
 
 def test_served_lists_are_replaced_shortened_and_withdrawn(spark, tmp_path):
@@ -117,3 +120,15 @@ def test_a_strict_load_fails_and_leaves_nothing_behind_for_a_lenient_one_to_doub
         ingest.ingest_log(spark, *paths, strict=True)
     assert_rows(ingest.ingest_log(spark, *paths), [(1, 2), (3, 4)])
     assert not spark.streams.active
+
+
+def test_files_that_arrive_with_old_times_are_not_lost(spark, tmp_path):
+    log, views = (str(tmp_path / "log"), str(tmp_path / "table")), (str(tmp_path / "views"), str(tmp_path / "matrix"))
+    for item, modified in ((10, time.time()), (20, time.time() - 31 * 86_400), (30, 0)):
+        lines = text_file(tmp_path / "log" / str(item), f"1 {item}", f"faulty {item}")
+        for path in (lines, store(tmp_path / "views" / f"{item}.parquet", PAIRS, [(1, item)])):
+            os.utime(path, (modified, modified))
+        table, counts = ingest.ingest_log(spark, *log), state.follow_counts(spark, *views)
+    assert_rows(table, [(1, 10), (1, 20), (1, 30)])
+    assert spark.read.parquet(f"{log[1]}/quarantine").count() == 3
+    assert_rows(counts, [(row, column, 1) for row in (10, 20, 30) for column in (10, 20, 30)])

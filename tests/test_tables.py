@@ -1,9 +1,11 @@
 """Checked reads, keyed tables and scratch space."""
 
+import json
 import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cowatch import runtime
 from cowatch.jobs import publishing
+from cowatch.sources import folders
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import RATINGS, SchemaError, conform, read_table
 from tests import example
@@ -26,7 +29,7 @@ def scratch_folders(spark) -> set[Path]:
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), COLUMNS, ["key"], compact_after=2)
+    return KeyedTable(spark, str(tmp_path / "table"), COLUMNS, ["key"], compact_after=2, buckets=1)
 
 
 def test_a_job_names_every_wrong_column_of_its_input(spark, tmp_path):
@@ -72,7 +75,7 @@ def test_commits_insert_update_and_delete_across_compactions(spark, table):
         assert_rows(table.read(), state.items())
     assert_rows(table.read(before="batch-2"), states[1].items())
 
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 4
     for folder in table.superseded():
         shutil.rmtree(folder)
     assert_rows(table.read(), states[4].items())
@@ -91,10 +94,48 @@ def test_a_label_that_comes_again_is_ignored(spark, table):
 def test_a_stopped_commit_is_invisible_and_can_be_retried(spark, table):
     table.replace("first", frame(spark, COLUMNS, [(1, "a")]))
     snapshot, update = table.read(), frame(spark, COLUMNS, [(1, "b")])
-    store(Path(table.path) / "0000000002.changes.second" / "part-00000.parquet", COLUMNS, [(1, "half written")])
+    store(Path(table.path) / "data" / "2-stopped" / "bucket=0" / "part-00000.parquet", COLUMNS, [(1, "half written")])
+    (Path(table.path) / "labels" / "abandoned" / "2").mkdir(parents=True)
     with pytest.raises(SparkRuntimeException):
         table.merge("second", update.repartition(2).withColumn("value", F.raise_error("stop").cast("string")))
     assert_rows(table.read(), [(1, "a")])
     table.merge("second", update)
     assert_rows(table.read(), [(1, "b")])
     assert_rows(snapshot, [(1, "a")])
+    assert table.has("second") and not table.has("abandoned")
+
+
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), COLUMNS, ["key"], compact_after=2, buckets=16)
+    table.replace("all", frame(spark, COLUMNS, [(key, "old") for key in range(1_000)]))
+    original = set(table.read().inputFiles())
+    for number in range(2):
+        batch = frame(spark, "key int, value string", [(7, f"new {number}")])
+        table.merge(f"batch-{number}", batch)
+    reopened = KeyedTable(spark, table.path, COLUMNS, ["key"])
+    assert len(original) == 16 and len(original - set(reopened.read().inputFiles())) == 1
+    assert len(reopened.read(near=batch).inputFiles()) == 1
+    assert_rows(reopened.read(near=batch).where("key = 7"), [(7, "new 1")])
+
+
+def test_the_latest_commit_is_found_without_listing_them(spark, table, monkeypatch):
+    table.replace("first", frame(spark, COLUMNS, [(1, "a")]))
+    commits = Path(table.path) / "commits"
+    first = json.loads((commits / "0000000001.json").read_text())
+    for version in range(2, 700):
+        (commits / f"{version:010d}.json").write_text(json.dumps(first | {"version": version, "label": f"v{version}"}))
+    monkeypatch.setattr(folders, "exists", Mock(wraps=folders.exists))
+    monkeypatch.delattr(folders, "names_in")
+    assert table.label() == "v699" and folders.exists.call_count <= 21
+
+
+def test_steps_go_when_they_are_superseded_or_their_block_ends_unless_kept(spark):
+    before = scratch_folders(spark)
+    with runtime.temporary_steps(spark) as keep:
+        state = spark.range(5)
+        for _ in range(3):
+            state = runtime.supersede(state, state.withColumn("id", F.col("id") + 1))
+        assert len(scratch_folders(spark) - before) == 1
+        result = keep(state)
+    assert len(scratch_folders(spark) - before) == 1
+    assert_rows(result, zip(range(3, 8)))

@@ -9,6 +9,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,11 @@ QUERIES = (histories, users, matrices, similarity, quality, graphs, health, lear
 Command = Callable[..., DataFrame]
 
 
-def commands() -> dict[str, Command]:
+def commands(modules: Sequence[ModuleType] = (*JOBS, *QUERIES)) -> dict[str, Command]:
     """Return the public functions from a session to a DataFrame, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in (*JOBS, *QUERIES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -70,11 +71,15 @@ def _arguments(function: Callable, parsed: argparse.Namespace) -> dict[str, obje
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return the parser of all commands."""
-    parser = argparse.ArgumentParser(prog="cowatch", description="Item-to-item recommendations on Spark.")
+def build_parser(
+    program: str = "cowatch",
+    purpose: str = "Item-to-item recommendations on Spark.",
+    modules: Sequence[ModuleType] = (*JOBS, *QUERIES),
+) -> argparse.ArgumentParser:
+    """Return the parser of all commands of the given modules."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function)
         command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -95,9 +100,9 @@ def _run(spark: SparkSession, parsed: argparse.Namespace) -> None:
             result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. The master and all other Spark settings come from the environment."""
-    parser = build_parser()
+    parser = parser or build_parser()
     parsed = parser.parse_args(argv)
     try:
         _run(SparkSession.builder.getOrCreate(), parsed)

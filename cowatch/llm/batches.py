@@ -1,6 +1,7 @@
 """Work on Arrow batches of texts inside tasks, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,9 +24,14 @@ class Shared[T]:
     def __init__(self, spark: SparkSession, model: T):
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    def load(self) -> T:
+    @cached_property
+    def value(self) -> T:
         return cloudpickle.loads(self._pickled.value)
 
+    def close(self) -> None:
+        """Free the model everywhere, once no job will use it again."""
+        self._pickled.destroy()
+
 
 def pieces(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut non-null texts into runs of at most `PIECE_BYTES` plus one text."""
@@ -40,11 +46,9 @@ def map_texts[T](function: Callable[[T, pa.Array], pa.Array], model: Shared[T],
 
     @F.arrow_udf(result)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded = None
         for batch in batches:
-            loaded = loaded or model.load()
             for texts in pieces(batch):
-                yield function(loaded, texts)
+                yield function(model.value, texts)
 
     return over_texts(or_empty("text"))
 

@@ -53,7 +53,7 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def raw_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        to_bytes = codec.load().splitting.decode_bytes
+        to_bytes = codec.value.splitting.decode_bytes
         for batch in batches:
             yield pa.array([to_bytes(unpack(ids)) if ids.is_valid else None for ids in batch], pa.binary())
 

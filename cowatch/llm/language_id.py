@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from cowatch.llm.text import with_fields
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize, temporary_steps
 
+ORDER, SAMPLE_BYTES = 3, 16 << 20
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
@@ -28,6 +30,14 @@ class LanguageModels:
     order: int
     trees: dict[str, ContextTree]
 
+    @classmethod
+    def of(cls, gram_counts: DataFrame) -> Self:
+        """Build the models from what `count_language_grams` gave, which is the form in which to store them."""
+        counts = gram_counts.toArrow().to_pandas()
+        order = int(max(counts["order"], default=0))
+        grams = {lang: own[["gram", "n"]].to_numpy().T for lang, own in counts.groupby("lang", sort=True)}
+        return cls(order, {lang: ContextTree(*own, order) for lang, own in grams.items()})
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Return the bits of each whole text (columns) under each language (rows)."""
         bits = np.zeros((len(self.trees), len(texts)))
@@ -49,8 +59,14 @@ class LanguageModels:
         return pa.record_batch(verdicts).to_struct_array()
 
 
-def train_languages(labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20) -> LanguageModels:
-    """Learn a model with contexts of up to `order` bytes for each `lang` of the rows that have one, and a letter.
+def train_languages(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> LanguageModels:
+    """Learn the models straight from `count_language_grams`."""
+    with temporary_steps(labelled.sparkSession):
+        return LanguageModels.of(count_language_grams(labelled, order, sample_bytes))
+
+
+def count_language_grams(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Return (lang, gram, n, order): each byte after `order` others, in the rows that have a `lang` and a letter.
 
     Each language learns from whole, distinct texts, drawn by their hash until they fill its equal
     share of `sample_bytes`. That also bounds the models, which are collected and broadcast.
@@ -65,12 +81,8 @@ def train_languages(labelled: DataFrame, order: int = 3, sample_bytes: int = 16
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
 
-    with temporary_steps(labelled.sparkSession):
-        partial = _sample(labelled, sample_bytes).mapInArrow(count_grams, "lang string, gram bigint, n bigint")
-        counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    by_language = counts.groupby("lang", sort=True)
-    trees = {lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in by_language}
-    return LanguageModels(order, trees)
+    partial = _sample(labelled, sample_bytes).mapInArrow(count_grams, "lang string, gram bigint, n bigint")
+    return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.lit(order).alias("order"))
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:

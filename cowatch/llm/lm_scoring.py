@@ -6,12 +6,16 @@ probability of one symbol by their counts, which reach the texts through a join.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import bucket
@@ -20,6 +24,7 @@ from cowatch.llm.maxent import END, FAN_OUT, OTHER, MaxEnt
 from cowatch.llm.text import or_empty
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize, temporary_steps
+from cowatch.sources.tables import write_table
 
 # How the end of a text is listed among the words; no word is empty.
 END_WORD = ""
@@ -50,6 +55,13 @@ class Predictor:
     counts: np.ndarray
     maxent: MaxEnt
 
+    @classmethod
+    def untrained(cls, words: pa.Array, counts: np.ndarray, smoothed_tokens: int, table_bits: int) -> Self:
+        """Return the predictor that equals the add-one unigram model."""
+        smoothed = counts + 1
+        smoothed[OTHER] = _other_mass(smoothed_tokens, counts)
+        return cls(words, counts, MaxEnt.unigram(smoothed, table_bits))
+
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Return the symbols of the texts end to end, how many each text has, and the words that are `OTHER`."""
         distinct, codes, lengths = lowered_words(texts)
@@ -86,6 +98,27 @@ class LanguageModel:
         """Return the number of tokens after adding one to every count, that of the unknown word included."""
         return self.tokens + self.distinct_tokens + 1
 
+    def save(self, path: str) -> None:
+        """Store the model as the tables `word_counts`, `symbols` and `weights`."""
+        spark, maxent = self.word_counts.sparkSession, self.predictor.maxent
+        symbols = {"word": [END_WORD, None, *self.predictor.words.to_pylist()], "n": self.predictor.counts}
+        weights = {"weights": as_lists(maxent.weights.ravel(), [FAN_OUT] * len(maxent.visits)), "visits": maxent.visits}
+        write_table(self.word_counts, f"{path}/word_counts")
+        for name, table in (("symbols", pa.table(symbols)), ("weights", pa.table(weights))):
+            write_table(spark.createDataFrame(table.append_column("place", [np.arange(len(table))])), f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a stored model."""
+        word_counts, *bounded = (spark.read.parquet(f"{path}/{name}") for name in ("word_counts", "symbols", "weights"))
+        symbols, weights = (table.toArrow().sort_by("place") for table in bounded)
+        tokens, distinct_tokens = word_counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+        words, counts = symbols["word"][OTHER + 1 :].combine_chunks(), symbols["n"].to_numpy()
+        predictor = Predictor.untrained(words, counts, tokens + distinct_tokens + 1, len(weights).bit_length() - 1)
+        predictor.maxent.weights.flat = weights["weights"].combine_chunks().flatten().to_numpy()
+        predictor.maxent.visits[:] = weights["visits"].to_numpy()
+        return cls(predictor, word_counts, tokens, distinct_tokens)
+
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count all tokens of the documents, then fit the weights on all of them by distributed gradient updates.
@@ -96,16 +129,18 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     partial = texts.mapInArrow(_count_words, "word string, n bigint")
     word_counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     is_end = F.col("word") == END_WORD
-    totals = F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))
-    tokens, distinct_tokens, ends = word_counts.agg(*map(F.zeroifnull, totals)).first()
-
-    # Words seen once stay outside the vocabulary, so that even a small corpus teaches where rare words occur.
-    repeated = word_counts.where(~is_end & (F.col("n") > 1))
-    vocabulary = repeated.orderBy(F.desc("n"), "word").limit(settings.vocabulary).toArrow()
-    counts = np.concatenate([[ends, 0], vocabulary["n"].to_numpy()])
-    smoothed = counts + 1
-    smoothed[OTHER] = _other_mass(tokens + distinct_tokens + 1, counts)
-    predictor = Predictor(vocabulary["word"].combine_chunks(), counts, MaxEnt.unigram(smoothed, settings.table_bits))
+    totals = F.sum("n").alias("tokens"), F.count("*").alias("distinct"), F.max(F.when(is_end, F.col("n"))).alias("ends")
+    octaves = sorted(word_counts.groupBy(F.length(F.bin("n")).alias("bits")).agg(*totals).collect(), reverse=True)
+    tokens, distinct_tokens, ends = (sum(row[name] or 0 for row in octaves) for name in ("tokens", "distinct", "ends"))
+
+    # Only the octaves of counts that reach into the vocabulary are ranked. Words seen once always
+    # stay outside it, so that even a small corpus teaches where rare words occur.
+    reached = zip(octaves, accumulate(row["distinct"] for row in octaves))
+    least_bits = next((row["bits"] for row, so_far in reached if so_far > settings.vocabulary), 1)
+    frequent = word_counts.where(~is_end & (F.col("n") >= max(2 ** (least_bits - 1), 2)))
+    vocabulary = frequent.orderBy(F.desc("n"), "word").limit(settings.vocabulary).toArrow()
+    words, counts = vocabulary["word"].combine_chunks(), np.concatenate([[ends, 0], vocabulary["n"].to_numpy()])
+    predictor = Predictor.untrained(words, counts, tokens + distinct_tokens + 1, settings.table_bits)
     for epoch in range(settings.epochs):
         for part in range(settings.merges):
             _update(predictor, texts.where(bucket(F.lit(settings.merges), F.lit(epoch), "text") == part))
@@ -164,19 +199,17 @@ def _update(predictor: Predictor, texts: DataFrame) -> None:
     shared, maxent = Shared(texts.sparkSession, predictor), predictor.maxent
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, start = shared.load(), shared.load().maxent
+        start, own = shared.value.maxent, deepcopy(shared.value.maxent)
         for batch in batches:
             for piece in pieces(batch["text"]):
-                own.maxent.learn(own.symbols(piece)[0])
-        changes, visits = own.maxent.weights - start.weights, own.maxent.visits - start.visits
+                own.learn(shared.value.symbols(piece)[0])
+        changes, visits = own.weights - start.weights, own.visits - start.visits
         for first in np.unique(np.flatnonzero(visits) // ROWS_PER_BLOCK) * ROWS_PER_BLOCK:
             yield _pack(first, changes[first:][:ROWS_PER_BLOCK], visits[first:][:ROWS_PER_BLOCK])
 
-    earlier_visits = Shared(texts.sparkSession, maxent.visits)
-
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = key[0].as_py()
-        earlier = earlier_visits.load()[first:][:ROWS_PER_BLOCK]
+        earlier = shared.value.maxent.visits[first:][:ROWS_PER_BLOCK]
         pull, added = 0.0, 0.0
         for batch in batches:
             for _, changes, visits in _unpack(batch):
@@ -184,8 +217,9 @@ def _update(predictor: Predictor, texts: DataFrame) -> None:
         yield _pack(first, pull / (earlier + added)[:, None], added)
 
     blocks = "first bigint, changes binary, visits binary"
-    merged = texts.mapInArrow(learn, blocks).groupBy("first").applyInArrow(merge, blocks)
-    for first, changes, visits in _unpack(merged.toArrow()):
+    with closing(shared):
+        merged = texts.mapInArrow(learn, blocks).groupBy("first").applyInArrow(merge, blocks).toArrow()
+    for first, changes, visits in _unpack(merged):
         maxent.weights[first:][:ROWS_PER_BLOCK] += changes
         maxent.visits[first:][:ROWS_PER_BLOCK] += visits
 

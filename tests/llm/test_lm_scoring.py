@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cowatch.llm import maxent, queries
-from cowatch.llm.lm_scoring import Settings, score_documents, train_language_model
+from cowatch.llm.lm_scoring import LanguageModel, Settings, score_documents, train_language_model
 from cowatch.llm.maxent import END, MaxEnt
 from tests.llm.corpus import ODD_ROWS, documents, lowered_words, sample_rows
 from tests.support import assert_rows, tuples
@@ -63,6 +63,15 @@ def test_odd_rows_get_exact_base_scores_which_an_untrained_model_equals(spark):
     assert_rows(scores.select("score"), scores.select("base_score"), rel=1e-6)
 
 
+def test_the_vocabulary_is_the_most_frequent_words_and_a_stored_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [(at, " ".join(f"w{word}" for word in range(at))) for at in range(100)])
+    model = train_language_model(docs, Settings(vocabulary=50, table_bits=12))
+    assert model.predictor.words.to_pylist() == [f"w{word}" for word in range(50)]
+    model.save(str(tmp_path / "model"))
+    stored = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert_rows(score_documents(docs, stored), score_documents(docs, model))
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     scores = score_documents(documents(spark, [(1, "two words")]), train_language_model(documents(spark, [])))
     assert_rows(scores.select(BASE), [(1, 3, 0, 0.0)])

@@ -52,7 +52,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
 
     `size` counts words, `target` is that of the row's source, and `taken` is `copies` times `size`.
     Every document is taken once per whole epoch of its source. For the last fraction of an epoch,
-    documents are taken in a seeded order, so a source misses its target by at most half a document.
+    documents are taken in a seeded order while they fit, and then the one that best fills the gap. So
+    a source misses its target by at most half a document, and usually by a few words.
 
     `weights` is (source, weight). Null is a source like any other; repeated weights add up, and a
     source with no positive weight, or no words, is left out. Repeated rows are taken together.
@@ -80,7 +81,7 @@ def _with_copies(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFra
         sizes = materialize(docs.select(_stratum(), draw, match_count("text", WORD).alias("size")))
         plan = keep(_plan_sources(sizes, weights, budget))
     planned = lookup(docs.select(F.struct("*").alias("row"), _stratum(), draw), plan, "stratum")
-    once_more = (F.col("draw") < F.col("last_draw")) | ((F.col("draw") == F.col("last_draw")) & F.col("fits"))
+    once_more = (F.col("draw") < F.col("last_draw")) | (F.col("draw") == F.col("filler"))
     return planned.withColumn("copies", F.col("epochs") + F.when(once_more, 1).otherwise(0))
 
 
@@ -91,4 +92,7 @@ def _plan_sources(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataF
     sources = fill_targets(materialize(sources.fillna({"weight": 0.0})), budget)
     sources = sources.withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int"))
     quotas = sources.select("stratum", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("quota"))
-    return sources.join(last_draws(sizes, quotas), "stratum", "left")
+    untaken = lookup(sizes, materialize(last_draws(sizes, quotas)), "stratum").where("draw >= last_draw")
+    miss = F.abs(F.col("size") - F.col("gap"))
+    filler = F.when(F.min(miss) <= F.min("gap"), F.min_by("draw", F.struct(miss, "draw")))
+    return sources.join(untaken.groupBy("stratum", "last_draw").agg(filler.alias("filler")), "stratum", "left")

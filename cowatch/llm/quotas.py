@@ -13,16 +13,14 @@ def last_draws(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     """Find where each stratum reaches its quota when its rows are taken in the order of their draws.
 
     `rows` is a materialized (stratum, draw, size) with 64-bit hashes as draws, and `quotas` is
-    (stratum, quota), with no quota above its stratum's size. The result is (stratum, last_draw, fits)
-    for each positive quota; `fits` tells that the total is nearer the quota with the last draw than
-    without it. Sizes are first summed by the leading bits of the draws, so only one such slot per
-    stratum is ever put in order.
+    (stratum, quota), with no quota above its stratum's size. The result is (stratum, last_draw, gap)
+    for each positive quota, `gap` being what the rows before the last draw leave open. Sizes are first
+    summed by the leading bits of the draws, so only one such slot per stratum is ever put in order.
     """
     slotted = rows.withColumn("slot", F.shiftright("draw", 64 - SLOT_BITS))
     slots = materialize(_reaching(lookup(slotted, quotas, "stratum", "inner"), "slot").drop("size"))
     draws = _reaching(lookup(slotted, slots, ["stratum", "slot"], "inner"), "draw")
-    fits = 2 * F.col("quota") >= F.col("size")
-    return draws.select("stratum", F.col("draw").alias("last_draw"), fits.alias("fits"))
+    return draws.select("stratum", F.col("draw").alias("last_draw"), F.col("quota").alias("gap"))
 
 
 def _reaching(rows: DataFrame, step: str) -> DataFrame:

@@ -85,7 +85,7 @@ class Similarity:
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each `text` of their `doc_id` to materialized rows, shuffling hardly any other document."""
     wanted, _ = split_by_ids(docs.select("doc_id", "text").dropna(), rows)
-    return rows.join(wanted.repartition("doc_id").distinct(), "doc_id")
+    return lookup(rows, wanted.distinct(), "doc_id", "inner")
 
 
 def confirmed_links(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -57,12 +57,13 @@ def _pages(docs: DataFrame, least_words: int) -> DataFrame:
     """Return (page, lines): each text's lines with a word as (number, hash, key), in overlapping pages."""
 
     def measured(line: Column, number: Column) -> Column:
-        words = F.size(F.split(line, GAP, least_words))
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")))
+        words = F.size(F.split(line, GAP, least_words)).alias("words")
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words))
 
     def lengthened(run: Column, line: Column) -> Column:
         longer = run.withField("hash", F.xxhash64(run["hash"], line["hash"]))
-        return F.when(run["words"] >= least_words, run).otherwise(longer.withField("words", run["words"] + line["words"]))
+        longer = longer.withField("words", run["words"] + line["words"])
+        return F.when(run["words"] >= least_words, run).otherwise(longer)
 
     def keyed(lines: Column) -> Column:
         def with_key(line: Column, at: Column) -> Column:

@@ -1,37 +1,23 @@
-"""The corpus operators applied to the `documents` table of a data folder."""
-
-import os
+"""The corpus operators applied to the `documents` and `conversations` of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.llm import byte_bpe
+from cowatch.llm.chat import prefix_examples
+from cowatch.llm.imatch import build_lexicon, fingerprints
 from cowatch.llm.language_id import identify_language, train_languages
 from cowatch.llm.line_dedup import dedup_lines
 from cowatch.llm.lm_scoring import score_documents, train_language_model
 from cowatch.llm.mixing import cyclic_weights, plan_mix
 from cowatch.llm.near_dedup import near_duplicates
-from cowatch.llm.quality import BASE_POLICY, apply_policy, rule_ledger
+from cowatch.llm.quality import BASE_POLICY, ablations, apply_policy, rule_ledger
+from cowatch.llm.tables import BYTE_RANKS, PIECE_MODEL, load_conversations, load_documents, tokenizer_file
 from cowatch.llm.token_counts import count_tokens
-from cowatch.sources.tables import read_table, table_path
 
-DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
-CONVERSATIONS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """Return the path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def load_documents(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
-    """Read `doc_id`, `text` and the named further columns of a data folder's documents."""
-    columns = {name: DOCUMENTS[name] for name in ("doc_id", "text", *further)}
-    return read_table(spark, table_path(data_dir, "documents"), columns)
-
-
 def _held_out(folds: int) -> Column:
     """Mark one in `folds` documents, by a checksum of the id that any other tool can repeat."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
@@ -52,11 +38,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return one training example for each assistant turn, with all turns before it as context."""
+    return prefix_examples(load_conversations(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its group of near duplicates, and say whether it is the one to keep."""
     return near_duplicates(load_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document an I-Match fingerprint over the corpus's own lexicon."""
+    docs = load_documents(spark, data_dir)
+    return fingerprints(docs, build_lexicon(docs))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document without the blocks of lines that an earlier one holds."""
     return dedup_lines(load_documents(spark, data_dir))
@@ -69,6 +66,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop("text", *leading).columns)
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each quality rule how many documents and words it alone costs."""
+    return ablations(rule_ledger(load_documents(spark, data_dir)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of one and a half times the corpus."""
     docs = load_documents(spark, data_dir, "source")

@@ -8,7 +8,7 @@ from operator import itemgetter
 from pyspark.sql import functions as F
 
 from cowatch.llm import chat
-from cowatch.llm.queries import CONVERSATIONS
+from cowatch.llm.tables import CONVERSATIONS
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 from tests.support import assert_rows, frame, initial_plan
 
@@ -19,7 +19,7 @@ def audited(rows: list[tuple]) -> list[tuple]:
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    ordered = sorted((str(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows)
+    ordered = sorted((str(conv), at is None, at or 0, role or "", text or "", conv) for conv, at, role, text in rows)
     result = []
     for conv_id, own in groupby(ordered, itemgetter(-1)):
         turns = [row[3:5] for row in own]

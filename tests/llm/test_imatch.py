@@ -40,7 +40,7 @@ def test_the_lexicon_is_the_band_of_document_frequencies(spark):
 
 def test_order_case_stop_words_and_typos_are_ignored_but_unknown_texts_differ(spark, lexicon):
     text = CORPUS[0][1]
-    texts = [text, ", ".join(reversed(text.upper().split())), f"{text} the the tpyo", "unheard of", "also new", "", None]
+    texts = [text, ", ".join(reversed(text.upper().split())), f"{text} the the tpyo", "unheard of", "new", "", None]
     printed = [row[-1] for row in tuples(fingerprints(documents(spark, list(enumerate(texts))), lexicon))]
     assert [printed.index(each) for each in printed] == [0, 0, 0, 3, 4, 5, 5]
 

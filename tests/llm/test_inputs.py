@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cowatch.llm import byte_bpe, chat, id_filter, imatch, language_id, line_dedup, lm_scoring, mixing, quality
 from cowatch.llm.near_dedup import near_duplicates
-from cowatch.llm.queries import BYTE_RANKS, DOCUMENTS, PIECE_MODEL, tokenizer_file
+from cowatch.llm.tables import BYTE_RANKS, DOCUMENTS, PIECE_MODEL, tokenizer_file
 from cowatch.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame, tuples

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cowatch.llm import ppm, queries
+from cowatch.llm import ppm, queries, tables
 from cowatch.llm.language_id import identify_language, train_languages
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_rows, frame, tuples
@@ -60,7 +60,7 @@ def test_held_out_documents_get_their_language(spark, sample):
 
 
 def test_a_tiny_sample_still_learns_every_language(spark, sample):
-    docs = queries.load_documents(spark, sample, "lang")
+    docs = tables.load_documents(spark, sample, "lang")
     assert list(train_languages(docs, sample_bytes=4).trees) == ["de", "en", "es", "fr"]
 
 
@@ -68,7 +68,7 @@ def test_odd_rows_and_ties(spark):
     twins = [("b", "same text"), ("a", "same text"), ("a", "same text"), (None, "no label"), ("c", None), ("d", "12")]
     rows = [*ODD_ROWS, (90, "123 #! 🙂")]
     judged = identify_language(documents(spark, rows), train_languages(frame(spark, LABELLED, twins)))
-    expected = [(doc_id, "a", 0.5) if any(map(str.isalpha, text or "")) else (doc_id, "und", 0) for doc_id, text in rows]
+    expected = [(key, "a", 0.5) if any(map(str.isalpha, text or "")) else (key, "und", 0) for key, text in rows]
     assert_rows(judged.select("doc_id", "lang_pred", "score"), expected)
 
 

@@ -87,7 +87,12 @@ def test_drifting_copies_and_shared_passages_across_tiles(spark, monkeypatch):
 
 def test_work_stays_linear_when_copies_and_a_passage_each_hold_a_third_of_the_rows(spark, monkeypatch):
     seats, with_texts, draw = [], similarity.with_texts, random.Random(2)
-    monkeypatch.setattr(similarity, "with_texts", lambda rows, docs: seats.append(rows.count()) or with_texts(rows, docs))
+
+    def counted(rows, docs):
+        seats.append(rows.count())
+        return with_texts(rows, docs)
+
+    monkeypatch.setattr(similarity, "with_texts", counted)
     near_copies = [edited(prose(1, 150), 1, draw) for _ in range(3_000)]
     sharing = [f"{prose(2, 70)} {prose(100 + at, 20)}" for at in range(3_000)]
     groups = near_duplicates(documents(spark, list(enumerate([prose(3, 50)] * 3_000 + near_copies + sharing))))

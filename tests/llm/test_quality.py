@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from cowatch.llm import quality, queries
+from cowatch.llm import quality, queries, tables
 from cowatch.llm.quality import BASE_POLICY, PROSE_POLICY, RULES, Policy, rule_ledger, rule_mask
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words
 from tests.support import assert_rows, initial_plan, tuples
@@ -71,7 +71,8 @@ def test_ablations_of_a_stored_ledger_equal_applying_the_changed_policy(spark, t
         for rule in RULES:
             before, after = rule_mask(*policy.rules), rule_mask(*set(policy.rules) ^ {rule})
             changed = [size for bits, size in rows if bool(bits & before) != bool(bits & after)]
-            failing, kept = sum(bits & rule_mask(rule) > 0 for bits, _ in rows), sum(not bits & after for bits, _ in rows)
+            failing = sum(bits & rule_mask(rule) > 0 for bits, _ in rows)
+            kept = sum(not bits & after for bits, _ in rows)
             expected.append((rule, rule in policy.rules, failing, len(changed), sum(changed), kept))
         assert_rows(quality.ablations(ledger, policy), expected)
     rejected = quality.apply_policy(ledger, Policy("quiet-1", ("shouting",))).where("NOT kept")
@@ -79,6 +80,6 @@ def test_ablations_of_a_stored_ledger_equal_applying_the_changed_policy(spark, t
 
 
 def test_filtering_measures_a_text_once_without_python_or_a_shuffle(spark, sample):
-    plan = initial_plan(quality.drop_rejected(queries.load_documents(spark, sample)))
+    plan = initial_plan(quality.drop_rejected(tables.load_documents(spark, sample)))
     assert plan.count("Generate") == 1 and not any(node in plan for node in ("Exchange", "Python", "Arrow"))
     assert "regexp" not in plan.partition("Generate")[0]

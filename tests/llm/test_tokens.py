@@ -9,7 +9,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cowatch.llm import byte_bpe, queries, token_counts
+from cowatch.llm import byte_bpe, queries, tables, token_counts
 from cowatch.llm.token_counts import PieceCounter, count_merges, count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_rows, frame, initial_plan
@@ -19,12 +19,12 @@ AWKWARD = st.text("the an\n\t'sré▁1.,漢🙂 \x85\x1c", max_size=60) | st.te
 
 @pytest.fixture(scope="module")
 def model_path():
-    return queries.tokenizer_file(queries.PIECE_MODEL)
+    return tables.tokenizer_file(tables.PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
 def ranks_path():
-    return queries.tokenizer_file(queries.BYTE_RANKS)
+    return tables.tokenizer_file(tables.BYTE_RANKS)
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +106,7 @@ def test_checksums_of_the_sample(spark, sample, codec):
     def digest(data) -> str:
         return hashlib.sha256(data).hexdigest()
 
-    coded = [(doc_id, np.array(codec.splitting.encode_ordinary(text), "<u4"), text) for doc_id, text in sample_rows(sample)]
+    encode = codec.splitting.encode_ordinary
+    coded = [(doc_id, np.array(encode(text), "<u4"), text) for doc_id, text in sample_rows(sample)]
     expected = [(doc_id, len(ids), digest(ids), digest(text.encode())) for doc_id, ids, text in coded]
     assert_rows(queries.byte_bpe_round_trip(spark, sample), expected)

@@ -93,13 +93,15 @@ class MaxEnt:
 
     def learn(self, symbols: np.ndarray) -> None:
         """Climb the gradient of the log-likelihood of whole texts, one small batch at a time."""
+        # Unpickled arrays have dtype objects of their own, on which `np.add.at` is ten times slower.
+        weights, visits = self.weights.view(np.float32), self.visits.view(np.float64)
         for step in self._steps(symbols):
             gradient = -step.chances
             gradient.ravel()[step.taken] += 1
-            np.add.at(self.visits, step.rows.ravel(), 1.0)
-            rates = (RATE / self.visits[step.rows]).astype(np.float32)
+            np.add.at(visits, step.rows.ravel(), 1.0)
+            rates = (RATE / visits[step.rows]).astype(np.float32)
             for place, slope in enumerate(gradient.T.copy()):
-                np.add.at(self.weights[:, place], step.rows.ravel(), (rates * slope).ravel())
+                np.add.at(weights[:, place], step.rows.ravel(), (rates * slope).ravel())
 
     def _steps(self, symbols: np.ndarray) -> Iterator[Step]:
         padded = np.pad(symbols, (REACH, 0), constant_values=END)

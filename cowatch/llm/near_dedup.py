@@ -73,6 +73,10 @@ def _of_centre(column: str) -> Column:
     return F.min_by(column, F.struct(-F.col("meetings"), "doc_id"))
 
 
+def _spans_components() -> Column:
+    return F.min("label") < F.max("label")
+
+
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Return (doc_id, n_shingles, bucket, size, meetings) for the buckets that hold more than one set."""
     banded = distinct.select("doc_id", "n_shingles", F.explode(similarity.bands("registers")).alias("bucket"))
@@ -102,35 +106,46 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Return the members of the buckets that span components, unless the centre's one partner was all there was."""
     labelled = materialize(_labelled(members.where(F.col("size") > 2), components))
     buckets = labelled.groupBy("bucket").agg(
-        _of_centre("label").alias("centre_label"), (F.min("label") < F.max("label")).alias("is_mixed")
+        _of_centre("label").alias("centre_label"), _spans_components().alias("is_mixed")
     )
     return materialize(lookup(labelled, buckets.where("is_mixed"), "bucket", "inner"))
 
 
 def _across_components(unsettled: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each bucket as a group of the members that could still gain a link.
+    """Return, in groups by bucket, the members that could still gain a link.
 
-    Only members outside the centre's component are probes, so that component is never compared with itself.
+    Only members outside the centre's component are probes, so that component is never compared with
+    itself. The smaller set of a linked pair is *strong*: it shares enough to be linked with one of its
+    own size. So a bucket makes two groups, and two weak sets never meet.
     """
     size, common = F.col("n_shingles"), F.col("most_common")
-    bounded = unsettled.join(_foreign_shingles(unsettled, docs, similarity), ["doc_id", "n_shingles"])
-    bounded = materialize(bounded.where(similarity.is_reached(common, size, common)))
-    smallest = bounded.groupBy("bucket").agg(
-        F.min(size).alias("smallest"), (F.min("label") < F.max("label")).alias("is_open")
-    )
+    bounded = materialize(unsettled.join(_overlap_bounds(unsettled, docs, similarity), ["doc_id", "n_shingles"]))
+    smallest = bounded.groupBy("bucket").agg(F.min(size).alias("smallest"), _spans_components().alias("is_open"))
     hopeful = lookup(bounded, smallest.where("is_open"), "bucket", "inner")
     hopeful = hopeful.where(similarity.is_reached(common, size, F.greatest("smallest", common)))
-    sides = F.when(F.col("label") == F.col("centre_label"), F.lit([False])).otherwise(F.lit([False, True]))
-    return materialize(_as_candidates(hopeful.select("bucket", F.explode(sides), "doc_id", "label", size, common)))
+    strong, outside = similarity.is_reached(common, size, size), F.col("label") != F.col("centre_label")
+    roles = {(0, True): outside, (0, False): strong, (1, True): outside & strong, (1, False): ~outside & ~strong}
+    seats = [F.when(takes, F.struct(F.lit(part), F.lit(is_probe))) for (part, is_probe), takes in roles.items()]
+    seated = hopeful.select("*", F.inline(F.array_compact(F.array(seats))).alias("part", "is_probe"))
+    grouped = seated.select(F.xxhash64("bucket", "part"), "is_probe", "doc_id", "label", size, common)
+    return materialize(_as_candidates(grouped))
 
 
-def _foreign_shingles(unsettled: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return (doc_id, n_shingles, most_common): how many shingles of a set occur in other unsettled components."""
+def _overlap_bounds(unsettled: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return (doc_id, n_shingles, most_common) for the sets that could be linked to another unsettled component.
+
+    With a set of some size they can share only shingles that other components have, and that some set
+    of at most that size holds. `most_common` is the largest such number that would be enough.
+    """
     texts = with_texts(materialize(unsettled.select("doc_id", "label").distinct()), docs)
     shingles = map_texts(Similarity.shingles, Shared(docs.sparkSession, similarity), "array<bigint>")
     sets = materialize(texts.select("doc_id", "label", shingles.alias("set")))
     held = sets.select("doc_id", "label", F.size("set").cast("long").alias("n_shingles"), "set")
     held = held.withColumn("shingle", F.explode("set")).drop("set")
-    spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_foreign"))
-    foreign = lookup(held, spread.where("is_foreign"), "shingle", "left_semi")
-    return foreign.groupBy("doc_id", "n_shingles").agg(F.least(F.count("*"), F.col("n_shingles")).alias("most_common"))
+    spread = held.groupBy("shingle").agg(_spans_components().alias("is_foreign"), F.min("n_shingles").alias("smallest"))
+    foreign = lookup(held, spread.where("is_foreign"), "shingle", "inner").groupBy("doc_id", "n_shingles", "smallest")
+    size, common = F.col("n_shingles"), F.col("common")
+    so_far = F.sum("count").over(Window.partitionBy("doc_id", size).orderBy("smallest"))
+    by_size = foreign.count().withColumn("common", F.least(so_far, size))
+    enough = by_size.where(similarity.is_reached(common, size, F.greatest("smallest", common)))
+    return enough.groupBy("doc_id", size).agg(F.max(common).alias("most_common"))

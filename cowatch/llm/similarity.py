@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import bucket
-from cowatch.llm.batches import as_lists, flat_bytes
+from cowatch.llm.batches import as_lists, flat_bytes, offsets_of
 from cowatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, registers_of, shingle_sets
 from cowatch.llm.id_filter import split_by_ids
 from cowatch.operators.joins import every_bucket, lookup
@@ -18,8 +18,10 @@ from cowatch.runtime import materialize
 SKETCH = "struct<n_shingles: bigint, digest: binary, registers: binary>"
 # A candidate is checked unless its estimate lies this many standard errors below the threshold.
 STANDARD_ERRORS = 5
-# One side of a tile holds about this many shingles, or this many documents if they are short.
-TILE_SHINGLES, TILE_DOCUMENTS = 1 << 18, 64
+# One side of a tile holds at most about this many shingles. Within the two limits, it holds as many
+# documents as the smaller side of its group has, so that the larger side needn't be repeated.
+TILE_SHINGLES = 1 << 18
+LEAST_TILE_SIDE, MOST_TILE_SIDE = 64, 2048
 
 
 def _rows_of(registers: pa.Array) -> np.ndarray:
@@ -96,16 +98,19 @@ def confirmed_links(candidates: DataFrame, docs: DataFrame, similarity: Similari
     with one of another label. Large groups are cut into tiles of bounded size, and pairs exist only
     inside a tile's task.
     """
-    load = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS)), F.lit(1.0))
     is_probe = F.col("is_probe")
-    grid = candidates.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_probe, load))).alias("lanes"), F.ceil(F.sum(F.when(~is_probe, load))).alias("chunks")
-    )
+    smaller_side = F.least(F.count_if(is_probe), F.count_if(~is_probe))
+    side = F.least(F.greatest(smaller_side, F.lit(LEAST_TILE_SIDE)), F.lit(MOST_TILE_SIDE))
+
+    def cuts(on_side: Column) -> Column:
+        shingles = F.sum(F.when(on_side, F.least("n_shingles", F.lit(TILE_SHINGLES))))
+        return F.ceil(F.greatest(shingles / TILE_SHINGLES, F.count_if(on_side) / side))
 
     def by_side(for_probe: str, for_other: str) -> Column:
         return F.when(is_probe, F.col(for_probe)).otherwise(F.col(for_other))
 
-    dealt = lookup(candidates, grid.dropna(), "group", "inner").select(
+    grid = candidates.groupBy("group").agg(cuts(is_probe).alias("lanes"), cuts(~is_probe).alias("chunks"))
+    dealt = lookup(candidates, grid.where("lanes > 0 AND chunks > 0"), "group", "inner").select(
         *candidates.columns,
         bucket(by_side("lanes", "chunks"), "doc_id").alias("own"),
         every_bucket(by_side("chunks", "lanes")).alias("across"),
@@ -123,11 +128,17 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     for probe in np.flatnonzero(is_probe & (sizes > 0)):
         possible = similarity.is_reached(np.minimum(most_common, most_common[probe]), sizes, sizes[probe])
         others = np.flatnonzero(~is_probe & (sizes > 0) & (labels != labels[probe]) & possible)
-        for other in others[similarity.is_plausible(registers[others], registers[probe], sizes[others], sizes[probe])]:
-            if labels[other] == labels[probe]:
-                continue
-            common = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-            if similarity.is_reached(common, sizes[probe], sizes[other]):
-                links.append((ids[probe], ids[other]))
-                labels[labels == labels[other]] = labels[probe]
+        others = others[similarity.is_plausible(registers[others], registers[probe], sizes[others], sizes[probe])]
+        if len(others):
+            common = _common_shingles(sets[probe], [sets[other] for other in others])
+            linked = others[similarity.is_reached(common, sizes[others], sizes[probe])]
+            joined, first = np.unique(labels[linked], return_index=True)
+            links += [(ids[probe], ids[other]) for other in linked[first]]
+            labels[np.isin(labels, joined)] = labels[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+
+def _common_shingles(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    theirs = np.concatenate(others)
+    is_common = one.take(np.searchsorted(one, theirs), mode="clip") == theirs
+    return np.add.reduceat(is_common, offsets_of([len(each) for each in others])[:-1], dtype=np.int64)

@@ -75,11 +75,14 @@ def test_odd_rows_and_the_very_threshold(spark):
 
 
 def test_drifting_copies_and_shared_passages_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(similarity, "MOST_TILE_SIDE", 16)
     draw, texts = random.Random(1), [prose(1, 120)]
     for _ in range(250):
         texts.append(edited(draw.choice(texts[:40]), draw.randint(1, 5), draw))
     texts += [f"{prose(2, 80)} {prose(100 + at, draw.randint(8, 60))}" for at in range(150)]
+    for _ in range(400):
+        cut_copy = edited(prose(3, draw.choice([140, 140, 130, 115])), draw.randint(1, 8), draw)
+        texts.append(f"{prose(4, draw.choice([0, 0, 10]))} {cut_copy}")
     draw.shuffle(texts)
     rows = list(enumerate(texts))
     assert_rows(near_duplicates(documents(spark, rows)), by_all_pairs(rows))

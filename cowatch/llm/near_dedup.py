@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cowatch.llm.batches import Shared, map_texts
 from cowatch.llm.id_filter import split_by_ids
-from cowatch.llm.similarity import SKETCH, Similarity, confirmed_links, with_texts
+from cowatch.llm.similarity import SKETCH, Similarity, confirmed_links, spans_components, with_texts
 from cowatch.operators.connectivity import connected_components
 from cowatch.operators.joins import lookup
 from cowatch.operators.ordering import first_per_group
@@ -42,13 +42,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         members = _bucket_members(distinct, similarity)
         links = confirmed_links(_around_centres(members, distinct, similarity), docs, similarity)
         components = connected_components(links.union(copies))
+        labelled = _relabelled(sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("label")), components)
         unsettled = _unsettled(members, components)
         if not unsettled.isEmpty():
             links = confirmed_links(_across_components(unsettled, docs, similarity), docs, similarity)
-            if not links.isEmpty():
-                components = connected_components(links.union(components))
+            labelled = _relabelled(labelled, connected_components(links))
 
-        labelled = _labelled(sketches.select("doc_id", "n_shingles"), components)
         verdicts = labelled.withColumnRenamed("label", "component_id")
         return keep(verdicts.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -63,9 +62,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return untouched.union(first_per_group(kept, ["doc_id"], [F.desc("text")], 1).select("row.*"))
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows, components.toDF("doc_id", "label"), "doc_id")
-    return found.withColumn("label", F.coalesce("label", "doc_id"))
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = lookup(rows, components.toDF("label", "joined"), "label")
+    return found.withColumn("label", F.coalesce("joined", "label")).drop("joined")
 
 
 def _of_centre(column: str) -> Column:
@@ -73,10 +72,6 @@ def _of_centre(column: str) -> Column:
     return F.min_by(column, F.struct(-F.col("meetings"), "doc_id"))
 
 
-def _spans_components() -> Column:
-    return F.min("label") < F.max("label")
-
-
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Return (doc_id, n_shingles, bucket, size, meetings) for the buckets that hold more than one set."""
     banded = distinct.select("doc_id", "n_shingles", F.explode(similarity.bands("registers")).alias("bucket"))
@@ -88,9 +83,9 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 def _around_centres(members: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Return each centre as the probe of a group, with the members whose stored sketches come near its own."""
     centres = members.groupBy("bucket").agg(_of_centre("doc_id").alias("centre"))
-    pairs = lookup(members, centres, "bucket").select("centre", "doc_id").where("centre != doc_id").distinct()
+    pairs = lookup(members, centres, "bucket").select("centre", "doc_id").where("centre != doc_id")
     sketches = distinct.select("doc_id", "registers", "n_shingles")
-    pairs = lookup(pairs, sketches, "doc_id")
+    pairs = pairs.repartition("doc_id").distinct().join(sketches, "doc_id")
     pairs = lookup(pairs, sketches.toDF("centre", "centre_registers", "centre_shingles"), "centre")
     plausible = similarity.plausible("registers", "centre_registers", "n_shingles", "centre_shingles")
     seats = F.expr("stack(2, true, centre, centre_shingles, false, doc_id, n_shingles) AS (is_probe, id, n)")
@@ -104,9 +99,9 @@ def _as_candidates(rows: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Return the members of the buckets that span components, unless the centre's one partner was all there was."""
-    labelled = materialize(_labelled(members.where(F.col("size") > 2), components))
+    labelled = _relabelled(members.where(F.col("size") > 2).withColumn("label", F.col("doc_id")), components)
     buckets = labelled.groupBy("bucket").agg(
-        _of_centre("label").alias("centre_label"), _spans_components().alias("is_mixed")
+        _of_centre("label").alias("centre_label"), spans_components().alias("is_mixed")
     )
     return materialize(lookup(labelled, buckets.where("is_mixed"), "bucket", "inner"))
 
@@ -119,10 +114,7 @@ def _across_components(unsettled: DataFrame, docs: DataFrame, similarity: Simila
     own size. So a bucket makes two groups, and two weak sets never meet.
     """
     size, common = F.col("n_shingles"), F.col("most_common")
-    bounded = materialize(unsettled.join(_overlap_bounds(unsettled, docs, similarity), ["doc_id", "n_shingles"]))
-    smallest = bounded.groupBy("bucket").agg(F.min(size).alias("smallest"), _spans_components().alias("is_open"))
-    hopeful = lookup(bounded, smallest.where("is_open"), "bucket", "inner")
-    hopeful = hopeful.where(similarity.is_reached(common, size, F.greatest("smallest", common)))
+    hopeful = unsettled.join(_overlap_bounds(unsettled, docs, similarity), ["doc_id", "n_shingles"])
     strong, outside = similarity.is_reached(common, size, size), F.col("label") != F.col("centre_label")
     roles = {(0, True): outside, (0, False): strong, (1, True): outside & strong, (1, False): ~outside & ~strong}
     seats = [F.when(takes, F.struct(F.lit(part), F.lit(is_probe))) for (part, is_probe), takes in roles.items()]
@@ -137,12 +129,12 @@ def _overlap_bounds(unsettled: DataFrame, docs: DataFrame, similarity: Similarit
     With a set of some size they can share only shingles that other components have, and that some set
     of at most that size holds. `most_common` is the largest such number that would be enough.
     """
-    texts = with_texts(materialize(unsettled.select("doc_id", "label").distinct()), docs)
+    texts = with_texts(unsettled.select("doc_id", "label").distinct(), docs, unsettled)
     shingles = map_texts(Similarity.shingles, Shared(docs.sparkSession, similarity), "array<bigint>")
     sets = materialize(texts.select("doc_id", "label", shingles.alias("set")))
     held = sets.select("doc_id", "label", F.size("set").cast("long").alias("n_shingles"), "set")
     held = held.withColumn("shingle", F.explode("set")).drop("set")
-    spread = held.groupBy("shingle").agg(_spans_components().alias("is_foreign"), F.min("n_shingles").alias("smallest"))
+    spread = held.groupBy("shingle").agg(spans_components().alias("is_foreign"), F.min("n_shingles").alias("smallest"))
     foreign = lookup(held, spread.where("is_foreign"), "shingle", "inner").groupBy("doc_id", "n_shingles", "smallest")
     size, common = F.col("n_shingles"), F.col("common")
     so_far = F.sum("count").over(Window.partitionBy("doc_id", size).orderBy("smallest"))

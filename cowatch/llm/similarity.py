@@ -13,7 +13,6 @@ from cowatch.llm.batches import as_lists, flat_bytes, offsets_of
 from cowatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, registers_of, shingle_sets
 from cowatch.llm.id_filter import split_by_ids
 from cowatch.operators.joins import every_bucket, lookup
-from cowatch.runtime import materialize
 
 SKETCH = "struct<n_shingles: bigint, digest: binary, registers: binary>"
 # A candidate is checked unless its estimate lies this many standard errors below the threshold.
@@ -84,14 +83,19 @@ class Similarity:
         return estimated(one, other, one_size, other_size)
 
 
-def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each `text` of their `doc_id` to materialized rows, shuffling hardly any other document."""
-    wanted, _ = split_by_ids(docs.select("doc_id", "text").dropna(), rows)
+def with_texts(rows: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add each `text` of their `doc_id` to rows whose ids are among the materialized `ids`; no others are shuffled."""
+    wanted, _ = split_by_ids(docs.select("doc_id", "text").dropna(), ids)
     return lookup(rows, wanted.distinct(), "doc_id", "inner")
 
 
+def spans_components() -> Column:
+    """Aggregate rows to whether they have more than one `label`."""
+    return F.min("label") < F.max("label")
+
+
 def confirmed_links(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the probes of each group with its other rows, and return (a, b): enough links to join all that match.
+    """Compare the probes of each group with its other rows, and return enough links (a, b) between their labels.
 
     `candidates` is a materialized (group, is_probe, doc_id, label, n_shingles, most_common). Rows
     with the same label are known to be connected, and `most_common` bounds what a document shares
@@ -109,21 +113,28 @@ def confirmed_links(candidates: DataFrame, docs: DataFrame, similarity: Similari
     def by_side(for_probe: str, for_other: str) -> Column:
         return F.when(is_probe, F.col(for_probe)).otherwise(F.col(for_other))
 
-    grid = candidates.groupBy("group").agg(cuts(is_probe).alias("lanes"), cuts(~is_probe).alias("chunks"))
-    dealt = lookup(candidates, grid.where("lanes > 0 AND chunks > 0"), "group", "inner").select(
+    grid = candidates.groupBy("group").agg(
+        cuts(is_probe).alias("lanes"),
+        cuts(~is_probe).alias("chunks"),
+        spans_components().alias("is_open"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    placed = lookup(candidates, grid.where("is_open AND lanes > 0 AND chunks > 0"), "group", "inner")
+    common = F.col("most_common")
+    dealt = placed.where(similarity.is_reached(common, F.col("n_shingles"), F.greatest("smallest", common))).select(
         *candidates.columns,
         bucket(by_side("lanes", "chunks"), "doc_id").alias("own"),
         every_bucket(by_side("chunks", "lanes")).alias("across"),
     )
     seats = dealt.withColumns({"lane": by_side("own", "across"), "chunk": by_side("across", "own")})
-    tiles = with_texts(materialize(seats.drop("own", "across")), docs).groupBy("group", "lane", "chunk")
-    return materialize(tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "a bigint, b bigint"))
+    tiles = with_texts(seats.drop("own", "across"), docs, candidates).groupBy("group", "lane", "chunk")
+    return tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "a bigint, b bigint")
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
     registers, sizes = registers_of(sets), np.array([len(each) for each in sets])
-    ids, is_probe, most_common = (tile[name].to_numpy() for name in ("doc_id", "is_probe", "most_common"))
+    is_probe, most_common = tile["is_probe"].to_numpy(), tile["most_common"].to_numpy()
     labels, links = tile["label"].to_numpy().copy(), []
     for probe in np.flatnonzero(is_probe & (sizes > 0)):
         possible = similarity.is_reached(np.minimum(most_common, most_common[probe]), sizes, sizes[probe])
@@ -131,9 +142,8 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = others[similarity.is_plausible(registers[others], registers[probe], sizes[others], sizes[probe])]
         if len(others):
             common = _common_shingles(sets[probe], [sets[other] for other in others])
-            linked = others[similarity.is_reached(common, sizes[others], sizes[probe])]
-            joined, first = np.unique(labels[linked], return_index=True)
-            links += [(ids[probe], ids[other]) for other in linked[first]]
+            joined = np.unique(labels[others[similarity.is_reached(common, sizes[others], sizes[probe])]])
+            links += [(labels[probe], label) for label in joined]
             labels[np.isin(labels, joined)] = labels[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 

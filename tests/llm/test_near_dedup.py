@@ -91,9 +91,9 @@ def test_drifting_copies_and_shared_passages_across_tiles(spark, monkeypatch):
 def test_work_stays_linear_when_copies_and_a_passage_each_hold_a_third_of_the_rows(spark, monkeypatch):
     seats, with_texts, draw = [], similarity.with_texts, random.Random(2)
 
-    def counted(rows, docs):
+    def counted(rows, *sources):
         seats.append(rows.count())
-        return with_texts(rows, docs)
+        return with_texts(rows, *sources)
 
     monkeypatch.setattr(similarity, "with_texts", counted)
     near_copies = [edited(prose(1, 150), 1, draw) for _ in range(3_000)]

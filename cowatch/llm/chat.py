@@ -14,7 +14,7 @@ OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 MARKER_TAIL = r"(\\*(?:/?turn|says)>)"
 TRAINED_ROLE = "assistant"
 # The examples of a longer conversation are written by several tasks, this many by each.
-EXAMPLES_PER_TASK = 16
+EXAMPLES_PER_TASK = 64
 
 
 def escape(text: Column) -> Column:
@@ -36,6 +36,12 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     text is empty, and the rows without a `conv_id` form one conversation. A conversation is gathered
     into one row, which is about as large as its own last example.
     """
+    of_short, of_long = examples_by_length(turns, keep_unanswered)
+    return of_short.union(of_long)
+
+
+def examples_by_length(turns: DataFrame, keep_unanswered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Return the `prefix_examples` of short conversations, still partitioned by `conv_id`, and those of long ones."""
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("late"), "turn", role, text)))
     conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
@@ -48,14 +54,21 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         "conv_id",
         F.transform("turns", _render).alias("turns"),
         F.array_compact(F.transform("turns", example_size)).alias("sizes"),
-    )
-    first_of_share = F.explode(F.sequence(F.lit(1), F.greatest(F.size("sizes"), F.lit(1)), F.lit(EXAMPLES_PER_TASK)))
-    shares = rendered.withColumn("first", first_of_share).repartition("conv_id", "first")
-    examples = shares.withColumn("n_turns", F.explode(F.slice("sizes", "first", EXAMPLES_PER_TASK)))
+    ).withColumn("last_size", F.array_max("sizes"))
+    is_short = F.size("sizes") <= EXAMPLES_PER_TASK
+    firsts = F.sequence(F.lit(1), F.size("sizes"), F.lit(EXAMPLES_PER_TASK))
+    shares = F.explode(F.transform(firsts, lambda first: F.slice("sizes", first, EXAMPLES_PER_TASK)))
+    split = rendered.where(~is_short).withColumn("sizes", shares)
+    split = split.withColumn("turns", F.slice("turns", 1, F.array_max("sizes"))).repartition("conv_id", "sizes")
+    return _expand(rendered.where(is_short)), _expand(split)
+
+
+def _expand(rendered: DataFrame) -> DataFrame:
+    examples = rendered.withColumn("n_turns", F.explode("sizes"))
     examples = examples.select(
         "conv_id",
         "n_turns",
-        (F.col("n_turns") == F.element_at("sizes", -1)).alias("is_last"),
+        (F.col("n_turns") == F.col("last_size")).alias("is_last"),
         F.concat_ws("", F.slice("turns", 1, "n_turns")).alias("text"),
         _reply_length(F.col("turns")[F.col("n_turns") - 1]).alias("loss_length"),
     )

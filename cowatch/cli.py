@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cowatch.jobs import maintenance, nightly, publishing, stages, text_files, training
 from cowatch.plans import graphs, health, histories, learning, matrices, quality, similarity, users
-from cowatch.runtime import temporary_steps
+from cowatch.runtime import QUICK_PLANNING, temporary_steps
 from cowatch.sources.folders import require_absent
 from cowatch.sources.tables import SchemaError, write_table
 from cowatch.streaming import ingest, serving, state
@@ -105,6 +105,6 @@ def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | No
     parser = parser or build_parser()
     parsed = parser.parse_args(argv)
     try:
-        _run(SparkSession.builder.getOrCreate(), parsed)
+        _run(SparkSession.builder.config(map=QUICK_PLANNING).getOrCreate(), parsed)
     except (FileExistsError, FileNotFoundError, SchemaError, publishing.UnsoundScores) as refusal:
         parser.exit(1, f"cowatch: {refusal}\n")

@@ -90,7 +90,8 @@ class StoredMatrix:
         old, new = self.coverage, Coverage(first, last, *(self.coverage or ())[2:])
         rows = lookup(identified(log), self.listed("erased"), "user_id", "left_anti")
         rows = _renamed(rows, self.listed("replaced"), "item_id").withColumn("is_in", new.has_day())
-        if leavers is not None and (leaving := self._unlisted(users_of(leavers), "erased")):
+        leaving = None if leavers is None else self._unlisted(users_of(leavers), "erased")
+        if leaving is not None:
             new = new._replace(erased=self._store(self.listed("erased").union(leaving), "erased"))
             marked = lookup(rows, leaving.withColumn("leaves", F.lit(True)), "user_id")
             rows = marked.withColumn("is_in", F.col("is_in") & F.isnull("leaves"))

@@ -101,10 +101,11 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     """Return (user_id, items): each user's (item_id, rating) entries, sorted, repeats included.
 
     This is the one-row-per-user form that the profile files prescribe; nothing is computed from it.
-    Identical entries cross the shuffle as one entry and a count.
+    Identical entries cross the shuffle as one entry and a count. The users come in ranges, so
+    sorting them takes no further shuffle.
     """
     entry = F.struct("item_id", "rating").alias("entry")
     runs = identified(ratings).groupBy("user_id", entry).agg(F.count("*").cast("int").alias("copies"))
     ordered = F.sort_array(F.collect_list(F.struct("entry", "copies")))
     entries = F.flatten(F.transform(ordered, lambda run: F.array_repeat(run.entry, run.copies)))
-    return runs.groupBy("user_id").agg(entries.alias("items"))
+    return runs.repartitionByRange("user_id").groupBy("user_id").agg(entries.alias("items"))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cowatch.functions.numeric import bucket
-from cowatch.runtime import materialize, task_count
+from cowatch.runtime import materialize, planned_bytes, task_count
 
 # A key with more rows than this on either side of a many-to-many join is cut into tiles.
 TILE_SIDE = 1024
 # Hot keys are found by counting this share of the rows. It steers the split of the work, never a result.
 PROBED_SHARE = 1 / 32
+# A probe of up to this size is counted by one task, which saves its shuffles.
+SMALL_PROBE_BYTES = 2 << 20
 LEAST_TERMS_PER_TASK = 100_000
 
 Keys = str | Sequence[str]
@@ -64,7 +66,10 @@ def estimated_sizes(on: Keys, **sides: DataFrame) -> DataFrame:
     keys = key_names(on)
     probes = (_probe(rows.select(*keys, F.lit(at).alias("_side")), at) for at, rows in enumerate(sides.values()))
     sizes = ((F.count_if(F.col("_side") == at) / PROBED_SHARE).alias(name) for at, name in enumerate(sides))
-    return reduce(DataFrame.union, probes).groupBy(keys).agg(*sizes)
+    probed = reduce(DataFrame.union, probes)
+    if planned_bytes(probed) <= SMALL_PROBE_BYTES:
+        probed = probed.coalesce(1)
+    return probed.groupBy(keys).agg(*sizes)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,8 @@ LEAST_TERMS_TO_PRUNE = 200_000_000
 MARGINS = tuple(4 * 10**power for power in range(1, 9))
 # How far the first attempt looks for items without a term; each further one looks `PADDING_GROWTH` times as far.
 FIRST_PADDING, PADDING_GROWTH = 1_000, 16
+# This many rows of padding cost less than another attempt.
+CHEAP_PADDING_ROWS = 2_000_000
 # Room for rounding errors when a score is compared with a bound.
 BOUND_SAFETY = 1 + 1e-9
 
@@ -54,13 +56,14 @@ def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10)
     queue, reach = numbered(items.select("item_id"), ["item_id"], "place"), max(FIRST_PADDING, k)
     users = materialize(_with_needed_depth(users, rest, k))
     while True:
+        beyond_reach = users.where(F.col("depth") > reach).agg(F.zeroifnull(F.sum("depth"))).first()[0]
+        if beyond_reach <= CHEAP_PADDING_ROWS:
+            return reduce(DataFrame.unionByName, finished, rest.lists(k, False, queue_heads(users, queue)))
         zeros = queue_heads(users.withColumn("depth", F.least("depth", F.lit(reach))), queue)
-        lists = materialize(rest.lists(k, rounded=False, zeros=zeros))
+        lists = materialize(rest.lists(k, False, zeros))
         ends = lookup(lists.where(F.col("rank") == k), queue, "item_id")
         settled = ends.where((F.col("score") > 0) | ((F.col("score") == 0) & (F.col("place") <= reach)))
         users = materialize(users.where(F.col("depth") > reach).join(settled, "user_id", "left_anti"))
-        if users.isEmpty():
-            return reduce(DataFrame.unionByName, finished, lists)
         finished.append(lists.join(users, "user_id", "left_anti"))
         rest, reach = rest.for_users(users), reach * PADDING_GROWTH
 
@@ -70,8 +73,8 @@ def _with_needed_depth(users: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     lengths = group_sizes(scorer.weights, "col_item", "blocked").withColumnRenamed("col_item", "item_id")
     disliked = lookup(scorer.profiles.where(F.col("rating") < 0), lengths, "item_id", "inner")
     blocked = disliked.select("user_id", "blocked").union(scorer.seen.select("user_id", F.lit(1)))
-    blocked = blocked.groupBy("user_id").agg(F.sum("blocked").alias("blocked"))
-    return users.join(blocked, "user_id", "left").select("user_id", (F.zeroifnull("blocked") + k).alias("depth"))
+    parts = blocked.unionByName(users.select("user_id", F.lit(k).alias("listed")), allowMissingColumns=True)
+    return parts.groupBy("user_id").agg((F.zeroifnull(F.sum("blocked")) + F.max("listed")).alias("depth")).dropna()
 
 
 def prune(scorer: Scorer, k: int, rounded: bool) -> tuple[list[DataFrame], Scorer]:

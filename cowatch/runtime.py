@@ -17,6 +17,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark decides on a broadcast by file size. Compression and dictionaries can shrink a matrix a
 # thousandfold; without them, the size that Spark checks is what the rows take in memory.
 TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Jobs here consist of many short steps, and these settings cut what Spark spends on planning each.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 # A full task does this many times the least work that is worth a task.
 FULL_TASK = 20
 
@@ -118,6 +126,11 @@ def settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """Return the planner's estimate of a table's size, without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession, work: float, least_per_task: int) -> int:
     """Return how many tasks should share `work`, up to the session's shuffle width.
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cowatch.operators import heavy_users, hubs, joins, products, pruning, ranking, resident
+from cowatch.runtime import QUICK_PLANNING
 from tests import odd_tables
 from tests.support import sample_folder
 
@@ -14,12 +15,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.codegen.useIdInClassName", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
+        .config(map=QUICK_PLANNING)
         .config("spark.buffer.pageSize", "2m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
@@ -72,6 +69,7 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
     monkeypatch.setattr(joins, "LEAST_TERMS_PER_TASK", 1)
     monkeypatch.setattr(joins, "PROBED_SHARE", 0.9)
+    monkeypatch.setattr(joins, "SMALL_PROBE_BYTES", 0)
     monkeypatch.setattr(products, "MOST_TERMS_PER_ROW", 200)
     monkeypatch.setattr(products, "LONG_PROFILE", 8)
     monkeypatch.setattr(ranking, "STRETCH", 7)
@@ -81,4 +79,5 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(pruning, "LEAST_TERMS_TO_PRUNE", 0)
     monkeypatch.setattr(pruning, "MARGINS", (15,))
     monkeypatch.setattr(pruning, "FIRST_PADDING", 12)
+    monkeypatch.setattr(pruning, "CHEAP_PADDING_ROWS", 0)
     monkeypatch.setattr(hubs, "HUB_PARTNERS", 12)

@@ -138,6 +138,7 @@ def test_owners_who_dislike_a_blockbuster_are_not_padded_with_the_catalogue(spar
         padding.append(queue_heads(users, queue).count())
         return queue_heads(users, queue)
 
+    monkeypatch.setattr(pruning, "CHEAP_PADDING_ROWS", 10_000)
     monkeypatch.setattr(pruning, "queue_heads", counted_heads)
     assert_matches_sql(histories.recommend_for_histories(spark, folder), histories_sql.RECOMMEND_FOR_HISTORIES, folder)
     for_all, for_the_one_short_list = padding

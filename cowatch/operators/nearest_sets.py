@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from cowatch.functions.numeric import jaccard
 from cowatch.operators.events import as_sets
 from cowatch.operators.hubs import Hubs, shared_hubs
-from cowatch.operators.joins import lookup
+from cowatch.operators.joins import lookup, tiled_join
 from cowatch.operators.ordering import first_per_group
-from cowatch.operators.products import count_matches
 from cowatch.runtime import materialize
 
 # From the common members, the owner's size and the neighbour's size to a similarity, or null for no neighbour.
@@ -59,7 +58,8 @@ def _matches(seeking: DataFrame, offered: DataFrame, measure: Measure, ordinary:
     Entries carry their set's size and hubs, so the pairs need no join and are cut where they are summed.
     """
     theirs = offered.withColumnsRenamed({"owner": "neighbor", "size": "neighbor_size", "hubs": "neighbor_hubs"})
-    pairs = count_matches(seeking, theirs, "member")
+    met = tiled_join(seeking, theirs, "member").drop("member")
+    pairs = met.groupBy(met.columns).agg(F.count("*").alias("terms"))
     common = ordinary + shared_hubs("hubs", "neighbor_hubs")
     measured = {"common": common, "similarity": measure(common, F.col("size"), F.col("neighbor_size"))}
     return pairs.withColumns(measured).where(F.isnotnull("similarity"))

@@ -1,8 +1,8 @@
 """The sparse matrix product, which counting pairs and scoring items both come down to.
 
-A whole product is a tiled join and a grouped sum. For a top list that would shuffle and sort every
-sum only to throw most away. There, Spark shuffles the terms in arrays and brings those of one result
-row together; a task adds them up with Arrow and passes on only the contenders.
+Written as a join and a grouped sum, a product shuffles and hashes every single term, and a top
+list then sorts every sum. Here Spark joins and shuffles the terms in arrays, and brings those of
+one result row together. A task adds them up with Arrow and passes on only what is still needed.
 """
 
 from dataclasses import replace
@@ -49,10 +49,8 @@ class Product:
         With `best`, the caller promises to keep only that many cells per row, by `value`, or by
         `value` over `divisor` if `right` has that column. Cells that can't be among them may be left out.
         """
-        left = self._tiling.left
-        if best is None:
-            return self._sum_across_tasks(self._pieces(left, plus))
-        if (wide := self._wide_rows(plus)) is None:
+        left, wide = self._tiling.left, self._wide_rows(plus)
+        if wide is None:
             return self._sum_in_tasks(self._pieces(left, plus), best)
 
         def pieces(how: str) -> DataFrame:
@@ -78,7 +76,7 @@ class Product:
         as_piece |= {name: F.array(F.lit(None)) for name in self._column[1:]}
         return joined.unionByName(plus.withColumns(as_piece))
 
-    def _sum_in_tasks(self, pieces: DataFrame, best: int) -> DataFrame:
+    def _sum_in_tasks(self, pieces: DataFrame, best: int | None) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
         cell = pieces.select(
             self._row,
@@ -98,9 +96,9 @@ class Product:
 
 
 def count_matches(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Return each combination of the other columns of two materialized tables, with the keys it shares as `terms`."""
-    matched = tiled_join(left, right, on).drop(*key_names(on))
-    return matched.groupBy(matched.columns).agg(F.count("*").alias("terms"))
+    """Return the cells of the `Product` of two tables without values: `terms` counts the keys that two ids share."""
+    ones = (side.withColumn("value", F.lit(1).cast("bigint")) for side in (left, right))
+    return Product(*ones, on).cells().drop("value")
 
 
 def terms_of(pairs: DataFrame, profiles: DataFrame, cells: DataFrame) -> DataFrame:

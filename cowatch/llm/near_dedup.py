@@ -38,6 +38,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         distinct = materialize(distinct)
         originals = distinct.select("digest", F.col("doc_id").alias("original"))
         copies = lookup(linkable.select("doc_id", "digest"), originals, "digest").drop("digest")
+        copies = materialize(copies.where("doc_id != original"))
 
         members = _bucket_members(distinct, similarity)
         links = confirmed_links(_around_centres(members, distinct, similarity), docs, similarity)

@@ -44,16 +44,16 @@ def examples_by_length(turns: DataFrame, keep_unanswered: bool = False) -> tuple
     """Return the `prefix_examples` of short conversations, still partitioned by `conv_id`, and those of long ones."""
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("late"), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("said"))
 
     def example_size(turn: Column, at: Column) -> Column:
-        closes = F.lit(keep_unanswered) & (at + 1 == F.size("turns"))
+        closes = F.lit(keep_unanswered) & (at + 1 == F.size("said"))
         return F.when((turn["role"] == TRAINED_ROLE) | closes, at + 1)
 
     rendered = conversations.select(
         "conv_id",
-        F.transform("turns", _render).alias("turns"),
-        F.array_compact(F.transform("turns", example_size)).alias("sizes"),
+        F.transform("said", _render).alias("turns"),
+        F.array_compact(F.transform("said", example_size)).alias("sizes"),
     ).withColumn("last_size", F.array_max("sizes"))
     is_short = F.size("sizes") <= EXAMPLES_PER_TASK
     firsts = F.sequence(F.lit(1), F.size("sizes"), F.lit(EXAMPLES_PER_TASK))

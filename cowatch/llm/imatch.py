@@ -11,12 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.llm.text import matches, or_empty
+from cowatch.functions.numeric import unit_hash
+from cowatch.llm.text import let, matches, or_empty
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-SUBSET_SHARES = tuple(0.7**step for step in range(16))
+# Each subset is this much smaller than the one before, down to a thousandth of the lexicon.
+SUBSETS, THINNING = 32, 0.8
+# The first part of a fingerprint has 64 bits, and each further one this many hexadecimal digits.
+SUBSET_DIGITS = 8
 # Fewer lexicon terms say too little about a text, so the first part then hashes the text itself.
 LEAST_TERMS = 5
 # A lexicon with more terms is joined by a shuffle.
@@ -45,32 +49,49 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
     names = [f"key_{at}" for at in range(len(keys))]
     texts = docs.select(*keys, "text", F.xxhash64(or_empty("text"))).toDF(*names, "text", "text_hash")
     terms = texts.select(*names, "text_hash", F.posexplode_outer(_distinct_terms()).alias("at", "term"))
-    known = lexicon.select("term", F.hash("term").alias("code"))
+    known = lexicon.select("term", _code(seed).alias("code"))
     if lexicon.count() <= MOST_BROADCAST_TERMS:
         known = F.broadcast(known)
     found = lookup(terms.withColumn("term", F.xxhash64("term")), known, "term")
     found_or_first = found.where(F.col("code").isNotNull() | (F.zeroifnull("at") == 0))
     reduced = found_or_first.groupBy(*names, "text_hash").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
-    whole, *thinned = (_subset_hash(F.col("codes"), seed, at, share) for at, share in enumerate(SUBSET_SHARES))
-    whole = F.when(F.size("codes") >= LEAST_TERMS, whole).otherwise(F.hex("text_hash"))
+    whole = F.hex(F.when(F.size("codes") >= LEAST_TERMS, F.xxhash64("codes")).otherwise(F.col("text_hash")))
+    thinned = (_subset_hash(F.col("codes"), subset) for subset in range(1, SUBSETS))
     result = reduced.select(*names, F.size("codes"), F.concat_ws("-", whole, *thinned))
     return result.toDF(*keys, "n_terms", "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """Return the share of equal parts of two fingerprints, among the parts that either has."""
-    agreement = F.zip_with(F.split(one, "-"), F.split(other, "-"), lambda a, b: F.when(F.concat(a, b) != "", a == b))
-    return F.size(F.filter(agreement, lambda equal: equal)) / F.size(F.array_compact(agreement))
+    """Estimate the Jaccard index of two texts' lexicon terms from their fingerprints; 1 only for equal ones.
+
+    A subset is equal in both texts once it is thin enough to miss the terms in which they differ, and
+    empty once it misses all of their terms. So each equal part that isn't empty stands for one step of
+    `THINNING` from the number of all their terms down to that of the differing ones.
+    """
+    agreement = F.zip_with(F.split(one, "-"), F.split(other, "-"), lambda a, b: (a == b) & (a != ""))
+
+    def estimate(equal: Column) -> Column:
+        return F.when(equal[0], 1.0).otherwise(1 - F.pow(F.lit(THINNING), F.array_size(F.array_remove(equal, False))))
+
+    return let(agreement, estimate)
 
 
 def _distinct_terms() -> Column:
     return F.array_distinct(matches(F.lower("text"), TERM))
 
 
-def _subset_hash(codes: Column, seed: int, subset: int, share: float) -> Column:
-    """Hash the sorted codes that a random subset with this share of the lexicon holds; empty if it holds none."""
-    highest = int(share * 2**32) - 2**31 - 1
-    held = F.filter(codes, lambda code: F.hash(F.xxhash64(F.lit(seed), F.lit(subset)), code) <= highest)
-    of_nothing = F.hex(F.xxhash64(F.array().cast("array<int>")))
-    return F.replace(F.hex(F.xxhash64(held)), of_nothing)
+def _code(seed: int) -> Column:
+    """Return a lexicon term's hash with its lowest bits replaced: one per subset, set if that subset holds it."""
+    draws = (unit_hash("term", F.lit(seed), F.lit(subset)) for subset in range(SUBSETS))
+    bits = (F.when(draw < THINNING**subset, 1 << subset).otherwise(0) for subset, draw in enumerate(draws))
+    return sum(bits, F.col("term").bitwiseAND(-1 << SUBSETS))
+
+
+def _subset_hash(codes: Column, subset: int) -> Column:
+    """Hash those of the sorted codes that a subset holds; empty if it holds none."""
+
+    def digest(held: Column) -> Column:
+        return F.when(F.size(held) > 0, F.right(F.hex(F.xxhash64(held)), F.lit(SUBSET_DIGITS))).otherwise("")
+
+    return let(F.filter(codes, lambda code: code.bitwiseAND(1 << subset) > 0), digest)

@@ -57,6 +57,24 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert same == 1 and tiny > 0.6 and tiny > small > half > other and other < 0.01
 
 
+def test_likeness_estimates_the_jaccard_index_of_short_and_long_texts(spark):
+    whole_lexicon = frame(spark, "term string", [(term,) for term in TERMS]).select(F.xxhash64("term").alias("term"))
+    cases = [(size, percent) for size in (20, 200) for percent in (0, 30, 60, 90)]
+
+    def sides(size: int, percent: int, pair: int) -> list[list[str]]:
+        union, own = random.Random(pair).sample(TERMS, size), size * (100 - percent) // 200
+        return [union[own:], union[:-own]]
+
+    keys = ["size", "percent", "pair", "side"]
+    pairs = [(*case, pair) for case in cases for pair in range(100)]
+    rows = [(*pair, side, " ".join(terms)) for pair in pairs for side, terms in enumerate(sides(*pair))]
+    texts = frame(spark, "size int, percent int, pair int, side int, text string", rows)
+    alike = likeness(F.min("fingerprint"), F.max("fingerprint")).alias("alike")
+    estimates = fingerprints(texts, whole_lexicon, keys).groupBy(keys[:3]).agg(alike)
+    means = {(size, percent): mean for size, percent, mean in tuples(estimates.groupBy(keys[:2]).avg("alike"))}
+    assert means == pytest.approx({(size, percent): percent / 100 for size, percent in cases}, abs=0.08)
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lexicon, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     expected = tuples(fingerprints(documents(spark, CORPUS), lexicon))

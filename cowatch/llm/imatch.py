@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import unit_hash
-from cowatch.llm.text import let, matches, or_empty
+from cowatch.llm.text import let, lowered_terms, or_empty
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
 # Each subset is this much smaller than the one before, down to a thousandth of the lexicon.
 SUBSETS, THINNING = 32, 0.8
 # The first part of a fingerprint has 64 bits, and each further one this many hexadecimal digits.
@@ -78,7 +77,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def _distinct_terms() -> Column:
-    return F.array_distinct(matches(F.lower("text"), TERM))
+    return F.array_distinct(lowered_terms("text"))
 
 
 def _code(seed: int) -> Column:

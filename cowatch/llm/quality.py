@@ -3,14 +3,13 @@
 Policies and what-if questions then need only those bits, never the texts. All of it is built-in expressions.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.llm.text import WORD, let, match_count, matches, or_empty, with_fields
+from cowatch.llm.text import WORD, let, lowered_terms, match_count, matches, or_empty, with_fields
 
 WINDOW = 5
 
@@ -29,11 +28,13 @@ RULES = {
     "blocked_words": "n_blocked_words >= 2 AND 500 * n_blocked_words > n_words",
 }
 
-# Common English insults, the default for the rule on blocked words.
-INSULTS = (
-    *("asshole", "bastard", "bitch", "cretin", "disgusting", "dumbass", "idiot", "imbecile"),
-    *("jerk", "loser", "moron", "pathetic", "scum", "stupid", "worthless"),
-)
+# Common insults in English, French, German and Spanish: the default for the rule on blocked words.
+INSULTS = """
+    asshole bastard bitch cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum stupid worthless
+    abruti connard crétin débile dégoûtant enfoiré imbécile minable ordure pathétique salaud salope stupide
+    abschaum arschloch blödmann depp dummkopf erbärmlich mistkerl schwachkopf trottel versager vollidiot widerlich
+    asqueroso cabrón cretino escoria estúpido gilipollas idiota imbécil patético pendejo perdedor tonto
+""".split()
 
 
 def rule_mask(*rules: str) -> int:
@@ -70,7 +71,8 @@ PROSE_POLICY = Policy(
 def rule_ledger(docs: DataFrame, blocked_words: Sequence[str] = INSULTS) -> DataFrame:
     """Add the measurements that `RULES` name, and `failure_bits`, to every row. Nothing is shuffled.
 
-    Null and empty texts measure 0 throughout and fail only `too_short`.
+    Null and empty texts measure 0 throughout and fail only `too_short`. `blocked_words` are single
+    words, found in any case and with a plural s. They are looked up in a set, so a long list costs no more.
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -114,7 +116,7 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
 
 def _measures(text: Column, words: Column, lines: Column, blocked_words: Sequence[str]) -> Column:
     word_chars = F.length(F.concat_ws("", words))
-    blocked = rf"(?iu)\b(?:{'|'.join(map(re.escape, blocked_words))})s?\b"
+    blocked = [word.lower() + ending for word in blocked_words for ending in ("", "s")]
     measures = {
         "n_words": F.size(words),
         "word_chars": word_chars,
@@ -126,7 +128,7 @@ def _measures(text: Column, words: Column, lines: Column, blocked_words: Sequenc
         "n_capitals": match_count(text, r"\p{Lu}"),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 1).isin("-", "*", "•"))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
-        "n_blocked_words": match_count(text, blocked) if blocked_words else F.lit(0),
+        "n_blocked_words": F.size(F.filter(lowered_terms(text), lambda term: term.isin(blocked))),
     }
     return F.struct([value.cast("long").alias(name) for name, value in measures.items()])
 

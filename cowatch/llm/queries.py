@@ -14,6 +14,7 @@ from cowatch.llm.near_dedup import near_duplicates
 from cowatch.llm.quality import BASE_POLICY, ablations, apply_policy, rule_ledger
 from cowatch.llm.tables import BYTE_RANKS, PIECE_MODEL, load_conversations, load_documents, tokenizer_file
 from cowatch.llm.token_counts import count_tokens
+from cowatch.runtime import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -60,10 +61,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each document's measurements and failed rules, with the verdicts of the base and the prose policy."""
-    judged = apply_policy(rule_ledger(load_documents(spark, data_dir))).withColumn("base_failed", ~BASE_POLICY.keeps())
+    """Store each document's measurements and failed rules, and judge those by the base and the prose policy."""
+    ledger = materialize(rule_ledger(load_documents(spark, data_dir)).drop("text"))
+    judged = apply_policy(ledger).withColumn("base_failed", ~BASE_POLICY.keeps())
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*leading, *judged.drop("text", *leading).columns)
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
+TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -20,6 +21,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def lowered_terms(text: Column | str) -> Column:
+    """Return a text's runs of letters and digits in lower case. Unlike words, they hold no punctuation."""
+    return matches(F.lower(text), TERM)
+
+
 def match_count(text: Column | str, pattern: str) -> Column:
     """Return how often a pattern matches."""
     return F.size(matches(text, pattern)).cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cowatch.llm import imatch
 from cowatch.llm.imatch import build_lexicon, fingerprints, likeness
+from cowatch.llm.text import TERM
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_rows, frame, initial_plan, tuples
 
@@ -23,7 +24,7 @@ def lexicon(spark):
 
 
 def terms_of(text: str | None) -> set[str]:
-    return set(regex.findall(imatch.TERM, (text or "").lower()))
+    return set(regex.findall(TERM, (text or "").lower()))
 
 
 def test_the_lexicon_is_the_band_of_document_frequencies(spark):

@@ -61,6 +61,13 @@ def test_each_rule_sets_its_own_bit(spark):
     assert_rows(rule_ledger(documents(spark, rows)).select("doc_id", "failure_bits"), expected)
 
 
+def test_blocked_words_are_whole_words_in_any_case_and_language(spark):
+    texts = ["Du BLÖDMANN, du Trottel!", "¡Imbécil, estúpidos!", "espèce d'abruti", "idiotic scumble, éscum", None]
+    docs = documents(spark, list(enumerate(texts)))
+    for blocked, counts in ((quality.INSULTS, [2, 2, 1, 0, 0]), (["Du"], [2, 0, 0, 0, 0]), ([], [0] * 5)):
+        assert_rows(rule_ledger(docs, blocked).select("doc_id", "n_blocked_words"), list(enumerate(counts)))
+
+
 def test_ablations_of_a_stored_ledger_equal_applying_the_changed_policy(spark, tmp_path):
     texts = [*FAILING_ONLY.values(), CLEAN, CLEAN, "SHORT AND LOUD", None]
     rule_ledger(documents(spark, list(enumerate(texts)))).drop("text").write.parquet(str(tmp_path / "ledger"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize
 
+# One task merges the first rows of all others, if they are at most this many each.
+MOST_MERGED_ROWS = 50_000
+
 Order = Sequence[Column | str]
 
 
@@ -23,7 +26,9 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int,
 
 
 def first_rows(rows: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFrame:
-    """Keep the first `k` rows of the table and number them from 1. Each task sends only `k` rows."""
+    """Keep the first `k` rows of the table and number them from 1. Only a very large `k` takes a full sort."""
+    if k > MOST_MERGED_ROWS:
+        return numbered(rows, order, rank).where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
     position = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
     return rows.orderBy(*order).limit(k).coalesce(1).withColumn(rank, position)
 

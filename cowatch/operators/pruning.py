@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cowatch.operators.events import group_sizes, users_of
 from cowatch.operators.joins import estimated_sizes, lookup
-from cowatch.operators.ordering import first_per_group, numbered
+from cowatch.operators.ordering import first_per_group, first_rows
 from cowatch.operators.ranking import comparable, queue_heads, top_k_per_user
 from cowatch.operators.scoring import Scorer
 from cowatch.runtime import materialize
@@ -53,17 +53,18 @@ def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10)
     finished, rest = prune(scorer, k, rounded=False)
     for lists in finished:
         users = users.join(lists, "user_id", "left_anti")
-    queue, reach = numbered(items.select("item_id"), ["item_id"], "place"), max(FIRST_PADDING, k)
-    users = materialize(_with_needed_depth(users, rest, k))
+    users, depth, reach = materialize(_with_needed_depth(users, rest, k)), F.col("depth"), max(FIRST_PADDING, k)
     while True:
-        beyond_reach = users.where(F.col("depth") > reach).agg(F.zeroifnull(F.sum("depth"))).first()[0]
-        if beyond_reach <= CHEAP_PADDING_ROWS:
+        beyond_reach, deepest = users.where(depth > reach).agg(F.zeroifnull(F.sum(depth)), F.max(depth)).first()
+        is_last = beyond_reach <= CHEAP_PADDING_ROWS
+        queue = first_rows(items.select("item_id"), ["item_id"], deepest if is_last and deepest else reach, "place")
+        if is_last:
             return reduce(DataFrame.unionByName, finished, rest.lists(k, False, queue_heads(users, queue)))
-        zeros = queue_heads(users.withColumn("depth", F.least("depth", F.lit(reach))), queue)
+        zeros = queue_heads(users.withColumn("depth", F.least(depth, F.lit(reach))), queue)
         lists = materialize(rest.lists(k, False, zeros))
         ends = lookup(lists.where(F.col("rank") == k), queue, "item_id")
         settled = ends.where((F.col("score") > 0) | ((F.col("score") == 0) & (F.col("place") <= reach)))
-        users = materialize(users.where(F.col("depth") > reach).join(settled, "user_id", "left_anti"))
+        users = materialize(users.where(depth > reach).join(settled, "user_id", "left_anti"))
         finished.append(lists.join(users, "user_id", "left_anti"))
         rest, reach = rest.for_users(users), reach * PADDING_GROWTH
 

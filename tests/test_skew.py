@@ -9,7 +9,7 @@ from cowatch.models.likes import like_features
 from cowatch.operators import diversity, graph, hubs, joins, pruning, resident, scoring, user_lists
 from cowatch.operators.events import current_ratings, group_sizes, keep_last
 from cowatch.operators.joins import Tiling, lookup, tiled_join
-from cowatch.operators.ordering import first_per_group, numbered, numbered_per_group
+from cowatch.operators.ordering import first_per_group, first_rows, numbered, numbered_per_group
 from cowatch.operators.scoring import Scorer
 from cowatch.plans import histories, histories_sql, similarity, similarity_sql
 from cowatch.runtime import materialize
@@ -81,6 +81,15 @@ def test_numbering_spans_tasks(rows, configure):
     assert_rows(hot, [(n, -1, n // 3 + 1) for n in range(0, ROWS, 3)])
 
 
+def test_only_very_many_first_rows_take_a_full_sort(rows, monkeypatch):
+    monkeypatch.setattr("cowatch.operators.ordering.MOST_MERGED_ROWS", 100)
+    few, many = (first_rows(rows.select("id"), [F.desc("id")], k) for k in (100, 101))
+    assert "TakeOrdered" in initial_plan(few) and "TakeOrdered" not in initial_plan(many)
+    assert few.dtypes == many.dtypes
+    for ranked, k in ((few, 100), (many, 101)):
+        assert_rows(ranked, [(ROWS - rank, rank) for rank in range(1, k + 1)])
+
+
 def test_the_last_row_of_a_key_wins_even_with_a_null(spark):
     rows = frame(spark, "key bigint, seq bigint, value string", [(1, 2, None), (1, 1, "a"), (2, 5, "b"), (2, 5, "c")])
     assert_rows(keep_last(rows, ["key"], "seq"), [(1, 2, None), (2, 5, "c")])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cowatch.sources.tables import DATA_FOLDER, ddl, table_path
+from cowatch.sources.tables import ddl
 
 
 def sample_folder(scale: str) -> str:
@@ -26,8 +26,8 @@ def sample_folder(scale: str) -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return a DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in DATA_FOLDER:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

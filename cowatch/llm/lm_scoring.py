@@ -37,14 +37,16 @@ SUMS = "struct<n_tokens: bigint, log_counts: double, log_chances: double, other_
 class Settings:
     """Sizes that bound what is broadcast, and the course of the training.
 
-    The model has 2 ** `table_bits` rows of weights and at most `vocabulary` words. Each epoch reads
-    the corpus in `merges` parts, and the tasks' updates are merged after each.
+    The model has 2 ** `table_bits` rows of weights and at most `vocabulary` words of at most
+    `word_bytes` bytes. Longer words are counted and scored like rare ones, however frequent they are.
+    Each epoch reads the corpus in `merges` parts, and the tasks' updates are merged after each.
     """
 
     vocabulary: int = 1 << 17
     table_bits: int = 18
     epochs: int = 1
     merges: int = 2
+    word_bytes: int = 128
 
 
 @dataclass(frozen=True)
@@ -130,14 +132,16 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     word_counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     is_end = F.col("word") == END_WORD
     totals = F.sum("n").alias("tokens"), F.count("*").alias("distinct"), F.max(F.when(is_end, F.col("n"))).alias("ends")
-    octaves = sorted(word_counts.groupBy(F.length(F.bin("n")).alias("bits")).agg(*totals).collect(), reverse=True)
+    is_eligible = F.octet_length("word").between(1, settings.word_bytes)
+    by_octave = word_counts.groupBy(F.length(F.bin("n")).alias("bits"))
+    octaves = sorted(by_octave.agg(*totals, F.count_if(is_eligible).alias("eligible")).collect(), reverse=True)
     tokens, distinct_tokens, ends = (sum(row[name] or 0 for row in octaves) for name in ("tokens", "distinct", "ends"))
 
     # Only the octaves of counts that reach into the vocabulary are ranked. Words seen once always
     # stay outside it, so that even a small corpus teaches where rare words occur.
-    reached = zip(octaves, accumulate(row["distinct"] for row in octaves))
+    reached = zip(octaves, accumulate(row["eligible"] for row in octaves))
     least_bits = next((row["bits"] for row, so_far in reached if so_far > settings.vocabulary), 1)
-    frequent = word_counts.where(~is_end & (F.col("n") >= max(2 ** (least_bits - 1), 2)))
+    frequent = word_counts.where(is_eligible & (F.col("n") >= max(2 ** (least_bits - 1), 2)))
     vocabulary = frequent.orderBy(F.desc("n"), "word").limit(settings.vocabulary).toArrow()
     words, counts = vocabulary["word"].combine_chunks(), np.concatenate([[ends, 0], vocabulary["n"].to_numpy()])
     predictor = Predictor.untrained(words, counts, tokens + distinct_tokens + 1, settings.table_bits)

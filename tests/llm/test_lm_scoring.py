@@ -93,3 +93,10 @@ def test_updates_of_many_tasks_merge_into_a_model_that_knows_word_order(spark):
     tried = documents(spark, [(1, "w3 w4 w5 w6 w7 w8 w9 w10 w11 w12"), (2, "w12 w8 w3 w10 w7 w4 w11 w6 w9 w5")])
     (_, ordered), (_, shuffled) = tuples(score_documents(tried, model).select("doc_id", "perplexity"))
     assert ordered < 3 and shuffled > 30
+
+
+def test_a_frequent_huge_word_is_scored_exactly_but_never_broadcast(spark):
+    rows = [(doc_id, f"{'é' * 50_000} {'é' * 50_000} {'x' * 128} short") for doc_id in range(4)]
+    model = train_language_model(documents(spark, rows), Settings(vocabulary=2, table_bits=8, epochs=0))
+    assert model.predictor.words.to_pylist() == ["short", "x" * 128]
+    assert_rows(score_documents(documents(spark, rows), model).select(BASE), base_scores(rows, rows))

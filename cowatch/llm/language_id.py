@@ -18,6 +18,8 @@ from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize, temporary_steps
 
 ORDER, SAMPLE_BYTES = 3, 16 << 20
+# Larger models are refused, since every task holds them all and codes each text under each of them.
+MOST_LANGUAGES, MOST_GRAMS = 2_000, 20_000_000
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
@@ -32,7 +34,13 @@ class LanguageModels:
 
     @classmethod
     def of(cls, gram_counts: DataFrame) -> Self:
-        """Build the models from what `count_language_grams` gave, which is the form in which to store them."""
+        """Build the models from a stored result of `count_language_grams`, after checking its size."""
+        languages, size = gram_counts.agg(F.count_distinct("lang"), F.count("*")).first()
+        if languages > MOST_LANGUAGES or size > MOST_GRAMS:
+            raise ValueError(
+                f"{languages} languages with {size} grams exceed the limits of {MOST_LANGUAGES} and {MOST_GRAMS}; "
+                "check the labels, or lower the order or the sample size"
+            )
         counts = gram_counts.toArrow().to_pandas()
         order = int(max(counts["order"], default=0))
         grams = {lang: own[["gram", "n"]].to_numpy().T for lang, own in counts.groupby("lang", sort=True)}
@@ -62,14 +70,14 @@ class LanguageModels:
 def train_languages(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> LanguageModels:
     """Learn the models straight from `count_language_grams`."""
     with temporary_steps(labelled.sparkSession):
-        return LanguageModels.of(count_language_grams(labelled, order, sample_bytes))
+        return LanguageModels.of(materialize(count_language_grams(labelled, order, sample_bytes)))
 
 
 def count_language_grams(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Return (lang, gram, n, order): each byte after `order` others, in the rows that have a `lang` and a letter.
 
     Each language learns from whole, distinct texts, drawn by their hash until they fill its equal
-    share of `sample_bytes`. That also bounds the models, which are collected and broadcast.
+    share of `sample_bytes`. The last text of a language may reach beyond that share.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")

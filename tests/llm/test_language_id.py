@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cowatch.llm import ppm, queries, tables
+from cowatch.llm import language_id, ppm, queries, tables
 from cowatch.llm.language_id import identify_language, train_languages
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_rows, frame, tuples
@@ -75,3 +75,10 @@ def test_odd_rows_and_ties(spark):
 def test_without_labels_nothing_is_determined(spark):
     judged = identify_language(documents(spark, [(1, "words")]), train_languages(frame(spark, LABELLED, [])))
     assert_rows(judged, [(1, "words", "und", 0, None)])
+
+
+@pytest.mark.parametrize("limit", ["MOST_LANGUAGES", "MOST_GRAMS"])
+def test_models_too_large_to_broadcast_are_refused(spark, monkeypatch, limit):
+    monkeypatch.setattr(language_id, limit, 1)
+    with pytest.raises(ValueError, match="2 languages with"):
+        train_languages(frame(spark, LABELLED, TRAINING))

@@ -10,7 +10,7 @@ from cowatch.llm.quotas import last_draws
 from cowatch.llm.text import WORD, match_count, or_empty
 from cowatch.operators.joins import lookup
 from cowatch.operators.ordering import numbered
-from cowatch.runtime import materialize, temporary_steps
+from cowatch.runtime import materialize, release, temporary_steps
 
 
 @dataclass(frozen=True)
@@ -57,15 +57,22 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
 
     `weights` is (source, weight). Null is a source like any other; repeated weights add up, and a
     source with no positive weight, or no words, is left out. Repeated rows are taken together.
+    The texts are read once; all further work is on their sizes.
     """
-    planned = _with_copies(docs.select("doc_id", "text", "source"), weights, budget)
-    sized = planned.select("row.doc_id", match_count("row.text", WORD).alias("size"), "source_size", "target", "copies")
-    return sized.select(*sized.columns[:-1], (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    sizes = materialize(_sizes(docs, budget))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    planned = _with_copies(sizes, sizes, weights, budget)
+    return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """Return the mix itself: each row, unchanged, as many times as `plan_mix` says."""
-    planned = _with_copies(docs, weights, budget)
+    """Return the mix itself: each row, unchanged, as many times as `plan_mix` says.
+
+    Texts are shuffled only if there are too many sources to broadcast their plan.
+    """
+    sizes = materialize(_sizes(docs, budget))
+    planned = _with_copies(docs.select(F.struct("*").alias("row"), _stratum(), _draw(budget)), sizes, weights, budget)
+    release(sizes)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -74,13 +81,18 @@ def _stratum() -> Column:
     return or_empty(F.concat(F.lit("="), "source")).alias("stratum")
 
 
-def _with_copies(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
-    """Return each row as a struct, with its source's plan. Texts are shuffled only if the plan can't be broadcast."""
-    draw = F.xxhash64(F.lit(budget.seed), "doc_id", "text").alias("draw")
-    with temporary_steps(docs.sparkSession) as keep:
-        sizes = materialize(docs.select(_stratum(), draw, match_count("text", WORD).alias("size")))
-        plan = keep(_plan_sources(sizes, weights, budget))
-    planned = lookup(docs.select(F.struct("*").alias("row"), _stratum(), draw), plan, "stratum")
+def _draw(budget: Budget) -> Column:
+    return F.xxhash64(F.lit(budget.seed), "doc_id", "text").alias("draw")
+
+
+def _sizes(docs: DataFrame, budget: Budget) -> DataFrame:
+    return docs.select("doc_id", _stratum(), _draw(budget), match_count("text", WORD).alias("size"))
+
+
+def _with_copies(rows: DataFrame, sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
+    """Add their source's plan, made from the materialized `sizes`, and `copies` to rows with a stratum and a draw."""
+    with temporary_steps(rows.sparkSession) as keep:
+        planned = lookup(rows, keep(_plan_sources(sizes, weights, budget)), "stratum")
     once_more = (F.col("draw") < F.col("last_draw")) | (F.col("draw") == F.col("filler"))
     return planned.withColumn("copies", F.col("epochs") + F.when(once_more, 1).otherwise(0))
 

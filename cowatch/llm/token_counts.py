@@ -1,6 +1,7 @@
 """Exact token counts for a SentencePiece BPE model, by merging symbols without ever making token ids."""
 
 import heapq
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,9 @@ from cowatch.llm.text import or_empty
 # A task forgets the counts of the segments it has met once there are this many, about 50 MB.
 MOST_REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
+# A heap entry is one integer: a pair's rank, then its start, then its length, which no piece takes beyond 512.
+RANK_SHIFT, START_SHIFT = 42, 10
+START_MASK, LENGTH_MASK = (1 << (RANK_SHIFT - START_SHIFT)) - 1, (1 << START_SHIFT) - 1
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
@@ -32,28 +36,34 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     return docs.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def count_merges(symbols: str, ranks: dict[str, float]) -> int:
+def count_merges(symbols: str, ranks: dict[str, int]) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until none has a rank; return how often that was.
 
     Symbols are known by where they start, and `before` and `after` link the living ones. A heap
-    entry is stale once its span is no longer exactly two symbols.
+    entry is stale once its span is no longer exactly two symbols. Links and entries are packed,
+    because a run of one character can't be cut and may be as long as its text.
     """
     size, rank_of = len(symbols), ranks.get
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(symbols[at : at + 2])) is not None]
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 2))
+    heap = [
+        rank << RANK_SHIFT | at << START_SHIFT | 2
+        for at in range(size - 1)
+        if (rank := rank_of(symbols[at : at + 2])) is not None
+    ]
     heapq.heapify(heap)
     merges = 0
     while heap:
-        _, left, end = heapq.heappop(heap)
-        right = after[left]
+        entry = heapq.heappop(heap)
+        left = entry >> START_SHIFT & START_MASK
+        right, end = after[left], left + (entry & LENGTH_MASK)
         if after[right] != end:
             continue
         after[left], before[end], after[right] = end, left, size
         merges += 1
         if left > 0 and (rank := rank_of(symbols[before[left] : end])) is not None:
-            heapq.heappush(heap, (rank, before[left], end))
+            heapq.heappush(heap, rank << RANK_SHIFT | before[left] << START_SHIFT | (end - before[left]))
         if end < size and (rank := rank_of(symbols[left : after[end]])) is not None:
-            heapq.heappush(heap, (rank, left, after[end]))
+            heapq.heappush(heap, rank << RANK_SHIFT | left << START_SHIFT | (after[end] - left))
     return merges
 
 
@@ -64,7 +74,8 @@ class PieceCounter:
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
         ordinary = [piece for piece in range(len(processor)) if not any(test(piece) for test in special)]
-        self.ranks = {processor.id_to_piece(piece): -processor.get_score(piece) for piece in ordinary}
+        _, ranks = np.unique([-processor.get_score(piece) for piece in ordinary], return_inverse=True)
+        self.ranks = dict(zip(map(processor.id_to_piece, ordinary), ranks.tolist()))
         self.joinable = np.zeros((256, 256), bool)
         self.joinable[:, 0x80:0xC0] = True  # UTF-8 continuation bytes stay with their character.
         for piece in self.ranks:

@@ -1,6 +1,7 @@
 """Token counts and byte-level BPE against the libraries themselves."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,16 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
     assert count_merges("", {}) == count_merges("a", {"a": 0}) == 0
 
 
+def test_an_unbroken_run_takes_under_a_hundred_bytes_per_character():
+    run = "a" * 40_000
+    tracemalloc.start()
+    try:
+        assert count_merges(run, {"aa": 0, "aaaa": 1}) == 30_000
+        assert tracemalloc.get_traced_memory()[1] < 100 * len(run)
+    finally:
+        tracemalloc.stop()
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(AWKWARD, min_size=1, max_size=4))
 def test_any_text_is_counted_like_the_library(counter, library, texts):

@@ -3,6 +3,9 @@
 The matrix B = A'A is never built: multiplying by it is a pass from items to users and back. The
 vectors stay in a table with a row per item. Only their inner products, a small matrix whose size
 doesn't depend on the data, are brought together.
+
+Any direction near a residual serves the search as well, so new directions are rounded to small whole
+numbers. They and their images then take few bytes, and the product with B is exact.
 """
 
 from collections.abc import Iterator
@@ -13,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.vectors import random_vector, vector_sum
-from cowatch.operators.resident import resident_links
+from cowatch.functions.vectors import random_vector
+from cowatch.operators.blocks import RoundTrips
+from cowatch.operators.events import group_sizes
 from cowatch.runtime import materialize, supersede
 
 # Extra directions speed up convergence where eigenvalues lie close together.
@@ -23,6 +27,8 @@ SPARE_DIRECTIONS = 14
 NEGLIGIBLE = 1e-6
 # Combinations of the search directions with less squared length than this are only rounding noise.
 DEPENDENT = 1e-9
+# Before it is rounded, a new direction is scaled so that this is the root mean square of its entries.
+TYPICAL_ENTRY = 64
 
 
 class Spectrum(NamedTuple):
@@ -39,27 +45,27 @@ def top_spectrum(views: DataFrame, k: int = 10, tolerance: float = 1e-8, most_st
     """
     width = k + SPARE_DIRECTIONS
     nothing = F.array().cast("array<double>")
-    items = materialize(views.select("item_id").distinct())
+    items = materialize(group_sizes(views, "item_id", "viewers"))
     item_count = items.count()
     if item_count == 0:
-        return Spectrum([], items.withColumn("coordinates", nothing))
+        return Spectrum([], items.select("item_id", nothing.alias("coordinates")))
 
-    fresh = random_vector(F.col("item_id"), width, seed=0)
+    # Strong directions tend to lean on much watched items, so a start that does too saves steps.
+    spread = TYPICAL_ENTRY * F.sqrt("viewers")
+    fresh = F.transform(random_vector(F.col("item_id"), width, seed=0), lambda value: F.rint(value * spread))
     earlier, state = np.zeros(width), items.withColumns({"kept": nothing, "kept_image": nothing, "fresh": fresh})
-    space = state
-    with resident_links(views, item_count, width) as (by_item, by_user):
-        for _ in range(most_steps):
-            users = by_item(state.select("item_id", "fresh")).groupBy("user_id").agg(vector_sum("fresh", width))
-            images = by_user(users).groupBy("item_id").agg(vector_sum("fresh", width).alias("fresh_image"))
-            both = F.concat("kept", "fresh", "kept_image", "fresh_image").alias("row")
-            space = supersede(space, state.join(images.hint("merge"), "item_id").select("item_id", both))
-
-            values, mix = _best_directions(_inner_products(space), width)
-            found = int((values[:k] >= NEGLIGIBLE * values[0]).sum())
-            if np.allclose(values[:found], earlier[:found], rtol=tolerance, atol=1e-13 * values[0]):
-                coordinates = _times(np.vstack([mix, np.zeros_like(mix)])[:, :found])
-                return Spectrum(values[:found].tolist(), space.select("item_id", coordinates.alias("coordinates")))
-            earlier, state = values, _next_state(space, values, mix)
+    space, trips = state, RoundTrips(views, width, whole=True)
+    for _ in range(most_steps):
+        images = trips.sums(state.select("item_id", F.col("fresh").alias("vector"))).toDF("item_id", "fresh_image")
+        both = F.concat("kept", "fresh", "kept_image", "fresh_image").alias("row")
+        space = supersede(space, state.join(images.hint("merge"), "item_id").select("item_id", both))
+
+        values, mix = _best_directions(_inner_products(space), width)
+        found = int((values[:k] >= NEGLIGIBLE * values[0]).sum())
+        if np.allclose(values[:found], earlier[:found], rtol=tolerance, atol=1e-13 * values[0]):
+            coordinates = _times(np.vstack([mix, np.zeros_like(mix)])[:, :found])
+            return Spectrum(values[:found].tolist(), space.select("item_id", coordinates.alias("coordinates")))
+        earlier, state = values, _next_state(space, values, mix)
     raise RuntimeError(f"the eigenvalues did not settle within {most_steps} steps")
 
 
@@ -99,17 +105,25 @@ def _next_state(space: DataFrame, values: np.ndarray, mix: np.ndarray) -> DataFr
     move = np.vstack([np.zeros((width, width)), mix[width:]])
     kept = np.hstack([mix, move])
     none = np.zeros_like(kept)
-    mixes = {"kept": [kept, none], "kept_image": [none, kept], "fresh": [-mix * values, mix]}
-    return space.select("item_id", *(_times(np.vstack(halves)).alias(name) for name, halves in mixes.items()))
+    residuals = np.vstack([-mix * values, mix])
+    squares = (F.avg(F.col("residual")[at] ** 2) for at in range(width))
+    sizes = np.sqrt(space.select(_times(residuals).alias("residual")).agg(*squares).first())
+    scale = np.divide(TYPICAL_ENTRY, sizes, out=np.zeros(width), where=sizes > 0)
+    return space.select(
+        "item_id",
+        _times(np.vstack([kept, none])).alias("kept"),
+        _times(np.vstack([none, kept])).alias("kept_image"),
+        _times(residuals * scale, rounded=True).alias("fresh"),
+    )
 
 
-def _times(matrix: np.ndarray) -> Column:
-    """Multiply the column `row` by a small matrix."""
+def _times(matrix: np.ndarray, rounded: bool = False) -> Column:
+    """Multiply the column `row` by a small matrix; if `rounded`, to whole numbers."""
 
     @F.arrow_udf("array<double>")
     def product(rows: pa.Array) -> pa.Array:
         offsets = np.arange(len(rows) + 1) * matrix.shape[1]
-        block = rows.flatten().to_numpy().reshape(len(rows), -1)
-        return pa.ListArray.from_arrays(offsets, (block @ matrix).ravel())
+        block = rows.flatten().to_numpy().reshape(len(rows), -1) @ matrix
+        return pa.ListArray.from_arrays(offsets, (np.rint(block) if rounded else block).ravel())
 
     return product("row")

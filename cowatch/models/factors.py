@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cowatch.functions.vectors import dot
 from cowatch.models.biases import BiasModel
 from cowatch.models.least_squares import LeastSquares
+from cowatch.operators.dot_products import largest_products
 from cowatch.operators.events import PAIR
 from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL
@@ -45,15 +46,20 @@ class Factors:
     def recommend(self, users: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
         """Return (user_id, rank, item_id, score): exactly the `k` most preferred items outside `seen`.
 
-        The vectors must be non-negative. They are then sparse, and the search is the same pruned
-        sparse product as for co-occurrence, with latent directions in the place of rated items.
+        The vectors must be non-negative. A user who prefers fewer than `k` items at all gets their list
+        from the sparse product, with latent directions in the place of rated items, which pads it.
         """
+        lists = largest_products(lookup(self.users, users, "user_id", "left_semi"), self.items, seen, k)
+        short = materialize(users.join(lists.where(F.col("rank") == k), "user_id", "left_anti"))
+        if short.isEmpty():
+            return lists
 
         def entries(vectors: DataFrame) -> DataFrame:
             return vectors.select(vectors.columns[0], F.posexplode("vector")).where(F.col("col") > 0)
 
         scorer = Scorer(entries(self.users).toDF(*PAIR, "rating"), entries(self.items).toDF(*CELL, "weight"), seen)
-        return full_lists(scorer.for_users(users), users, self.items, k)
+        padded = full_lists(scorer.for_users(short), short, self.items, k)
+        return lists.join(short, "user_id", "left_anti").unionByName(padded)
 
 
 def fit_implicit(views: DataFrame, width: int = 24, seed: int = 0) -> Factors:

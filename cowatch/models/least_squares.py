@@ -1,9 +1,11 @@
 """Alternating least squares in which no id has to fit in one task.
 
-An id's normal equations are sums over its rows. The rows of a hot id are cut into shards whose sums
-are added up before solving, so the vectors are the same however the work is split.
+An id's normal equations are sums over its rows. Ordinary ids are solved in blocks, each of which gets a
+vector of the other side only once. The rows of a hot id are cut into shards whose sums are added up
+before solving, so the vectors are the same however the work is split.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import bucket
-from cowatch.functions.vectors import length, random_vector, scaled, vector_sum
+from cowatch.functions.vectors import length, random_vector, scaled
+from cowatch.operators import packing
+from cowatch.operators.blocks import Blocks, Task
 from cowatch.operators.events import PAIR, group_sizes
 from cowatch.operators.joins import lookup
 from cowatch.runtime import materialize, release
 
 ROWS_PER_SHARD = 20_000
+# The vectors that are sent to a block hold no more numbers than this, even if no two rows share one.
+MOST_NUMBERS_PER_BLOCK = 90_000_000
+# A task solves the ids of about this many rows together.
+ROWS_AT_ONCE = 8_000
 # Non-negative vectors are found by this many sweeps of coordinate descent.
 SWEEPS = 30
 
@@ -38,7 +46,7 @@ class LeastSquares:
 
     def fit(self, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return (user_id, vector) and (item_id, vector) for materialized (user_id, item_id, rating) rows."""
-        by_user, by_item = _Side(examples, *PAIR), _Side(examples, *reversed(PAIR))
+        by_user, by_item = _Side(examples, *PAIR, self.width), _Side(examples, *reversed(PAIR), self.width)
         start = random_vector(F.col("user_id"), self.width, self.seed)
         start = start if self.confidence is None else F.transform(start, lambda value: F.abs(value))
         users = examples.select("user_id").distinct().withColumn("vector", scaled(start, 1 / length(start)))
@@ -51,47 +59,79 @@ class LeastSquares:
         return users, items
 
     def _solve(self, side: "_Side", others: DataFrame) -> DataFrame:
-        shards = lookup(side.rows, others, side.other).groupBy(side.own, "shard")
+        solve = self._solver(others)
+        vectors = side.blocks.visit(others, self._block_task(side, solve), f"{side.own} bigint, vector array<double>")
+        if side.hot_rows is None:
+            return materialize(vectors)
+
+        @F.arrow_udf("array<double>")
+        def solution(sums: pa.Array) -> pa.Array:
+            return solve(packing.as_matrix(sums))
+
+        shards = lookup(side.hot_rows, others, side.other).groupBy(side.own, "shard")
         entries = shards.agg(F.flatten(F.collect_list(F.concat("vector", F.array("rating", F.lit(1.0))))).alias("rows"))
-        sums = entries.select(side.own, "shard", _products("rows", self.width + 2).alias("sums"))
-        if side.has_hot_ids:
-            added = sums.where(F.isnotnull("shard")).select(side.own, F.posexplode("sums").alias("at", "sum"))
-            added = added.groupBy(side.own, "at").agg(F.sum("sum").alias("sum")).groupBy(side.own)
-            added = added.agg(F.sort_array(F.collect_list(F.struct("at", "sum")))["sum"])
-            sums = sums.where(F.isnull("shard")).drop("shard").union(added)
-        return materialize(sums.select(side.own, self._solution("sums", others).alias("vector")))
-
-    def _solution(self, sums: str, others: DataFrame) -> Column:
+        sums = entries.select(side.own, _products("rows", self.width + 2).alias("sums"))
+        added = sums.select(side.own, F.posexplode("sums").alias("at", "sum"))
+        added = added.groupBy(side.own, "at").agg(F.sum("sum").alias("sum")).groupBy(side.own)
+        added = added.agg(F.sort_array(F.collect_list(F.struct("at", "sum")))["sum"].alias("sums"))
+        return materialize(vectors.union(added.select(side.own, solution("sums"))))
+
+    def _block_task(self, side: "_Side", solve: Callable[[np.ndarray], pa.Array]) -> Task:
+        own, other, width = side.own, side.other, self.width
+
+        def task(rows: dict[str, np.ndarray], sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, partners = np.unique(rows.pop(other), return_inverse=True)
+            vectors = np.empty((len(ids), width))
+            for batch in sent:
+                vectors[np.searchsorted(ids, batch[other].to_numpy())] = packing.as_matrix(batch["vector"])
+            # An id's rows lie next to each other.
+            starts = np.flatnonzero(np.append(True, np.diff(rows[own]) != 0))
+            sizes = np.diff(starts, append=len(partners))
+            for some in packing.stretches(sizes, ROWS_AT_ONCE):
+                products = np.empty((len(sizes[some]), width + 2, width + 2))
+                for size in np.unique(sizes[some]):
+                    alike = sizes[some] == size
+                    at = starts[some][alike, None] + np.arange(size)
+                    entries = np.dstack([vectors[partners[at]], rows["rating"][at], np.ones(at.shape)])
+                    products[alike] = entries.transpose(0, 2, 1) @ entries
+                yield pa.record_batch({own: rows[own][starts[some]], "vector": solve(products)})
+
+        return task
+
+    def _solver(self, others: DataFrame) -> Callable[[np.ndarray], pa.Array]:
+        """Return a function from some ids' sums, as `_products` gives them, to their vectors."""
         width, penalty, confidence = self.width, self.penalty, self.confidence
         all_pairs = None if confidence is None else _gram(others, width)
 
-        @F.arrow_udf("array<double>")
-        def solve(packed: pa.Array) -> pa.Array:
-            products = packed.flatten().to_numpy().reshape(-1, width + 2, width + 2)
+        def solve(sums: np.ndarray) -> pa.Array:
+            products = sums.reshape(-1, width + 2, width + 2)
             outer, targets = products[:, :width, :width], products[:, :width, width]
             ridge = penalty * products[:, -1:, -1:] * np.eye(width)
             if confidence is None:
-                vectors = np.linalg.solve(outer + ridge, targets[:, :, None])
+                vectors = np.linalg.solve(outer + ridge, targets[:, :, None])[:, :, 0]
             else:
                 systems, vectors = all_pairs + confidence * outer + ridge, np.zeros(targets.shape)
                 for at in [*range(width)] * SWEEPS:
                     missing = (1 + confidence) * targets[:, at] - np.einsum("ij,ij->i", systems[:, at], vectors)
                     vectors[:, at] = np.maximum(vectors[:, at] + missing / systems[:, at, at], 0)
-            return pa.ListArray.from_arrays(np.arange(len(packed) + 1, dtype=np.int32) * width, vectors.ravel())
+            return packing.as_lists(vectors)
 
-        return solve(sums)
+        return solve
 
 
 class _Side:
-    """The examples as one side sees them, with a `shard` on the rows of its hot ids."""
+    """The examples as one side sees them: `blocks`, and the `hot_rows` with their `shard`, if any id is hot."""
 
-    def __init__(self, examples: DataFrame, own: str, other: str):
+    def __init__(self, examples: DataFrame, own: str, other: str, width: int):
         hot = materialize(group_sizes(examples, own, "size").where(F.col("size") > ROWS_PER_SHARD))
-        self.own, self.other, self.has_hot_ids = own, other, not hot.isEmpty()
-        self.rows = examples.withColumn("shard", F.lit(None).cast("int"))
-        if self.has_hot_ids:
+        self.own, self.other, self.hot_rows = own, other, None
+        rows = examples.select(*(F.col(key).cast("bigint") for key in PAIR), F.col("rating").cast("double"))
+        if not hot.isEmpty():
             shard = bucket(F.ceil(F.col("size") / ROWS_PER_SHARD), other)
-            self.rows = materialize(lookup(examples, hot, own).withColumn("shard", shard).drop("size"))
+            self.hot_rows = materialize(lookup(rows, hot, own, "inner").withColumn("shard", shard).drop("size"))
+            rows = materialize(lookup(rows, hot, own, "left_anti"))
+        size = rows.count()
+        self.blocks = Blocks(rows, own, other, size, size * width / MOST_NUMBERS_PER_BLOCK)
 
 
 def _products(rows: str, width: int) -> Column:
@@ -109,9 +149,11 @@ def _products(rows: str, width: int) -> Column:
 
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     """Return the sum of the outer products of all vectors."""
-    rows = vectors.select("vector", F.posexplode("vector").alias("at", "factor"))
-    sums = rows.withColumn("vector", scaled(F.col("vector"), F.col("factor"))).groupBy("at")
-    gram = np.zeros((width, width))
-    for at, row in sums.agg(vector_sum("vector", width)).collect():
-        gram[at] = row
-    return gram
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (packing.as_matrix(batch["vector"]) for batch in batches)
+        total = sum((block.T @ block for block in blocks), np.zeros((width, width)))
+        yield pa.record_batch({"sums": packing.as_lists(total.reshape(1, -1))})
+
+    parts = vectors.select("vector").mapInArrow(per_task, "sums array<double>").collect()
+    return sum((np.reshape(part, (width, width)) for (part,) in parts), np.zeros((width, width)))

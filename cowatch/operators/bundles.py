@@ -4,74 +4,107 @@
 can't make one by themselves. They are kept out of the joins, and counted from their bit masks.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, users_of
 from cowatch.operators.hubs import Hubs, shared_hubs
-from cowatch.operators.joins import lookup, tiled_join
+from cowatch.operators.joins import every_bucket, lookup
 from cowatch.operators.products import count_matches
-from cowatch.runtime import materialize
+from cowatch.runtime import materialize, task_count
 
+LEAST_PAIRS_PER_TASK, MOST_PAIRS_PER_TASK = 100_000, 1_500_000
+# The tails of a basket with more items than this are cut by several tasks.
+TAILS_PER_TASK = 1_000
 
-class _Miner:
-    """Grows frequent sets (set_id, item_ids, viewers, hubs) by one item at a time.
 
-    `watched` is (user_id, set_id, item_id): the current sets, with their last item, that each ordinary
-    user has watched. As in Apriori, only sets that differ in nothing but their last item are combined.
-    """
+class _Miner:
+    """The items with enough viewers, and which of them each ordinary user has watched."""
 
     def __init__(self, views: DataFrame, least_viewers: int):
         hubs = Hubs.among(views, "user_id", most=least_viewers - 1)
         items = views.groupBy("item_id").agg(F.count("*").alias("viewers"), hubs.mask)
-        items = materialize(items.where(F.col("viewers") >= least_viewers))
-        watched = materialize(lookup(views.select(PAIR).where(~hubs.is_hub), items, "item_id", "left_semi"))
+        self._items = materialize(items.where(F.col("viewers") >= least_viewers))
+        self._ordinary = views.select(PAIR).where(~hubs.is_hub)
         self._least_viewers, self._least_ordinary = least_viewers, least_viewers - len(hubs.ids)
-        self._items = items.toDF("item_id", "item_viewers", "item_hubs")
-        self._sets = items.withColumn("item_ids", F.array("item_id")).withColumnRenamed("item_id", "set_id")
-        self._watched, self._basket = watched.withColumn("set_id", F.col("item_id")), ["user_id"]
 
-    def extensions(self) -> DataFrame:
-        """Return each current set with every item_id that enough of its viewers, `common`, have watched too."""
-        pairs = count_matches(self._watched.select(*self._basket, "set_id"), self._last_items(), self._basket)
+    def pairs(self) -> DataFrame:
+        """Return each item, as set_id, with every item_id that enough of its `viewers`, `common`, have watched too."""
+        watched = materialize(lookup(self._ordinary, self._items, "item_id", "left_semi"))
+        pairs = count_matches(watched.toDF("user_id", "set_id"), watched, "user_id")
         pairs = pairs.where(F.col("terms") >= self._least_ordinary)
-        pairs = lookup(lookup(pairs, self._items, "item_id"), self._sets, "set_id")
+        pairs = lookup(pairs, self._items.toDF("item_id", "item_viewers", "item_hubs"), "item_id")
+        pairs = lookup(pairs, self._items.withColumnRenamed("item_id", "set_id"), "set_id")
         common = F.col("terms") + shared_hubs("hubs", "item_hubs")
         return pairs.withColumn("common", common).where(common >= self._least_viewers)
 
-    def grow(self) -> DataFrame:
-        """Return the frequent sets that are one item larger, materialized. Each names the `stem` that it grew from."""
-        ascending = self.extensions().where(F.element_at("item_ids", -1) < F.col("item_id"))
-        return materialize(
-            ascending.select(
-                F.col("set_id").alias("stem"),
-                "item_id",
-                F.monotonically_increasing_id().alias("set_id"),
-                F.array_append("item_ids", F.col("item_id")).alias("item_ids"),
-                F.col("common").alias("viewers"),
-                F.col("hubs").bitwiseAND(F.col("item_hubs")).alias("hubs"),
-            )
-        )
-
-    def advance(self, grown: DataFrame) -> None:
-        """Make the grown sets the current ones."""
-        stems = self._watched.select(*self._basket, F.col("set_id").alias("grown"), F.col("item_id").alias("last"))
-        unions = tiled_join(stems, self._last_items(), self._basket).where(F.col("last") < F.col("item_id"))
-        unions, step = unions.select("user_id", F.col("grown").alias("stem"), "item_id"), ["stem", "item_id"]
-        self._watched = materialize(lookup(unions, grown.select(*step, "set_id"), step, "inner"))
-        self._sets, self._basket = grown.drop(*step), ["user_id", "stem"]
-
-    def _last_items(self) -> DataFrame:
-        return self._watched.select(*self._basket, "item_id")
+    def sets(self, largest: int) -> DataFrame:
+        """Return (item_ids, viewers) for the frequent sets of 2 to `largest` items.
+
+        As in parallel FP-growth (Li et al., 2008), a set is counted where the tails of its rarest item
+        are, so no size needs a shuffle of its own. As in Apriori, only frequent sets that differ in
+        nothing but their last item are combined.
+        """
+        tails, stem, found = self._tails(), ["item_1"], []
+        while True:
+            members = [*stem, last := f"item_{len(stem) + 1}"]
+            grown = tails.select(*stem, "user_id", "copies", "hubs", F.inline("tail").alias(last, "last_hubs"))
+            grown = grown.withColumn("hubs", F.col("hubs").bitwiseAND(F.col("last_hubs")))
+            counted = grown.groupBy(*members, "hubs").agg((F.sum("copies") + F.bit_count("hubs")).alias("viewers"))
+            counted = counted.where(F.col("viewers") >= self._least_viewers)
+            found.append(counted.select(F.sort_array(F.array(members)).alias("item_ids"), "viewers"))
+            if len(members) >= largest:
+                return reduce(DataFrame.union, found)
+            viewers = F.sum("copies").over(Window.partitionBy(members)) + F.bit_count("hubs")
+            frequent = grown.withColumn("viewers", viewers).where(F.col("viewers") >= self._least_viewers)
+            entries = F.sort_array(F.collect_list(F.struct(last, "hubs"))).alias("entries")
+            baskets = frequent.groupBy(*stem, "user_id", "copies").agg(entries)
+            heads = baskets.select("*", F.posexplode("entries").alias("at", "head"))
+            tails, stem = heads.select(*stem, "user_id", "copies", "head.*", _after("entries").alias("tail")), members
+
+    def _tails(self) -> DataFrame:
+        """Return each watched `item_1` with the `tail` of its user's more popular items, partitioned by the former.
+
+        Users with the same tail share a row, as `copies`, so a blockbuster has only a few.
+        """
+        in_order = F.sort_array(F.collect_list(F.struct("viewers", "item_id", "hubs"))).alias("all")
+        watched = lookup(self._ordinary, self._items, "item_id", "inner").repartition("user_id").groupBy("user_id")
+        baskets = watched.agg(in_order).select("user_id", "all.item_id", "all.hubs").toDF("user_id", "items", "masks")
+        size, at = F.size("items"), F.col("at")
+        baskets = materialize(baskets.where(size > 1))
+        pairs, longest = baskets.agg(F.zeroifnull(F.sum(size / 2 * size)), F.zeroifnull(F.max(size))).first()
+        tasks = task_count(baskets.sparkSession, pairs, LEAST_PAIRS_PER_TASK)
+        tasks = max(tasks, math.ceil(pairs / MOST_PAIRS_PER_TASK))
+
+        parts = baskets.where(size <= TAILS_PER_TASK).withColumn("part", F.lit(0))
+        part_count = F.ceil(size / TAILS_PER_TASK).cast("int")
+        if longest > TAILS_PER_TASK:
+            long = baskets.where(size > TAILS_PER_TASK).withColumn("part", every_bucket(part_count))
+            parts = parts.union(long.repartition(tasks, "user_id", "part"))
+        heads = parts.withColumn("at", F.explode(F.sequence("part", size - 1, part_count))).where(at < size - 1)
+        tails = heads.select("user_id", F.col("items")[at], F.col("masks")[at], _after("items"), _after("masks"))
+        alike = ["item_1", "hubs", "items", "masks"]
+        tails = tails.toDF("user_id", *alike).groupBy(alike)
+        tails = tails.agg(F.min("user_id").alias("user_id"), F.count("*").alias("copies"))
+        # As one struct, the rows are the same for every size of set, and Spark shuffles them once for all.
+        tails = tails.select("item_1", F.array(F.struct(tails.columns[1:])).alias("rest"))
+        tails = tails.repartition(tasks, "item_1").select("item_1", F.inline("rest"))
+        return tails.withColumn("tail", F.arrays_zip("items", "masks"))
+
+
+def _after(entries: str) -> Column:
+    """Return the entries of an array that follow position `at`."""
+    return F.slice(entries, F.col("at") + 2, F.size(entries))
 
 
 def association_rules(views: DataFrame, least_common: int = 5, least_confidence: float = 0.1) -> DataFrame:
     """Return (if_item, then_item, common_users, support, confidence, lift) over distinct viewers."""
     common, population = F.col("common"), F.lit(float(users_of(views).count()))
     confidence = common / F.col("viewers")
-    pairs = _Miner(views, least_common).extensions()
+    pairs = _Miner(views, least_common).pairs()
     return pairs.where((F.col("set_id") != F.col("item_id")) & (confidence >= least_confidence)).select(
         F.col("set_id").alias("if_item"),
         F.col("item_id").alias("then_item"),
@@ -84,9 +117,5 @@ def association_rules(views: DataFrame, least_common: int = 5, least_confidence:
 
 def frequent_sets(views: DataFrame, least_viewers: int = 20, largest: int = 4) -> DataFrame:
     """Return (item_ids, set_size, viewers) for all sets of 2 to `largest` items with enough viewers."""
-    miner = _Miner(views, least_viewers)
-    found = [miner.grow()]
-    for _ in range(2, largest):
-        miner.advance(found[-1])
-        found.append(miner.grow())
-    return reduce(DataFrame.union, found).select("item_ids", F.size("item_ids").alias("set_size"), "viewers")
+    found = _Miner(views, least_viewers).sets(largest)
+    return found.select("item_ids", F.size("item_ids").alias("set_size"), "viewers")

@@ -1,7 +1,7 @@
 """The step of `cowatch.operators.products.Product` that runs inside a task, on Arrow batches.
 
 A task gets pieces sorted by matrix row. A piece is one entry of the left matrix with the entries of
-the right matrix that it is multiplied by. Only a few rows are unpacked at a time.
+the right matrix that it is multiplied by. Only a few rows, or a part of a long one, are unpacked at a time.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cowatch.operators import packing
+
 # Blocks of about this many terms stay in the processor's cache.
 TERMS_PER_BLOCK = 100_000
+# A row with more terms than this is added up in parts, so that a task holds its cells and not its terms.
+MOST_HELD_TERMS = 300_000
 # Values this close may still tie once they are rounded to nine decimals.
 TIE_ROOM = 2e-9
 
 
+def _sizes(pieces: pa.RecordBatch) -> np.ndarray:
+    return pieces["value"].value_lengths().to_numpy()
+
+
 @dataclass(frozen=True)
 class RowSums:
     """Adds up pieces into cells.
@@ -31,32 +39,44 @@ class RowSums:
     best: int | None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in self._blocks(batches):
-            yield from self._cells(block).to_batches()
+        begun = None
+        for block, goes_on in self._blocks(batches):
+            sums = self._add(self._terms(block), ([], "count_all"))
+            if begun is not None:
+                sums = self._add(pa.concat_tables([begun, sums]), ("terms", "sum"))
+            begun = sums if goes_on else None
+            if not goes_on:
+                yield from self._cells(block, sums).to_batches(TERMS_PER_BLOCK)
 
     def _row_starts(self, pieces: pa.RecordBatch) -> np.ndarray:
         ids = pieces[self.row]
         return np.flatnonzero(np.append(True, pc.not_equal(ids[1:], ids[:-1])))
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut the stream of pieces anew, between rows only."""
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+        """Cut the stream of pieces anew. A block ends with a row, or else is part of one row that then goes on."""
         held = []
-        for batch in filter(len, batches):
+        for batch in (whole[run] for whole in batches for run in packing.stretches(_sizes(whole), MOST_HELD_TERMS)):
             starts = self._row_starts(batch)[1:]
             if held and held[-1][self.row][-1] != batch[self.row][0]:
                 starts = np.append(0, starts)
             block_numbers = batch["value"].offsets.to_numpy()[starts] // TERMS_PER_BLOCK
             cuts = [0, *starts[np.diff(block_numbers, prepend=-1) > 0]]
             for start, end in pairwise(cuts):
-                yield pa.concat_batches([*held, batch[start:end]])
+                yield pa.concat_batches([*held, batch[start:end]]), False
                 held = []
             held.append(batch[cuts[-1] :])
+            if sum(_sizes(part).sum() for part in held) > MOST_HELD_TERMS:
+                pieces = pa.concat_batches(held)
+                last_row = self._row_starts(pieces)[-1]
+                parts = (pieces[:last_row], False), (pieces[last_row:-1], True)
+                yield from (part for part in parts if len(part[0]))
+                held = [pieces[-1:]]
         if held:
-            yield pa.concat_batches(held)
+            yield pa.concat_batches(held), False
 
-    def _cells(self, pieces: pa.RecordBatch) -> pa.Table:
-        """Return the wanted cells of some whole rows."""
-        starts, (column, *details) = self._row_starts(pieces), self.column
+    def _terms(self, pieces: pa.RecordBatch) -> pa.Table:
+        """Return the terms of a block, in which `_row` numbers the rows from 0."""
+        starts = self._row_starts(pieces)
         row_of_piece = pa.array(np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pieces))))
         piece_of_term = pieces["value"].value_parent_indices()
         terms = {
@@ -64,13 +84,21 @@ class RowSums:
             "value": pc.multiply_checked(pieces["_factor"].take(piece_of_term), pieces["value"].flatten()),
             **{name: pieces[name].flatten() for name in self.column},
         }
-        sums = [*((name, "max") for name in details), ("value", "sum"), ([], "count_all")]
-        cells = pa.table(terms).group_by(["_row", column], use_threads=False).aggregate(sums)
-        cells = cells.rename_columns(["_row", *self.column, "value", "terms"])
+        return pa.table(terms)
 
+    def _add(self, terms: pa.Table, count: tuple) -> pa.Table:
+        """Add up terms, or partial sums, by cell; the aggregate `count` gives the number of terms."""
         is_integer = pa.types.is_integer(terms["value"].type)
         if is_integer and np.abs(np.bincount(terms["_row"], terms["value"])).max() >= 2**63:
             raise OverflowError("the counts of a row add up to more than 64 bits")
+        column, *details = self.column
+        sums = [*((name, "max") for name in details), ("value", "sum"), count]
+        cells = terms.group_by(["_row", column], use_threads=False).aggregate(sums)
+        return pa.table(cells.columns, ["_row", *self.column, "value", "terms"])
+
+    def _cells(self, pieces: pa.RecordBatch, cells: pa.Table) -> pa.Table:
+        """Return the wanted ones among the finished cells of a block's rows."""
+        starts = self._row_starts(pieces)
         cells = cells.take(self._wanted(cells))
         rows = cells["_row"].to_numpy()
         summed = {name: cells[name] for name in cells.column_names[1:]}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cowatch.operators.events import PAIR, identified, users_of, view_counts
 from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL, cooccurrence, cooccurrence_change
-from cowatch.runtime import TRUE_TO_SIZE, materialize
+from cowatch.runtime import TRUE_TO_SIZE, materialize, reads_large_table
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import COUNTS, ddl, no_rows
 
@@ -24,13 +24,15 @@ def count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, COUNTS, CELL)
 
 
-def changed_counts(table: KeyedTable, changes: DataFrame) -> DataFrame:
+def changed_counts(table: KeyedTable, changes: DataFrame, upper_half: bool = False) -> DataFrame:
     """Add the new count `n` to (row_item, col_item, change); one below 0 fails the job.
 
     Only the buckets concerned are scanned, and after a small change only the cells concerned are shuffled.
+    With `upper_half`, the cells below the diagonal are left out on both sides.
     """
-    changes = materialize(changes)
-    stored = table.read(near=changes)
+    wanted = F.col("row_item") <= F.col("col_item") if upper_half else F.lit(True)
+    changes = materialize(changes.where(wanted))
+    stored = table.read(near=changes).where(wanted)
     if changes.count() <= MOST_BROADCAST_CELLS:
         stored = stored.join(F.broadcast(changes), CELL, "left_semi")
     n = F.zeroifnull("n") + F.col("change")
@@ -104,7 +106,7 @@ class StoredMatrix:
         was_in, is_in = old.has_day(), F.col("is_in")
         touched = lookup(rows.where(was_in | is_in), users_of(rows.where(was_in != is_in)), "user_id", "left_semi")
         views = touched.groupBy(PAIR).agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after"))
-        return self._commit(new, cooccurrence_change(materialize(views)))
+        return self._commit(new, changed_counts(self.table, cooccurrence_change(materialize(views)), upper_half=True))
 
     def replace_items(self, replacements: DataFrame) -> None:
         """Add the cells of each `item_id` to those of its `new_item_id`, as if the log had always used that."""
@@ -116,6 +118,7 @@ class StoredMatrix:
         moved = _renamed(_renamed(cells, fresh, "row_item"), fresh, "col_item").where(F.struct(*CELL) != F.col("old"))
         steps = moved.selectExpr("stack(2, old.row_item, old.col_item, -n, row_item, col_item, n)").toDF(*CELL, "n")
         changes = steps.groupBy(CELL).agg(F.sum("n").alias("change"))
+        changes = changed_counts(self.table, changes, upper_half=True)
         self._commit(self.coverage._replace(replaced=self._store(all_so_far, "replaced")), changes)
 
     def _unlisted(self, rows: DataFrame, kind: str) -> DataFrame | None:
@@ -128,9 +131,12 @@ class StoredMatrix:
         rows.write.options(**TRUE_TO_SIZE).parquet(f"{self.table.path}/{kind}/{name}")
         return name
 
-    def _commit(self, coverage: Coverage, changes: DataFrame) -> DataFrame:
-        cells = materialize(changed_counts(self.table, changes))
-        self.table.merge(coverage.label(), cells, F.col("n") == 0, compact=coverage.erased != self.coverage.erased)
+    def _commit(self, coverage: Coverage, half: DataFrame) -> DataFrame:
+        """Commit and return the `changed_counts` of one half of the symmetric matrix, and their mirror images."""
+        half = materialize(half.select(*CELL, "change", "n"))
+        cells = half.union(half.where(F.col("row_item") != F.col("col_item")).select(*reversed(CELL), "change", "n"))
+        erases = coverage.erased != self.coverage.erased
+        self.table.merge(coverage.label(), cells, F.col("n") == 0, compact=erases, large=reads_large_table(half))
         self.coverage = coverage
         return cells
 

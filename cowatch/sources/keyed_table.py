@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import bucket
-from cowatch.runtime import TRUE_TO_SIZE
+from cowatch.runtime import COMPACT, TRUE_TO_SIZE
 from cowatch.sources import folders
 from cowatch.sources.tables import Columns, conform, ddl, no_rows
 
@@ -80,15 +80,18 @@ class KeyedTable:
             latest = self._latest()
             self._commit(_Commit(latest.version + 1, label, self._write(latest, rows)))
 
-    def merge(self, label: str, rows: DataFrame, delete_if: Column | None = None, compact: bool = False) -> None:
+    def merge(
+        self, label: str, rows: DataFrame, delete_if: Column | None = None, compact: bool = False, large: bool = False
+    ) -> None:
         """Insert or update `rows`, one per key, but delete the keys of those for which `delete_if` holds.
 
-        With `compact`, the table's files hold no replaced or deleted row afterwards.
+        With `compact`, the table's files hold no replaced or deleted row afterwards. Changes that are
+        known to be too `large` for a broadcast are stored compressed.
         """
         if self.has(label):
             return
         latest = self._latest()
-        added = self._write(latest, rows, delete_if, **TRUE_TO_SIZE)
+        added = self._write(latest, rows, delete_if, **(COMPACT if large else TRUE_TO_SIZE))
         chains = [old + new for old, new in zip(latest.chains, added)]
         if crowded := {at for at, chain in enumerate(chains) if len(chain) > (1 if compact else self.compact_after)}:
             bases = self._write(latest, self._rows(chains, crowded))
@@ -138,7 +141,8 @@ class KeyedTable:
         name = f"{version}-{uuid.uuid4().hex[:8]}"
         marked = rows.withColumns({"_deleted": F.equal_null(F.lit(delete_if), F.lit(True)), "_version": F.lit(version)})
         stored = conform(marked, {**self.columns, **MARKS}).withColumn("bucket", self._bucket(latest))
-        writer = stored.hint("rebalance", "bucket").write.partitionBy("bucket")
+        dealt = stored.drop("_version").hint("rebalance", "bucket")
+        writer = dealt.withColumn("_version", F.lit(version).cast(MARKS["_version"])).write.partitionBy("bucket")
         writer.options(**options).parquet(f"{self.path}/data/{name}")
         written = self._buckets_in(name)
         return [[name] if at in written else [] for at in range(len(latest.chains))]

@@ -14,7 +14,7 @@ from cowatch.runtime import TRUE_TO_SIZE, materialize, reads_large_table
 from cowatch.sources.keyed_table import KeyedTable
 from cowatch.sources.tables import COUNTS, ddl, no_rows
 
-MOST_BROADCAST_CELLS = 1_000_000
+MOST_BROADCAST_CELLS = MOST_BROADCAST_ITEMS = 1_000_000
 LISTS = {"erased": {"user_id": "bigint"}, "replaced": {"item_id": "bigint", "new_item_id": "bigint"}}
 NO_LIST = "none"
 
@@ -114,11 +114,17 @@ class StoredMatrix:
         if fresh is None:
             return
         all_so_far = _renamed(self.listed("replaced"), fresh, "new_item_id").union(fresh)
-        cells = self.table.read().withColumn("old", F.struct(*CELL))
-        moved = _renamed(_renamed(cells, fresh, "row_item"), fresh, "col_item").where(F.struct(*CELL) != F.col("old"))
-        steps = moved.selectExpr("stack(2, old.row_item, old.col_item, -n, row_item, col_item, n)").toDF(*CELL, "n")
-        changes = steps.groupBy(CELL).agg(F.sum("n").alias("change"))
-        changes = changed_counts(self.table, changes, upper_half=True)
+        involved = materialize(fresh.select(F.explode(F.array("item_id", "new_item_id")).alias("item_id")).distinct())
+        wanted = F.broadcast(involved) if involved.count() <= MOST_BROADCAST_ITEMS else involved
+        # The matrix is symmetric, so the rows of the items involved tell all old and new counts.
+        cells = lookup(self.table.read(), wanted.toDF("row_item"), "row_item", "left_semi")
+        cells = materialize(cells).withColumn("old", F.struct(*CELL))
+        moved = _renamed(_renamed(cells, fresh, "row_item"), fresh, "col_item")
+        steps = moved.selectExpr("stack(2, old.row_item, old.col_item, -n, 0L, row_item, col_item, n, n)")
+        sums = (F.sum(name).alias(name) for name in ("change", "n"))
+        changes = steps.toDF(*CELL, "change", "n").groupBy(CELL).agg(*sums).where(F.col("change") != 0)
+        changes = lookup(changes, wanted.toDF("col_item").withColumn("has_twin", F.lit(True)), "col_item")
+        changes = changes.where(F.isnull("has_twin") | (F.col("row_item") <= F.col("col_item")))
         self._commit(self.coverage._replace(replaced=self._store(all_so_far, "replaced")), changes)
 
     def _unlisted(self, rows: DataFrame, kind: str) -> DataFrame | None:

@@ -3,6 +3,7 @@
 Written as a join and a grouped sum, a product shuffles and hashes every single term, and a top
 list then sorts every sum. Here Spark joins and shuffles the terms in arrays, and brings those of
 one result row together. A task adds them up with Arrow and passes on only what is still needed.
+An array is shuffled once for every entry that it is multiplied by, so numeric ones are packed first.
 """
 
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators import row_sums
-from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, tiled_join, unpack
+from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, packed_lists, tiled_join, unpack
 from cowatch.runtime import materialize
 
 # A result row with more terms than this is wide: no single task adds it up.
@@ -51,12 +52,13 @@ class Product:
         """
         left, wide = self._tiling.left, self._wide_rows(plus)
         if wide is None:
-            return self._sum_in_tasks(self._pieces(left, plus), best)
+            return self._sum_in_tasks(left, plus, best=best)
 
-        def pieces(how: str) -> DataFrame:
-            return self._pieces(*(lookup(side, wide, self._row, how) for side in (left, plus) if side is not None))
+        def sides(how: str) -> list[DataFrame]:
+            return [lookup(side, wide, self._row, how) for side in (left, plus) if side is not None]
 
-        return self._sum_in_tasks(pieces("left_anti"), best).unionByName(self._sum_across_tasks(pieces("left_semi")))
+        narrow = self._sum_in_tasks(*sides("left_anti"), best=best)
+        return narrow.unionByName(self._sum_across_tasks(self._pieces(*sides("left_semi"))))
 
     def _wide_rows(self, plus: DataFrame | None) -> DataFrame | None:
         """Return the ids of the wide rows, if there are any."""
@@ -76,16 +78,29 @@ class Product:
         as_piece |= {name: F.array(F.lit(None)) for name in self._column[1:]}
         return joined.unionByName(plus.withColumns(as_piece))
 
-    def _sum_in_tasks(self, pieces: DataFrame, best: int | None) -> DataFrame:
+    def _packed_pieces(self, left: DataFrame, plus: DataFrame | None, kinds: list[str]) -> DataFrame:
+        tiling = replace(self._tiling, left=left, compact=[*self._column, "value"])
+        joined = tiling.pieces().select(self._row, "_factor", "_packed")
+        if plus is None:
+            return joined
+        entry = F.col(self._column[0]), *(F.lit(None) for _ in self._column[1:]), F.col("value")
+        packed = packed_lists(*(F.array(part.cast(kind)) for part, kind in zip(entry, kinds)))
+        return joined.union(plus.select(self._row, F.lit(1), packed))
+
+    def _sum_in_tasks(self, left: DataFrame, plus: DataFrame | None = None, *, best: int | None) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
+        pieces, arrays, kinds = self._pieces(left, plus), [*self._column, "value"], None
         cell = pieces.select(
             self._row,
             *(F.get(name, 0).alias(name) for name in self._column),
             (F.col("_factor") * F.get("value", 0)).alias("value"),
             F.lit(0).cast("bigint").alias("terms"),
         )
+        united = [pieces.schema[name].dataType.elementType.simpleString() for name in arrays]
+        if {*united, *map(dict(self._tiling.right.dtypes).get, arrays)} <= {"bigint", "double"}:
+            pieces, kinds = self._packed_pieces(left, plus, united), united
         by_row = pieces.repartition(self._row).sortWithinPartitions(self._row)
-        return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best), cell.schema.toNullable())
+        return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best, kinds), cell.schema.toNullable())
 
     def _sum_across_tasks(self, pieces: DataFrame) -> DataFrame:
         """Leave the sums to Spark's aggregate, which combines terms where they arise and spreads a row by column."""

@@ -32,15 +32,17 @@ class RowSums:
 
     A piece has the id `row`, the left value `_factor`, and equally long arrays: the right `value`s and
     one for each name in `column`, of which the first is the id. A cell is (row, *column, value, terms).
+    Given their Spark types as `packed`, the arrays come as one byte string, `_packed`, with the values last.
     """
 
     row: str
     column: list[str]
     best: int | None
+    packed: list[str] | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begun = None
-        for block, goes_on in self._blocks(batches):
+        for block, goes_on in self._blocks(self._unpacked(batches) if self.packed else batches):
             sums = self._add(self._terms(block), ([], "count_all"))
             if begun is not None:
                 sums = self._add(pa.concat_tables([begun, sums]), ("terms", "sum"))
@@ -48,6 +50,18 @@ class RowSums:
             if not goes_on:
                 yield from self._cells(block, sums).to_batches(TERMS_PER_BLOCK)
 
+    def _unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in packing.stretches(pc.binary_length(batch["_packed"]).to_numpy(), 2 * TERMS_PER_BLOCK):
+                sizes, columns = packing.unpack_lists(batch["_packed"][run], self.packed)
+                offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+                pieces = {name: batch[name][run] for name in (self.row, "_factor")}
+                for name, entries in zip([*self.column, "value"], columns):
+                    nulls = entries.view(np.int64) == packing.NULL
+                    mask = nulls if name != self.column[0] and nulls.any() else None
+                    pieces[name] = pa.ListArray.from_arrays(offsets, pa.array(entries, mask=mask))
+                yield pa.record_batch(pieces)
+
     def _row_starts(self, pieces: pa.RecordBatch) -> np.ndarray:
         ids = pieces[self.row]
         return np.flatnonzero(np.append(True, pc.not_equal(ids[1:], ids[:-1])))

@@ -50,7 +50,9 @@ def merge_log_days(spark: SparkSession, log: str, matrix: str, through: date | N
     rows, stored = read_table(spark, log, DAILY_LOG), StoredMatrix(spark, matrix)
     first, last, *_ = stored.coverage or (date.min, date.min)
     changes = stored.move(rows, first, max(last, through or newest_day(rows))).drop("n")
-    return stored.table.read().join(changes, CELL, "left").select(*CELL, "n", F.zeroifnull("change").alias("added"))
+    written, untouched = stored.table.read_by_age()
+    cells = written.join(changes, CELL, "left").unionByName(untouched, allowMissingColumns=True)
+    return cells.select(*CELL, "n", F.zeroifnull("change").alias("added"))
 
 
 def expire_log_days(spark: SparkSession, log: str, matrix: str, retention_days: int = 180) -> DataFrame:

@@ -74,6 +74,12 @@ class KeyedTable:
             return self._rows(commit.chains, range(len(commit.chains)))
         return self._rows(commit.chains, [row[0] for row in near.select(self._bucket(commit)).distinct().collect()])
 
+    def read_by_age(self) -> tuple[DataFrame, DataFrame]:
+        """Return the current rows in two parts: those that the latest commit wrote, and all others."""
+        latest = self._latest()
+        is_new = F.col("_version") == latest.version
+        return tuple(self._rows(latest.chains, range(len(latest.chains)), only) for only in (is_new, ~is_new))
+
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         if not self.has(label):
@@ -120,7 +126,7 @@ class KeyedTable:
         names = folders.names_in(self.spark, f"{self.path}/data/{name}")
         return {int(each.removeprefix("bucket=")) for each in names if each.startswith("bucket=")}
 
-    def _rows(self, chains: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+    def _rows(self, chains: list[list[str]], buckets: Iterable[int], only: Column | None = None) -> DataFrame:
         paths = [[self._folder(name, at) for name in chains[at]] for at in buckets if chains[at]]
         if not paths:
             return no_rows(self.spark, self.columns)
@@ -133,7 +139,7 @@ class KeyedTable:
                 values = changes.drop(*self.keys).columns
                 changes = changes.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
             rows = changes.unionByName(untouched)
-        return rows.where(~F.col("_deleted")).select(*self.columns)
+        return (rows if only is None else rows.where(only)).where(~F.col("_deleted")).select(*self.columns)
 
     def _write(self, latest: _Commit, rows: DataFrame, delete_if: Column | None = None, **options) -> list[list[str]]:
         """Write a new data folder, and return for each bucket that folder if it has rows there."""

@@ -11,9 +11,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.operators.circles import join_in_runs
 from cowatch.operators.events import PAIR, distinct_views, users_of
 from cowatch.operators.heavy_users import CountMatrix
-from cowatch.operators.joins import lookup, tiled_join
+from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL, column_weights, item_divisors
 from cowatch.operators.products import Product, terms_of
 from cowatch.operators.ranking import top_k_per_user
@@ -23,7 +24,7 @@ from cowatch.runtime import materialize
 def contributions(weights: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return (user_id, item_id, rated_item, contribution): each rating times each weight of its column."""
     rated = profiles.select("user_id", F.col("item_id").alias("col_item"), F.zeroifnull("rating").alias("rating"))
-    return tiled_join(rated, weights.select(*CELL, "weight"), "col_item").select(
+    return join_in_runs(rated, weights.select(*CELL, "weight"), "col_item", "user_id", width=2).select(
         "user_id",
         F.col("row_item").alias("item_id"),
         F.col("col_item").alias("rated_item"),

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cowatch.operators import heavy_users, hubs, joins, products, pruning, ranking, resident
+from cowatch.operators import circles, heavy_users, hubs, joins, products, pruning, ranking, resident
 from cowatch.runtime import QUICK_PLANNING
 from tests import odd_tables
 from tests.support import sample_folder
@@ -61,6 +61,13 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def in_circles(monkeypatch):
+    """Make small joins take the route of large ones, on which ids with common keys stay together."""
+    monkeypatch.setattr(circles, "LEAST_NUMBERS", 0)
+    monkeypatch.setattr(circles, "LEAST_NUMBERS_PER_LINK", 0)
+
+
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Make small tables take the routes that are meant for hot keys."""

@@ -18,6 +18,8 @@ from cowatch.runtime import materialize
 
 # A result row with more terms than this is wide: no single task adds it up.
 MOST_TERMS_PER_ROW = 10_000_000
+# So is a row that may have more cells than this, since a task holds those of the row that it is adding up.
+MOST_CELLS_PER_ROW = 700_000
 # A profile with more items than this is long.
 LONG_PROFILE = 1_000
 
@@ -34,7 +36,7 @@ class Product:
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Keys):
         (self._row,), self._column = (side.drop(*key_names(on), "value").columns for side in (left, right))
-        self._tiling = Tiling.of(left.withColumnRenamed("value", "_factor"), right, on)
+        self._right, self._tiling = right, Tiling.of(left.withColumnRenamed("value", "_factor"), right, on)
 
     @property
     def work(self) -> float:
@@ -62,14 +64,22 @@ class Product:
 
     def _wide_rows(self, plus: DataFrame | None) -> DataFrame | None:
         """Return the ids of the wide rows, if there are any."""
-        if self.work <= MOST_TERMS_PER_ROW:
+        most = self._most_terms_per_row()
+        if self.work <= most:
             return None
         sizes = self._tiling.terms_by(self._row)
         if plus is not None:
             sizes = sizes.union(estimated_sizes(self._row, terms=plus))
-        wide = materialize(sizes.where(F.col("terms") > MOST_TERMS_PER_ROW).select(self._row))
+        wide = materialize(sizes.where(F.col("terms") > most).select(self._row))
         return None if wide.isEmpty() else wide
 
+    def _most_terms_per_row(self) -> int:
+        """A row has no more cells than terms, nor than the product has columns."""
+        if min(self.work, self._tiling.right_rows) <= MOST_CELLS_PER_ROW:
+            return MOST_TERMS_PER_ROW
+        columns = self._right.agg(F.approx_count_distinct(self._column[0])).first()[0]
+        return MOST_TERMS_PER_ROW if columns <= MOST_CELLS_PER_ROW else min(MOST_TERMS_PER_ROW, MOST_CELLS_PER_ROW)
+
     def _pieces(self, left: DataFrame, plus: DataFrame | None = None) -> DataFrame:
         joined = replace(self._tiling, left=left).pieces().select(self._row, "_factor", *self._column, "value")
         if plus is None:

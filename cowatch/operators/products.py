@@ -4,6 +4,7 @@ Written as a join and a grouped sum, a product shuffles and hashes every single
 list then sorts every sum. Here Spark joins and shuffles the terms in arrays, and brings those of
 one result row together. A task adds them up with Arrow and passes on only what is still needed.
 An array is shuffled once for every entry that it is multiplied by, so numeric ones are packed first.
+Where arrays are long, rows that need the same ones go to the same task and share one copy.
 """
 
 from dataclasses import replace
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators import row_sums
+from cowatch.operators.circles import circles_pay, gathered_pieces
 from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, packed_lists, tiled_join, unpack
 from cowatch.runtime import materialize
 
@@ -20,6 +22,8 @@ from cowatch.runtime import materialize
 MOST_TERMS_PER_ROW = 10_000_000
 # So is a row that may have more cells than this, since a task holds those of the row that it is adding up.
 MOST_CELLS_PER_ROW = 700_000
+# A packed term takes the room of about this many plain numbers.
+PACKED_WIDTH = 0.6
 # A profile with more items than this is long.
 LONG_PROFILE = 1_000
 
@@ -82,20 +86,32 @@ class Product:
 
     def _pieces(self, left: DataFrame, plus: DataFrame | None = None) -> DataFrame:
         joined = replace(self._tiling, left=left).pieces().select(self._row, "_factor", *self._column, "value")
-        if plus is None:
-            return joined
+        return joined if plus is None else joined.unionByName(self._as_pieces(plus))
+
+    def _as_pieces(self, plus: DataFrame) -> DataFrame:
         as_piece = {"_factor": F.lit(1), **{name: F.array(name) for name in (self._column[0], "value")}}
         as_piece |= {name: F.array(F.lit(None)) for name in self._column[1:]}
-        return joined.unionByName(plus.withColumns(as_piece))
+        return plus.withColumns(as_piece)
 
-    def _packed_pieces(self, left: DataFrame, plus: DataFrame | None, kinds: list[str]) -> DataFrame:
-        tiling = replace(self._tiling, left=left, compact=[*self._column, "value"])
-        joined = tiling.pieces().select(self._row, "_factor", "_packed")
-        if plus is None:
-            return joined
+    def _as_packed_pieces(self, plus: DataFrame, kinds: list[str]) -> DataFrame:
         entry = F.col(self._column[0]), *(F.lit(None) for _ in self._column[1:]), F.col("value")
         packed = packed_lists(*(F.array(part.cast(kind)) for part, kind in zip(entry, kinds)))
-        return joined.union(plus.select(self._row, F.lit(1), packed))
+        return plus.select(self._row, F.lit(1).alias("_factor"), packed.alias("_packed"))
+
+    def _pieces_by_row(self, left: DataFrame, plus: DataFrame | None, kinds: list[str] | None) -> DataFrame:
+        """Return the pieces, packed if their `kinds` are given, with those of a row next to each other."""
+        arrays = [*self._column, "value"]
+        tiling = replace(self._tiling, left=left, compact=arrays if kinds else ())
+        columns = [self._row, "_factor", *(["_packed"] if kinds else arrays)]
+        width = PACKED_WIDTH if kinds else len(arrays)
+        if plus is not None:
+            plus = self._as_packed_pieces(plus, kinds) if kinds else self._as_pieces(plus)
+        if circles_pay(tiling, width):
+            pieces = gathered_pieces(tiling, self._row, width, plus).select(columns)
+        else:
+            pieces = tiling.pieces().select(columns)
+            pieces = (pieces if plus is None else pieces.unionByName(plus)).repartition(self._row)
+        return pieces.sortWithinPartitions(self._row)
 
     def _sum_in_tasks(self, left: DataFrame, plus: DataFrame | None = None, *, best: int | None) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
@@ -108,8 +124,8 @@ class Product:
         )
         united = [pieces.schema[name].dataType.elementType.simpleString() for name in arrays]
         if {*united, *map(dict(self._tiling.right.dtypes).get, arrays)} <= {"bigint", "double"}:
-            pieces, kinds = self._packed_pieces(left, plus, united), united
-        by_row = pieces.repartition(self._row).sortWithinPartitions(self._row)
+            kinds = united
+        by_row = self._pieces_by_row(left, plus, kinds)
         return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best, kinds), cell.schema.toNullable())
 
     def _sum_across_tasks(self, pieces: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ def random_pairs(spark: SparkSession, draws: int, users: int, items: int) -> Dat
     return materialize(spark.range(draws).select(*ids).distinct())
 
 
+def clustered_pairs(spark: SparkSession, draws: int, clusters: int, users: int, items: int) -> DataFrame:
+    """Return `random_pairs` within clusters of so many users and items each. The ids say nothing of the cluster."""
+    pairs = random_pairs(spark, draws, clusters * users, items)
+    item = F.pmod(F.xxhash64(F.col("user_id") % clusters, "item_id"), F.lit(2**31))
+    return materialize(pairs.select(F.pmod(F.xxhash64("user_id"), F.lit(2**31)), item).toDF("user_id", "item_id"))
+
+
 def bytes_shuffled(spark: SparkSession, job: Callable[[], DataFrame | None]) -> int:
     """Run a job and its result, if any, in a local session, and return the bytes written to shuffles meanwhile."""
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()

@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.functions.numeric import SCORE_SCALE
+from cowatch.operators.circles import gathered_pieces
 from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.joins import Tiling, lookup, tiled_join
 from cowatch.operators.matrix import CELL, as_doubles, cooccurrence, item_totals
@@ -32,11 +33,10 @@ def diversified(ratings: DataFrame, k: int = 10, candidates: int = 30, penalty:
     diagonal = totals.select("item_id", "self_count")
     slots = slates.select("user_id", "items", F.posexplode("items").alias("slot", "col_item"))
     ordinary_cells = cooccurrence(counts.ordinary) if counts.has_heavy_users else counts.weights.toDF(*CELL, "n")
-    links = _links(slots, _likeness(ordinary_cells, diagonal))
+    known = slates.withColumns({"slot": F.lit(None).cast("int"), "likenesses": F.lit(None).cast("array<double>")})
     if counts.has_heavy_users:
-        links = links.union(_heavy_links(slots, counts.heavy, diagonal))
-    links = links.repartition("user_id").groupBy("user_id").agg(F.collect_list("link").alias("links"))
-    linked, pick = slates.join(links.hint("merge"), "user_id", "left"), _picker(k, candidates, penalty)
+        known = known.unionByName(_heavy_links(slots, counts.heavy, diagonal), allowMissingColumns=True)
+    linked, pick = _with_links(known, slots, _likeness(ordinary_cells, diagonal)), _picker(k, candidates, penalty)
     turns = linked.select("user_id", "items", F.posexplode(pick("scores", "links")).alias("turn", "slot"))
     return turns.select("user_id", F.col("turn") + 1, F.col("items")[F.col("slot")]).toDF("user_id", "rank", "item_id")
 
@@ -53,18 +53,27 @@ def _likeness(cells: DataFrame, diagonal: DataFrame) -> DataFrame:
     return materialize(cells.where(filed_here).select(*CELL, (F.col("n") / F.sqrt(row_n * col_n)).alias("likeness")))
 
 
-def _links(slots: DataFrame, likeness: DataFrame) -> DataFrame:
-    """Return (user_id, link), a link being one candidate's slot and how alike the slate's items are to it."""
+def _with_links(known: DataFrame, slots: DataFrame, likeness: DataFrame) -> DataFrame:
+    """Return the slates with their `links`, each being one candidate's slot and how alike the slate's items are to it.
+
+    A row of `known` is a slate or a link. The candidates' columns come to the slates, so that neither
+    a slate nor a link has to be shuffled for each candidate.
+    """
 
     def filed(item: Column) -> Column:
         return F.zeroifnull(F.get("likeness", F.array_position("row_item", item).cast("int") - 1))
 
-    link = F.struct("slot", F.transform("items", filed).alias("likenesses"))
-    return Tiling.of(slots, likeness, "col_item").pieces().select("user_id", link.alias("link"))
+    user, tiling = ["_circle", "user_id"], Tiling.of(slots.drop("items"), likeness, "col_item")
+    rows = gathered_pieces(tiling, "user_id", width=2, extra=known)
+    rows = rows.withColumn("slate", F.first("items", ignorenulls=True).over(Window.partitionBy(user)))
+    likenesses = F.coalesce("likenesses", F.transform("slate", filed)).alias("likenesses")
+    links = F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", likenesses))).alias("links")
+    slate = (F.first(name, ignorenulls=True).alias(name) for name in ("items", "scores"))
+    return rows.groupBy(user).agg(*slate, links)
 
 
 def _heavy_links(slots: DataFrame, heavy: DataFrame, diagonal: DataFrame) -> DataFrame:
-    """Return the `_links` that each heavy user adds among the items of a slate, filed under the earlier slot."""
+    """Return the links that each heavy user adds among the items of a slate, filed under the earlier slot."""
     shares = lookup(heavy, diagonal, "item_id").select("user_id", "item_id", F.col("n") / F.sqrt("self_count"))
     held = tiled_join(slots, materialize(shares.toDF("heavy_user", "col_item", "share")), "col_item")
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
@@ -73,8 +82,8 @@ def _heavy_links(slots: DataFrame, heavy: DataFrame, diagonal: DataFrame) -> Dat
     def with_later(other: Column) -> Column:
         return F.zeroifnull(F.when(other > F.col("slot"), F.col("share") * F.try_element_at("shares", other)))
 
-    link = F.struct("slot", F.transform(F.sequence(F.lit(0), F.col("slots") - 1), with_later).alias("likenesses"))
-    return held.select("*", F.explode("shares").alias("slot", "share")).select("user_id", link)
+    likenesses = F.transform(F.sequence(F.lit(0), F.col("slots") - 1), with_later).alias("likenesses")
+    return held.select("*", F.explode("shares").alias("slot", "share")).select("user_id", "slot", likenesses)
 
 
 def _picker(k: int, slots: int, penalty: float) -> Callable[[str, str], Column]:

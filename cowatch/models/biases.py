@@ -1,14 +1,17 @@
 """How generous each user is and how well liked each item: rating = mean + user bias + item bias."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.operators import resident
+from cowatch.operators.blocks import RoundTrips
 from cowatch.operators.events import PAIR
 from cowatch.operators.joins import lookup
-from cowatch.operators.resident import resident_links
 from cowatch.runtime import materialize, supersede
 from cowatch.sources.tables import write_table
 
@@ -75,6 +78,31 @@ class BiasModel:
         return rows.select(*pairs.columns, baseline.alias("baseline"))
 
 
+@contextmanager
+def _echoes(pairs: DataFrame, items: int, penalty: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function from (item_id, direction) to (item_id, echo): the sum of an item's users' shrunken means.
+
+    Too many `items` for a broadcast pass through blocks of users, where a join would shuffle a row per rating.
+    """
+    if 2 * items > resident.MOST_BROADCAST_NUMBERS and all(kind == "bigint" for _, kind in pairs.dtypes):
+        trips = RoundTrips(pairs, width=1)
+
+        def through_blocks(directions: DataFrame) -> DataFrame:
+            vectors = directions.select("item_id", F.array("direction").alias("vector"))
+            return trips.sums(vectors, means=True, shrink=penalty).select("item_id", F.get("vector", 0).alias("echo"))
+
+        yield through_blocks
+    else:
+        with resident.resident_links(pairs, items) as (by_item, by_user):
+
+            def through_joins(directions: DataFrame) -> DataFrame:
+                mean = F.sum("direction") / (F.count("*") + penalty)
+                users = by_item(directions).groupBy("user_id").agg(mean.alias("echo"))
+                return by_user(users).groupBy("item_id").agg(F.sum("echo").alias("echo"))
+
+            yield through_joins
+
+
 def _solve_item_biases(pairs: DataFrame, targets: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Solve the normal equations, with the users eliminated, by preconditioned conjugate gradients.
 
@@ -84,11 +112,9 @@ def _solve_item_biases(pairs: DataFrame, targets: DataFrame, penalty: float, tol
     bias, residual, direction, image = map(F.col, ("bias", "residual", "direction", "image"))
     diagonal = F.col("rating_count") + penalty
     stored = state = targets.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
-    with resident_links(pairs, targets.count()) as (by_item, by_user):
+    with _echoes(pairs, targets.count(), penalty) as echoes_of:
         while True:
-            users = by_item(state.select("item_id", direction)).groupBy("user_id")
-            users = users.agg((F.sum(direction) / (F.count("*") + penalty)).alias("echo"))
-            echoes = by_user(users).groupBy("item_id").agg(F.sum("echo").alias("echo"))
+            echoes = echoes_of(state.select("item_id", direction))
             state = state.join(echoes, "item_id").withColumn("image", diagonal * direction - F.col("echo"))
             stored = state = supersede(stored, state.drop("echo"))
             worst, curvature, energy, mixed, spread = state.agg(

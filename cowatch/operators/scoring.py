@@ -18,6 +18,7 @@ from cowatch.operators.joins import lookup
 from cowatch.operators.matrix import CELL, column_weights, item_divisors
 from cowatch.operators.products import Product, terms_of
 from cowatch.operators.ranking import top_k_per_user
+from cowatch.operators.sorted_sums import sums_in_text_order
 from cowatch.runtime import materialize
 
 
@@ -33,8 +34,8 @@ def contributions(weights: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def sum_contributions(terms: DataFrame) -> DataFrame:
-    """Return (user_id, item_id, score): the sum of each pair's contributions."""
-    return terms.groupBy(PAIR).agg(F.sum("contribution").alias("score"))
+    """Return (user_id, item_id, score): the sum of each pair's contributions, in the text order of `user,item`."""
+    return sums_in_text_order(terms.select(*PAIR, F.col("contribution").alias("score")), ",")
 
 
 def rating_shares(profiles: DataFrame, totals: DataFrame) -> DataFrame:

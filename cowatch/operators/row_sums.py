@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -18,6 +19,8 @@ from cowatch.operators import packing
 TERMS_PER_BLOCK = 100_000
 # A row with more terms than this is added up in parts, so that a task holds its cells and not its terms.
 MOST_HELD_TERMS = 300_000
+# The cells of such a row are kept in this many shards, by their column.
+SHARDS_PER_ROW = 32
 # Values this close may still tie once they are rounded to nine decimals.
 TIE_ROOM = 2e-9
 
@@ -26,6 +29,12 @@ def _sizes(pieces: pa.RecordBatch) -> np.ndarray:
     return pieces["value"].value_lengths().to_numpy()
 
 
+def _require_64_bits(terms: pa.Table) -> None:
+    is_integer = pa.types.is_integer(terms["value"].type)
+    if is_integer and np.abs(np.bincount(terms["_row"], terms["value"])).max() >= 2**63:
+        raise OverflowError("the counts of a row add up to more than 64 bits")
+
+
 @dataclass(frozen=True)
 class RowSums:
     """Adds up pieces into cells.
@@ -41,16 +50,34 @@ class RowSums:
     packed: list[str] | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = None
-        for block, goes_on in self._blocks(self._unpacked(batches) if self.packed else batches):
+        begun = {}
+        for block, goes_on in self._blocks(self.unpacked(batches) if self.packed else batches):
             sums = self._add(self._terms(block), ([], "count_all"))
-            if begun is not None:
-                sums = self._add(pa.concat_tables([begun, sums]), ("terms", "sum"))
-            begun = sums if goes_on else None
+            if begun or goes_on:
+                self._add_to_shards(begun, sums)
             if not goes_on:
-                yield from self._cells(block, sums).to_batches(TERMS_PER_BLOCK)
+                for cells in self._finished(list(begun.values())) if begun else [sums]:
+                    yield from self._cells(block, cells).to_batches(TERMS_PER_BLOCK)
+                begun = {}
+
+    def _add_to_shards(self, shards: dict[int, pa.Table], sums: pa.Table) -> None:
+        """Add sums to a long row's cells, one shard at a time: grouping takes many times the room of what it groups."""
+        shard_of = pd.util.hash_array(sums[self.column[0]].to_numpy(), categorize=False) % SHARDS_PER_ROW
+        for shard in np.unique(shard_of).tolist():
+            cells = sums.filter(shard_of == shard)
+            if shard in shards:
+                cells = self._add(pa.concat_tables([shards[shard], cells]), ("terms", "sum"))
+            shards[shard] = cells
+
+    def _finished(self, shards: list[pa.Table]) -> list[pa.Table]:
+        """Return a long row's shards, or the best of each in one table if only the row's best are wanted."""
+        _require_64_bits(pa.concat_tables(shards))
+        if self.best is None:
+            return shards
+        return [pa.concat_tables(cells.take(self._wanted(cells)) for cells in shards)]
 
-    def _unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn packed pieces into plain ones."""
         for batch in batches:
             for run in packing.stretches(pc.binary_length(batch["_packed"]).to_numpy(), 2 * TERMS_PER_BLOCK):
                 sizes, columns = packing.unpack_lists(batch["_packed"][run], self.packed)
@@ -102,9 +129,7 @@ class RowSums:
 
     def _add(self, terms: pa.Table, count: tuple) -> pa.Table:
         """Add up terms, or partial sums, by cell; the aggregate `count` gives the number of terms."""
-        is_integer = pa.types.is_integer(terms["value"].type)
-        if is_integer and np.abs(np.bincount(terms["_row"], terms["value"])).max() >= 2**63:
-            raise OverflowError("the counts of a row add up to more than 64 bits")
+        _require_64_bits(terms)
         column, *details = self.column
         sums = [*((name, "max") for name in details), ("value", "sum"), count]
         cells = terms.group_by(["_row", column], use_threads=False).aggregate(sums)

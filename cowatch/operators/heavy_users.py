@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR
 from cowatch.operators.joins import estimated_sizes, lookup, tiled_join
-from cowatch.operators.matrix import CELL, as_doubles, cooccurrence
+from cowatch.operators.matrix import CELL, as_doubles, cooccurrence, item_divisors
 from cowatch.operators.products import Product, terms_of
+from cowatch.operators.runs import in_runs
 from cowatch.runtime import materialize
 
 # A heavy user has more than this many items, and more than this many pairs per entry of the whole log.
 LEAST_ITEMS = 2_000
 LEAST_PAIRS_PER_ENTRY = 1
+# A cell of C is taken to have this many terms. It only sets the number of tasks that sort the cells.
+TERMS_PER_CELL = 6
 NEIGHBOR_SUMS = ("neighbors", "mass", "pull")
 
 
@@ -26,12 +29,19 @@ class CountMatrix:
     """C for the materialized `views`; with `columns_of`, only the columns of that table's items are sure to be there.
 
     The views are split into `ordinary` and `heavy`, which is None if there is no heavy user.
-    Given `totals`, each cell of `weights` carries that of its row item as `divisor`.
+    With `divisors`, each cell of `weights` carries its row item's total as `divisor`, and comes in a run of its column.
     """
 
-    def __init__(self, views: DataFrame, columns_of: DataFrame | None = None, totals: DataFrame | None = None):
+    def __init__(self, views: DataFrame, columns_of: DataFrame | None = None, divisors: bool = False):
         self.ordinary, self.heavy = _split(as_doubles(views.select(*PAIR, "n")))
-        self._columns_of, self._totals = columns_of, totals
+        self._columns_of, self.in_runs = columns_of, divisors
+        if divisors:
+            self.ordinary = materialize(in_runs(self.ordinary, "user_id", self.ordinary.count()))
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The materialized (item_id, total) of all logged items."""
+        return materialize(item_divisors(self.ordinary.union(self.heavy) if self.has_heavy_users else self.ordinary))
 
     @property
     def has_heavy_users(self) -> bool:
@@ -41,14 +51,35 @@ class CountMatrix:
     @cached_property
     def weights(self) -> DataFrame:
         """The materialized (row_item, col_item, weight) that act as C on profiles that went through `extend`."""
-        cells = cooccurrence(self.ordinary, self._columns_of).toDF(*CELL, "weight")
+        if self.in_runs:
+            cells = self._cells_with_divisors()
+        else:
+            cells = cooccurrence(self.ordinary, self._columns_of).toDF(*CELL, "weight")
         if self.has_heavy_users:
-            vectors = self.heavy.select("item_id", _named("user", "user_id"), "n")
+            vectors = self.heavy.select("item_id", _named("user", "user_id").alias("col_item"), "n")
+            vectors = lookup(vectors, self.totals, "item_id") if self.in_runs else vectors
             cells = cells.withColumn("col_item", _named("item", "col_item")).union(vectors)
-        if self._totals is not None:
-            cells = lookup(cells, self._totals.toDF("row_item", "divisor"), "row_item")
         return materialize(cells)
 
+    def _cells_with_divisors(self) -> DataFrame:
+        """Count row by row, which takes one total per row, and turn the rows into columns in one packed shuffle."""
+        rows = self.ordinary.toDF("user_id", "row_item", "value")
+        columns = self._column_views().toDF("user_id", "col_item", "value")
+        product = Product(rows, columns, "user_id", of_rows=self.totals.toDF("row_item", "divisor"), in_runs=True)
+        cells = product.cells().select("col_item", F.col("value").alias("weight"), "divisor", "row_item")
+        return in_runs(cells, "col_item", product.work / TERMS_PER_CELL).select(*CELL, "weight", "divisor")
+
+    def _column_views(self) -> DataFrame:
+        """Return the views of the wanted columns in runs of their user, or all views if most are wanted."""
+        if self._columns_of is None:
+            return self.ordinary
+        wanted = self._columns_of.select("item_id").distinct()
+        sizes = lookup(estimated_sizes("item_id", views=self.ordinary), wanted.withColumn("one", F.lit(1)), "item_id")
+        views, kept = sizes.agg(F.zeroifnull(F.sum("views")), F.zeroifnull(F.sum(sizes.views * sizes.one))).first()
+        if kept > views / 2:
+            return self.ordinary
+        return materialize(in_runs(lookup(self.ordinary, wanted, "item_id", "left_semi"), "user_id", kept))
+
     def extend(self, profiles: DataFrame) -> DataFrame:
         """Give materialized (user_id, item_id, rating) profiles their ratings of the heavy users."""
         if not self.has_heavy_users:

@@ -11,7 +11,6 @@ from cowatch.operators.events import PAIR, current_ratings, users_of, view_count
 from cowatch.operators.heavy_users import CountMatrix
 from cowatch.operators.history_score import history_scores
 from cowatch.operators.joins import lookup
-from cowatch.operators.matrix import item_divisors
 from cowatch.operators.ordering import first_per_group
 from cowatch.operators.pruning import best_unseen, full_lists
 from cowatch.operators.ranking import attach_titles, exclude_seen, positive, sort_by_score, top_k
@@ -30,14 +29,13 @@ def rank_all(log: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFram
 
 
 class _Model:
-    """The totals T, just the columns of C that the histories name, and the history score over them."""
+    """The totals T, the columns of C that the histories name, and the history score over them."""
 
     def __init__(self, log: DataFrame, histories: DataFrame):
-        views = view_counts(log)
         self.entries = current_ratings(histories)
-        self.totals = materialize(item_divisors(views))
-        self.counts = CountMatrix(views, columns_of=self.entries, totals=self.totals)
-        self.by_row = Scorer(self.counts.extend(self.entries), self.counts.weights, excluded=self.entries)
+        self.counts = CountMatrix(view_counts(log), columns_of=self.entries, divisors=True)
+        self.totals = self.counts.totals
+        self.by_row = Scorer(self.counts.extend(self.entries), self.counts.weights, self.entries, in_runs=True)
 
     def by_column(self) -> Scorer:
         return Scorer.of_counts(self.counts, self.entries, self.totals)

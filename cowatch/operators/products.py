@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cowatch.operators import row_sums
 from cowatch.operators.circles import circles_pay, gathered_pieces
@@ -36,11 +37,16 @@ class Product:
 
     The one other column of `left` names a row of the result, and the first other one of `right` a
     column; these ids are never null. Further columns of `right` describe that column and are passed on.
+    So are those of `of_rows`, a table with one row per row id. With `in_runs`, the rows of a key mostly
+    follow each other in `right`, which makes them cheaper to shuffle and changes no result.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, on: Keys):
+    def __init__(
+        self, left: DataFrame, right: DataFrame, on: Keys, of_rows: DataFrame | None = None, in_runs: bool = False
+    ):
         (self._row,), self._column = (side.drop(*key_names(on), "value").columns for side in (left, right))
-        self._right, self._tiling = right, Tiling.of(left.withColumnRenamed("value", "_factor"), right, on)
+        self._right, self._of_rows = right, of_rows
+        self._tiling = replace(Tiling.of(left.withColumnRenamed("value", "_factor"), right, on), in_runs=in_runs)
 
     @property
     def work(self) -> float:
@@ -64,7 +70,10 @@ class Product:
             return [lookup(side, wide, self._row, how) for side in (left, plus) if side is not None]
 
         narrow = self._sum_in_tasks(*sides("left_anti"), best=best)
-        return narrow.unionByName(self._sum_across_tasks(self._pieces(*sides("left_semi"))))
+        spread = self._sum_across_tasks(self._wide_pieces(*sides("left_semi")))
+        if self._of_rows is not None:
+            spread = lookup(spread, materialize(lookup(self._of_rows, wide, self._row, "left_semi")), self._row)
+        return narrow.unionByName(spread)
 
     def _wide_rows(self, plus: DataFrame | None) -> DataFrame | None:
         """Return the ids of the wide rows, if there are any."""
@@ -88,6 +97,23 @@ class Product:
         joined = replace(self._tiling, left=left).pieces().select(self._row, "_factor", *self._column, "value")
         return joined if plus is None else joined.unionByName(self._as_pieces(plus))
 
+    def _packed_kinds(self, pieces: DataFrame) -> list[str] | None:
+        """Return the types of the pieces' arrays, if they can be packed."""
+        arrays = [*self._column, "value"]
+        united = [pieces.schema[name].dataType.elementType.simpleString() for name in arrays]
+        return united if {*united, *map(dict(self._tiling.right.dtypes).get, arrays)} <= {"bigint", "double"} else None
+
+    def _wide_pieces(self, left: DataFrame, plus: DataFrame | None = None) -> DataFrame:
+        """Return `_pieces`; runs cross the join's shuffle packed."""
+        pieces = self._pieces(left, plus)
+        if not (self._tiling.in_runs and (kinds := self._packed_kinds(pieces))):
+            return pieces
+        tiling = replace(self._tiling, left=left, compact=[*self._column, "value"])
+        packed = tiling.pieces().select(self._row, "_factor", "_packed")
+        packed = packed if plus is None else packed.unionByName(self._as_packed_pieces(plus, kinds))
+        unpacked = row_sums.RowSums(self._row, self._column, None, kinds).unpacked
+        return packed.mapInArrow(unpacked, pieces.schema.toNullable())
+
     def _as_pieces(self, plus: DataFrame) -> DataFrame:
         as_piece = {"_factor": F.lit(1), **{name: F.array(name) for name in (self._column[0], "value")}}
         as_piece |= {name: F.array(F.lit(None)) for name in self._column[1:]}
@@ -107,26 +133,36 @@ class Product:
         if plus is not None:
             plus = self._as_packed_pieces(plus, kinds) if kinds else self._as_pieces(plus)
         if circles_pay(tiling, width):
+            if self._of_rows is not None:
+                tiling = replace(tiling, left=lookup(left, self._of_rows, self._row))
+                plus = None if plus is None else lookup(plus, self._of_rows, self._row)
+                columns += self._of_rows.drop(self._row).columns
             pieces = gathered_pieces(tiling, self._row, width, plus).select(columns)
         else:
             pieces = tiling.pieces().select(columns)
-            pieces = (pieces if plus is None else pieces.unionByName(plus)).repartition(self._row)
+            pieces = pieces if plus is None else pieces.unionByName(plus)
+            if self._of_rows is None:
+                pieces = pieces.repartition(self._row)
+            else:
+                # A plain join shares the pieces' shuffle, so Spark won't split a row over tasks.
+                pieces = pieces.repartition(tiling.tasks, self._row)
+                pieces = pieces.join(self._of_rows.repartition(tiling.tasks, self._row), self._row, "left")
         return pieces.sortWithinPartitions(self._row)
 
     def _sum_in_tasks(self, left: DataFrame, plus: DataFrame | None = None, *, best: int | None) -> DataFrame:
         """Send each row's pieces to one task, which adds them up as they stream by."""
-        pieces, arrays, kinds = self._pieces(left, plus), [*self._column, "value"], None
+        pieces = self._pieces(left, plus)
         cell = pieces.select(
             self._row,
             *(F.get(name, 0).alias(name) for name in self._column),
             (F.col("_factor") * F.get("value", 0)).alias("value"),
             F.lit(0).cast("bigint").alias("terms"),
         )
-        united = [pieces.schema[name].dataType.elementType.simpleString() for name in arrays]
-        if {*united, *map(dict(self._tiling.right.dtypes).get, arrays)} <= {"bigint", "double"}:
-            kinds = united
+        kinds = self._packed_kinds(pieces)
         by_row = self._pieces_by_row(left, plus, kinds)
-        return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best, kinds), cell.schema.toNullable())
+        of_row = [] if self._of_rows is None else self._of_rows.drop(self._row).columns
+        schema = StructType([*cell.schema, *(by_row.schema[name] for name in of_row)]).toNullable()
+        return by_row.mapInArrow(row_sums.RowSums(self._row, self._column, best, kinds, of_row), schema)
 
     def _sum_across_tasks(self, pieces: DataFrame) -> DataFrame:
         """Leave the sums to Spark's aggregate, which combines terms where they arise and spreads a row by column."""

@@ -4,7 +4,7 @@ A task gets pieces sorted by matrix row. A piece is one entry of the left matrix
 the right matrix that it is multiplied by. Only a few rows, or a part of a long one, are unpacked at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -42,12 +42,14 @@ class RowSums:
     A piece has the id `row`, the left value `_factor`, and equally long arrays: the right `value`s and
     one for each name in `column`, of which the first is the id. A cell is (row, *column, value, terms).
     Given their Spark types as `packed`, the arrays come as one byte string, `_packed`, with the values last.
+    The columns named in `of_row` are the same in all pieces of a row, and end each of its cells.
     """
 
     row: str
     column: list[str]
     best: int | None
     packed: list[str] | None = None
+    of_row: Sequence[str] = ()
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begun = {}
@@ -82,7 +84,7 @@ class RowSums:
             for run in packing.stretches(pc.binary_length(batch["_packed"]).to_numpy(), 2 * TERMS_PER_BLOCK):
                 sizes, columns = packing.unpack_lists(batch["_packed"][run], self.packed)
                 offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-                pieces = {name: batch[name][run] for name in (self.row, "_factor")}
+                pieces = {name: batch[name][run] for name in (self.row, "_factor", *self.of_row)}
                 for name, entries in zip([*self.column, "value"], columns):
                     nulls = entries.view(np.int64) == packing.NULL
                     mask = nulls if name != self.column[0] and nulls.any() else None
@@ -141,7 +143,8 @@ class RowSums:
         cells = cells.take(self._wanted(cells))
         rows = cells["_row"].to_numpy()
         summed = {name: cells[name] for name in cells.column_names[1:]}
-        return pa.table({self.row: pieces[self.row].take(starts[rows]), **summed})
+        of_row = {name: pieces[name].take(starts[rows]) for name in self.of_row}
+        return pa.table({self.row: pieces[self.row].take(starts[rows]), **summed, **of_row})
 
     def _wanted(self, cells: pa.Table) -> np.ndarray:
         """Return the positions, row by row, of the cells that aren't NaN and may be among their row's best."""

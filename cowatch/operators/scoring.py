@@ -52,12 +52,14 @@ class Scorer:
     at least one such term does. If the matrix also holds each row item's `divisor`, the sum is
     divided by that, and as this comes last, equal fractions give equal scores.
 
-    Lists leave out the pairs in `excluded`, by default the users' own profiles.
+    Lists leave out the pairs in `excluded`, by default the users' own profiles. A matrix that is stored
+    `in_runs` of its columns is cheaper to multiply.
     """
 
     profiles: DataFrame
     weights: DataFrame
     excluded: DataFrame | None = None
+    in_runs: bool = False
 
     @classmethod
     def of_ratings(cls, ratings: DataFrame, audience: DataFrame | None = None) -> Self:
@@ -76,7 +78,8 @@ class Scorer:
     @classmethod
     def of_counts(cls, counts: CountMatrix, profiles: DataFrame, totals: DataFrame) -> Self:
         """Return the all-user score of materialized profiles, given C and its totals."""
-        return cls(counts.extend(rating_shares(profiles, totals)), counts.weights.drop("divisor"), profiles)
+        shares = counts.extend(rating_shares(profiles, totals))
+        return cls(shares, counts.weights.drop("divisor"), profiles, counts.in_runs)
 
     @property
     def seen(self) -> DataFrame:
@@ -93,7 +96,8 @@ class Scorer:
         """The product behind all scores."""
         rated = self.profiles.select(*PAIR, F.zeroifnull("rating")).toDF("user_id", "col_item", "value")
         cells = self.weights.select([name for name in (*CELL, "divisor", "weight") if name in self.weights.columns])
-        return Product(rated, cells.withColumnsRenamed({"row_item": "item_id", "weight": "value"}), "col_item")
+        cells = cells.withColumnsRenamed({"row_item": "item_id", "weight": "value"})
+        return Product(rated, cells, "col_item", in_runs=self.in_runs)
 
     def for_users(self, users: DataFrame, how: str = "left_semi") -> Self:
         """Keep only the given distinct users, or with `left_anti` only the others."""

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR
-from cowatch.operators.joins import estimated_sizes, lookup, tiled_join
+from cowatch.operators.joins import estimated_sizes, lookup, tiled_join, unpack
 from cowatch.operators.matrix import CELL, as_doubles, cooccurrence, item_divisors
+from cowatch.operators.pair_counts import cells_by_column, total_shares, view_lists
 from cowatch.operators.products import Product, terms_of
 from cowatch.operators.runs import in_runs
 from cowatch.runtime import materialize
@@ -36,11 +37,16 @@ class CountMatrix:
         self.ordinary, self.heavy = _split(as_doubles(views.select(*PAIR, "n")))
         self._columns_of, self.in_runs = columns_of, divisors
         if divisors:
-            self.ordinary = materialize(in_runs(self.ordinary, "user_id", self.ordinary.count()))
+            self._lists = view_lists(self.ordinary)
+            self.ordinary = unpack(self._lists, ["item_id", "n"]).select(*PAIR, "n")
 
     @cached_property
     def totals(self) -> DataFrame:
         """The materialized (item_id, total) of all logged items."""
+        if self.in_runs:
+            shares = total_shares(self._lists)
+            shares = shares.union(item_divisors(self.heavy)) if self.has_heavy_users else shares
+            return materialize(shares.groupBy("item_id").agg(F.sum("total").alias("total")))
         return materialize(item_divisors(self.ordinary.union(self.heavy) if self.has_heavy_users else self.ordinary))
 
     @property
@@ -62,9 +68,18 @@ class CountMatrix:
         return materialize(cells)
 
     def _cells_with_divisors(self) -> DataFrame:
-        """Count row by row, which takes one total per row, and turn the rows into columns in one packed shuffle."""
+        """Count row by row, which takes one total per row, and turn the rows into columns in one packed shuffle.
+
+        Only text ids, or a minority of the columns, take a join of the views with themselves.
+        """
+        column_views = self._column_views()
+        if column_views is self.ordinary and {kind for _, kind in self.ordinary.select(PAIR).dtypes} == {"bigint"}:
+            wanted = self.totals
+            if self._columns_of is not None:
+                wanted = lookup(wanted, self._columns_of.select("item_id").distinct(), "item_id", "left_semi")
+            return cells_by_column(self._lists, self.totals, wanted)
         rows = self.ordinary.toDF("user_id", "row_item", "value")
-        columns = self._column_views().toDF("user_id", "col_item", "value")
+        columns = column_views.toDF("user_id", "col_item", "value")
         product = Product(rows, columns, "user_id", of_rows=self.totals.toDF("row_item", "divisor"), in_runs=True)
         cells = product.cells().select("col_item", F.col("value").alias("weight"), "divisor", "row_item")
         return in_runs(cells, "col_item", product.work / TERMS_PER_CELL).select(*CELL, "weight", "divisor")

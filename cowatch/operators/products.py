@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from cowatch.operators import row_sums
 from cowatch.operators.circles import circles_pay, gathered_pieces
-from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, packed_lists, tiled_join, unpack
+from cowatch.operators.joins import Keys, Tiling, estimated_sizes, key_names, lookup, narrowed, tiled_join, unpack
+from cowatch.operators.runs import packed_runs
 from cowatch.runtime import materialize
 
 # A result row with more terms than this is wide: no single task adds it up.
@@ -104,11 +105,12 @@ class Product:
         return united if {*united, *map(dict(self._tiling.right.dtypes).get, arrays)} <= {"bigint", "double"} else None
 
     def _wide_pieces(self, left: DataFrame, plus: DataFrame | None = None) -> DataFrame:
-        """Return `_pieces`; runs cross the join's shuffle packed."""
+        """Return `_pieces`; runs cross the join's shuffle packed, and only those that these rows need."""
         pieces = self._pieces(left, plus)
         if not (self._tiling.in_runs and (kinds := self._packed_kinds(pieces))):
             return pieces
-        tiling = replace(self._tiling, left=left, compact=[*self._column, "value"])
+        right = narrowed(self._tiling.right, left, self._tiling.on)
+        tiling = replace(self._tiling, left=left, right=right, compact=[*self._column, "value"])
         packed = tiling.pieces().select(self._row, "_factor", "_packed")
         packed = packed if plus is None else packed.unionByName(self._as_packed_pieces(plus, kinds))
         unpacked = row_sums.RowSums(self._row, self._column, None, kinds).unpacked
@@ -121,8 +123,10 @@ class Product:
 
     def _as_packed_pieces(self, plus: DataFrame, kinds: list[str]) -> DataFrame:
         entry = F.col(self._column[0]), *(F.lit(None) for _ in self._column[1:]), F.col("value")
-        packed = packed_lists(*(F.array(part.cast(kind)) for part, kind in zip(entry, kinds)))
-        return plus.select(self._row, F.lit(1).alias("_factor"), packed.alias("_packed"))
+        arrays = [*self._column, "value"]
+        entries = plus.select(self._row, *(part.cast(kind) for part, kind in zip(entry, kinds)))
+        packed = packed_runs(entries.toDF(self._row, *arrays), [self._row], arrays)
+        return packed.select(self._row, F.lit(1).alias("_factor"), "_packed")
 
     def _pieces_by_row(self, left: DataFrame, plus: DataFrame | None, kinds: list[str] | None) -> DataFrame:
         """Return the pieces, packed if their `kinds` are given, with those of a row next to each other."""

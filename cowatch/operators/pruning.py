@@ -66,7 +66,7 @@ def full_lists(scorer: Scorer, users: DataFrame, items: DataFrame, k: int = 10)
         settled = ends.where((F.col("score") > 0) | ((F.col("score") == 0) & (F.col("place") <= reach)))
         users = materialize(users.where(depth > reach).join(settled, "user_id", "left_anti"))
         finished.append(lists.join(users, "user_id", "left_anti"))
-        rest, reach = rest.for_users(users), reach * PADDING_GROWTH
+        rest, reach = rest.for_few_users(users), reach * PADDING_GROWTH
 
 
 def _with_needed_depth(users: DataFrame, scorer: Scorer, k: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _proven_lists(scorer: Scorer, long_columns: DataFrame, k: int, depth: int, r
     floors = heads.select(F.col("col_item").alias("item_id"), "floor").distinct()
     slack = F.sum(F.greatest("rating", F.lit(0.0)) * F.col("floor")).alias("slack")
     users = materialize(lookup(scorer.profiles, floors, "item_id", "inner").groupBy("user_id").agg(slack))
-    scorer = scorer.for_users(users)
+    scorer = scorer.for_few_users(users)
 
     short = lookup(scorer.weights, long_columns, "col_item", "left_anti")
     bounding = replace(scorer, weights=short.unionByName(heads.drop("floor")))

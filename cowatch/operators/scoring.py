@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cowatch.operators.circles import join_in_runs
 from cowatch.operators.events import PAIR, distinct_views, users_of
 from cowatch.operators.heavy_users import CountMatrix
-from cowatch.operators.joins import lookup
+from cowatch.operators.joins import lookup, narrowed
 from cowatch.operators.matrix import CELL, column_weights, item_divisors
 from cowatch.operators.products import Product, terms_of
 from cowatch.operators.ranking import top_k_per_user
@@ -103,6 +103,12 @@ class Scorer:
         """Keep only the given distinct users, or with `left_anti` only the others."""
         return replace(self, profiles=materialize(lookup(self.profiles, users, "user_id", how)))
 
+    def for_few_users(self, users: DataFrame) -> Self:
+        """Keep only the given distinct users, and spare their product the columns that none of them has rated."""
+        few = self.for_users(users)
+        rated = few.profiles.withColumnRenamed("item_id", "col_item")
+        return replace(few, weights=narrowed(self.weights, rated, "col_item"))
+
     def scores(self) -> DataFrame:
         """Return every score that exists, as (user_id, item_id, score)."""
         return self._finish(self.product.cells())

Read the log and the matrix less often in nightly_model_upkeep

Symptom: Each night scanned the whole log twice, and a night with an erasure read the stored matrix twice just to update it.
Evidence: On 4 million log rows the run read 132,564,385 rows in 117 scans and 191 stages and shuffled 1,017 MB, with at most 101 MB in a task. The day filters never reached the log's scans, and compaction reread what the update had just read.
Fix: Find the touched users from the days that enter or leave, with filters that reach the scan. Apply an erasure and compact in one pass over the matrix, and rank it along the key that it is stored by.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2394 -> 1910 s, shuffle 11.41 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 4.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11121 -> 8343 s, shuffle 75.50 -> 56.17 GB, spill 8.56 -> 6.44 GB, read 48.18 -> 36.20 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -61,8 +61,10 @@ def run_night(
     first, covered = day - timedelta(days=retention_days - 1), matrix.coverage
     with temporary_steps(spark):
         if covered is None or day >= covered.last:
-            matrix.move(rows, max(first, covered.first) if covered else first, day, leavers)
-        related.replace(matrix.coverage.label(), related_from_counts(matrix.table.read(), catalog, k))
+            matrix.move(rows, max(first, covered.first) if covered else first, day, leavers, report=False)
+        # The matrix is symmetric and stored by row. With rows read as columns, most cells drop out before the shuffle.
+        counts = matrix.table.read().toDF("col_item", "row_item", "n")
+        related.replace(matrix.coverage.label(), related_from_counts(counts, catalog, k))
     if matrix.coverage.has_erasures():
         for table in (matrix.table, related):
             for folder in table.superseded(keep_previous=False):

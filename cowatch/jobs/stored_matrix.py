@@ -24,21 +24,27 @@ def count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, COUNTS, CELL)
 
 
-def changed_counts(table: KeyedTable, changes: DataFrame, upper_half: bool = False) -> DataFrame:
+def changed_counts(
+    table: KeyedTable, changes: DataFrame, upper_half: bool = False, all_cells: bool = False
+) -> DataFrame:
     """Add the new count `n` to (row_item, col_item, change); one below 0 fails the job.
 
     Only the buckets concerned are scanned, and after a small change only the cells concerned are shuffled.
+    With `all_cells`, all other stored cells come too, with a null `change`.
     With `upper_half`, the cells below the diagonal are left out on both sides.
     """
     wanted = F.col("row_item") <= F.col("col_item") if upper_half else F.lit(True)
-    changes = materialize(changes.where(wanted))
-    stored = table.read(near=changes).where(wanted)
-    if changes.count() <= MOST_BROADCAST_CELLS:
-        stored = stored.join(F.broadcast(changes), CELL, "left_semi")
-    n = F.zeroifnull("n") + F.col("change")
+    if all_cells:
+        cells = changes.where(wanted).join(table.read().where(wanted), CELL, "full")
+    else:
+        changes = materialize(changes.where(wanted))
+        stored = table.read(near=changes).where(wanted)
+        if changes.count() <= MOST_BROADCAST_CELLS:
+            stored = stored.join(F.broadcast(changes), CELL, "left_semi")
+        cells = changes.join(stored.hint("merge"), CELL, "left")
+    n = F.zeroifnull("n") + F.zeroifnull("change")
     complaint = F.format_string("negative count in cell %s:%s; the log no longer matches the matrix", *CELL)
-    checked = F.when(n >= 0, n).otherwise(F.raise_error(complaint))
-    return changes.join(stored.hint("merge"), CELL, "left").withColumn("n", checked)
+    return cells.withColumn("n", F.when(n >= 0, n).otherwise(F.raise_error(complaint)))
 
 
 class Coverage(NamedTuple):
@@ -84,29 +90,31 @@ class StoredMatrix:
             return no_rows(self.table.spark, LISTS[kind])
         return self.table.spark.read.schema(ddl(LISTS[kind])).parquet(f"{self.table.path}/{kind}/{name}")
 
-    def move(self, log: DataFrame, first: date, last: date, leavers: DataFrame | None = None) -> DataFrame:
+    def move(
+        self, log: DataFrame, first: date, last: date, leavers: DataFrame | None = None, report: bool = True
+    ) -> DataFrame | None:
         """Make this the matrix of the days `first` to `last`, and erase the users of `leavers` for good.
 
         Only users with rows that enter or leave are touched. Returns the `changed_counts`.
+        An erasure rewrites the stored cells. If no `report` is wanted, it reads them just once and returns nothing.
         """
         old, new = self.coverage, Coverage(first, last, *(self.coverage or ())[2:])
-        rows = lookup(identified(log), self.listed("erased"), "user_id", "left_anti")
-        rows = _renamed(rows, self.listed("replaced"), "item_id").withColumn("is_in", new.has_day())
         leaving = None if leavers is None else self._unlisted(users_of(leavers), "erased")
         if leaving is not None:
             new = new._replace(erased=self._store(self.listed("erased").union(leaving), "erased"))
-            marked = lookup(rows, leaving.withColumn("leaves", F.lit(True)), "user_id")
-            rows = marked.withColumn("is_in", F.col("is_in") & F.isnull("leaves"))
         if old is None:
-            self.table.replace(new.label(), cooccurrence(view_counts(rows.where("is_in"))))
+            rows = identified(log).where(new.has_day())
+            rows = rows if leaving is None else lookup(rows, leaving, "user_id", "left_anti")
+            self.table.replace(new.label(), cooccurrence(view_counts(rows)))
             self.coverage = new
             return self.table.read().select(*CELL, F.col("n").alias("change"), "n")
         if new == old:
             return no_rows(self.table.spark, dict.fromkeys([*CELL, "change", "n"], "bigint"))
-        was_in, is_in = old.has_day(), F.col("is_in")
-        touched = lookup(rows.where(was_in | is_in), users_of(rows.where(was_in != is_in)), "user_id", "left_semi")
-        views = touched.groupBy(PAIR).agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after"))
-        return self._commit(new, changed_counts(self.table, cooccurrence_change(materialize(views)), upper_half=True))
+        changes = cooccurrence_change(self._touched_views(identified(log), new, leaving))
+        if report or leaving is None:
+            return self._commit(new, changed_counts(self.table, changes, upper_half=True))
+        self._commit(new, changed_counts(self.table, changes, all_cells=True), all_cells=True)
+        return None
 
     def replace_items(self, replacements: DataFrame) -> None:
         """Add the cells of each `item_id` to those of its `new_item_id`, as if the log had always used that."""
@@ -127,6 +135,20 @@ class StoredMatrix:
         changes = changes.where(F.isnull("has_twin") | (F.col("row_item") <= F.col("col_item")))
         self._commit(self.coverage._replace(replaced=self._store(all_so_far, "replaced")), changes)
 
+    def _touched_views(self, rows: DataFrame, new: Coverage, leaving: DataFrame | None) -> DataFrame:
+        """Return (user_id, item_id, before, after), materialized, for the users with rows that enter or leave."""
+        was_in, is_due = self.coverage.has_day(), new.has_day()
+        # Unlike `was_in != is_due`, this form reaches the scan, which can then skip all other days.
+        users = users_of(rows.where((was_in & ~is_due) | (is_due & ~was_in)))
+        users = lookup(users, self.listed("erased"), "user_id", "left_anti").withColumn("stays", F.lit(True))
+        if leaving is not None:
+            users = users.union(leaving.withColumn("stays", F.lit(False)))
+            users = users.groupBy("user_id").agg(F.bool_and("stays").alias("stays"))
+        is_in = is_due & F.col("stays")
+        touched = lookup(rows.where(was_in | is_due), materialize(users), "user_id", "inner").where(was_in | is_in)
+        pairs = _renamed(touched, self.listed("replaced"), "item_id").groupBy(PAIR)
+        return materialize(pairs.agg(F.count_if(was_in).alias("before"), F.count_if(is_in).alias("after")))
+
     def _unlisted(self, rows: DataFrame, kind: str) -> DataFrame | None:
         """Return the rows whose id the list lacks so far, if there are any."""
         fresh = materialize(rows.join(self.listed(kind), rows.columns[0], "left_anti"))
@@ -137,12 +159,14 @@ class StoredMatrix:
         rows.write.options(**TRUE_TO_SIZE).parquet(f"{self.table.path}/{kind}/{name}")
         return name
 
-    def _commit(self, coverage: Coverage, half: DataFrame) -> DataFrame:
-        """Commit and return the `changed_counts` of one half of the symmetric matrix, and their mirror images."""
-        half = materialize(half.select(*CELL, "change", "n"))
-        cells = half.union(half.where(F.col("row_item") != F.col("col_item")).select(*reversed(CELL), "change", "n"))
-        erases = coverage.erased != self.coverage.erased
-        self.table.merge(coverage.label(), cells, F.col("n") == 0, compact=erases, large=reads_large_table(half))
+    def _commit(self, coverage: Coverage, cells: DataFrame, all_cells: bool = False) -> DataFrame:
+        """Commit and return `changed_counts`: those of `all_cells`, or those of one half and their mirror images."""
+        if not all_cells:
+            half = materialize(cells.select(*CELL, "change", "n"))
+            mirrored = half.where(F.col("row_item") != F.col("col_item")).select(*reversed(CELL), "change", "n")
+            cells = half.union(mirrored)
+        erases, large = coverage.erased != self.coverage.erased, reads_large_table(cells)
+        self.table.merge(coverage.label(), cells, F.col("n") == 0, compact=erases, large=large, all_keys=all_cells)
         self.coverage = coverage
         return cells
 

@@ -87,15 +87,25 @@ class KeyedTable:
             self._commit(_Commit(latest.version + 1, label, self._write(latest, rows)))
 
     def merge(
-        self, label: str, rows: DataFrame, delete_if: Column | None = None, compact: bool = False, large: bool = False
+        self,
+        label: str,
+        rows: DataFrame,
+        delete_if: Column | None = None,
+        compact: bool = False,
+        large: bool = False,
+        all_keys: bool = False,
     ) -> None:
         """Insert or update `rows`, one per key, but delete the keys of those for which `delete_if` holds.
 
         With `compact`, the table's files hold no replaced or deleted row afterwards. Changes that are
-        known to be too `large` for a broadcast are stored compressed.
+        known to be too `large` for a broadcast are stored compressed. Rows that name `all_keys` of the
+        table are written compact at once, without a look at the old files.
         """
         if self.has(label):
             return
+        if all_keys:
+            self.replace(label, rows.where(~F.equal_null(F.lit(delete_if), F.lit(True))))
+            return
         latest = self._latest()
         added = self._write(latest, rows, delete_if, **(COMPACT if large else TRUE_TO_SIZE))
         chains = [old + new for old, new in zip(latest.chains, added)]

@@ -1,4 +1,4 @@
-"""Helpers for tests that bound how much a job shuffles."""
+"""Helpers for tests that bound how much a job shuffles or reads."""
 
 from collections.abc import Callable
 
@@ -24,10 +24,19 @@ def clustered_pairs(spark: SparkSession, draws: int, clusters: int, users: int,
 
 def bytes_shuffled(spark: SparkSession, job: Callable[[], DataFrame | None]) -> int:
     """Run a job and its result, if any, in a local session, and return the bytes written to shuffles meanwhile."""
+    return _counted(spark, "shuffleBytesWritten", job)
+
+
+def rows_read(spark: SparkSession, job: Callable[[], DataFrame | None]) -> int:
+    """Run a job and its result, if any, in a local session, and return the rows read from files meanwhile."""
+    return _counted(spark, "recordsRead", job)
+
+
+def _counted(spark: SparkSession, metric: str, job: Callable[[], DataFrame | None]) -> int:
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    written = executor.metricRegistry().counter("shuffleBytesWritten")
-    before = written.getCount()
+    counter = executor.metricRegistry().counter(metric)
+    before = counter.getCount()
     if (rows := job()) is not None:
         rows.write.format("noop").mode("overwrite").save()
-    assert written.getCount() > before
-    return written.getCount() - before
+    assert counter.getCount() > before
+    return counter.getCount() - before

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cowatch.operators.events import PAIR, current_ratings, group_sizes, identified, users_of, view_counts
@@ -52,6 +52,7 @@ def neighborhood_quality(ratings: DataFrame, sizes: Sequence[int] = (5, 20, 50,
     """Return (neighbors, cells, users, hits, hit_rate) for models pruned to each number of neighbours.
 
     Each size gets its own copy of the users and the columns, so that a single product scores them all.
+    The cells of every size are counted while the largest model is stored.
     """
 
     def per_size(rows: DataFrame, *ids: str) -> DataFrame:
@@ -59,13 +60,18 @@ def neighborhood_quality(ratings: DataFrame, sizes: Sequence[int] = (5, 20, 50,
         return copies.withColumns({name: F.concat_ws("/", name, "neighbors") for name in ids})
 
     training, hidden = hold_out_last(ratings, least_items=2)
-    largest = materialize(strongest_neighbors(training, max(sizes)))
+    kept, counts = Observation(), (F.count_if(F.col("rank") <= size).alias(str(size)) for size in sizes)
+    largest = materialize(strongest_neighbors(training, max(sizes)).observe(kept, *counts))
     models = per_size(largest, "col_item").where(F.col("rank") <= F.col("neighbors"))
-    lists = Scorer(per_size(training, *PAIR), models, excluded=per_size(training, "user_id")).lists(k)
+    # A rated item gives its user one term per neighbour, and one that marks it as seen.
+    most_items = group_sizes(training, "user_id", "items").agg(F.zeroifnull(F.max("items"))).first()[0]
+    profiles, seen = per_size(training, *PAIR), per_size(training, "user_id")
+    lists = Scorer(profiles, models, excluded=seen, longest_row=most_items * (max(sizes) + 1)).lists(k)
     hits = group_sizes(lists.join(per_size(hidden, "user_id"), PAIR), "neighbors", "hits")
 
+    cells = F.coalesce(*(F.when(F.col("neighbors") == size, kept.get[str(size)]) for size in sizes))
     report = per_size(hidden.agg(F.count("*").alias("users")))
-    report = report.join(group_sizes(models, "neighbors", "cells"), "neighbors", "left").join(hits, "neighbors", "left")
+    report = report.withColumn("cells", cells.cast("bigint")).join(hits, "neighbors", "left")
     report = report.fillna(0).select("neighbors", "cells", "users", "hits")
     return report.withColumn("hit_rate", F.try_divide("hits", "users"))
 

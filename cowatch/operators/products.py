@@ -7,6 +7,7 @@ An array is shuffled once for every entry that it is multiplied by, so numeric o
 Where arrays are long, rows that need the same ones go to the same task and share one copy.
 """
 
+import math
 from dataclasses import replace
 
 from pyspark import cloudpickle
@@ -39,15 +40,23 @@ class Product:
     The one other column of `left` names a row of the result, and the first other one of `right` a
     column; these ids are never null. Further columns of `right` describe that column and are passed on.
     So are those of `of_rows`, a table with one row per row id. With `in_runs`, the rows of a key mostly
-    follow each other in `right`, which makes them cheaper to shuffle and changes no result.
+    follow each other in `right`, which makes them cheaper to shuffle and changes no result. Nor does
+    `longest_row`, a known bound on the terms of a result row; a low one saves scanning both sides for wide rows.
     """
 
     def __init__(
-        self, left: DataFrame, right: DataFrame, on: Keys, of_rows: DataFrame | None = None, in_runs: bool = False
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        on: Keys,
+        of_rows: DataFrame | None = None,
+        in_runs: bool = False,
+        longest_row: float = math.inf,
     ):
         (self._row,), self._column = (side.drop(*key_names(on), "value").columns for side in (left, right))
         self._right, self._of_rows = right, of_rows
         self._tiling = replace(Tiling.of(left.withColumnRenamed("value", "_factor"), right, on), in_runs=in_runs)
+        self._longest_row = min(self.work, longest_row)
 
     @property
     def work(self) -> float:
@@ -79,7 +88,7 @@ class Product:
     def _wide_rows(self, plus: DataFrame | None) -> DataFrame | None:
         """Return the ids of the wide rows, if there are any."""
         most = self._most_terms_per_row()
-        if self.work <= most:
+        if self._longest_row <= most:
             return None
         sizes = self._tiling.terms_by(self._row)
         if plus is not None:
@@ -89,7 +98,7 @@ class Product:
 
     def _most_terms_per_row(self) -> int:
         """A row has no more cells than terms, nor than the product has columns."""
-        if min(self.work, self._tiling.right_rows) <= MOST_CELLS_PER_ROW:
+        if min(self._longest_row, self._tiling.right_rows) <= MOST_CELLS_PER_ROW:
             return MOST_TERMS_PER_ROW
         columns = self._right.agg(F.approx_count_distinct(self._column[0])).first()[0]
         return MOST_TERMS_PER_ROW if columns <= MOST_CELLS_PER_ROW else min(MOST_TERMS_PER_ROW, MOST_CELLS_PER_ROW)

@@ -4,6 +4,7 @@ A profile table is (user_id, item_id, rating), with one row per pair. A null rat
 a score, but its item still counts as seen.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -53,13 +54,14 @@ class Scorer:
     divided by that, and as this comes last, equal fractions give equal scores.
 
     Lists leave out the pairs in `excluded`, by default the users' own profiles. A matrix that is stored
-    `in_runs` of its columns is cheaper to multiply.
+    `in_runs` of its columns is cheaper to multiply. `longest_row` bounds the terms of one user, as in `Product`.
     """
 
     profiles: DataFrame
     weights: DataFrame
     excluded: DataFrame | None = None
     in_runs: bool = False
+    longest_row: float = math.inf
 
     @classmethod
     def of_ratings(cls, ratings: DataFrame, audience: DataFrame | None = None) -> Self:
@@ -97,7 +99,7 @@ class Scorer:
         rated = self.profiles.select(*PAIR, F.zeroifnull("rating")).toDF("user_id", "col_item", "value")
         cells = self.weights.select([name for name in (*CELL, "divisor", "weight") if name in self.weights.columns])
         cells = cells.withColumnsRenamed({"row_item": "item_id", "weight": "value"})
-        return Product(rated, cells, "col_item", in_runs=self.in_runs)
+        return Product(rated, cells, "col_item", in_runs=self.in_runs, longest_row=self.longest_row)
 
     def for_users(self, users: DataFrame, how: str = "left_semi") -> Self:
         """Keep only the given distinct users, or with `left_anti` only the others."""
